@@ -30,6 +30,17 @@ def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def logit(share: Column) -> Column:
+    """The log odds of a share strictly between 0 and 1."""
+    return F.log(share / (1 - share))
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of numbers."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def flag(condition: Column) -> Column:
     """A condition as 1 or 0; an unknown condition stays null."""
     return condition.cast("int")

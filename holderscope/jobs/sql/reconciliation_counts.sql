@@ -8,9 +8,7 @@ WITH cells AS (
     SELECT
         'positions',
         unnest(['fdate', 'cusip', 'mgrno', 'shares']),
-        unnest([
-            fdate::VARCHAR, cusip, mgrno::VARCHAR, if(shares = 0, 0, nullif(shares, 'NaN'))::VARCHAR
-        ])
+        unnest([fdate::VARCHAR, cusip, mgrno::VARCHAR, if(isnan(shares), NULL, 0 - shares)::VARCHAR])
     FROM positions
     UNION ALL
     SELECT 'id_history', unnest(['ncusip', 'permno']), unnest([ncusip, permno::VARCHAR])

@@ -16,7 +16,7 @@ from holderscope.plans.classes import MANAGER_YEAR
 from holderscope.plans.filings import REPORT, filing_calendar, reports
 from holderscope.plans.holdings import HOLDING, SECURITY_DATE, assign_to_reports
 from holderscope.sources.class_file import class_file_load
-from holderscope.sources.saved_table import SavedTable, replace_keys
+from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import MANAGER_CLASSES, REPORTS
 from holderscope.sources.storage import materialize, new_folder
 from holderscope.sources.tables import SourceFolder, read_table
@@ -58,7 +58,7 @@ class HoldingsLedger:
         def merged(saved: DataFrame) -> DataFrame:
             # Joining on the vintage too drops the rows of a report whose earlier vintage came late.
             restated = lookup(saved.drop(*CALENDAR_FACTS), calendar, REPORTS.names, "inner")
-            return replace_keys(restated, arrived, HOLDING)
+            return restated.join(arrived, list(HOLDING), "anti").unionByName(arrived)
 
         self.holdings.revise(revised, merged)
         self.reports.revise(delivered, lambda saved: reports(saved.unionByName(delivered)))

@@ -1,0 +1,111 @@
+"""Who is central in a quarter's network of holdings, and which part of it is dense."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holderscope.networks.graph import NODE, HoldingGraph
+from holderscope.operators.joins import lookup, lookup_by_date, totals
+from holderscope.period import DEFAULT_PERIOD, Period
+from holderscope.plans.build import Build
+from holderscope.sources.storage import materialize
+
+DAMPING = 0.85
+TOLERANCE = 1e-10
+SWEEPS_PER_CHECK = 4
+CORE_DEGREE = 5
+DIRECTIONS = (("manager", "security"), ("security", "manager"))
+
+
+def page_rank(graph: HoldingGraph, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """The weighted PageRank ``score`` of every node; a quarter's scores sum to one.
+
+    Managers and securities are updated in turn and each update is over-relaxed. On a two-sided
+    graph the best relaxation factor is known (Young, 1954), and at the usual damping it needs
+    about a quarter of the passes of plain iteration. Sweeps go on until the last one moves no
+    score by more than the relative ``tolerance``.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    relaxation = 2 / (1 + math.sqrt(1 - damping**2))
+    steps = [_update_terms(graph, *direction, damping, relaxation) for direction in DIRECTIONS]
+    # Scores are scaled to average one, and kept per unit of strength: what a node sends per dollar.
+    state = graph.nodes.select("node", (1 / F.col("strength")).alias("level"))
+    while True:
+        for terms in steps * SWEEPS_PER_CHECK:
+            state = _update(graph, terms, state)
+        state = materialize(state)
+        if state.where(F.abs(F.col("level") - F.col("previous")) > tolerance * F.col("level")).isEmpty():
+            break
+    sized = lookup_by_date(graph.nodes, totals(graph.nodes, ["rdate"], node_count=F.count("*")))
+    score = F.col("level") * F.col("strength") / F.col("node_count")
+    return graph.join(sized, state, ["node"]).select(*NODE, score.alias("score"))
+
+
+def _update_terms(
+    graph: HoldingGraph, sender: str, receiver: str, damping: float, relaxation: float
+) -> DataFrame:
+    """One side's update as rows that add ``factor`` times a node's level, plus ``base``, to a target.
+
+    Every node also has a term for itself, so an update reads the levels only once and several
+    updates chain into one plan.
+    """
+    receives = F.col("node_type") == receiver
+    along_links = graph.links.select(
+        F.col(sender).alias("node"),
+        F.col(receiver).alias("target"),
+        (relaxation * damping * F.col("weight")).alias("factor"),
+    )
+    own = graph.nodes.select(
+        "node",
+        F.col("node").alias("target"),
+        (F.when(receives, 1 - relaxation).otherwise(1) * F.col("strength")).alias("factor"),
+        F.when(receives, relaxation * (1 - damping)).otherwise(0).alias("base"),
+        "strength",
+    )
+    return along_links.unionByName(own, allowMissingColumns=True)
+
+
+def _update(graph: HoldingGraph, terms: DataFrame, state: DataFrame) -> DataFrame:
+    return totals(
+        graph.join(terms, state.select("node", "level"), ["node"]),
+        [F.col("target").alias("node")],
+        level=F.expr("(sum(factor * level) + max(base)) / max(strength)"),
+        previous=F.expr("max(level) FILTER (WHERE strength IS NOT NULL)"),
+    )
+
+
+def dense_core(graph: HoldingGraph, min_degree: int = CORE_DEGREE) -> DataFrame:
+    """The largest set of nodes in which each has at least ``min_degree`` links to the others.
+
+    Nodes with too few links are peeled off until none is left. A pass follows only the links of
+    the nodes just removed, and the links themselves are never rewritten.
+    """
+    degree = F.col("degree")
+    nodes = graph.nodes.select("node", *NODE, degree.alias("core_degree"), degree.alias("full_degree"))
+    weak = F.col("core_degree") < min_degree
+    outward, inward = (graph.links.select(*direction) for direction in DIRECTIONS)
+    neighbours = outward.union(inward).toDF("node", "neighbour")
+    while not nodes.where(weak).isEmpty():
+        cut = lookup(neighbours, nodes.where(weak), ["node"], "semi")
+        lost = totals(cut, [F.col("neighbour").alias("node")], lost=F.count("*"))
+        remaining = lookup(nodes.where(~weak), lost, ["node"]).fillna(0, "lost")
+        nodes = materialize(
+            remaining.withColumn("core_degree", F.col("core_degree") - F.col("lost")).drop("lost")
+        )
+    return nodes.drop("node")
+
+
+def holding_network_rank(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The centrality of managers and securities in each quarter's value-weighted network."""
+    return page_rank(HoldingGraph.of(Build.from_folder(spark, folder, period).valued))
+
+
+def holding_network_core(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each quarter's managers with five or more securities that have five or more such holders."""
+    return dense_core(HoldingGraph.of(Build.from_folder(spark, folder, period).valued))

@@ -9,7 +9,7 @@ from holderscope.functions.numbers import is_positive
 from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.period import Period
 from holderscope.plans.filings import REPORT, VINTAGE
-from holderscope.plans.market import priced
+from holderscope.plans.market import by_vintage, priced
 
 HOLDING = ("permno", "rdate", "mgrno")
 SECURITY_DATE = ("permno", "rdate")
@@ -38,8 +38,7 @@ def adjust_for_splits(lines: DataFrame, market: DataFrame) -> DataFrame:
 
     Positions without a market row on that date drop out, which confines them to common stock.
     """
-    at_vintage = market.withColumnRenamed("qdate", "fdate")
-    matched = lookup(lines, at_vintage, ["permno", "fdate"], "inner")
+    matched = lookup(lines, by_vintage(market), ["permno", "fdate"], "inner")
     return matched.withColumn("shares_adj", adjusted_shares())
 
 

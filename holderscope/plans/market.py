@@ -72,6 +72,11 @@ def monthly_market(monthly: DataFrame, period: Period) -> DataFrame:
     return latest.select("permno", "mdate", "qdate", *MARKET_VALUES)
 
 
+def by_vintage(market: DataFrame) -> DataFrame:
+    """The quarter-end rows keyed by vintage date."""
+    return market.withColumnRenamed("qdate", "fdate")
+
+
 def outstanding(market: DataFrame) -> DataFrame:
     """The security-quarters that have shares outstanding, keyed by report date."""
     return market.where(F.col("tso") > 0).withColumnRenamed("qdate", "rdate")

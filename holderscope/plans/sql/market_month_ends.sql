@@ -1,5 +1,5 @@
 -- uses: market_observations
-SELECT permno, mdate, qdate, cfacshr, p, tso, me
+SELECT permno, last_day(mthcaldt) AS mdate, qdate, cfacshr, p, tso, me
 FROM market_observations
 QUALIFY 1 = row_number() OVER (
     PARTITION BY permno, mdate

@@ -1,8 +1,8 @@
 -- uses: common_stock_quotes
 SELECT
-    *,
-    last_day(mthcaldt) AS mdate,
+    permno,
     last_day(make_date(year(mthcaldt), 3 * quarter(mthcaldt), 1)) AS qdate,
+    mthcaldt,
     mthcumfacshr AS cfacshr,
     abs(mthprc) / nullif(mthcumfacpr, 0) AS p,
     shrout * mthcumfacshr * 1000 AS tso,

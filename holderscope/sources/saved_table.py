@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from holderscope.operators.joins import lookup
 from holderscope.sources.schemas import STRING
-from holderscope.sources.storage import Location, literal_table
+from holderscope.sources.storage import Location, read_if_saved
 
 PART = "part"
 
@@ -34,15 +34,24 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """All saved rows; none if the table has not been written yet."""
-        return self._scan().drop(PART)
+        return self._scan()
+
+    def read_partitions(self, touched: DataFrame) -> DataFrame:
+        """The saved rows of the partitions that the given rows fall in."""
+        return self._scan(self._parts(touched))
 
     def replace(self, rows: DataFrame) -> None:
         """Save the rows in place of everything that was there."""
         self._write(rows, "static")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Save the rows in place of all saved rows with the same key."""
-        self.revise(rows, lambda saved: replace_keys(saved, rows, key))
+    def upsert(self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
+        """Save the rows in place of all saved rows with the same key.
+
+        The key must determine the partition. A caller who has the rows' distinct ``keys`` at hand
+        passes them, and the rows are then computed only once.
+        """
+        keys = rows.select(*key).distinct() if keys is None else keys
+        self.revise(keys, lambda saved: lookup(saved, keys, key, "anti").unionByName(rows))
 
     def revise(
         self,
@@ -60,11 +69,10 @@ class SavedTable:
         self._publish_staged()
         if batch_id is not None and self._marker(f"_DONE-{batch_id}").exists():
             return
-        parts = [row[PART] for row in self._with_part(touched).select(PART).distinct().collect()]
+        parts = self._parts(touched)
         if not parts:
             return
-        saved = self._scan().where(F.col(PART).isin(parts)).drop(PART)
-        merge(saved).to(self.schema).write.parquet(self._staging, mode="overwrite")
+        merge(self._scan(parts)).to(self.schema).write.parquet(self._staging, mode="overwrite")
         self._marker(f"_READY-{batch_id}").touch()
         self._publish_staged()
 
@@ -80,11 +88,13 @@ class SavedTable:
             self._write(self.spark.read.schema(self.schema).parquet(self._staging), "dynamic")
             self._marker(name).rename(name.replace("_READY", "_DONE"))
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, parts: list[str] | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField(PART, STRING)])
-        if not Location(self.spark, self.path).exists():
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        rows = read_if_saved(self.spark, self.path, schema)
+        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
+
+    def _parts(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in self._with_part(rows).select(PART).distinct().collect()]
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, self.partition.cast("string"))
@@ -94,8 +104,3 @@ class SavedTable:
         sized = self._with_part(rows.to(self.schema)).hint("rebalance", PART)
         writer = sized.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=PART)
-
-
-def replace_keys(saved: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new rows, plus the saved rows whose key is not among them."""
-    return lookup(saved, rows.select(*key).distinct(), key, "left_anti").unionByName(rows)

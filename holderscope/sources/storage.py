@@ -72,6 +72,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def read_if_saved(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, or no rows if it has not been written yet."""
+    if Location(spark, path).exists():
+        return spark.read.schema(schema).parquet(path)
+    return literal_table(spark, [], schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as fitted coefficients, as a table that needs no Python worker to scan."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

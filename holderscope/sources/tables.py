@@ -3,9 +3,11 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holderscope.sources.schemas import SOURCES
+from holderscope.functions.numbers import nan_to_null
+from holderscope.sources.schemas import DOUBLE, SOURCES
 
 
 class SchemaError(ValueError):
@@ -27,6 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_source(spark, table_path(folder, name), name)
 
 
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The named source's columns that the rows have, cast to their declared types, NaN as null."""
+    present = {column.lower() for column in rows.columns}
+    types = {field.name: field.dataType for field in SOURCES[name] if field.name in present}
+    typed = rows.select([F.col(column).cast(kind).alias(column) for column, kind in types.items()])
+    doubles = [column for column, kind in types.items() if kind == DOUBLE]
+    return typed.withColumns({column: nan_to_null(column) for column in doubles})
+
+
 def require_schema(name: str, actual: StructType) -> None:
     """Raise :class:`SchemaError` unless every declared column is there with its declared type."""
     found = {field.name.lower(): field.dataType.simpleString() for field in actual}
