@@ -14,11 +14,17 @@ NODE = ("rdate", "node_type", "node_id")
 
 # The two kinds of node, and the column that identifies each.
 SIDES = {"manager": "mgrno", "security": "permno"}
+DIRECTIONS = (("manager", "security"), ("security", "manager"))
 
 # Up to this many nodes, a few numbers per node are broadcast: well under 100 MB.
 BROADCAST_NODES = 1_000_000
 
 
+def weighted_links(valued: DataFrame) -> DataFrame:
+    """The holdings with their dollar value as ``weight``, computed once for the passes to come."""
+    return materialize(valued.select("rdate", *SIDES.values(), F.col("value_usd").alias("weight")))
+
+
 @dataclass(frozen=True, eq=False)
 class HoldingGraph:
     """All quarters' networks side by side, with every node numbered.
@@ -33,9 +39,8 @@ class HoldingGraph:
     broadcast_nodes: bool
 
     @classmethod
-    def of(cls, valued: DataFrame, broadcast_limit: int = BROADCAST_NODES) -> Self:
-        """The graph of valued holdings, weighted by dollar value."""
-        holdings = materialize(valued.select("rdate", *SIDES.values(), F.col("value_usd").alias("weight")))
+    def of(cls, holdings: DataFrame, broadcast_limit: int = BROADCAST_NODES) -> Self:
+        """The graph of the rows that :func:`weighted_links` returns."""
         sides = [F.col(column).alias(side) for side, column in SIDES.items()]
         ends = holdings.unpivot(["rdate", "weight"], sides, "node_type", "node_id")
         described = totals(ends, NODE, degree=F.count("*"), strength=F.sum("weight"))

@@ -21,6 +21,8 @@ class LiveCalendar(StreamJob):
     the saved reports up to two quarters away and leaves the rest of the history unread.
     """
 
+    sources = ("filings",)
+
     def __init__(self, spark: SparkSession, output: str, period: Period = DEFAULT_PERIOD) -> None:
         super().__init__(spark, output)
         self.period = period
@@ -68,6 +70,8 @@ class FilingRuns(StreamJob):
     The table is split into ``buckets`` by manager, a number that must stay fixed for its lifetime.
     """
 
+    sources = ("filings",)
+
     def __init__(self, spark: SparkSession, output: str, buckets: int = 8) -> None:
         super().__init__(spark, output)
         self.table = SavedTable(spark, f"{output}/runs", RUNS, F.pmod(F.xxhash64("mgrno"), buckets))

@@ -1,19 +1,13 @@
 """What all streaming jobs share: reading a landing folder, and applying its batches."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holderscope.sources.schemas import SOURCES
-
-
-def read_feed(
-    spark: SparkSession, landing: str, source: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the named source's column types."""
-    reader = spark.readStream.schema(SOURCES[source])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+from holderscope.sources.tables import table_path
 
 
 class StreamJob(ABC):
@@ -22,12 +16,26 @@ class StreamJob(ABC):
     Spark replays the last batch after a stop, so :meth:`apply` must tolerate seeing a batch twice.
     """
 
+    sources: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
 
+    def follow(
+        self, folder: str, interval: str | None = None, files_per_batch: int = 1000
+    ) -> StreamingQuery:
+        """Start or resume the job on the Parquet files that land in a source folder's tables."""
+        feeds = (
+            self.spark.readStream.schema(SOURCES[source])
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(table_path(folder, source))
+            for source in self.sources
+        )
+        return self.start(*feeds, interval=interval)
+
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job.
+        """Start or resume the job on any streams, one for each of its ``sources``.
 
         With an ``interval`` such as "10 minutes" it keeps running. Without one it works off what
         has arrived and stops.

@@ -16,6 +16,8 @@ OBSERVATIONS = StructType([*MARKET_QUARTERLY, MARKET_MONTHLY["mthcaldt"]])
 class LiveMarket(StreamJob):
     """One row per security and quarter, replaced only by a row that the batch build would prefer."""
 
+    sources = ("market_monthly",)
+
     def __init__(self, spark: SparkSession, output: str, period: Period = DEFAULT_PERIOD) -> None:
         super().__init__(spark, output)
         self.period = period

@@ -29,6 +29,8 @@ class PositionIntake(StreamJob):
     position for ever.
     """
 
+    sources = ("positions",)
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.positions = BatchLog(spark, f"{output}/positions", POSITIONS, "fdate")
@@ -58,6 +60,8 @@ class VintageMatcher(StreamJob):
     state is a row per manager and vintage; a join of the streams would keep every position.
     """
 
+    sources = ("filings", "positions")
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.table = SavedTable.by_quarter(spark, f"{output}/vintages", MATCHES, "fdate")
@@ -94,6 +98,8 @@ class LiveOwnership(StreamJob):
     manager's larger position replaces its smaller one without any error building up.
     """
 
+    sources = ("positions",)
+
     def __init__(self, spark: SparkSession, output: str, static: Build) -> None:
         super().__init__(spark, output)
         self.static = static

@@ -1,5 +1,7 @@
 """Comparing Spark results with their SQL definitions and with each other."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def defined(name: str, folder: str) -> pa.Table:
     return run_sql(sql_definition(name), folder)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan; after an action on the same DataFrame, the plan as it finally ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
