@@ -41,13 +41,13 @@ def split_by_trait(held: DataFrame, market: DataFrame, classes: DataFrame) -> Da
         owner_count=F.count("*"),
         shares=F.sum(F.col("shares_adj") * F.col("listings")),
     )
-    return lookup(by_code, outstanding(market), SECURITY_DATE, "inner").select(
-        *SECURITY_DATE, "trait", "trait_code", "owner_count", ownership_ratio("shares").alias("io_ratio")
-    )
+    sized = lookup(by_code, outstanding(market), SECURITY_DATE, "inner")
+    io_ratio = ownership_ratio("shares").alias("io_ratio")
+    return sized.select(*SECURITY_DATE, "trait", "trait_code", "owner_count", io_ratio)
 
 
 def carry_classes_forward(calendar: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each report one trading class: its manager's latest that is not after the report year."""
+    """Give each report one trading class: its manager's latest up to the year of the report."""
     yearly = first_per_key(classified(classes), MANAGER_YEAR, [F.desc_nulls_last("mgrver"), "tqi"])
     return as_of_join(
         calendar.select(REPORTS.names),
@@ -77,7 +77,7 @@ def count_transitions(classes: DataFrame) -> DataFrame:
         F.try_subtract(F.lead("year").over(years), F.col("year")).alias("gap"),
     )
     origin = ["from_year", "from_class"]
-    counts = totals(moves.where(F.col("gap") == 1), [*origin, "to_class"], manager_count=F.count("*"))
+    counts = totals(moves.where("gap = 1"), [*origin, "to_class"], manager_count=F.count("*"))
     leaving = F.sum("manager_count").over(Window.partitionBy(*origin))
     return counts.withColumn("transition_share", F.col("manager_count") / leaving)
 

@@ -41,14 +41,15 @@ def winsorize(
         clip(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high")).alias(f"{name}_w")
         for name in measures
     )
-    return lookup_by_date(panel, totals(placed, ["rdate"], **bounds)).select(*panel.columns, *clipped)
+    bounded = lookup_by_date(panel, totals(placed, ["rdate"], **bounds))
+    return bounded.select(*panel.columns, *clipped)
 
 
 def tabulate_by_size(panel: DataFrame) -> DataFrame:
     """Mean ownership, owner count and concentration per quarter and decile of market value."""
     sized = panel.where(F.col("me") > 0).select(*SECURITY_DATE, "me", "ior", "numowners", "ioc_hhi")
     return totals(
-        quantile_bins(sized, "rdate", "permno", "me", 10, lowest_rank),
+        quantile_bins(sized, "permno", "me", 10, lowest_rank),
         ["rdate", F.col("bin").alias("decile")],
         security_count=F.count("*"),
         min_me=F.min("me"),
@@ -64,11 +65,11 @@ def sort_on_breadth(panel: DataFrame, returns: DataFrame) -> DataFrame:
 
     Securities without a later return still take part in the sort, so it does not look ahead.
     """
-    sortable = panel.where(F.isnotnull("dbreadth") & (F.col("me") > 0))
-    rows = sortable.select(*SECURITY_DATE, "dbreadth", "me").join(returns, list(SECURITY_DATE), "left")
+    sortable = panel.select(*SECURITY_DATE, "dbreadth", "me").where("me > 0").dropna()
+    rows = sortable.join(returns, list(SECURITY_DATE), "left")
     gross_return = 1 + F.col("next_return")
     return totals(
-        quantile_bins(rows, "rdate", "permno", "dbreadth", 5, middle_rank),
+        quantile_bins(rows, "permno", "dbreadth", 5, middle_rank),
         ["rdate", F.col("bin").alias("quintile")],
         security_count=F.count("*"),
         min_dbreadth=F.min("dbreadth"),
@@ -79,7 +80,9 @@ def sort_on_breadth(panel: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def panel_winsorized(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def panel_winsorized(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The panel's measures clipped at each quarter's 1st and 99th percentiles."""
     panel = Build.from_folder(spark, folder, period).base_panel
     return winsorize(panel.select(*SECURITY_DATE, *CLIPPED_MEASURES)).drop(*CLIPPED_MEASURES)

@@ -19,7 +19,9 @@ def ownership_as_known(held: DataFrame) -> DataFrame:
 
     A row holds from ``known_from`` until just before ``known_until``, which is null on the last.
     """
-    arrivals = totals(held, [*SECURITY_DATE, "fdate"], owners=F.count("*"), shares=F.sum("shares_adj"))
+    arrivals = totals(
+        held, [*SECURITY_DATE, "fdate"], owners=F.count("*"), shares=F.sum("shares_adj")
+    )
     so_far = Window.partitionBy(*SECURITY_DATE).orderBy("fdate")
     return arrivals.select(
         *SECURITY_DATE,

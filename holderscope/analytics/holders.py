@@ -18,6 +18,7 @@ from holderscope.plans.filings import REPORT
 from holderscope.plans.holdings import SECURITY_DATE
 from holderscope.plans.market import outstanding
 from holderscope.plans.panel import on_market_spine
+from holderscope.sources.storage import materialize
 
 BLOCK_STAKE = 0.05
 
@@ -41,7 +42,7 @@ def rank_holders(held: DataFrame, count: int = 10) -> DataFrame:
 
 
 def count_blockholders(held: DataFrame, market: DataFrame, block: float = BLOCK_STAKE) -> DataFrame:
-    """Per security-quarter, the holders with a stake of at least ``block`` and the largest stake."""
+    """Per security-quarter, the holders of a stake of ``block`` or more, and the largest one."""
     sized = lookup(
         held.select(*SECURITY_DATE, "shares_adj"), outstanding(market), SECURITY_DATE, "inner"
     )
@@ -63,15 +64,14 @@ def profit_weights(valued: DataFrame) -> DataFrame:
     Summed over all other companies they need only each manager's total stake, so no pair of
     securities is ever formed.
     """
-    stakes = with_totals(valued.select(*REPORT, "permno", "stake"), REPORT, all_stakes=F.sum("stake"))
     per_security = totals(
-        stakes,
+        with_totals(valued, REPORT, all_stakes=F.sum("stake")),
         SECURITY_DATE,
         stake_hhi=F.sum(square("stake")),
         elsewhere=F.sum(F.col("stake") * (F.col("all_stakes") - F.col("stake"))),
     )
     mean_weight = F.try_divide(F.col("elsewhere"), F.col("stake_hhi") * F.col("others"))
-    return with_date_totals(per_security, others=F.count("*") - 1).select(
+    return with_date_totals(materialize(per_security), others=F.count("*") - 1).select(
         *SECURITY_DATE, "stake_hhi", mean_weight.alias("mean_profit_weight")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holderscope.analytics.holders import BLOCK_STAKE
 from holderscope.functions.numbers import square, sum_if, weighted_mean
-from holderscope.operators.joins import lookup, totals, with_date_totals
+from holderscope.operators.joins import forget_partitioning, lookup, totals, with_date_totals
 from holderscope.operators.selection import top_per_key
 from holderscope.operators.timeseries import next_quarter
 from holderscope.period import DEFAULT_PERIOD, Period
@@ -60,7 +60,7 @@ def measure_active_share(valued: DataFrame, market: DataFrame) -> DataFrame:
 
 
 def forward_returns(market: DataFrame) -> DataFrame:
-    """Each security's price return from a report date to the next quarter end, without dividends."""
+    """Each security's price return, without dividends, from one quarter end to the next."""
     prices = market.select(
         "permno", F.col("qdate").alias("rdate"), F.when(F.col("p") > 0, F.col("p")).alias("price")
     )
@@ -69,10 +69,10 @@ def forward_returns(market: DataFrame) -> DataFrame:
 
 
 def portfolio_returns(valued: DataFrame, returns: DataFrame) -> DataFrame:
-    """The gross return of each portfolio if held for a quarter, over holdings whose return is known."""
+    """Each portfolio's gross return if held for a quarter, over holdings with a known return."""
     covered = F.isnotnull("next_return")
     return totals(
-        lookup(valued, returns, SECURITY_DATE),
+        lookup(forget_partitioning(valued), returns, SECURITY_DATE),
         REPORT,
         covered_count=F.count_if(covered),
         covered_weight=sum_if(covered, "value_usd") / F.sum("value_usd"),

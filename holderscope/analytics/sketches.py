@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holderscope.functions.dates import quarter_end
-from holderscope.functions.numbers import is_positive
 from holderscope.operators.joins import totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
+from holderscope.plans.holdings import is_valid_position
 from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import BIGINT, BINARY, INT, STRING, schema_of
 from holderscope.sources.storage import new_folder
@@ -35,9 +35,8 @@ def sketch_holders(positions: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes it has seen, so neither the order of rows nor their
     repetition changes it.
     """
-    valid = positions.where(is_positive("shares")).dropna(subset=["mgrno", "fdate", "cusip"])
     return totals(
-        valid,
+        positions.where(is_valid_position()),
         ["cusip", F.year("fdate").alias("year")],
         position_count=F.count("*"),
         holders=F.theta_sketch_agg("mgrno", THETA_BITS),
@@ -68,7 +67,9 @@ def estimate_quantiles(valued: DataFrame) -> DataFrame:
         holding_count=F.count("*"),
         **{name: F.percentile_approx(name, fractions, int(1 / RANK_ERROR)) for name in measures},
     )
-    by_measure = summaries.unpivot(["rdate", "holding_count"], measures, "measure_name", "estimates")
+    by_measure = summaries.unpivot(
+        ["rdate", "holding_count"], measures, "measure_name", "estimates"
+    )
     per_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
     return by_measure.select("*", per_percentile.alias("pct", "estimate")).select(
         "rdate", "measure_name", "pct", "holding_count", "estimate"
@@ -98,8 +99,10 @@ def find_frequent_codes(positions: DataFrame, share: float = 0.005) -> DataFrame
     )
 
 
-def approx_distinct_holders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Save a holder summary per code and year, and estimate distinct holders from what was saved."""
+def approx_distinct_holders(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Save a holder summary per code and year, and estimate distinct holders from the summaries."""
     path = f"{output or new_folder(spark, 'output')}/holder_sketches"
     table = SavedTable(spark, path, HOLDER_SKETCHES, F.col("year"))
     table.replace(sketch_holders(read_table(spark, folder, "positions")))

@@ -49,7 +49,7 @@ def infer_trades(held: DataFrame) -> DataFrame:
 
 
 def measure_turnover(held: DataFrame, market: DataFrame) -> DataFrame:
-    """Dollars bought and sold, their ratio to the mean portfolio, and the share of positions closed.
+    """Dollars bought and sold, their ratio to the mean portfolio, and the share of holdings closed.
 
     Both ends of a quarter are valued at one price, the later if known, so that price moves alone
     cause no turnover.
@@ -134,7 +134,7 @@ def score_horizon(valued: DataFrame, turnover: DataFrame) -> DataFrame:
     The measure follows Gaspar, Massa and Matos (2005), "Shareholder investment horizons and the
     market for corporate control".
     """
-    counts_for = F.explode(F.array(*(quarter_end("rdate", ahead) for ahead in range(CHURN_QUARTERS))))
+    counts_for = F.explode(F.array([quarter_end("rdate", n) for n in range(CHURN_QUARTERS)]))
     spread = turnover.select("mgrno", counts_for.alias("rdate"), "turnover")
     return totals(
         lookup(valued, totals(spread, REPORT, churn=F.avg("turnover")), REPORT),
@@ -156,12 +156,16 @@ def find_spells(held: DataFrame) -> DataFrame:
     ).drop("spell")
 
 
-def position_changes(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def position_changes(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Every manager's quarterly trades, inferred from its split-adjusted holdings."""
     return infer_trades(Build.from_folder(spark, folder, period).held)
 
 
-def manager_turnover(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def manager_turnover(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """How much of its portfolio each manager trades per quarter."""
     build = Build.from_folder(spark, folder, period)
     return measure_turnover(build.held, build.market)
@@ -181,13 +185,17 @@ def security_flows(spark: SparkSession, folder: str, period: Period = DEFAULT_PE
     return total_flows(position_changes(spark, folder, period))
 
 
-def security_herding(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def security_herding(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The herding of managers in each security that at least five of them trade."""
     return measure_herding(security_flows(spark, folder, period))
 
 
-def investor_horizon(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """How short-term each security's owners are, judged by their trading instead of a class."""
+def investor_horizon(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """How short-term each security's owners are, going by their trading instead of a class."""
     build = Build.from_folder(spark, folder, period)
     return score_horizon(build.valued, measure_turnover(build.held, build.market))
 

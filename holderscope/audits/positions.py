@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holderscope.functions.numbers import is_positive, sum_if
 from holderscope.functions.text import repair_cusip
-from holderscope.operators.joins import lookup, mark_matches, totals
+from holderscope.operators.joins import forget_partitioning, lookup, mark_matches, totals
 from holderscope.operators.timeseries import next_quarter, previous_quarter
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
@@ -17,6 +17,7 @@ from holderscope.plans.holdings import (
     at_quarter_ends,
     map_to_securities,
 )
+from holderscope.plans.market import by_vintage
 
 SPIKE_FACTOR = 100
 
@@ -28,7 +29,7 @@ def trace_attrition(
 
     Every row counts exactly once, even if it matches several reports or securities.
     """
-    listed = lookup(codes, market.select("permno", F.col("qdate").alias("fdate")), ["permno"], "inner")
+    listed = lookup(codes, by_vintage(market), ["permno"], "inner")
     traced = mark_matches(positions, calendar, VINTAGE, "reported")
     traced = mark_matches(traced, codes, ["cusip"], "mapped")
     traced = mark_matches(traced, listed, ["cusip", "fdate"], "listed")
@@ -46,8 +47,9 @@ def trace_attrition(
 def find_unmapped_codes(positions: DataFrame, codes: DataFrame) -> DataFrame:
     """The filed codes that match no security, their use, and a repaired code where one matches."""
     known = codes.select("cusip").distinct()
+    coded = positions.where(is_positive("shares") & F.isnotnull("cusip"))
     usage = totals(
-        lookup(positions.where(is_positive("shares") & F.isnotnull("cusip")), known, ["cusip"], "anti"),
+        forget_partitioning(lookup(coded, known, ["cusip"], "anti")),
         ["cusip"],
         position_count=F.count("*"),
         manager_count=F.count_distinct("mgrno"),
@@ -55,7 +57,8 @@ def find_unmapped_codes(positions: DataFrame, codes: DataFrame) -> DataFrame:
         last_fdate=F.max("fdate"),
     )
     repairs = known.select(F.col("cusip").alias("guess"), F.col("cusip").alias("repaired_cusip"))
-    return lookup(usage.withColumn("guess", repair_cusip("cusip")), repairs, ["guess"]).drop("guess")
+    guessed = usage.withColumn("guess", repair_cusip("cusip"))
+    return lookup(guessed, repairs, ["guess"]).drop("guess")
 
 
 def measure_dropped_lines(mapped: DataFrame, calendar: DataFrame, market: DataFrame) -> DataFrame:
@@ -67,17 +70,18 @@ def measure_dropped_lines(mapped: DataFrame, calendar: DataFrame, market: DataFr
     sizes = totals(mapped, position, row_count=F.count("*"), largest=F.max("shares"))
     repeated = sizes.where(F.col("row_count") > 1).drop("row_count")
     is_largest = F.col("shares") == F.col("largest")
+    tied_shares = (F.count_if(is_largest) - 1) * F.max("shares")
     split = totals(
-        lookup(mapped, repeated, position, "inner").distinct(),
+        forget_partitioning(lookup(mapped, repeated, position, "inner")).distinct(),
         position,
         line_count=F.count("*"),
         cusip_count=F.count_distinct("cusip"),
         shares=F.max("shares"),
-        dropped_shares=sum_if(~is_largest, "shares") + (F.count_if(is_largest) - 1) * F.max("shares"),
+        dropped_shares=sum_if(~is_largest, "shares") + tied_shares,
     ).where(F.col("line_count") > 1)
-    return assign_to_reports(adjust_for_splits(split, market), calendar).select(
-        *HOLDING, "line_count", "cusip_count", F.col("shares").alias("kept_shares"), "dropped_shares"
-    )
+    kept_shares = F.col("shares").alias("kept_shares")
+    holdings = assign_to_reports(adjust_for_splits(split, market), calendar)
+    return holdings.select(*HOLDING, "line_count", "cusip_count", kept_shares, "dropped_shares")
 
 
 def find_spikes(held: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:

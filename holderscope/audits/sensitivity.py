@@ -83,9 +83,10 @@ def adjacent_quarter_breadth(build: Build) -> DataFrame:
     )
     sides = owners.unpivot(SECURITY_DATE, ["arrived", "staying"], "side", "owners")
     is_now = F.col("side") == "arrived"
+    compared_on = F.when(is_now, F.col("rdate")).otherwise(quarter_end("rdate", 1))
     compared = totals(
         sides,
-        ["permno", F.when(is_now, F.col("rdate")).otherwise(quarter_end("rdate", 1)).alias("rdate")],
+        ["permno", compared_on.alias("rdate")],
         owners_now=sum_if(is_now, "owners"),
         owners_before=sum_if(~is_now, "owners"),
     )

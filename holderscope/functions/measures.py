@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holderscope.functions.numbers import flag, nan_to_null, or_zero, square
+from holderscope.functions.numbers import flag, nan_to_null, or_zero
 
 # Shares outstanding are published in thousands, and market value is reported in millions.
 THOUSAND = 1e3
@@ -27,17 +27,17 @@ def market_value() -> Column:
 
 def adjusted_shares() -> Column:
     """A filed position in split-adjusted shares."""
-    return F.col("shares") * F.col("cfacshr")
+    return F.expr("shares * cfacshr")
 
 
 def concentration() -> Column:
     """Herfindahl index among a security's institutional holders, from 1/owners to 1."""
-    return F.try_divide(F.col("io_ss"), square("io_total"))
+    return F.expr("try_divide(io_ss, io_total * io_total)")
 
 
 def continuing_owners() -> Column:
     """Holders whose manager files again in the next quarter."""
-    return F.col("numowners") - F.col("oldinst")
+    return F.expr("numowners - oldinst")
 
 
 def breadth_change() -> Column:
@@ -45,13 +45,12 @@ def breadth_change() -> Column:
 
     The measure is that of Lehavy and Sloan (2008), "Investor recognition and stock returns".
     """
-    established_owners = F.col("numowners") - F.col("newinst")
-    return (established_owners - F.col("lag_d_owner")) / F.col("lag_numinst")
+    return F.expr("((numowners - newinst) - lag_d_owner) / lag_numinst")
 
 
 def ownership_ratio(shares: Column | str) -> Column:
     """Shares as a fraction of those outstanding: zero when none are held, and never capped."""
-    return F.try_divide(or_zero(shares), F.col("tso"))
+    return F.try_divide(or_zero(shares), "tso")
 
 
 def ownership_missing() -> Column:

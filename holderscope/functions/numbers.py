@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 
 def nan_to_null(column: str) -> Column:
     """The column with NaN turned into null."""
-    return F.nanvl(column, F.lit(None).cast("double"))
+    return F.expr(f"nanvl({column}, NULL)")
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null, in a form that scans can push down."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def is_positive(column: str) -> Column:
     """Whether a raw number is above zero. Spark ranks NaN above all numbers, so it is ruled out."""
-    return F.col(column).isNotNull() & (F.col(column) > 0) & ~F.isnan(column)
+    return F.expr(f"{column} IS NOT NULL AND {column} > 0 AND NOT isnan({column})")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from holderscope.sources.storage import new_folder
 MAX_FILES = 100_000
 
 
-def export_sorted(holdings: DataFrame, path: str) -> DataFrame:
+def export_sorted(holdings: DataFrame, output: str) -> DataFrame:
     """Number the holdings by security, date and manager, save them and return what was saved.
 
     The files, read in the order of their names, give the rows in ascending ``row_no``.
@@ -20,6 +20,7 @@ def export_sorted(holdings: DataFrame, path: str) -> DataFrame:
     numbered = number_rows(holdings.select(*HOLDING, "fdate", "shares", "shares_adj"), HOLDING)
     if numbered.rdd.getNumPartitions() > MAX_FILES:
         numbered = numbered.repartitionByRange(MAX_FILES, "row_no").sortWithinPartitions("row_no")
+    path = f"{output}/sorted_holdings"
     numbered.write.parquet(path, mode="overwrite")
     return holdings.sparkSession.read.schema(numbered.schema).parquet(path)
 
@@ -28,5 +29,5 @@ def holdings_sorted_export(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, output: str | None = None
 ) -> DataFrame:
     """Build the holdings of a source folder and export them in order."""
-    path = f"{output or new_folder(spark, 'output')}/sorted_holdings"
-    return export_sorted(Build.from_folder(spark, folder, period).holdings, path)
+    holdings = Build.from_folder(spark, folder, period).holdings
+    return export_sorted(holdings, output or new_folder(spark, "output"))

@@ -7,17 +7,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import all_present
 from holderscope.jobs.outputs import OutputFolder
 from holderscope.operators.changes import changed_rows, label_changes
-from holderscope.operators.joins import lookup
+from holderscope.operators.joins import lookup, mark_matches
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.classes import MANAGER_YEAR
 from holderscope.plans.filings import REPORT, filing_calendar, reports
-from holderscope.plans.holdings import HOLDING, SECURITY_DATE, assign_to_reports
+from holderscope.plans.holdings import SECURITY_DATE, assign_to_reports
 from holderscope.sources.class_file import class_file_load
 from holderscope.sources.saved_table import SavedTable
-from holderscope.sources.schemas import MANAGER_CLASSES, REPORTS
+from holderscope.sources.schemas import CALENDAR, MANAGER_CLASSES, REPORTS
 from holderscope.sources.storage import materialize, new_folder
 from holderscope.sources.tables import SourceFolder, read_table
 
@@ -51,16 +52,19 @@ class HoldingsLedger:
         """
         delivered = reports(delivery.tables["filings"])
         known = self.reports.read()
-        calendar = materialize(filing_calendar(reports(known.unionByName(delivered)), delivery.period))
-        revised = changed_rows(filing_calendar(known, delivery.period), calendar, REPORT)
-        arrived = assign_to_reports(delivery.vintage_holdings, calendar)
+        current = filing_calendar(reports(known.unionByName(delivered)), delivery.period)
+        calendar = mark_matches(current, known, REPORTS.names, "vintage_known")
+        previous = filing_calendar(known, delivery.period)
+        calendar = materialize(mark_matches(calendar, previous, CALENDAR.names, "unchanged"))
 
         def merged(saved: DataFrame) -> DataFrame:
             # Joining on the vintage too drops the rows of a report whose earlier vintage came late.
-            restated = lookup(saved.drop(*CALENDAR_FACTS), calendar, REPORTS.names, "inner")
-            return restated.join(arrived, list(HOLDING), "anti").unionByName(arrived)
+            kept = calendar.where("vintage_known")
+            restated = lookup(saved.drop(*CALENDAR_FACTS), kept, REPORTS.names, "inner")
+            new_reports = calendar.where("NOT vintage_known")
+            return restated.unionByName(assign_to_reports(delivery.vintage_holdings, new_reports))
 
-        self.holdings.revise(revised, merged)
+        self.holdings.revise(calendar.where("NOT unchanged"), merged)
         self.reports.revise(delivered, lambda saved: reports(saved.unionByName(delivered)))
 
 
@@ -101,7 +105,7 @@ class ClassTable:
         return labelled.select(*MANAGER_CLASSES.names, "change_type")
 
     def _keyed(self, rows: DataFrame, origin: str) -> DataFrame:
-        keyed = F.isnotnull("mgrno") & F.isnotnull("year")
+        keyed = all_present(*MANAGER_YEAR)
         rows.where(~keyed).write.parquet(f"{self.quarantine}/{origin}", mode="overwrite")
         return rows.where(keyed)
 
@@ -123,15 +127,16 @@ def holdings_vintage_upsert(
     output: str | None = None,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Save the holdings known at the first cutoff, merge the later vintages, and label the changes."""
+    """Save the holdings known at the first cutoff, merge later vintages, and label the changes."""
     build = Build.from_folder(spark, folder, period)
     first, *later = (vintages_between(build, *span) for span in pairwise([None, *cutoffs, None]))
     ledger = HoldingsLedger(OutputFolder(spark, output))
     ledger.start(first)
-    before = materialize(ledger.holdings.read().select(*HOLDING, *CALENDAR_FACTS))
+    # Vintages come in order here, so the holdings of a report are all old or all new.
+    before = materialize(ledger.holdings.read().select(*REPORT, *CALENDAR_FACTS).distinct())
     for delivery in later:
         ledger.merge(delivery)
-    return label_changes(before, ledger.holdings.read(), HOLDING, CALENDAR_FACTS)
+    return label_changes(before, ledger.holdings.read(), REPORT, CALENDAR_FACTS)
 
 
 def panel_period_extension(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holderscope.functions.dates import is_quarter_end
-from holderscope.functions.numbers import is_positive, nan_to_null, or_zero
+from holderscope.functions.numbers import all_present, is_positive, nan_to_null, or_zero
 from holderscope.functions.text import is_well_formed_cusip
 from holderscope.sources.storage import new_folder
 from holderscope.sources.tables import require_schema, table_path
@@ -16,38 +16,35 @@ from holderscope.sources.tables import require_schema, table_path
 CHECKED_SOURCES = ("market_monthly", "filings", "positions", "id_history", "manager_classes")
 
 
-def _any_null(*columns: str) -> Column:
-    return reduce(or_, map(F.isnull, columns))
-
-
 def rules() -> dict[str, dict[str, Column]]:
     """For each source, its rules by name and the condition under which a row breaks each."""
     return {
         "market_monthly": {
-            "market_key": _any_null("permno", "mthcaldt"),
+            "market_key": ~all_present("permno", "mthcaldt"),
             "market_price": or_zero(nan_to_null("mthprc")) == 0,
             "market_shares": ~is_positive("shrout"),
             "market_factor": ~is_positive("mthcumfacpr") | ~is_positive("mthcumfacshr"),
         },
         "filings": {
-            "filing_key": _any_null("mgrno", "rdate", "fdate"),
+            "filing_key": ~all_present("mgrno", "rdate", "fdate"),
             "filing_quarter_end": ~is_quarter_end("rdate") | ~is_quarter_end("fdate"),
             "filing_order": F.col("fdate") < F.col("rdate"),
         },
         "positions": {
-            "position_key": _any_null("mgrno", "fdate", "cusip"),
+            "position_key": ~all_present("mgrno", "fdate", "cusip"),
             "position_shares": ~is_positive("shares"),
             "position_cusip": ~is_well_formed_cusip("cusip"),
         },
-        "id_history": {"id_key": _any_null("permno", "ncusip")},
-        "manager_classes": {"class_key": _any_null("mgrno", "year")},
+        "id_history": {"id_key": ~all_present("permno", "ncusip")},
+        "manager_classes": {"class_key": ~all_present("mgrno", "year")},
     }
 
 
 def offending_rows(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """The rows that break any of the rules, with the names of those rules in ``broken_rules``."""
     names = F.array(*(F.when(broken, name) for name, broken in checks.items()))
-    return rows.where(reduce(or_, checks.values())).withColumn("broken_rules", F.array_compact(names))
+    offending = rows.where(reduce(or_, checks.values()))
+    return offending.withColumn("broken_rules", F.array_compact(names))
 
 
 def validate(tables: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
@@ -58,7 +55,7 @@ def validate(tables: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     for name, rows in tables.items():
         require_schema(name, rows.schema)
     checks = rules()
-    summaries = (_check(rows, checks[name], f"{quarantine}/{name}") for name, rows in tables.items())
+    summaries = (_check(tables[name], checks[name], f"{quarantine}/{name}") for name in tables)
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -79,6 +76,6 @@ def _check(rows: DataFrame, checks: Mapping[str, Column], quarantine: str) -> Da
 
 
 def source_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Validate the five raw tables of a source folder, with the column types that they really have."""
+    """Validate the five raw tables of a source folder, in the types that their files have."""
     tables = {name: spark.read.parquet(table_path(folder, name)) for name in CHECKED_SOURCES}
     return validate(tables, f"{output or new_folder(spark, 'output')}/quarantine")

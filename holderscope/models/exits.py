@@ -67,12 +67,13 @@ def exit_examples(held: DataFrame, market: DataFrame) -> DataFrame:
             F.sum("holding_count").over(earlier).alias("past_holdings"),
         )
     )
-    examples = lookup(lookup(positions, records, REPORT, "inner"), priced(market), SECURITY_DATE, "inner")
+    observed = lookup(positions, records, REPORT, "inner")
+    examples = lookup(observed, priced(market), SECURITY_DATE, "inner")
     return examples.select(*REPORT, "permno", "exited", F.array(_features()).alias("features"))
 
 
 def predict_exits(examples: DataFrame, last_training_date: date = LAST_TRAINING_DATE) -> DataFrame:
-    """Fit a logit on the examples up to a date, and give each later one its ``exit_probability``."""
+    """Fit a logit on the examples up to a date, and give each later one an ``exit_probability``."""
     rows = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
     in_training = F.col("rdate") <= last_training_date
     training, later = rows.where(in_training), rows.where(~in_training)

@@ -38,9 +38,10 @@ def predict_classes(
         .otherwise("test")
     )
     known = agreed_classes(classes).withColumnRenamed("tqi", "known_tqi")
-    rows = materialize(traits.join(known, list(MANAGER_YEAR), "left").withColumn("row_use", row_use))
+    labelled = traits.join(known, list(MANAGER_YEAR), "left")
+    rows = materialize(labelled.withColumn("row_use", row_use))
     in_training = F.col("row_use") == "train"
-    seen = sorted(row.known_tqi for row in rows.where(in_training).select("known_tqi").distinct().collect())
+    seen = sorted(rows.where(in_training).agg(F.collect_set("known_tqi")).first()[0])
     if len(seen) > 1:
         rows = rows.withColumn("features", array_to_vector(F.array(*TRAITS)))
         label = F.array_position(F.lit(seen), F.col("known_tqi")) - 1
@@ -64,7 +65,8 @@ def principal_components(traits: DataFrame) -> DataFrame:
         for component, place in enumerate(np.argsort(-values), start=1):
             vector = vectors[:, place]
             loadings = vector * np.sign(vector[np.argmax(np.abs(vector).round(12))])
-            rows += [(component, trait, values[place], loading) for trait, loading in zip(TRAITS, loadings, strict=True)]
+            for trait, loading in zip(TRAITS, loadings, strict=True):
+                rows.append((component, trait, values[place], loading))
     schema = schema_of(component=INT, trait=STRING, eigenvalue=DOUBLE, loading=DOUBLE)
     return literal_table(traits.sparkSession, rows, schema)
 
@@ -83,7 +85,8 @@ def cluster_styles(traits: DataFrame, styles: int = len(TRADING_CLASSES)) -> Dat
         [(*row, number) for number, row in enumerate(means, start=1)],
         schema_of(prediction=INT, centre=ArrayType(DOUBLE), style_cluster=INT),
     )
-    distance = F.sqrt(sum(square(F.col(name) - F.col("centre")[place]) for place, name in enumerate(TRAITS)))
+    offsets = (F.col(name) - F.col("centre")[place] for place, name in enumerate(TRAITS))
+    distance = F.sqrt(sum(map(square, offsets)))
     return assigned.join(F.broadcast(centres), "prediction").select(
         *MANAGER_YEAR, "style_cluster", distance.alias("distance")
     )

@@ -5,11 +5,10 @@ import statistics
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from holderscope.analytics.cross_section import CLIPPED_MEASURES, winsorize
 from holderscope.analytics.portfolios import forward_returns
-from holderscope.functions.numbers import clip, logit
+from holderscope.functions.numbers import clip, logit, square
 from holderscope.operators.joins import lookup_by_date
 from holderscope.operators.regression import fit_by_date, two_way_fixed_effects
 from holderscope.period import DEFAULT_PERIOD, Period
@@ -33,18 +32,19 @@ def remove_size_effect(panel: DataFrame) -> DataFrame:
     This is the residual ownership of Nagel (2005), "Short sales, institutional investors and the
     cross-section of stock returns".
     """
-    size = F.col("log_me")
     logit_ior = logit(clip(F.col("ior"), *RATIO_RANGE)).alias("logit_ior")
-    rows = materialize(_with_size(panel).select(*SECURITY_DATE, logit_ior, size, (size * size).alias("squared")))
+    sized = materialize(_with_size(panel).select(*SECURITY_DATE, logit_ior, "log_me"))
+    rows = sized.withColumn("squared", square("log_me"))
+    fits = fit_by_date(rows, "logit_ior", ["log_me", "squared"])
     curves = literal_table(
         panel.sparkSession,
-        [(fit.rdate, fit.coefficients) for fit in fit_by_date(rows, "logit_ior", ["log_me", "squared"])],
-        schema_of(rdate=DATE, curve=ArrayType(DOUBLE)),
+        [(fit.rdate, *fit.coefficients) for fit in fits],
+        schema_of(rdate=DATE, level=DOUBLE, slope=DOUBLE, bend=DOUBLE),
     )
-    curve = F.col("curve")
-    fitted = curve[0] + curve[1] * size + curve[2] * F.col("squared")
-    return lookup_by_date(rows, curves).select(
-        *SECURITY_DATE, "logit_ior", fitted.alias("fitted"), (F.col("logit_ior") - fitted).alias("residual")
+    return (
+        lookup_by_date(rows, curves)
+        .withColumn("fitted", F.expr("level + slope * log_me + bend * squared"))
+        .selectExpr(*SECURITY_DATE, "logit_ior", "fitted", "logit_ior - fitted AS residual")
     )
 
 
@@ -71,7 +71,8 @@ def within_security_slopes(panel: DataFrame) -> DataFrame:
     """The slope of each clipped measure on log market value, with security and quarter effects."""
     outcomes = [f"{name}_w" for name in CLIPPED_MEASURES]
     clipped = _with_size(winsorize(panel.select(*SECURITY_DATE, "me", *CLIPPED_MEASURES)))
-    stacked = clipped.unpivot([*SECURITY_DATE, F.col("log_me").alias("x")], outcomes, "outcome", "y")
+    size = F.col("log_me").alias("x")
+    stacked = clipped.unpivot([*SECURITY_DATE, size], outcomes, "outcome", "y")
     slopes = two_way_fixed_effects(materialize(stacked.dropna()), "permno")
     every_outcome = literal_table(panel.sparkSession, zip(outcomes), schema_of(outcome=STRING))
     return every_outcome.join(slopes, "outcome", "left").fillna(0, "row_count")

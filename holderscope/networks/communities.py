@@ -34,7 +34,9 @@ def detect_communities(holdings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     for _ in range(sweeps):
         securities = _best_communities(links, materialize(managers), link_counts, "mgrno", "permno")
         managers = _best_communities(links, materialize(securities), link_counts, "permno", "mgrno")
-    named = with_totals(materialize(managers), COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
+    named = with_totals(
+        materialize(managers), COMMUNITY, name=F.min("mgrno"), community_size=F.count("*")
+    )
     return named.select("rdate", "mgrno", F.col("name").alias("community"), "community_size")
 
 
@@ -66,7 +68,8 @@ def ownership_by_community(valued: DataFrame, members: DataFrame) -> DataFrame:
         io_ratio=F.sum("stake"),
     )
     holder_share = (F.col("io_ratio") / F.col("ior")).alias("holder_share")
-    return with_totals(owned, SECURITY_DATE, ior=F.sum("io_ratio")).select(*owned.columns, holder_share)
+    with_ratio = with_totals(owned, SECURITY_DATE, ior=F.sum("io_ratio"))
+    return with_ratio.select(*owned.columns, holder_share)
 
 
 def _stakes(spark: SparkSession, folder: str, period: Period) -> DataFrame:

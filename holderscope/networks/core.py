@@ -18,8 +18,7 @@ def dense_core(graph: HoldingGraph, min_degree: int = CORE_DEGREE) -> DataFrame:
     Nodes with too few links are peeled off until none is left. A pass follows only the links of
     the nodes just removed, and the links themselves are never rewritten.
     """
-    degree = F.col("degree")
-    nodes = graph.nodes.select("node", *NODE, degree.alias("core_degree"), degree.alias("full_degree"))
+    nodes = graph.nodes.selectExpr("node", *NODE, "degree AS core_degree", "degree AS full_degree")
     weak = F.col("core_degree") < min_degree
     outward, inward = (graph.links.select(*direction) for direction in DIRECTIONS)
     neighbours = outward.union(inward).toDF("node", "neighbour")

@@ -12,7 +12,7 @@ from holderscope.sources.tables import read_table
 
 
 def group_securities(id_history: DataFrame) -> DataFrame:
-    """Every security with the group that shared codes tie it to, and the group's number of codes."""
+    """Every security with the group that shared codes tie it to, and that group's code count."""
     groups = group_by_shared_marks(id_history, "permno", "ncusip")
     # All bearers of a code are in one group, so counting it under any one of them counts it once.
     bearers = totals(code_spans(id_history), ["cusip"], permno=F.min("permno"))

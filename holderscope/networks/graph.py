@@ -49,10 +49,10 @@ class HoldingGraph:
 
     @cached_property
     def links(self) -> DataFrame:
-        """The holdings as ``manager``, ``security`` and ``weight``, with both ends by node number."""
+        """The holdings as ``manager``, ``security`` and ``weight``, both ends by node number."""
         links = self.holdings
         for side, column in SIDES.items():
-            numbers = self.side(side).select("rdate", F.col("node_id").alias(column), F.col("node").alias(side))
+            numbers = self.side(side).selectExpr("rdate", f"node_id AS {column}", f"node AS {side}")
             links = self.join(links, numbers, ["rdate", column])
         return materialize(links.select(*SIDES, "weight"))
 

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holderscope.operators.joins import lookup
 from holderscope.sources.schemas import DOUBLE
 
 # Sums of doubles differ in their last digits with the order of addition; that is no change.
@@ -16,16 +17,20 @@ RELATIVE_NOISE = 1e-12
 def label_changes(
     before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """The later version with ``change_type``: inserted, updated in a compared column or unchanged."""
+    """The later version with ``change_type``: 'inserted', 'updated' or 'unchanged'.
+
+    The earlier version has one row per key. Only the compared columns make a row 'updated'.
+    """
     earlier = before.select(*key, F.struct(*compared).alias("_before"))
     same = reduce(and_, (_same(name, after.schema[name].dataType == DOUBLE) for name in compared))
     change = F.when(F.isnull("_before"), "inserted").when(same, "unchanged").otherwise("updated")
-    return after.join(earlier, list(key), "left").select(*after.columns, change.alias("change_type"))
+    return lookup(after, earlier, key).select(*after.columns, change.alias("change_type"))
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of the later version that are new or differ in any column."""
-    labelled = label_changes(before, after, key, [name for name in after.columns if name not in key])
+    values = [name for name in after.columns if name not in key]
+    labelled = label_changes(before, after, key, values)
     return labelled.where(F.col("change_type") != "unchanged").drop("change_type")
 
 

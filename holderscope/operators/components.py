@@ -24,7 +24,8 @@ def group_by_shared_marks(marks: DataFrame, member: str, mark: str) -> DataFrame
     # Tying each bearer of a mark to the smallest one takes one edge per row, not one per pair.
     stars = with_totals(pairs.dropna(), [mark], other=F.min("node"))
     merged = _merge_targets(stars.select("node", "other"))
-    groups = _follow(pairs.select("node").distinct().withColumn(member, F.col("node")), merged, "node")
+    members = pairs.select(F.col("node").alias(member), "node").distinct()
+    groups = _follow(members, merged, "node")
     return with_totals(groups, ["node"], root=F.min(member), size=F.count("*")).drop("node")
 
 
@@ -42,7 +43,8 @@ def _merge_targets(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's first neighbour, itself included, in an order that changes with every pass."""
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns))
+    ranked_ends = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in edges.columns)
+    first = F.least(*map(F.expr, ranked_ends))
     ends = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("first"))
     return totals(ends, ["node"], target=F.min("first")["id"])
 

@@ -27,13 +27,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(forget_partitioning(table), list(keys), how)
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two large tables: neither is broadcast, and partitions that hot keys fill are split."""
+    return lookup(forget_partitioning(left).hint("merge"), right, keys, how)
+
+
 def mark_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that says whether the table has the row's key, however often."""
     present = table.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, keys).fillna(False, name)
 
 
-def lookup_by_date(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ("rdate",)) -> DataFrame:
+def lookup_by_date(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str] = ("rdate",)
+) -> DataFrame:
     """Left-join a table with a fixed number of rows per date, whose size the calendar bounds."""
     return rows.join(F.broadcast(table), list(keys), "left")
 

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.operators.joins import lookup, totals, with_totals
+from holderscope.operators.joins import lookup_by_date, totals
 from holderscope.sources.schemas import BIGINT, INT, schema_of
 from holderscope.sources.storage import checkpoint, literal_table
 
@@ -37,12 +37,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 
-def place_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``place``, counted from 1 within the group in ascending order, and ``group_size``."""
+def place_in_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], join: Callable = lookup_by_date
+) -> DataFrame:
+    """Add ``place``, counted from 1 within the group in ascending order, and ``group_size``.
+
+    ``join`` attaches a row per group. Pass ``lookup`` if the number of groups grows with the data.
+    """
     numbered = number_rows(rows, [*group, *order], "_number")
-    placed = with_totals(numbered, group, _first=F.min("_number"), group_size=F.count("*"))
+    starts = totals(numbered, group, _first=F.min("_number"), group_size=F.count("*"))
     place = F.col("_number") - F.col("_first") + 1
-    return placed.select(*rows.columns, place.alias("place"), "group_size")
+    return join(numbered, starts, group).select(*rows.columns, place.alias("place"), "group_size")
 
 
 def ceil_fraction(numerator: int, denominator: int) -> Column:
@@ -72,17 +77,14 @@ def middle_rank(bins: int) -> Column:
 
 
 def quantile_bins(
-    rows: DataFrame,
-    group: str,
-    member: str,
-    value: str,
-    bins: int,
-    rule: Callable[[int], Column],
+    rows: DataFrame, member: str, value: str, bins: int, rule: Callable[[int], Column]
 ) -> DataFrame:
-    """Add ``bin``, from 1 for a group's smallest values to ``bins``. Equal values share a bin."""
-    placed = place_in_group(rows, [group], [value, member])
+    """Add ``bin``, from 1 for a report date's smallest values to ``bins``. Ties share a bin."""
+    placed = place_in_group(rows, ["rdate"], [value, member])
     ties = totals(
-        placed, [group, "group_size", value], smaller=F.min("place") - 1, equal=F.count("*")
+        placed, ["rdate", "group_size", value], smaller=F.min("place") - 1, equal=F.count("*")
     )
-    binned = ties.select(group, value, (rule(bins) + 1).cast("int").alias("bin"))
-    return lookup(placed.select(rows.columns), binned, [group, value])
+    binned = ties.withColumn("bin", (rule(bins) + 1).cast("int"))
+    ranges = totals(binned, ["rdate", "bin"], _low=F.min(value), _high=F.max(value))
+    in_range = F.col(value).between(F.col("_low"), F.col("_high"))
+    return lookup_by_date(placed, ranges).where(in_range).select(*rows.columns, "bin")

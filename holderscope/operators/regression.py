@@ -1,4 +1,4 @@
-"""Least squares from sums. Spark reduces the rows; only the small normal equations are collected."""
+"""Least squares from sums. Spark reduces the rows, and only the normal equations are collected."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -99,7 +99,9 @@ def two_way_fixed_effects(rows: DataFrame, unit: str) -> DataFrame:
     """
     netted = lookup_by_date(rows, _date_effects(rows, unit), ["outcome", "rdate"])
     x, y = F.col("x") - F.col("x_effect"), F.col("y") - F.col("y_effect")
-    units = totals(netted, ["outcome", unit], n=F.count("*"), xx=F.regr_sxx(y, x), xy=F.regr_sxy(y, x))
+    units = totals(
+        netted, ["outcome", unit], n=F.count("*"), xx=F.regr_sxx(y, x), xy=F.regr_sxy(y, x)
+    )
     variation = F.sum("xx")
     slope = F.when(variation >= MIN_WITHIN_VARIATION, F.sum("xy") / variation)
     scores = F.sum(square(F.col("xy") - F.col("slope") * F.col("xx")))
@@ -125,13 +127,19 @@ def _date_effects(rows: DataFrame, unit: str) -> DataFrame:
     )
     together = [sum_if(F.array_contains("dates", day), 1 / F.size("dates")) for day in dates]
     equations = totals(
-        centred, ["outcome", "rdate"], n=F.count("*"), x=F.sum("x"), y=F.sum("y"), together=F.array(together)
+        centred,
+        ["outcome", "rdate"],
+        n=F.count("*"),
+        x=F.sum("x"),
+        y=F.sum("y"),
+        together=F.array(together),
     )
     effects = []
     for outcome, group in groupby(sorted(equations.collect()), lambda row: row.outcome):
         system = list(group)
         present = [dates.index(row.rdate) for row in system]
-        gram = np.diag([row.n for row in system]) - np.array([row.together for row in system])[:, present]
+        overlaps = np.array([row.together for row in system])[:, present]
+        gram = np.diag([row.n for row in system]) - overlaps
         solution = np.linalg.lstsq(gram, [(row.x, row.y) for row in system], NOISE)[0].tolist()
         effects += [(outcome, row.rdate, *pair) for row, pair in zip(system, solution, strict=True)]
     schema = schema_of(outcome=STRING, rdate=DATE, x_effect=DOUBLE, y_effect=DOUBLE)

@@ -18,7 +18,12 @@ HYPERPLANES = 24
 
 
 def nearest_vectors(
-    vectors: DataFrame, dimensions: int, count: int, orders: int = 12, window: int = 8, seed: int = 0
+    vectors: DataFrame,
+    dimensions: int,
+    count: int,
+    orders: int = 12,
+    window: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """For each ``id`` and ``vector``, about the ``count`` others of greatest cosine.
 

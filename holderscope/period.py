@@ -1,13 +1,13 @@
 """The span of dates that a build covers."""
 
+import calendar
+import math
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holderscope.functions.dates import quarter_end
-
 
 @dataclass(frozen=True)
 class Period:
@@ -25,11 +25,12 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """Whether a date column lies in the period."""
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 
-    def reaches(self, column: str) -> Column:
-        """Whether a date column lies in the period or in the rest of its last quarter."""
-        return F.col(column).between(self.start, quarter_end(F.lit(self.end)))
+    def to_quarter_end(self) -> "Period":
+        """The period with the rest of its last calendar quarter added."""
+        year, month = self.end.year, 3 * math.ceil(self.end.month / 3)
+        return Period(self.start, date(year, month, calendar.monthrange(year, month)[1]))
 
 
 DEFAULT_PERIOD = Period(date(2020, 1, 1), date(2025, 12, 31))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import all_present
 from holderscope.operators.joins import lookup, totals
 
 # Dedicated, quasi-indexing and transient investors.
@@ -17,8 +18,7 @@ def class_column(prefix: str, trading_class: str) -> str:
 
 def classified(classes: DataFrame) -> DataFrame:
     """The class rows that give a manager and year one of the three trading classes."""
-    keyed = F.isnotnull("mgrno") & F.isnotnull("year")
-    return classes.where(keyed & F.col("tqi").isin(*TRADING_CLASSES))
+    return classes.where(all_present(*MANAGER_YEAR) & F.col("tqi").isin(*TRADING_CLASSES))
 
 
 def agreed_classes(classes: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def by_report_year(rows: DataFrame, manager_years: DataFrame, how: str = "left")
 
 
 def with_class_counts(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``rows_ded``, ``rows_qix`` and ``rows_tra``: how often the manager is listed in each class.
+    """Add ``rows_ded``, ``rows_qix`` and ``rows_tra``: how often the manager is listed as each.
 
     A manager listed twice in a year counts twice in the class ratios. Carrying counts, instead of
     joining the class rows themselves, keeps that from multiplying rows or touching other measures.

@@ -1,12 +1,10 @@
 """The filing calendar: who reported for which date, and in which vintage."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holderscope.functions.dates import quarter_index
-from holderscope.functions.numbers import flag
+from holderscope.functions.numbers import all_present, flag
 from holderscope.functions.text import clean_name
 from holderscope.operators.joins import lookup_by_date, totals
 from holderscope.operators.timeseries import ends_run, history, quarters_since_previous, starts_run
@@ -19,12 +17,12 @@ VINTAGE = ("mgrno", "fdate")
 
 def dated_filings(filings: DataFrame) -> DataFrame:
     """The filings that name a manager, a report date and a vintage."""
-    return filings.where(F.isnotnull("mgrno") & F.isnotnull("rdate") & F.isnotnull("fdate"))
+    return filings.where(all_present("mgrno", "rdate", "fdate"))
 
 
-def reports(filings: DataFrame, vintage: Callable[[str], Column] = F.min) -> DataFrame:
-    """One row per manager and report date, by default at its first vintage, ignoring restatements."""
-    return totals(dated_filings(filings), REPORT, fdate=vintage("fdate"))
+def reports(filings: DataFrame) -> DataFrame:
+    """One row per manager and report date, at its first vintage. Restatements are ignored."""
+    return totals(dated_filings(filings), REPORT, fdate=F.min("fdate"))
 
 
 def filing_calendar(all_reports: DataFrame, period: Period) -> DataFrame:
@@ -59,7 +57,7 @@ def number_reports(all_reports: DataFrame) -> DataFrame:
 
 
 def list_managers(filings: DataFrame) -> DataFrame:
-    """One row per manager: its latest cleaned name, how many it used, and the span of its reports."""
+    """One row per manager: its latest clean name, how many it used, and the span of its reports."""
     named = dated_filings(filings).withColumn("name", clean_name("mgrname"))
     latest = F.max(F.when(F.isnotnull("name"), F.struct("fdate", "rdate", "name")))
     return totals(

@@ -1,11 +1,11 @@
 """From filed positions to split-adjusted holdings per security, report date and manager."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.functions.dates import is_quarter_end
 from holderscope.functions.measures import adjusted_shares
-from holderscope.functions.numbers import is_positive
+from holderscope.functions.numbers import all_present, is_positive
 from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.period import Period
 from holderscope.plans.filings import REPORT, VINTAGE
@@ -15,12 +15,17 @@ HOLDING = ("permno", "rdate", "mgrno")
 SECURITY_DATE = ("permno", "rdate")
 
 
+def is_valid_position() -> Column:
+    """Whether a raw position names a manager, a vintage and a code, and has shares."""
+    return all_present(*VINTAGE, "cusip") & is_positive("shares")
+
+
 def usable_positions(positions: DataFrame, period: Period) -> DataFrame:
     """Positions with shares, in vintages that the period's market table can adjust.
 
     No other vintage would survive the market join; saying so here lets the scan skip them.
     """
-    return positions.where(is_positive("shares") & period.reaches("fdate"))
+    return positions.where(is_positive("shares") & period.to_quarter_end().contains("fdate"))
 
 
 def map_to_securities(positions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def assign_to_reports(positions: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def counted(holdings: DataFrame) -> DataFrame:
     """The holdings that count as ownership; a zero or unknown split factor voids the others."""
-    return holdings.where(F.col("shares_adj") > 0)
+    return holdings.where("shares_adj > 0")
 
 
 def at_quarter_ends(held: DataFrame) -> DataFrame:
@@ -60,17 +65,13 @@ def at_quarter_ends(held: DataFrame) -> DataFrame:
 def value_holdings(held: DataFrame, market: DataFrame) -> DataFrame:
     """Holdings with their dollar value and stake on the report date; unpriced ones drop out."""
     quotes = priced(market).select(*SECURITY_DATE, "p", "tso")
-    return lookup(held.select(*HOLDING, "shares_adj"), quotes, SECURITY_DATE, "inner").select(
-        *REPORT,
-        "permno",
-        "shares_adj",
-        (F.col("shares_adj") * F.col("p")).alias("value_usd"),
-        (F.col("shares_adj") / F.col("tso")).alias("stake"),
+    quoted = lookup(held.select(*HOLDING, "shares_adj"), quotes, SECURITY_DATE, "inner")
+    return quoted.selectExpr(
+        *REPORT, "permno", "shares_adj", "shares_adj * p AS value_usd", "shares_adj / tso AS stake"
     )
 
 
 def weigh_holdings(valued: DataFrame) -> DataFrame:
     """Add each holding's ``weight`` in the value of its manager's portfolio."""
     with_portfolio = with_totals(valued, REPORT, portfolio_value=F.sum("value_usd"))
-    weight = F.col("value_usd") / F.col("portfolio_value")
-    return with_portfolio.select(*valued.columns, weight.alias("weight"))
+    return with_portfolio.selectExpr(*valued.columns, "value_usd / portfolio_value AS weight")

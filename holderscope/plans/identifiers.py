@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import all_present
 from holderscope.operators.joins import lookup, totals
 from holderscope.sources.tables import read_table
 
 
 def code_spans(id_history: DataFrame) -> DataFrame:
     """The spans that pair a code with a security, with the code named as in the positions."""
-    paired = id_history.where(F.isnotnull("ncusip") & F.isnotnull("permno"))
-    return paired.withColumnRenamed("ncusip", "cusip")
+    return id_history.where(all_present("ncusip", "permno")).withColumnRenamed("ncusip", "cusip")
 
 
 def code_map(id_history: DataFrame) -> DataFrame:

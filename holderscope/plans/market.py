@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holderscope.functions.dates import month_end, quarter_end
 from holderscope.functions.measures import adjusted_price, adjusted_shares_outstanding, market_value
-from holderscope.functions.numbers import nan_to_null
+from holderscope.functions.numbers import all_present, nan_to_null
 from holderscope.operators.selection import greatest_per_key
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.sources.tables import read_table
@@ -42,7 +42,6 @@ def observations(monthly: DataFrame, period: Period) -> DataFrame:
     """Every admitted monthly row with its quarter, adjusted price, shares and market value."""
     return (
         common_stock_quotes(monthly, period)
-        .where(F.col("permno").isNotNull())
         .select(
             "permno",
             quarter_end("mthcaldt").alias("qdate"),
@@ -52,6 +51,7 @@ def observations(monthly: DataFrame, period: Period) -> DataFrame:
             adjusted_shares_outstanding().alias("tso"),
         )
         .withColumn("me", market_value())
+        .where(all_present("permno", "qdate"))
     )
 
 
@@ -79,12 +79,12 @@ def by_vintage(market: DataFrame) -> DataFrame:
 
 def outstanding(market: DataFrame) -> DataFrame:
     """The security-quarters that have shares outstanding, keyed by report date."""
-    return market.where(F.col("tso") > 0).withColumnRenamed("qdate", "rdate")
+    return market.where("tso > 0").withColumnRenamed("qdate", "rdate")
 
 
 def priced(market: DataFrame) -> DataFrame:
     """The security-quarters that have both shares outstanding and a price, by report date."""
-    return outstanding(market).where(F.col("p") > 0)
+    return outstanding(market).where("p > 0")
 
 
 def market_month_ends(

@@ -29,7 +29,8 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        rows = read_if_saved(self.spark, self.path, StructType([*self.schema, StructField("batch", BIGINT)]))
+        with_batch = StructType([*self.schema, StructField("batch", BIGINT)])
+        rows = read_if_saved(self.spark, self.path, with_batch)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def read_dates(self, rows: DataFrame, before: int | None = None) -> DataFrame:

@@ -26,7 +26,9 @@ def code_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return Build.from_folder(spark, folder).codes
 
 
-def reported_positions(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def reported_positions(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The positions as filed, under each report that their vintage serves."""
     calendar = Build.from_folder(spark, folder, period).calendar
     return assign_to_reports(positive_positions(spark, folder), calendar)
@@ -42,12 +44,16 @@ def kept_lines(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
     return Build.from_folder(spark, folder, period).lines
 
 
-def lines_with_factors(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def lines_with_factors(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The kept lines with the market row of their vintage."""
     return Build.from_folder(spark, folder, period).vintage_holdings.drop("shares_adj")
 
 
-def split_adjustments(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def split_adjustments(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each holding as filed, its split factor and the product of the two."""
     holdings = Build.from_folder(spark, folder, period).holdings
     return holdings.select(*HOLDING, "shares", "cfacshr", "shares_adj")
@@ -60,7 +66,9 @@ def tagged_holdings(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return by_report_year(build.held.select(*HOLDING, "shares_adj"), classes)
 
 
-def classified_holdings(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def classified_holdings(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The holdings that enter a class ratio, as often as they enter one."""
     build = Build.from_folder(spark, folder, period)
     classes = classified(build.tables["manager_classes"]).select(*MANAGER_YEAR, "tqi")

@@ -33,7 +33,9 @@ def period_rows(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIO
     return _monthly(spark, folder).where(period.contains("mthcaldt"))
 
 
-def market_observations(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def market_observations(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Every admitted monthly row with all that is derived from it."""
     return market.observations(read_table(spark, folder, "market_monthly"), period)
 

@@ -34,7 +34,9 @@ def possible_owners(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return _metrics(spark, folder, period, "numinst")
 
 
-def entrants_and_exits(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def entrants_and_exits(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The holders who are starting a run of filings, and those who are ending one."""
     return _metrics(spark, folder, period, "newinst", "oldinst")
 
@@ -69,7 +71,9 @@ def breadth_changes(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return _metrics(spark, folder, period, "dbreadth")
 
 
-def metrics_on_spine(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def metrics_on_spine(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The metrics beside the market data of every security-quarter, held or not."""
     return Build.from_folder(spark, folder, period).base_panel.drop(*OWNERSHIP)
 
@@ -106,7 +110,9 @@ def shares_by_class(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return totals(held, SECURITY_DATE, **class_shares())
 
 
-def classes_on_spine(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def classes_on_spine(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The class totals beside the market data of every security-quarter, held or not."""
     market = Build.from_folder(spark, folder, period).market
     return on_market_spine(shares_by_class(spark, folder, period), market)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holderscope.functions.dates import quarter_end, quarter_index
-from holderscope.operators.joins import totals
+from holderscope.operators.joins import lookup, totals
 from holderscope.period import DEFAULT_PERIOD, Period
-from holderscope.plans.filings import REPORT, dated_filings, filing_calendar, reports
+from holderscope.plans.filings import dated_filings, filing_calendar, reports
 from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import BIGINT, CALENDAR, DATE, INT, REPORTS, schema_of
 from holderscope.streaming.job import StreamJob
 
-RUNS = schema_of(mgrno=BIGINT, start_rdate=DATE, end_rdate=DATE, quarter_count=INT, filing_count=BIGINT)
+RUNS = schema_of(
+    mgrno=BIGINT, start_rdate=DATE, end_rdate=DATE, quarter_count=INT, filing_count=BIGINT
+)
 
 
 class LiveCalendar(StreamJob):
@@ -34,10 +36,11 @@ class LiveCalendar(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.reports.revise(rows, lambda saved: reports(saved.unionByName(rows)), batch_id)
-        nearby = filing_calendar(self.reports.read_partitions(_quarters_within(rows, 2)), self.period)
-        affected = _quarters_within(rows, 1).toDF("quarter")
-        revised = nearby.join(F.broadcast(affected), quarter_end("rdate") == affected.quarter, "semi")
-        self.calendar.upsert(revised, REPORT)
+        nearby = self.reports.read_partitions(_quarters_within(rows, 2))
+        recomputed = filing_calendar(nearby, self.period).withColumn("end", quarter_end("rdate"))
+        affected = _quarters_within(rows, 1)
+        revised = lookup(recomputed, affected.toDF("end"), ["end"], "semi")
+        self.calendar.revise(affected, lambda _: revised, batch_id)
 
     def read(self) -> DataFrame:
         return self.calendar.read()
@@ -53,9 +56,10 @@ def merge_runs(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("mgrno").orderBy("start_rdate", "end_rdate")
     reached = F.max("end_rdate").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = quarter_index("start_rdate") - quarter_index(reached) > 1
+    marked = pieces.withColumn("after_gap", after_gap)
     start, end = F.min("start_rdate"), F.max("end_rdate")
     return totals(
-        pieces.withColumn("after_gap", after_gap).withColumn("run", F.count_if("after_gap").over(in_order)),
+        marked.withColumn("run", F.count_if("after_gap").over(in_order)),
         ["mgrno", "run"],
         start_rdate=start,
         end_rdate=end,
@@ -65,7 +69,7 @@ def merge_runs(pieces: DataFrame) -> DataFrame:
 
 
 class FilingRuns(StreamJob):
-    """Each manager's unbroken runs of reporting quarters. A filing that closes a gap joins two runs.
+    """Each manager's unbroken runs of reporting quarters; a filing in a gap joins two runs.
 
     The table is split into ``buckets`` by manager, a number that must stay fixed for its lifetime.
     """

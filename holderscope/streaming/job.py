@@ -64,7 +64,7 @@ class StreamJob(ABC):
         return feed
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """What matters of a batch, judged without the saved tables."""
+        """The part of the work on a batch that does not depend on the saved tables."""
         return batch
 
     @abstractmethod

@@ -14,7 +14,7 @@ OBSERVATIONS = StructType([*MARKET_QUARTERLY, MARKET_MONTHLY["mthcaldt"]])
 
 
 class LiveMarket(StreamJob):
-    """One row per security and quarter, replaced only by a row that the batch build would prefer."""
+    """One row per security and quarter, replaced only by a row that the batch build prefers."""
 
     sources = ("market_monthly",)
 

@@ -1,32 +1,54 @@
 """Intake, reconciliation and ownership measures on a stream of positions."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holderscope.functions.measures import concentration
-from holderscope.functions.numbers import is_positive, square
-from holderscope.operators.joins import lookup, totals
+from holderscope.functions.numbers import square
+from holderscope.operators.joins import forget_partitioning, lookup, totals
 from holderscope.plans.build import Build
 from holderscope.plans.filings import VINTAGE, dated_filings
-from holderscope.plans.holdings import HOLDING, SECURITY_DATE
+from holderscope.plans.holdings import (
+    HOLDING,
+    SECURITY_DATE,
+    adjust_for_splits,
+    assign_to_reports,
+    counted,
+    is_valid_position,
+    largest_lines,
+    map_to_securities,
+    usable_positions,
+)
 from holderscope.sources.batch_log import BatchLog
 from holderscope.sources.saved_table import SavedTable
-from holderscope.sources.schemas import BIGINT, DATE, HOLDINGS, PANEL, POSITIONS, STRING, schema_of
+from holderscope.sources.schemas import (
+    BIGINT,
+    DATE,
+    HOLDINGS,
+    PANEL,
+    POSITIONS,
+    REPORTS,
+    STRING,
+    schema_of,
+)
+from holderscope.sources.storage import materialize
 from holderscope.streaming.job import StreamJob
 
-MATCHES = schema_of(mgrno=BIGINT, fdate=DATE, report_count=BIGINT, position_count=BIGINT, status=STRING)
+MATCHES = schema_of(
+    mgrno=BIGINT, fdate=DATE, report_count=BIGINT, position_count=BIGINT, status=STRING
+)
 HELD_SHARES = StructType([HOLDINGS[name] for name in (*HOLDING, "shares_adj")])
-MEASURES = StructType([PANEL[name] for name in (*SECURITY_DATE, "numowners", "io_total", "ioc_hhi")])
+MEASURES = StructType(
+    [PANEL[name] for name in (*SECURITY_DATE, "numowners", "io_total", "ioc_hhi")]
+)
 
 
 class PositionIntake(StreamJob):
-    """Saves each distinct valid position once, however late it is redelivered, and quarantines the rest.
+    """Saves each distinct valid position once, however late it is redelivered.
 
-    Redeliveries are recognised in the saved table itself. Streaming state would have to hold every
-    position for ever.
+    Invalid rows go to a quarantine. Redeliveries are recognised in the saved table itself, because
+    streaming state would have to hold every position for ever.
     """
 
     sources = ("positions",)
@@ -37,10 +59,10 @@ class PositionIntake(StreamJob):
         self.quarantine = BatchLog(spark, f"{output}/quarantine", POSITIONS, "fdate")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        valid = F.isnotnull("mgrno") & F.isnotnull("fdate") & F.isnotnull("cusip") & is_positive("shares")
-        self.quarantine.append(rows.where(~valid), batch_id)
+        self.quarantine.append(rows.where(~is_valid_position()), batch_id)
+        valid = rows.where(is_valid_position()).distinct()
         known = self.positions.read_dates(rows, before=batch_id)
-        self.positions.append(rows.where(valid).distinct().join(known, POSITIONS.names, "anti"), batch_id)
+        self.positions.append(valid.join(known.hint("merge"), POSITIONS.names, "anti"), batch_id)
 
     def read(self) -> DataFrame:
         """The lines, distinct codes and shares saved per manager and vintage."""
@@ -93,29 +115,33 @@ class VintageMatcher(StreamJob):
 class LiveOwnership(StreamJob):
     """Owner count, shares held and concentration per security and report date.
 
-    ``static`` supplies the filings, identifiers and market data. Each batch's holdings are
-    appended to a log, and the measures of the securities they touch are recomputed from it, so a
-    manager's larger position replaces its smaller one without any error building up.
+    ``static`` supplies the filings, identifiers and market data, which are prepared once. Each
+    batch's holdings are appended to a log, from which the securities that they touch are measured
+    anew. A manager's larger position thus replaces its smaller one without any error building up.
     """
 
     sources = ("positions",)
 
     def __init__(self, spark: SparkSession, output: str, static: Build) -> None:
         super().__init__(spark, output)
-        self.static = static
+        self.period = static.period
+        self.codes = materialize(static.codes)
+        self.market = materialize(static.market.select("permno", "qdate", "cfacshr"))
+        self.calendar = materialize(static.calendar.select(REPORTS.names))
         self.holdings = BatchLog(spark, f"{output}/holdings", HELD_SHARES, "rdate")
         self.measures = SavedTable.by_quarter(spark, f"{output}/measures", MEASURES, "rdate")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        tables = ChainMap({"positions": batch}, self.static.tables)
-        return Build(tables, self.static.period).held.select(HELD_SHARES.names)
+        lines = largest_lines(map_to_securities(usable_positions(batch, self.period), self.codes))
+        holdings = assign_to_reports(adjust_for_splits(lines, self.market), self.calendar)
+        return counted(holdings).select(HELD_SHARES.names)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.holdings.append(rows, batch_id)
         touched = rows.select(*SECURITY_DATE).distinct()
         logged = lookup(self.holdings.read_dates(rows), touched, SECURITY_DATE, "semi")
         sums = totals(
-            totals(logged, HOLDING, shares_adj=F.max("shares_adj")),
+            totals(forget_partitioning(logged), HOLDING, shares_adj=F.max("shares_adj")),
             SECURITY_DATE,
             numowners=F.count("*"),
             io_total=F.sum("shares_adj"),

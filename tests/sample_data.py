@@ -3,7 +3,7 @@
 import calendar
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -31,7 +31,7 @@ def quarter(number: int) -> date:
     return month_end(2020 + years, 3 * within + 3)
 
 
-def frame(spark: SparkSession, columns: str, rows: Sequence[Sequence]) -> DataFrame:
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, rows, StructType.fromDDL(columns))
 
 
@@ -39,7 +39,8 @@ def write_rows(path: Path | str, source: str, rows: Sequence[Sequence]) -> None:
     """Write rows of a source as one Parquet file. Columns left off a row's end are null."""
     schema = to_arrow_schema(SOURCES[source])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_sources(folder: Path, **tables: Sequence[Sequence]) -> str:
@@ -78,11 +79,13 @@ def _sometimes(rng: random.Random, usual, *odd, chance: float = 0.03):
 def _market(rng: random.Random, securities: list[int]) -> list[tuple]:
     rows = []
     for permno in securities:
-        price, shares, split_year = rng.uniform(5, 90), rng.randint(50, 900), rng.randint(2015, 2025)
+        price, shares = rng.uniform(5, 90), rng.randint(50, 900)
+        split_year = rng.randint(2015, 2025)
         for day in (month_end(year, month) for year in range(2019, 2027) for month in range(1, 13)):
             price *= math.exp(rng.gauss(0, 0.07))
             factor = 3.0 if day.year < split_year else 1.0
-            for days_early in _sometimes(rng, [rng.randint(0, 2)], [], [0, 0], [0, day.day - 1], chance=0.2):
+            offsets = _sometimes(rng, [rng.randint(0, 2)], [], [0, 0], [0, day.day - 1], chance=0.2)
+            for days_early in offsets:
                 quote = round(price * factor * rng.uniform(0.99, 1.01), 2)
                 numbers = (shares / factor, quote, factor, factor)
                 rows.append(
@@ -100,8 +103,9 @@ def _identifiers(rng: random.Random, securities: list[int]) -> list[tuple]:
     rows = [(securities[0], "", None, None), (7, None, None, None)]
     for permno in securities[:-1]:
         change = quarter(rng.randint(1, 20)) + timedelta(rng.randint(-1, 1))
-        rows += [(permno, _code(permno), date(1999, 1, 1), change), (permno, _code(permno, 1), change, None)]
-    passed_on = [(permno + 1, _code(permno), quarter(9), quarter(7)) for permno in securities[20:25]]
+        rows.append((permno, _code(permno), date(1999, 1, 1), change))
+        rows.append((permno, _code(permno, 1), change, None))
+    passed_on = [(old + 1, _code(old), quarter(9), quarter(7)) for old in securities[20:25]]
     return rows + passed_on
 
 
@@ -113,7 +117,8 @@ def _reports(rng: random.Random, managers: list[int], securities: list[int]) ->
         name = f"Fünd {place % 22}, L.P."
         portfolio: dict[int, float] = {}
         for number in range(rng.randint(-6, 3), rng.randint(20, 28)):
-            portfolio = {s: n * rng.choice((1, 1, 0.5, 1.5)) for s, n in portfolio.items() if rng.random() > churn}
+            kept = ((s, shares) for s, shares in portfolio.items() if rng.random() > churn)
+            portfolio = {s: shares * rng.choice((1, 1, 0.5, 1.5)) for s, shares in kept}
             while len(portfolio) < size:
                 portfolio.setdefault(rng.choice(securities), float(rng.randint(100, 30_000)))
             if rng.random() < 0.06:
@@ -121,7 +126,8 @@ def _reports(rng: random.Random, managers: list[int], securities: list[int]) ->
             rdate = quarter(number) - timedelta(_sometimes(rng, 0, 20))
             for delay in _sometimes(rng, [0], [1], [0, 2], [-1], [6], chance=0.15):
                 fdate = quarter(number + delay) - timedelta(_sometimes(rng, 0, 3))
-                spelling = _sometimes(rng, name, f"  {name.upper()} ", "", ".,", name * 300, chance=0.1)
+                misspelt = (f"  {name.upper()} ", "", ".,", name * 300)
+                spelling = _sometimes(rng, name, *misspelt, chance=0.1)
                 filings.append((mgrno, rdate, fdate, spelling))
                 if rng.random() > 0.05:
                     positions += [(mgrno, fdate, *line) for line in _lines(rng, portfolio)]
@@ -134,7 +140,8 @@ def _lines(rng: random.Random, portfolio: dict[int, float]) -> list[tuple[str, f
         for version in _sometimes(rng, [rng.randint(0, 1)], [0, 1]):
             code = _code(permno, version)
             filed = _sometimes(rng, code, code.lower(), f" {code}", code + "7", code[2:], "", "N/A")
-            lines.append((filed, _sometimes(rng, shares, 0.0, -0.0, -shares, math.nan, shares * 1000)))
+            amount = _sometimes(rng, shares, 0.0, -0.0, -shares, math.nan, shares * 1000)
+            lines.append((filed, amount))
     return lines
 
 
@@ -162,6 +169,7 @@ def _spoil(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 def _as_lines(rng: random.Random, rows: list[tuple]) -> list[str]:
     lines = ["", " \t\r", "12 1", "1,204 12.5 " + "9" * 22 + " n/a INV"]
     for row in rows:
-        text = rng.choice((" ", "\t", "   ")).join("." if cell is None else str(cell) for cell in row)
+        separator = rng.choice((" ", "\t", "   "))
+        text = separator.join("." if cell is None else str(cell) for cell in row)
         lines.append(_sometimes(rng, text, f"  {text}\r", f"{text} a remark", chance=0.2))
     return lines

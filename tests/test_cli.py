@@ -19,13 +19,15 @@ def test_build(spark, messy, tmp_path):
 
 @pytest.mark.usefixtures("spark")
 def test_run_passes_the_period_on(messy, tmp_path):
-    main(["run", "market_quarterly", "--sources", messy, "--output", str(tmp_path), "--end", "2020-03-31"])
+    folders = ["--sources", messy, "--output", str(tmp_path)]
+    main(["run", "market_quarterly", *folders, "--end", "2020-03-31"])
     result = pq.read_table(tmp_path / "results" / "market_quarterly")
     assert set(result["qdate"].to_pylist()) == {quarter(1)}
 
 
 def test_stream(spark, tmp_path):
-    write_rows(tmp_path / "filings.parquet" / "first.parquet", "filings", [(1, quarter(1), quarter(1))])
+    filing = (1, quarter(1), quarter(1))
+    write_rows(tmp_path / "filings.parquet" / "first.parquet", "filings", [filing])
     main(["stream", "calendar", "--sources", str(tmp_path), "--output", str(tmp_path / "out")])
     assert LiveCalendar(spark, str(tmp_path / "out")).read().count() == 1
 

@@ -5,11 +5,12 @@ import pytest
 from holderscope.catalog import jobs
 from holderscope.definitions import definition_names
 
-FIXED_ROWS = {"breadth_return_regression": 4, "ownership_fixed_effects": 3, "source_validation": 12}
-WRITING = ["ownership_full_run", "holdings_vintage_upsert", "class_edition_upsert", "holdings_sorted_export"]
+FIXED_ROWS = {"breadth_return_regression": 4, "ownership_fixed_effects": 3}
+WRITING = ["ownership_full_run", "holdings_vintage_upsert", "class_edition_upsert"]
+SORTING = ["holdings_sorted_export", "portfolio_overlap_pairs"]
 FITTED = [name for name in jobs() if name not in definition_names()]
 
 
-@pytest.mark.parametrize("name", [*WRITING, "manager_families", "portfolio_overlap_pairs", *FITTED])
+@pytest.mark.parametrize("name", [*WRITING, *SORTING, "manager_families", *FITTED])
 def test_no_rows_in(spark, empty, name):
     assert len(jobs()[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)

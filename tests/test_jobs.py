@@ -32,7 +32,8 @@ def test_a_shorter_rerun_leaves_nothing_of_the_longer_one(spark, messy, tmp_path
     ownership_full_run(spark, messy, DEFAULT_PERIOD, path)
     ownership_full_run(spark, messy, FIRST_HALF_2020, path)
     output = OutputFolder(spark, path)
-    for table, day in ((output.market, "qdate"), (output.holdings, "rdate"), (output.panel, "rdate")):
+    date_columns = {output.market: "qdate", output.holdings: "rdate", output.panel: "rdate"}
+    for table, day in date_columns.items():
         assert table.read().agg(F.max(day)).first()[0] == quarter(2)
 
 
@@ -41,7 +42,8 @@ class TestResume:
         output = OutputFolder(spark, str(tmp_path))
         build = Build.from_folder(spark, messy)
         BuildRun(build, output).run()
-        unreadable = build.tables["positions"].withColumn("shares", F.raise_error("disk lost").cast("double"))
+        failure = F.raise_error("disk lost").cast("double")
+        unreadable = build.tables["positions"].withColumn("shares", failure)
         with pytest.raises(Exception, match="disk lost"):
             BuildRun(Build({**build.tables, "positions": unreadable}), output).run()
         market_files = data_files(output.market.path)
@@ -57,7 +59,8 @@ class TestResume:
         output = OutputFolder(spark, str(tmp_path))
         longer = BuildRun(Build.from_folder(spark, messy), output)
         longer.save(longer.stages[0])
-        assert BuildRun(Build.from_folder(spark, messy, FIRST_HALF_2020), output).run(resume=True) == []
+        shorter = BuildRun(Build.from_folder(spark, messy, FIRST_HALF_2020), output)
+        assert shorter.run(resume=True) == []
         assert not longer.is_complete(longer.stages[0])
 
 
@@ -110,9 +113,11 @@ class TestValidation:
         assert quarantined["broken_rules"].to_pylist() == [broken, broken]
 
     def test_rejects_a_wrong_schema_before_writing(self, spark, empty, tmp_path):
-        positions = read_table(spark, empty, "positions").drop("cusip").withColumn("shares", F.lit("9"))
+        uncoded = read_table(spark, empty, "positions").drop("cusip")
+        positions = uncoded.withColumn("shares", F.lit("9"))
         tables = {"filings": read_table(spark, empty, "filings"), "positions": positions}
-        with pytest.raises(SchemaError, match="cusip .* missing; shares must be double but is string"):
+        complaint = "cusip .* missing; shares must be double but is string"
+        with pytest.raises(SchemaError, match=complaint):
             validate(tables, str(tmp_path / "quarantine"))
         assert not (tmp_path / "quarantine").exists()
 

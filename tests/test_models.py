@@ -57,10 +57,11 @@ class TestRegressions:
             logit = np.log(share / (1 - share))
             curve = fitted(np.vander(rows.log_me, 3), logit)
             expected = np.c_[logit, curve, logit - curve]
-            np.testing.assert_allclose(rows[["logit_ior", "fitted", "residual"]], expected, atol=1e-9)
+            results = rows[["logit_ior", "fitted", "residual"]]
+            np.testing.assert_allclose(results, expected, atol=1e-9)
 
     def test_fitted_values_exist_without_unique_coefficients(self, spark):
-        sizes = {1: [50.0], 2: [0.1] * 7, 3: [3.0, 900.0], 4: [3.0, 3.0, 900.0, 900.0], 5: [0.5, 2.0]}
+        sizes = {1: [50], 2: [0.1] * 7, 3: [3, 900], 4: [3, 3, 900, 900], 5: [0.5, 2]}
         rows = [(n, quarter(q), me, 0.1 + n / 10) for q in sizes for n, me in enumerate(sizes[q])]
         panel = frame(spark, "permno bigint, rdate date, me double, ior double", rows)
         found = regressions.remove_size_effect(panel).toPandas().merge(panel.toPandas())
@@ -75,13 +76,15 @@ class TestRegressions:
         found = regressions.breadth_return_regression(spark, messy).collect()
         assert [row.term for row in found] == terms
         for term, *summary in found:
-            assert summary == pytest.approx([len(table), table[term].mean(), table[term].sem()], rel=1e-9)
+            expected = [len(table), table[term].mean(), table[term].sem()]
+            assert summary == pytest.approx(expected, rel=1e-9)
 
     def test_collinear_quarters_are_told_apart(self, spark):
         second_regressor = {1: lambda x: x * x, 2: lambda x: 0.1, 3: lambda x: 0.3 * x + 7}
         rows = [(quarter(q), x, f(x), x % 3) for q, f in second_regressor.items() for x in range(9)]
         rows += [(quarter(4), 1, 5, 2), (quarter(4), 2, 3, 1)]
-        fits = fit_by_date(frame(spark, "rdate date, a double, b double, y double", rows), "y", ["a", "b"])
+        table = frame(spark, "rdate date, a double, b double, y double", rows)
+        fits = fit_by_date(table, "y", ["a", "b"])
         assert [fit.unique for fit in fits] == [True, False, False, False]
 
     def test_fixed_effects(self, spark, messy, panel):
@@ -93,10 +96,12 @@ class TestRegressions:
 
     def test_fixed_effects_of_a_disconnected_panel_and_of_an_absorbed_regressor(self, spark):
         rng = np.random.default_rng(0)
-        cells = [(unit, t + 5 * (unit // 4)) for unit in range(8) for t in range(unit % 2, 4)] + [(9, 20)]
-        rows = [("free", unit, quarter(t), *rng.normal(size=2)) for unit, t in cells]
-        rows += [("absorbed", unit, quarter(t), unit / 3 + t / 7, rng.normal()) for unit, t in cells]
-        stacked = frame(spark, "outcome string, permno bigint, rdate date, x double, y double", rows)
+        two_eras = [(unit, t + 5 * (unit // 4)) for unit in range(8) for t in range(unit % 2, 4)]
+        cells = [*two_eras, (9, 20)]
+        rows = [("free", u, quarter(t), *rng.normal(size=2)) for u, t in cells]
+        rows += [("absorbed", u, quarter(t), u / 3 + t / 7, rng.normal()) for u, t in cells]
+        columns = "outcome string, permno bigint, rdate date, x double, y double"
+        stacked = frame(spark, columns, rows)
         absorbed, free = sorted(two_way_fixed_effects(stacked, "permno").collect())
         expected = dummy_variable_fit(stacked.toPandas().query("outcome == 'free'"), "x", "y")
         assert free[1:] == pytest.approx(expected, rel=1e-9)
@@ -106,8 +111,10 @@ class TestRegressions:
 class TestManagerStyles:
     def test_predicted_classes_beat_the_commonest_class(self, spark, medium, traits):
         found = manager_styles.manager_class_prediction(spark, medium).toPandas()
-        expected = traits.merge(defined("agreed_classes", medium).to_pandas(), how="left").merge(found)
-        uses = np.select([expected.tqi.isna(), expected.year <= 2023], ["unlabelled", "train"], "test")
+        labels = defined("agreed_classes", medium).to_pandas()
+        expected = traits.merge(labels, how="left").merge(found)
+        conditions = [expected.tqi.isna(), expected.year <= 2023]
+        uses = np.select(conditions, ["unlabelled", "train"], "test")
         assert len(found) == len(traits)
         assert expected.row_use.tolist() == uses.tolist()
         assert expected.known_tqi.fillna("").equals(expected.tqi.fillna(""))
@@ -120,9 +127,10 @@ class TestManagerStyles:
         classes = read_table(spark, messy, "manager_classes")
         relabelled = classes.withColumn("tqi", F.expr("if(year > 2023, 'DED', tqi)"))
         first, second = (
-            sorted(manager_styles.predict_classes(traits, labels).drop("known_tqi", "row_use").collect())
+            manager_styles.predict_classes(traits, labels).drop("known_tqi", "row_use")
             for labels in (classes, relabelled)
         )
+        assert sorted(first.collect()) == sorted(second.collect())
         assert first == second
 
     @pytest.mark.parametrize(("year", "expected"), [(2020, "TRA"), (2024, None)])
@@ -134,12 +142,13 @@ class TestManagerStyles:
 
     def test_components_rebuild_the_correlation_matrix(self, spark, medium, traits):
         found = manager_styles.manager_trait_factors(spark, medium).toPandas()
-        loadings = found.pivot(index="trait", columns="component", values="loading").loc[list(TRAITS)]
+        loadings = found.pivot(index="trait", columns="component", values="loading")
         eigenvalues = found.groupby("component").eigenvalue.first()
         assert eigenvalues.is_monotonic_decreasing
         assert (loadings.max() > -loadings.min()).all()
         np.testing.assert_allclose(loadings.T @ loadings, np.eye(6), atol=1e-9)
-        np.testing.assert_allclose(loadings * eigenvalues @ loadings.T, traits[list(TRAITS)].corr(), atol=1e-9)
+        correlation = traits[loadings.index].corr()
+        np.testing.assert_allclose(loadings * eigenvalues @ loadings.T, correlation, atol=1e-9)
 
     def test_a_constant_trait_gives_no_components(self, spark):
         rows = [(m, 2020, 0.1, *np.random.default_rng(m).normal(size=5)) for m in range(30)]
@@ -161,7 +170,7 @@ class TestManagerStyles:
     @pytest.mark.parametrize("distinct", [1, 2, 3])
     def test_few_distinct_points_get_a_cluster_each(self, spark, distinct):
         turnovers = [0.0] * 50 + [float(n) for n in range(distinct)]
-        rows = [(m, 2020, 0.1, 0.1, 0.1, 0.1, turnover, 0.1) for m, turnover in enumerate(turnovers)]
+        rows = [(m, 2020, 0.1, 0.1, 0.1, 0.1, x, 0.1) for m, x in enumerate(turnovers)]
         found = sorted(manager_styles.cluster_styles(frame(spark, TRAIT_COLUMNS, rows)).collect())
         assert [row.style_cluster - 1 for row in found] == turnovers
         assert max(row.distance for row in found) < 1e-9
@@ -182,7 +191,7 @@ class TestExits:
     def test_features_do_not_look_ahead(self, spark, messy):
         build = Build.from_folder(spark, messy)
         held, known = materialize(build.held), F.col("rdate") <= quarter(10)
-        other_future = held.withColumn("permno", F.when(known, F.col("permno")).otherwise(-F.col("permno")))
+        other_future = held.withColumn("permno", F.col("permno") * F.when(known, 1).otherwise(-1))
         first, second = (
             sorted(exits.exit_examples(rows, build.market).where(known).drop("exited").collect())
             for rows in (held, other_future)
@@ -212,9 +221,10 @@ class TestEmbeddings:
     def test_vectors_anticipate_later_holders(self, spark, medium):
         held = defined("held", medium).to_pandas()
         early = held[held.rdate <= quarter(16)]
-        learned = embeddings.learn_embeddings(embeddings.holding_pairs(spark.createDataFrame(early[["mgrno", "permno"]])))
+        pairs = embeddings.holding_pairs(spark.createDataFrame(early[["mgrno", "permno"]]))
         managers, securities = (
-            pd.DataFrame(rows.embedding.tolist(), rows.node_id) for _, rows in learned.toPandas().groupby("node_type")
+            pd.DataFrame(rows.embedding.tolist(), rows.node_id)
+            for _, rows in embeddings.learn_embeddings(pairs).toPandas().groupby("node_type")
         )
         scores = (managers @ securities.T).rename_axis(index="mgrno", columns="permno").stack()
         unseen = scores.drop(pd.MultiIndex.from_frame(early[["mgrno", "permno"]]).unique())

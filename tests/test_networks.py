@@ -33,23 +33,24 @@ def matrices(valued: pd.DataFrame):
 def assert_solves_page_rank(scores, valued: pd.DataFrame, damping: float = 0.85) -> None:
     expected = {}
     for rdate, values in matrices(valued):
-        managers, securities = values.shape
-        links = np.block([[np.zeros((managers, managers)), values], [values.T, np.zeros((securities, securities))]])
-        n = len(links)
-        solution = np.linalg.solve(np.eye(n) - damping * links / links.sum(0), np.full(n, (1 - damping) / n))
-        nodes = [(rdate, "manager", m) for m in values.index] + [(rdate, "security", s) for s in values]
+        nodes = [(rdate, "manager", mgrno) for mgrno in values.index]
+        nodes += [(rdate, "security", permno) for permno in values.columns]
+        n = len(nodes)
+        one_way = np.zeros((n, n))
+        one_way[: len(values), len(values) :] = values
+        links = one_way + one_way.T
+        equations = np.eye(n) - damping * links / links.sum(axis=0)
+        solution = np.linalg.solve(equations, np.full(n, (1 - damping) / n))
         expected.update(zip(nodes, solution, strict=True))
     assert {row[:3]: row.score for row in scores.collect()} == pytest.approx(expected, rel=1e-9)
 
 
 def assert_is_core(core, links: list[tuple], min_degree: int) -> None:
-    def degrees(links):
-        return Counter(node for day, m, s in links for node in ((day, "manager", m), (day, "security", s)))
-
-    full = inside = degrees(links)
+    edges = [((day, "manager", mgrno), (day, "security", permno)) for day, mgrno, permno in links]
+    full = inside = Counter(node for edge in edges for node in edge)
     while any(degree < min_degree for degree in inside.values()):
-        links = [(d, m, s) for d, m, s in links if min(inside[d, "manager", m], inside[d, "security", s]) >= min_degree]
-        inside = degrees(links)
+        edges = [edge for edge in edges if all(inside[node] >= min_degree for node in edge)]
+        inside = Counter(node for edge in edges for node in edge)
     assert 0 < len(inside) < len(full)
     assert sorted(core.collect()) == sorted((*node, inside[node], full[node]) for node in inside)
 
@@ -80,7 +81,8 @@ def test_page_rank_of_a_quarter_too_large_for_a_task(spark, monkeypatch, damping
     steep_path = [(Q1, n // 2, (n + 1) // 2, 10.0**n) for n in range(12)]
     star = [(Q1, 50, 50 + n, 1.0 + n) for n in range(9)]
     links = frame(spark, VALUED, [*steep_path, *star, (Q2, 1, 1, 5.0)])
-    assert_solves_page_rank(PageRank(damping, task_links=5).scores(links), links.toPandas(), damping)
+    scores = PageRank(damping, task_links=5).scores(links)
+    assert_solves_page_rank(scores, links.toPandas(), damping)
 
 
 def test_core(spark, messy, valued):

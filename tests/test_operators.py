@@ -64,7 +64,8 @@ def test_binomial_deviation_reaches_its_normal_limit(spark):
 
 
 def test_greatest_row_is_taken_whole(spark):
-    rows = frame(spark, "k int, a int, b int", [(1, 1, 9), (1, 2, None), (1, None, 9), (2, None, None)])
+    cells = [(1, 1, 9), (1, 2, None), (1, None, 9), (2, None, None)]
+    rows = frame(spark, "k int, a int, b int", cells)
     assert sorted(greatest_per_key(rows, ["k"], ["a"]).collect()) == [(1, 2, None), (2, None, None)]
 
 
@@ -84,8 +85,8 @@ def test_as_of_join(spark, asked, known):
 def test_pairing_with_the_previous_quarter_is_a_full_outer_join(spark, present):
     values = {key: key[1] for key in present}
     rows = frame(spark, "id int, rdate date, x int", [(e, quarter(t), t) for e, t in present])
-    keys = present | {(entity, time + 1) for entity, time in present}
-    expected = [(e, quarter(t), values.get((e, t - 1)), values.get((e, t))) for e, t in sorted(keys)]
+    keys = sorted(present | {(entity, time + 1) for entity, time in present})
+    expected = [(e, quarter(t), values.get((e, t - 1)), values.get((e, t))) for e, t in keys]
     assert sorted(pair_with_previous_quarter(rows, ["id"], "x").collect()) == expected
 
 
@@ -117,9 +118,12 @@ class TestRanking:
             for g, values in self.GROUPS.items()
         ]
 
-    @pytest.mark.parametrize(("rule", "ties"), [(ranking.lowest_rank, 0), (ranking.middle_rank, 0.5)])
+    @pytest.mark.parametrize(
+        ("rule", "ties"), [(ranking.lowest_rank, 0), (ranking.middle_rank, 0.5)]
+    )
     def test_bins(self, rows, rule, ties):
-        binned = ranking.quantile_bins(rows, "g", "id", "x", 5, rule).collect()
+        dated = rows.withColumn("rdate", F.date_add(F.lit(quarter(1)), "g"))
+        binned = ranking.quantile_bins(dated, "id", "x", 5, rule).collect()
         assert len(binned) == rows.count()
         for row in binned:
             values = self.GROUPS[row.g]
@@ -144,7 +148,8 @@ def test_similar_sets_equal_all_pairs(spark, many_partitions, jaccard, shared):
         if len(xs & ys) >= max(shared, jaccard * len(xs | ys))
     ]
     members = frame(spark, "rdate date, id bigint, item bigint", rows)
-    assert sorted(similar_sets(members, "id", "item", jaccard, shared, block_size=7).collect()) == expected
+    found = similar_sets(members, "id", "item", jaccard, shared, block_size=7)
+    assert sorted(found.collect()) == expected
 
 
 def test_components_of_a_long_chain_a_crowded_mark_and_loners(spark):
@@ -153,15 +158,17 @@ def test_components_of_a_long_chain_a_crowded_mark_and_loners(spark):
     marks += [(member, "") for member in range(2000, 2300)] * 2
     marks += [(-1, None), (-2, None), (-3, "own"), (None, "own"), (None, "")]
     groups = defaultdict(list)
-    for row in group_by_shared_marks(frame(spark, "id bigint, mark string", marks), "id", "mark").collect():
+    rows = frame(spark, "id bigint, mark string", marks)
+    for row in group_by_shared_marks(rows, "id", "mark").orderBy("id").collect():
         groups[row.root, row.size].append(row.id)
     expected = [sorted(chain), list(range(2000, 2300)), [-1], [-2], [-3]]
-    assert {key: sorted(ids) for key, ids in groups.items()} == {(g[0], len(g)): g for g in expected}
+    assert groups == {(group[0], len(group)): group for group in expected}
 
 
 def test_nearest_vectors_come_close_to_an_exhaustive_search(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 8))
-    rows = frame(spark, "id bigint, vector array<double>", [*enumerate(vectors.tolist()), (600, [0.0] * 8)])
+    with_a_zero = [*vectors.tolist(), [0.0] * 8]
+    rows = frame(spark, "id bigint, vector array<double>", enumerate(with_a_zero))
     found = nearest_vectors(rows, dimensions=8, count=5).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))

@@ -20,7 +20,8 @@ Q1, Q2, Q3 = map(quarter, (1, 2, 3))
 
 def test_class_file_takes_any_white_space_and_short_lines(spark, tmp_path):
     # Made-up lines with padding, a tab, a CRLF ending, a blank line and missing fields.
-    text = "  10  1\t501 2020 INV DED DED LVA LVA G&I VAL . . remark\r\n\n40 1 . 2020 BNK .\n\t50 1\r7\n"
+    full = "  10  1\t501 2020 INV DED DED LVA LVA G&I VAL . . remark"
+    text = f"{full}\r\n\n40 1 . 2020 BNK .\n\t50 1\r7\n"
     (tmp_path / "classes.txt").write_bytes(text.encode())
     assert sorted(read_class_file(spark, str(tmp_path / "classes.txt")).collect()) == [
         (10, 1, 501, 2020, "INV", "DED", "DED", "LVA", "LVA", "G&I", "VAL", None, None),

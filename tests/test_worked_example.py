@@ -156,9 +156,10 @@ def test_a_void_split_factor_keeps_the_holding_but_not_the_owner(build_of, facto
 
 
 def test_a_period_that_ends_mid_quarter_admits_that_quarters_vintage(build_of):
+    april, june = (1, date(2020, 4, 30), 1, 10, 1, 2, *COMMON), (1, Q2, 1, 10, 1, 5, *COMMON)
     build = build_of(
         Period(date(2020, 1, 1), date(2020, 5, 15)),
-        market_monthly=[(1, date(2020, 4, 30), 1, 10, 1, 2, *COMMON), (1, Q2, 1, 10, 1, 5, *COMMON)],
+        market_monthly=[april, june],
         filings=[(10, Q1, Q2)],
         positions=[(10, Q2, "A1", 100)],
     )
