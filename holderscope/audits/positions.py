@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.functions.numbers import is_positive, sum_if
+from holderscope.functions.numbers import all_present, is_positive
 from holderscope.functions.text import repair_cusip
 from holderscope.operators.joins import forget_partitioning, lookup, mark_matches, totals
 from holderscope.operators.timeseries import next_quarter, previous_quarter
@@ -29,19 +29,23 @@ def trace_attrition(
 
     Every row counts exactly once, even if it matches several reports or securities.
     """
-    listed = lookup(codes, by_vintage(market), ["permno"], "inner")
-    traced = mark_matches(positions, calendar, VINTAGE, "reported")
-    traced = mark_matches(traced, codes, ["cusip"], "mapped")
-    traced = mark_matches(traced, listed, ["cusip", "fdate"], "listed")
-    outcome = (
-        F.when(F.isnull("mgrno") | F.isnull("fdate") | F.isnull("cusip"), "null_key")
+    early_loss = (
+        F.when(~all_present(*VINTAGE, "cusip"), "null_key")
         .when(~is_positive("shares"), "bad_shares")
         .when(~F.col("reported"), "no_report")
-        .when(~F.col("mapped"), "unmapped")
-        .when(~F.col("listed"), "no_market")
-        .otherwise("matched")
     )
-    return totals(traced, ["fdate", outcome.alias("outcome")], position_count=F.count("*"))
+    # The remaining steps depend only on code and vintage, so the rows are counted before them.
+    by_code = totals(
+        mark_matches(positions, calendar, VINTAGE, "reported"),
+        ["fdate", "cusip", early_loss.alias("early_loss")],
+        lines=F.count("*"),
+    )
+    listed = lookup(codes, by_vintage(market), ["permno"], "inner")
+    traced = mark_matches(by_code, codes, ["cusip"], "mapped")
+    traced = mark_matches(traced, listed, ["cusip", "fdate"], "listed")
+    late_loss = F.when(~F.col("mapped"), "unmapped").when(~F.col("listed"), "no_market")
+    outcome = F.coalesce("early_loss", late_loss, F.lit("matched"))
+    return totals(traced, ["fdate", outcome.alias("outcome")], position_count=F.sum("lines"))
 
 
 def find_unmapped_codes(positions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,19 +70,16 @@ def measure_dropped_lines(mapped: DataFrame, calendar: DataFrame, market: DataFr
 
     Exact repeats are one line; an equal amount under another code is a line of its own.
     """
-    position = [*VINTAGE, "permno"]
-    sizes = totals(mapped, position, row_count=F.count("*"), largest=F.max("shares"))
-    repeated = sizes.where(F.col("row_count") > 1).drop("row_count")
-    is_largest = F.col("shares") == F.col("largest")
-    tied_shares = (F.count_if(is_largest) - 1) * F.max("shares")
+    # Whole shares subtract exactly, and apart from them a fraction is not lost beside a huge line.
+    whole, fraction = F.rint("shares"), F.col("shares") - F.rint("shares")
     split = totals(
-        forget_partitioning(lookup(mapped, repeated, position, "inner")).distinct(),
-        position,
+        forget_partitioning(mapped).distinct(),
+        [*VINTAGE, "permno"],
         line_count=F.count("*"),
         cusip_count=F.count_distinct("cusip"),
         shares=F.max("shares"),
-        dropped_shares=sum_if(~is_largest, "shares") + tied_shares,
-    ).where(F.col("line_count") > 1)
+        dropped_shares=sum(F.sum(part) - F.max_by(part, "shares") for part in (whole, fraction)),
+    ).where("line_count > 1")
     kept_shares = F.col("shares").alias("kept_shares")
     holdings = assign_to_reports(adjust_for_splits(split, market), calendar)
     return holdings.select(*HOLDING, "line_count", "cusip_count", kept_shares, "dropped_shares")

@@ -67,7 +67,7 @@ def exit_examples(held: DataFrame, market: DataFrame) -> DataFrame:
             F.sum("holding_count").over(earlier).alias("past_holdings"),
         )
     )
-    observed = lookup(positions, records, REPORT, "inner")
+    observed = lookup(positions, materialize(records), REPORT, "inner")
     examples = lookup(observed, priced(market), SECURITY_DATE, "inner")
     return examples.select(*REPORT, "permno", "exited", F.array(_features()).alias("features"))
 

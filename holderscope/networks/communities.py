@@ -28,35 +28,29 @@ def detect_communities(holdings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     The result depends only on the holdings, not on their order or partitioning.
     """
     links = holdings.select(*HOLDING)
-    link_counts = materialize(totals(links, ["rdate"], link_count=F.count("*")))
     # A min-hash of the portfolio: two managers start together as often as their securities agree.
-    managers = totals(links, REPORT, degree=F.count("*"), community=F.min(F.xxhash64("permno")))
+    start = F.min(F.xxhash64("permno"))
+    managers = materialize(totals(links, REPORT, degree=F.count("*"), community=start))
+    securities = totals(links, SECURITY_DATE, degree=F.count("*"))
     for _ in range(sweeps):
-        securities = _best_communities(links, materialize(managers), link_counts, "mgrno", "permno")
-        managers = _best_communities(links, materialize(securities), link_counts, "permno", "mgrno")
-    named = with_totals(
-        materialize(managers), COMMUNITY, name=F.min("mgrno"), community_size=F.count("*")
-    )
+        securities = _move(links, securities, "permno", managers, "mgrno")
+        managers = _move(links, managers, "mgrno", securities, "permno")
+    named = with_totals(managers, COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
     return named.select("rdate", "mgrno", F.col("name").alias("community"), "community_size")
 
 
-def _best_communities(
-    links: DataFrame, settled: DataFrame, link_counts: DataFrame, fixed: str, moving: str
+def _move(
+    links: DataFrame, movers: DataFrame, mover: str, anchors: DataFrame, anchor: str
 ) -> DataFrame:
     """Put each node of one side where it has the most links beyond those expected by chance."""
-    votes = totals(
-        lookup(links, settled.select("rdate", fixed, "community"), ["rdate", fixed]),
-        [*COMMUNITY, moving],
-        votes=F.count("*"),
-    )
-    reach = lookup_by_date(totals(settled, COMMUNITY, degrees=F.sum("degree")), link_counts).select(
-        *COMMUNITY, (F.col("degrees") / F.col("link_count")).alias("reach")
-    )
-    degrees = totals(links, ["rdate", moving], degree=F.count("*"))
-    options = lookup(lookup(votes, degrees, ["rdate", moving]), reach, COMMUNITY)
-    gain = F.col("votes") - F.col("degree") * F.col("reach")
+    labelled = lookup(links, anchors, ["rdate", anchor])
+    votes = totals(labelled, [*COMMUNITY, mover], votes=F.count("*"))
+    options = lookup(votes, movers.drop("community"), ["rdate", mover])
+    options = lookup(options, totals(anchors, COMMUNITY, reach=F.sum("degree")), COMMUNITY)
+    options = lookup_by_date(options, totals(anchors, ["rdate"], link_count=F.sum("degree")))
+    gain = F.expr("votes - degree * (reach / link_count)")
     best = F.max(F.struct(gain, "community"))["community"]
-    return totals(options, ["rdate", moving], degree=F.max("degree"), community=best)
+    return materialize(totals(options, ["rdate", mover], degree=F.max("degree"), community=best))
 
 
 def ownership_by_community(valued: DataFrame, members: DataFrame) -> DataFrame:

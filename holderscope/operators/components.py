@@ -5,9 +5,10 @@ analysis". It needs a logarithmic number of passes whatever the shape of the gra
 shrinks in each.
 """
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.operators.joins import lookup, totals, with_totals
@@ -23,29 +24,37 @@ def group_by_shared_marks(marks: DataFrame, member: str, mark: str) -> DataFrame
     pairs = marks.select(F.col(member).alias("node"), mark).dropna(subset="node").distinct()
     # Tying each bearer of a mark to the smallest one takes one edge per row, not one per pair.
     stars = with_totals(pairs.dropna(), [mark], other=F.min("node"))
-    merged = _merge_targets(stars.select("node", "other"))
     members = pairs.select(F.col("node").alias(member), "node").distinct()
-    groups = _follow(members, merged, "node")
+    groups = _follow(members, _final_targets(stars.select("node", "other")), "node")
     return with_totals(groups, ["node"], root=F.min(member), size=F.count("*")).drop("node")
 
 
-def _merge_targets(edges: DataFrame) -> DataFrame:
+def _final_targets(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that has an edge to a ``target`` that its whole component shares."""
-    merged = edges.select("node", F.col("other").alias("target")).limit(0)
+    passes = []
     for seed in count():
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-        if edges.isEmpty():
-            return merged
+        edges = materialize(edges.where("node <> other").distinct())
         targets = _choose_targets(edges, seed)
-        merged = materialize(_follow(merged, targets, "target") if seed else targets)
+        passes.append(targets)
+        if edges.isEmpty():
+            break
         edges = _follow(_follow(edges, targets, "node"), targets, "other")
+    # Composing from the last pass back joins each mapping only with a smaller one.
+    return reduce(lambda later, earlier: _follow(earlier, later, "target"), reversed(passes))
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's first neighbour, itself included, in an order that changes with every pass."""
-    ranked_ends = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in edges.columns)
-    first = F.least(*map(F.expr, ranked_ends))
-    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("first"))
+    """Each node's first neighbour, itself included, in an order that changes with every pass.
+
+    The first pass goes by the nodes' own order, which collapses each star onto its centre.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    first = F.least(ranked("node"), ranked("other")).alias("first")
+    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), first)
     return totals(ends, ["node"], target=F.min("first")["id"])
 
 

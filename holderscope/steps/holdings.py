@@ -1,13 +1,16 @@
 """The steps from raw positions to split-adjusted holdings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holderscope.functions.numbers import is_positive
+from holderscope.operators.joins import totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.plans.classes import MANAGER_YEAR, by_report_year, classified
+from holderscope.plans.classes import MANAGER_YEAR, TRADING_CLASSES, by_report_year
 from holderscope.plans.holdings import HOLDING, assign_to_reports, map_to_securities
 from holderscope.plans.identifiers import code_spans
+from holderscope.sources.storage import materialize
 from holderscope.sources.tables import read_table
 
 
@@ -30,7 +33,7 @@ def reported_positions(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The positions as filed, under each report that their vintage serves."""
-    calendar = Build.from_folder(spark, folder, period).calendar
+    calendar = materialize(Build.from_folder(spark, folder, period).calendar)
     return assign_to_reports(positive_positions(spark, folder), calendar)
 
 
@@ -60,16 +63,14 @@ def split_adjustments(
 
 
 def tagged_holdings(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each counted holding once per class row of its manager and year, or once without a class."""
+    """Each counted holding under every class that its manager is listed in, and how often."""
     build = Build.from_folder(spark, folder, period)
-    classes = build.tables["manager_classes"].select(*MANAGER_YEAR, "tqi")
-    return by_report_year(build.held.select(*HOLDING, "shares_adj"), classes)
+    listed = totals(build.tables["manager_classes"], [*MANAGER_YEAR, "tqi"], listings=F.count("*"))
+    return by_report_year(build.held.select(*HOLDING, "shares_adj"), listed).fillna(0, "listings")
 
 
 def classified_holdings(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The holdings that enter a class ratio, as often as they enter one."""
-    build = Build.from_folder(spark, folder, period)
-    classes = classified(build.tables["manager_classes"]).select(*MANAGER_YEAR, "tqi")
-    return by_report_year(build.held.select(*HOLDING, "shares_adj"), classes, "inner")
+    """The tagged holdings that enter one of the three class ratios."""
+    return tagged_holdings(spark, folder, period).where(F.col("tqi").isin(*TRADING_CLASSES))

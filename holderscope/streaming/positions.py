@@ -60,9 +60,10 @@ class PositionIntake(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.quarantine.append(rows.where(~is_valid_position()), batch_id)
-        valid = rows.where(is_valid_position()).distinct()
-        known = self.positions.read_dates(rows, before=batch_id)
-        self.positions.append(valid.join(known.hint("merge"), POSITIONS.names, "anti"), batch_id)
+        arrived = rows.where(is_valid_position()).withColumn("saved", F.lit(False))
+        saved = self.positions.read_dates(rows, before=batch_id).withColumn("saved", F.lit(True))
+        lines = totals(arrived.unionByName(saved), POSITIONS.names, saved=F.max("saved"))
+        self.positions.append(lines.where("NOT saved"), batch_id)
 
     def read(self) -> DataFrame:
         """The lines, distinct codes and shares saved per manager and vintage."""

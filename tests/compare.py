@@ -16,7 +16,7 @@ from holderscope.sources.tables import table_path
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the raw tables of a source folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for name in SOURCES:
             path = table_path(folder, name)
             if Path(path).exists():
