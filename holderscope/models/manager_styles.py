@@ -1,7 +1,5 @@
 """Learning trading styles from managers' yearly portfolio traits, with and without labels."""
 
-from itertools import count
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,6 +20,7 @@ from holderscope.sources.tables import read_table
 
 LAST_TRAINING_YEAR = 2023
 SEED = 7
+CLUSTERING_ATTEMPTS = 10
 
 
 def predict_classes(
@@ -106,10 +105,11 @@ def _assign_clusters(points: DataFrame, styles: int) -> DataFrame:
         return points.withColumn("prediction", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
     # An unlucky start can leave a cluster empty; another seed then gets its turn.
-    for seed in count(SEED):
+    for seed in range(SEED, SEED + CLUSTERING_ATTEMPTS):
         model = KMeans(k=wanted, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
         if np.count_nonzero(model.summary.clusterSizes) == wanted:
-            return model.transform(vectors)
+            break
+    return model.transform(vectors)
 
 
 def manager_class_prediction(

@@ -27,7 +27,8 @@ def group_securities(id_history: DataFrame) -> DataFrame:
 
 def group_managers(filings: DataFrame, classes: DataFrame) -> DataFrame:
     """Every manager number with the firm that shared names and permanent keys tie it to."""
-    names = filings.select("mgrno", F.concat(F.lit("name "), clean_name("mgrname")).alias("mark"))
+    spellings = filings.select("mgrno", "mgrname").distinct()
+    names = spellings.select("mgrno", F.concat(F.lit("name "), clean_name("mgrname")).alias("mark"))
     keys = classes.select("mgrno", F.concat(F.lit("key "), "permkey").alias("mark"))
     families = group_by_shared_marks(names.unionByName(keys), "mgrno", "mark")
     return families.withColumnsRenamed({"root": "family_mgrno", "size": "family_size"})

@@ -58,17 +58,24 @@ def number_reports(all_reports: DataFrame) -> DataFrame:
 
 def list_managers(filings: DataFrame) -> DataFrame:
     """One row per manager: its latest clean name, how many it used, and the span of its reports."""
-    named = dated_filings(filings).withColumn("name", clean_name("mgrname"))
-    latest = F.max(F.when(F.isnotnull("name"), F.struct("fdate", "rdate", "name")))
-    return totals(
-        named,
+    spellings = totals(
+        dated_filings(filings), ["mgrno", "mgrname"], last_used=F.max(F.struct("fdate", "rdate"))
+    )
+    latest = F.max(F.when(F.isnotnull("name"), F.struct("last_used", "name")))
+    names = totals(
+        spellings.withColumn("name", clean_name("mgrname")),
         ["mgrno"],
         latest_name=latest["name"],
         name_count=F.count_distinct("name"),
+    )
+    spans = totals(
+        reports(filings),
+        ["mgrno"],
         first_rdate=F.min("rdate"),
         last_rdate=F.max("rdate"),
-        report_count=F.count_distinct("rdate"),
+        report_count=F.count("*"),
     )
+    return names.join(spans, "mgrno")
 
 
 def manager_quarters(
