@@ -6,7 +6,7 @@ from holderscope.operators.ranking import number_rows
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.holdings import HOLDING
-from holderscope.sources.storage import new_folder
+from holderscope.sources.storage import new_folder, save_parquet
 
 # Spark puts a five-digit task number in file names, so only this many files sort correctly by name.
 MAX_FILES = 100_000
@@ -20,9 +20,7 @@ def export_sorted(holdings: DataFrame, output: str) -> DataFrame:
     numbered = number_rows(holdings.select(*HOLDING, "fdate", "shares", "shares_adj"), HOLDING)
     if numbered.rdd.getNumPartitions() > MAX_FILES:
         numbered = numbered.repartitionByRange(MAX_FILES, "row_no").sortWithinPartitions("row_no")
-    path = f"{output}/sorted_holdings"
-    numbered.write.parquet(path, mode="overwrite")
-    return holdings.sparkSession.read.schema(numbered.schema).parquet(path)
+    return save_parquet(numbered, f"{output}/sorted_holdings")
 
 
 def holdings_sorted_export(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holderscope.functions.dates import is_quarter_end
 from holderscope.functions.numbers import all_present, is_positive, nan_to_null, or_zero
 from holderscope.functions.text import is_well_formed_cusip
-from holderscope.sources.storage import new_folder
+from holderscope.sources.storage import new_folder, save_parquet
 from holderscope.sources.tables import require_schema, table_path
 
 CHECKED_SOURCES = ("market_monthly", "filings", "positions", "id_history", "manager_classes")
@@ -60,9 +60,7 @@ def validate(tables: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
 
 
 def _check(rows: DataFrame, checks: Mapping[str, Column], quarantine: str) -> DataFrame:
-    offending = offending_rows(rows, checks)
-    offending.write.parquet(quarantine, mode="overwrite")
-    saved = rows.sparkSession.read.schema(offending.schema).parquet(quarantine)
+    saved = save_parquet(offending_rows(rows, checks), quarantine)
     checked = F.lit(rows.count()).cast("bigint").alias("rows_checked")
     per_rule = (
         F.struct(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from holderscope.sources.schemas import BIGINT
-from holderscope.sources.storage import read_if_saved
+from holderscope.sources.storage import read_if_saved, save_parquet
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,10 +22,10 @@ class BatchLog:
     schema: StructType
     day: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Save the rows of one batch."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Save the rows of one batch, and return them as read back."""
         ordered = rows.to(self.schema).sortWithinPartitions(self.day)
-        ordered.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        return save_parquet(ordered, f"{self.path}/batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

@@ -56,14 +56,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/holderscope/{label}-{uuid4().hex}"
 
 
+def save_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Save the rows in place of an earlier output, and return them as read back."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer real sizes.
     """
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return save_parquet(rows, new_folder(rows.sparkSession, "rows"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that keep saved tables current while source files keep arriving.
 
 Filings arrive years late and still count, so no job uses a watermark or drops a row for lateness.
+Streaming state could therefore never expire, and the jobs keep theirs in the saved tables instead.
 Results do not depend on the order of arrival, on batch boundaries or on restarts.
 """

@@ -31,10 +31,8 @@ class LiveCalendar(StreamJob):
         self.reports = SavedTable.by_quarter(spark, f"{output}/reports", REPORTS, "rdate")
         self.calendar = SavedTable.by_quarter(spark, f"{output}/calendar", CALENDAR, "rdate")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return reports(batch)
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = dated_filings(batch).select(REPORTS.names)
         self.reports.revise(rows, lambda saved: reports(saved.unionByName(rows)), batch_id)
         nearby = self.reports.read_partitions(_quarters_within(rows, 2))
         recomputed = filing_calendar(nearby, self.period).withColumn("end", quarter_end("rdate"))
@@ -80,11 +78,9 @@ class FilingRuns(StreamJob):
         super().__init__(spark, output)
         self.table = SavedTable(spark, f"{output}/runs", RUNS, F.pmod(F.xxhash64("mgrno"), buckets))
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         single_day = [F.col("rdate").alias(end) for end in ("start_rdate", "end_rdate")]
-        return totals(dated_filings(batch), ["mgrno", *single_day], filing_count=F.count("*"))
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        rows = totals(dated_filings(batch), ["mgrno", *single_day], filing_count=F.count("*"))
         self.table.revise(
             rows, lambda saved: merge_runs(saved.drop("quarter_count").unionByName(rows)), batch_id
         )

@@ -43,33 +43,20 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.combine(*feeds)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/progress")
+            .writeStream.option("checkpointLocation", f"{self.output}/progress")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self.apply)
             .start()
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Reduce one batch and fold it into the saved tables."""
-        reduced = self.reduce(batch).persist()
-        try:
-            self.apply(reduced, batch_id)
-        finally:
-            reduced.unpersist()
-
     def combine(self, *feeds: DataFrame) -> DataFrame:
         """The one stream that the job consumes."""
         (feed,) = feeds
         return feed
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """The part of the work on a batch that does not depend on the saved tables."""
-        return batch
-
     @abstractmethod
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold a reduced batch into the saved tables."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one batch into the saved tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -23,10 +23,8 @@ class LiveMarket(StreamJob):
         self.period = period
         self.table = SavedTable.by_quarter(spark, f"{output}/market", OBSERVATIONS, "qdate")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return latest_per_quarter(observations(batch, self.period))
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = observations(batch, self.period)
         self.table.revise(rows, lambda saved: latest_per_quarter(saved.unionByName(rows)), batch_id)
 
     def read(self) -> DataFrame:

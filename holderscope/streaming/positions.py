@@ -1,8 +1,10 @@
 """Intake, reconciliation and ownership measures on a stream of positions."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from holderscope.functions.measures import concentration
 from holderscope.functions.numbers import square
@@ -32,11 +34,16 @@ from holderscope.sources.schemas import (
     STRING,
     schema_of,
 )
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import save_parquet
 from holderscope.streaming.job import StreamJob
 
 MATCHES = schema_of(
-    mgrno=BIGINT, fdate=DATE, report_count=BIGINT, position_count=BIGINT, status=STRING
+    mgrno=BIGINT,
+    fdate=DATE,
+    report_dates=ArrayType(DATE),
+    report_count=BIGINT,
+    position_count=BIGINT,
+    status=STRING,
 )
 HELD_SHARES = StructType([HOLDINGS[name] for name in (*HOLDING, "shares_adj")])
 MEASURES = StructType(
@@ -58,10 +65,10 @@ class PositionIntake(StreamJob):
         self.positions = BatchLog(spark, f"{output}/positions", POSITIONS, "fdate")
         self.quarantine = BatchLog(spark, f"{output}/quarantine", POSITIONS, "fdate")
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rows.where(~is_valid_position()), batch_id)
-        arrived = rows.where(is_valid_position()).withColumn("saved", F.lit(False))
-        saved = self.positions.read_dates(rows, before=batch_id).withColumn("saved", F.lit(True))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.quarantine.append(batch.where(~is_valid_position()), batch_id)
+        arrived = batch.where(is_valid_position()).withColumn("saved", F.lit(False))
+        saved = self.positions.read_dates(batch, before=batch_id).withColumn("saved", F.lit(True))
         lines = totals(arrived.unionByName(saved), POSITIONS.names, saved=F.max("saved"))
         self.positions.append(lines.where("NOT saved"), batch_id)
 
@@ -79,8 +86,8 @@ class PositionIntake(StreamJob):
 class VintageMatcher(StreamJob):
     """Counts each vintage's reports and positions, and shows where only one side has arrived.
 
-    It consumes the filings feed and the positions feed. Both go into one running aggregate, whose
-    state is a row per manager and vintage; a join of the streams would keep every position.
+    It consumes the filings feed and the positions feed as one stream and keeps a row per manager
+    and vintage. A join of the two streams would have to keep every position.
     """
 
     sources = ("filings", "positions")
@@ -92,25 +99,32 @@ class VintageMatcher(StreamJob):
     def combine(self, *feeds: DataFrame) -> DataFrame:
         filings, positions = feeds
         filed = dated_filings(filings).select(*VINTAGE, "rdate")
-        arrivals = filed.unionByName(positions.select(*VINTAGE).dropna(), allowMissingColumns=True)
-        counts = totals(
-            arrivals,
-            VINTAGE,
-            report_count=F.size(F.collect_set("rdate")).cast("bigint"),
-            position_count=F.count_if(F.isnull("rdate")),
-        )
+        return filed.unionByName(positions.select(*VINTAGE).dropna(), allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        is_position = F.isnull("rdate")
+        counts = totals(batch, [*VINTAGE, "rdate"], position_count=F.count_if(is_position))
+        arrived = counts.select(*VINTAGE, F.array("rdate").alias("report_dates"), "position_count")
         status = (
             F.when(F.col("position_count") == 0, "no_positions")
             .when(F.col("report_count") == 0, "no_filing")
             .otherwise("matched")
         )
-        return counts.withColumn("status", status)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(rows, VINTAGE)
+        def merged(saved: DataFrame) -> DataFrame:
+            dates = F.array_compact(F.array_distinct(F.flatten(F.collect_list("report_dates"))))
+            return totals(
+                saved.select(arrived.columns).union(arrived),
+                VINTAGE,
+                report_dates=dates,
+                report_count=F.size(dates),
+                position_count=F.sum("position_count"),
+            ).withColumn("status", status)
+
+        self.table.revise(batch, merged, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("report_dates")
 
 
 class LiveOwnership(StreamJob):
@@ -125,22 +139,29 @@ class LiveOwnership(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, static: Build) -> None:
         super().__init__(spark, output)
-        self.period = static.period
-        self.codes = materialize(static.codes)
-        self.market = materialize(static.market.select("permno", "qdate", "cfacshr"))
-        self.calendar = materialize(static.calendar.select(REPORTS.names))
+        self.static = static
         self.holdings = BatchLog(spark, f"{output}/holdings", HELD_SHARES, "rdate")
         self.measures = SavedTable.by_quarter(spark, f"{output}/measures", MEASURES, "rdate")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        lines = largest_lines(map_to_securities(usable_positions(batch, self.period), self.codes))
-        holdings = assign_to_reports(adjust_for_splits(lines, self.market), self.calendar)
-        return counted(holdings).select(HELD_SHARES.names)
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.holdings.append(rows, batch_id)
-        touched = rows.select(*SECURITY_DATE).distinct()
-        logged = lookup(self.holdings.read_dates(rows), touched, SECURITY_DATE, "semi")
+    @cached_property
+    def _lookups(self) -> list[DataFrame]:
+        """The code map, split factors and calendar, saved on the first batch after each start."""
+        tables = {
+            "codes": self.static.codes,
+            "factors": self.static.market.select("permno", "qdate", "cfacshr"),
+            "calendar": self.static.calendar.select(REPORTS.names),
+        }
+        return [save_parquet(rows, f"{self.output}/static/{name}") for name, rows in tables.items()]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        codes, factors, calendar = self._lookups
+        lines = largest_lines(map_to_securities(usable_positions(batch, self.static.period), codes))
+        holdings = assign_to_reports(adjust_for_splits(lines, factors), calendar)
+        self._measure(self.holdings.append(counted(holdings), batch_id))
+
+    def _measure(self, arrived: DataFrame) -> None:
+        touched = arrived.select(*SECURITY_DATE).distinct()
+        logged = lookup(self.holdings.read_dates(arrived), touched, SECURITY_DATE, "semi")
         sums = totals(
             totals(forget_partitioning(logged), HOLDING, shares_adj=F.max("shares_adj")),
             SECURITY_DATE,
