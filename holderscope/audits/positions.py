@@ -70,7 +70,7 @@ def measure_dropped_lines(mapped: DataFrame, calendar: DataFrame, market: DataFr
 
     Exact repeats are one line; an equal amount under another code is a line of its own.
     """
-    # Whole shares subtract exactly, and apart from them a fraction is not lost beside a huge line.
+    # Whole shares and fractions are summed apart, or a huge line would swallow a small fraction.
     whole, fraction = F.rint("shares"), F.col("shares") - F.rint("shares")
     split = totals(
         forget_partitioning(mapped).distinct(),

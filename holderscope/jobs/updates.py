@@ -147,6 +147,8 @@ def panel_period_extension(
     published_end: date = LAST_PUBLISHED,
 ) -> DataFrame:
     """Save the panel up to an earlier date, extend it, and label the published rows it revises."""
+    if period.end < published_end:
+        raise ValueError(f"{period} does not extend a panel that ends on {published_end}")
     tables = SourceFolder(spark, folder)
     table = OutputFolder(spark, output).panel
     table.replace(Build(tables, Period(period.start, published_end)).panel)

@@ -16,7 +16,7 @@ NODE = ("rdate", "node_type", "node_id")
 SIDES = {"manager": "mgrno", "security": "permno"}
 DIRECTIONS = (("manager", "security"), ("security", "manager"))
 
-# Up to this many nodes, a few numbers per node are broadcast: well under 100 MB.
+# Up to this many nodes, a few numbers per node are broadcast, which takes about 100 MB.
 BROADCAST_NODES = 1_000_000
 
 

@@ -35,5 +35,7 @@ class BatchLog:
 
     def read_dates(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only the dates that occur in the given rows."""
-        days = [day for (day,) in rows.select(self.day).dropna().distinct().collect()]
-        return self.read(before).where(F.col(self.day).isin(days))
+        # Day numbers, because a mistyped year can lie outside the dates that Python passes on.
+        days = rows.select(F.unix_date(self.day)).dropna().distinct().collect()
+        wanted = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+        return self.read(before).where(F.col(self.day).isin(wanted))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from holderscope.operators.joins import lookup
 from holderscope.sources.schemas import STRING
-from holderscope.sources.storage import Location, read_if_saved
+from holderscope.sources.storage import Location, literal_table, read_if_saved, save_parquet
 
 PART = "part"
 
@@ -61,10 +61,9 @@ class SavedTable:
     ) -> None:
         """Rewrite the partitions that ``touched`` falls in as ``merge`` of their saved rows.
 
-        ``merge`` must leave each of these partitions at least one row. Its result is staged in
-        full before any partition is replaced, and a revision that was cut off after staging is
-        finished by the next one. A stream passes its ``batch_id``, so that a batch replayed after
-        a restart is not merged twice.
+        The result is staged in full before any partition is replaced, and a revision that was cut
+        off after staging is finished by the next one. A stream passes its ``batch_id``, so that a
+        batch replayed after a restart is not merged twice.
         """
         self._publish_staged()
         if batch_id is not None and self._marker(f"_DONE-{batch_id}").exists():
@@ -72,7 +71,10 @@ class SavedTable:
         parts = self._parts(touched)
         if not parts:
             return
-        merge(self._scan(parts)).to(self.schema).write.parquet(self._staging, mode="overwrite")
+        staged = save_parquet(merge(self._scan(parts)).to(self.schema), self._staging)
+        for part in set(parts) - set(self._parts(staged)):
+            if Location(self.spark, self._folder(part)).exists():
+                self._marker(f"_EMPTY-{part}").touch()
         self._marker(f"_READY-{batch_id}").touch()
         self._publish_staged()
 
@@ -80,12 +82,18 @@ class SavedTable:
     def _staging(self) -> str:
         return f"{self.path}/_revision/staged"
 
+    def _folder(self, part: str) -> str:
+        return f"{self.path}/{PART}={part}"
+
     def _marker(self, name: str) -> Location:
         return Location(self.spark, f"{self._staging}/{name}")
 
     def _publish_staged(self) -> None:
         for name in self._marker("_READY-*").matches():
             self._write(self.spark.read.schema(self.schema).parquet(self._staging), "dynamic")
+            for emptied in self._marker("_EMPTY-*").matches():
+                no_rows = literal_table(self.spark, [], self.schema)
+                save_parquet(no_rows, self._folder(emptied.removeprefix("_EMPTY-")))
             self._marker(name).rename(name.replace("_READY", "_DONE"))
 
     def _scan(self, parts: list[str] | None = None) -> DataFrame:

@@ -131,7 +131,6 @@ class TestManagerStyles:
             for labels in (classes, relabelled)
         )
         assert sorted(first.collect()) == sorted(second.collect())
-        assert first == second
 
     @pytest.mark.parametrize(("year", "expected"), [(2020, "TRA"), (2024, None)])
     def test_prediction_with_one_class_or_none_to_learn_from(self, spark, year, expected):

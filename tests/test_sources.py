@@ -92,6 +92,10 @@ class TestSavedTable:
         assert set(Path(table.path).glob("part=2020Q2/*")) == untouched != set()
         assert spark.read.parquet(table.path).count() == 4
 
+    def test_a_revision_can_empty_a_partition(self, table):
+        table.revise(table.read(), lambda saved: saved.where("id = 2"))
+        assert table.read().collect() == [(2, Q1, 1)]
+
     def test_a_replayed_batch_is_merged_once(self, table):
         for batch_id in (0, 0, 1, 1):
             self.add(table, [(1, Q1, 10)], batch_id)

@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch definitions do, whatever the order, batching and restarts."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -126,3 +127,9 @@ def test_intake_quarantines_bad_rows_and_ignores_redeliveries(spark, landing, ou
     assert result_after(job, landing, positions=[good, good]) == [(1, Q1, 1, 1, 5)]
     assert result_after(job, landing, positions=[good, (1, Q1, "A", 6)]) == [(1, Q1, 2, 1, 11)]
     assert job.quarantine.read().collect() == [bad]
+
+
+def test_intake_takes_a_vintage_with_a_mistyped_year(spark, landing, output):
+    job, line = PositionIntake(spark, output), (1, date(20, 3, 31), "A", 5.0)
+    for _ in range(2):
+        assert result_after(job, landing, positions=[line]) == [(*line[:2], 1, 1, 5)]
