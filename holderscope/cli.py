@@ -90,10 +90,11 @@ def _build(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """Name every job that the run command accepts."""
+    lines = []
     for package, jobs in groupby(catalog.jobs().values(), lambda job: job.__module__.split(".")[1]):
-        print(f"{package}:")
-        for job in jobs:
-            print(f"  {job.__name__:30} {job.__doc__.splitlines()[0]}")
+        lines.append(f"{package}:")
+        lines += [f"  {job.__name__:30} {job.__doc__.splitlines()[0]}" for job in jobs]
+    print("\n".join(lines))
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -19,6 +19,7 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._files.exists(self._path)
 
     def matches(self) -> list[str]:
@@ -34,6 +35,10 @@ class Location:
         if not self._files.rename(self._path, self._hadoop_path(self._path.getParent(), name)):
             raise OSError(f"cannot rename {self._path.toString()} to {name}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that it made."""
+        self._files.deleteOnExit(self._path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -65,9 +70,13 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and continue from there.
 
-    This cuts the lineage, survives the loss of executors and gives the optimizer real sizes.
+    This cuts the lineage, survives the loss of executors and gives the optimizer real sizes. The
+    folder that is made here is removed again when the application ends.
     """
-    return save_parquet(rows, new_folder(rows.sparkSession, "rows"))
+    own_folder = new_folder(rows.sparkSession, "rows")
+    saved = save_parquet(rows, own_folder)
+    Location(rows.sparkSession, own_folder).remove_at_exit()
+    return saved
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
