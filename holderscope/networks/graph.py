@@ -1,13 +1,12 @@
 """The holdings as a graph: per quarter, a link between each manager and each of its securities."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.operators.joins import forget_partitioning, totals
+from holderscope.operators.joins import lookup, totals
 from holderscope.sources.storage import materialize
 
 NODE = ("rdate", "node_type", "node_id")
@@ -16,55 +15,42 @@ NODE = ("rdate", "node_type", "node_id")
 SIDES = {"manager": "mgrno", "security": "permno"}
 DIRECTIONS = (("manager", "security"), ("security", "manager"))
 
-# Up to this many nodes, a few numbers per node are broadcast, which takes about 100 MB.
-BROADCAST_NODES = 1_000_000
-
 
 def weighted_links(valued: DataFrame) -> DataFrame:
     """The holdings with their dollar value as ``weight``, computed once for the passes to come."""
     return materialize(valued.select("rdate", *SIDES.values(), F.col("value_usd").alias("weight")))
 
 
+def link_ends(links: DataFrame, *kept: str) -> DataFrame:
+    """Each link once per end, with that manager or security as ``node_type`` and ``node_id``."""
+    sides = [F.col(column).alias(side) for side, column in SIDES.items()]
+    return links.unpivot(kept, sides, "node_type", "node_id")
+
+
+def one_side(nodes: DataFrame, side: str, value: str, *kept: str) -> DataFrame:
+    """The nodes of one kind under their usual id column, with a value named after the kind."""
+    chosen = nodes.where(F.col("node_type") == side)
+    return chosen.select(F.col("node_id").alias(SIDES[side]), F.col(value).alias(side), *kept)
+
+
 @dataclass(frozen=True, eq=False)
 class HoldingGraph:
     """All quarters' networks side by side, with every node numbered.
 
-    ``holdings`` has ``rdate``, ``mgrno``, ``permno`` and ``weight``. ``nodes`` has ``rdate``,
-    ``node_type``, ``node_id``, ``degree``, ``strength`` (its summed weights) and the number
-    ``node``, which spares iterative jobs from joining on three columns.
+    ``nodes`` has ``rdate``, ``node_type``, ``node_id``, ``degree``, ``strength`` (its summed
+    weights) and the number ``node``, which spares iterative jobs from joining on three columns.
+    ``links`` has ``weight`` and the numbers of its ``manager`` and its ``security``.
     """
 
-    holdings: DataFrame
     nodes: DataFrame
-    broadcast_nodes: bool
+    links: DataFrame
 
     @classmethod
-    def of(cls, holdings: DataFrame, broadcast_limit: int = BROADCAST_NODES) -> Self:
+    def of(cls, links: DataFrame) -> Self:
         """The graph of the rows that :func:`weighted_links` returns."""
-        sides = [F.col(column).alias(side) for side, column in SIDES.items()]
-        ends = holdings.unpivot(["rdate", "weight"], sides, "node_type", "node_id")
+        ends = link_ends(links, "rdate", "weight")
         described = totals(ends, NODE, degree=F.count("*"), strength=F.sum("weight"))
         nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()))
-        return cls(holdings, nodes, nodes.count() <= broadcast_limit)
-
-    @cached_property
-    def links(self) -> DataFrame:
-        """The holdings as ``manager``, ``security`` and ``weight``, both ends by node number."""
-        links = self.holdings
         for side, column in SIDES.items():
-            numbers = self.side(side).selectExpr("rdate", f"node_id AS {column}", f"node AS {side}")
-            links = self.join(links, numbers, ["rdate", column])
-        return materialize(links.select(*SIDES, "weight"))
-
-    def side(self, node_type: str) -> DataFrame:
-        """The nodes of one kind."""
-        return self.nodes.where(F.col("node_type") == node_type)
-
-    def join(self, rows: DataFrame, per_node: DataFrame, keys: list[str]) -> DataFrame:
-        """Inner-join a table with at most one row per node.
-
-        It is broadcast if the graph was counted to be small enough. Otherwise both sides are
-        shuffled, and adaptive execution splits the links of the best-connected nodes.
-        """
-        hint = "broadcast" if self.broadcast_nodes else "merge"
-        return rows.join(forget_partitioning(per_node).hint(hint), keys)
+            links = lookup(links, one_side(nodes, side, "node", "rdate"), ["rdate", column])
+        return cls(nodes, materialize(links.select(*SIDES, "weight")))

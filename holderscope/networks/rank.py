@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import all_present
 from holderscope.networks.graph import DIRECTIONS, NODE, SIDES, HoldingGraph, weighted_links
-from holderscope.operators.joins import totals, with_date_totals
+from holderscope.operators.joins import shuffle_join, totals, with_date_totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from holderscope.sources.storage import materialize
 
 SCORES = schema_of(rdate=DATE, node_type=STRING, node_id=BIGINT, score=DOUBLE)
-SWEEPS_PER_CHECK = 3
+SWEEPS_PER_CHECK = 4
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class PageRank:
         while True:
             for terms in steps * SWEEPS_PER_CHECK:
                 state = totals(
-                    graph.join(terms, state.select("node", "level"), ["node"]),
+                    shuffle_join(terms, state.select("node", "level"), ["node"]),
                     [F.col("target").alias("node")],
                     level=F.expr("(sum(factor * level) + max(base)) / max(strength)"),
                     previous=F.expr("max(level) FILTER (WHERE strength IS NOT NULL)"),
@@ -77,7 +78,7 @@ class PageRank:
                 break
         sized = with_date_totals(graph.nodes, node_count=F.count("*"))
         score = F.col("level") * F.col("strength") / F.col("node_count")
-        return graph.join(sized, state, ["node"]).select(*NODE, score.alias("score"))
+        return sized.join(state, "node").select(*NODE, score.alias("score"))
 
     def _update_terms(self, graph: HoldingGraph, sender: str, receiver: str) -> DataFrame:
         """One side's update, as rows that add ``factor * level + base`` of a node to a target.
@@ -98,7 +99,9 @@ class PageRank:
             (step * (1 - self.damping)).alias("base"),
             "strength",
         )
-        return along_links.unionByName(own, allowMissingColumns=True)
+        terms = along_links.unionByName(own, allowMissingColumns=True)
+        # Spark infers this filter for some uses only, and reuses a shuffle only if all are alike.
+        return terms.where(all_present("node", "target"))
 
     def _sweep_in_tasks(self, links: DataFrame) -> DataFrame:
         damping, relaxation, tolerance = self.damping, self.relaxation, self.tolerance

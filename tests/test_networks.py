@@ -75,9 +75,8 @@ def test_page_rank(spark, messy, valued):
     assert_solves_page_rank(holding_network_rank(spark, messy), valued)
 
 
-@pytest.mark.parametrize(("damping", "broadcast_nodes"), [(0.85, 1000), (0.2, 0)])
-def test_page_rank_of_a_quarter_too_large_for_a_task(spark, monkeypatch, damping, broadcast_nodes):
-    monkeypatch.setattr(graph, "BROADCAST_NODES", broadcast_nodes)
+@pytest.mark.parametrize("damping", [0.85, 0.2])
+def test_page_rank_of_a_quarter_too_large_for_a_task(spark, damping):
     steep_path = [(Q1, n // 2, (n + 1) // 2, 10.0**n) for n in range(12)]
     star = [(Q1, 50, 50 + n, 1.0 + n) for n in range(9)]
     links = frame(spark, VALUED, [*steep_path, *star, (Q2, 1, 1, 5.0)])
