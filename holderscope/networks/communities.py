@@ -54,7 +54,11 @@ def _move(
 
 
 def ownership_by_community(valued: DataFrame, members: DataFrame) -> DataFrame:
-    """Each community's owners of a security, its stake, and its share of institutional holdings."""
+    """One row per security, quarter and community that holds it.
+
+    ``owner_count`` of the community's ``community_size`` managers hold the security. Together they
+    own ``io_ratio`` of its shares outstanding and ``holder_share`` of what institutions hold.
+    """
     owned = totals(
         lookup(valued, members, REPORT),
         [*SECURITY_DATE, "community", "community_size"],
