@@ -12,6 +12,7 @@ from holderscope.plans.build import Build
 from holderscope.plans.classes import TRADING_CLASSES, class_column
 from holderscope.plans.holdings import SECURITY_DATE
 from holderscope.plans.market import outstanding
+from holderscope.sources.storage import materialize
 
 
 def explain_class_gap(held_with_classes: DataFrame, market: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def summarize_quality(panel: DataFrame) -> DataFrame:
     """Per quarter: rows, quality flags, and the mean, exact median and value-weighted ratio."""
     needed = panel.select(*SECURITY_DATE, "ior", "io_missing", "io_g1", "p", "dbreadth", "me")
     return totals(
-        place_in_group(needed, ["rdate"], ["ior", "permno"]),
+        place_in_group(materialize(needed), ["rdate"], ["ior", "permno"]),
         ["rdate"],
         security_count=F.count("*"),
         missing_count=F.sum("io_missing"),

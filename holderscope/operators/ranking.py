@@ -18,7 +18,9 @@ from holderscope.sources.storage import checkpoint, literal_table
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in ascending order of columns that identify a row.
 
-    The result's partitions, and the rows within them, follow that order.
+    The result's partitions, and the rows within them, follow that order. Materialize sums of
+    doubles before ordering by them: if a lost task recomputed one with a different last digit, its
+    row could change ranges.
     """
     ranges = checkpoint(
         rows.repartitionByRange(*order)

@@ -40,6 +40,7 @@ def common_stock_quotes(monthly: DataFrame, period: Period) -> DataFrame:
 
 def observations(monthly: DataFrame, period: Period) -> DataFrame:
     """Every admitted monthly row with its quarter, adjusted price, shares and market value."""
+    # Joins would add the test of qdate to some uses only, which then could not share one scan.
     return (
         common_stock_quotes(monthly, period)
         .select(
