@@ -4,19 +4,19 @@ import inspect
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import holderscope
-
 Job = Callable[..., DataFrame]
+PACKAGES = ("analytics", "audits", "jobs", "models", "networks", "plans", "sources", "steps")
 
 
 @cache
 def jobs() -> dict[str, Job]:
     """Every job by the name of its function, in the order of the packages."""
-    modules = walk_packages(holderscope.__path__, "holderscope.")
+    packages = [import_module(f"holderscope.{name}") for name in PACKAGES]
+    modules = [m for p in packages for m in iter_modules(p.__path__, f"{p.__name__}.")]
     return {
         name: function
         for module in modules

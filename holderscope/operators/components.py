@@ -6,13 +6,12 @@ shrinks in each.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.operators.joins import lookup, totals, with_totals
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import materialize, release
 
 
 def group_by_shared_marks(marks: DataFrame, member: str, mark: str) -> DataFrame:
@@ -25,22 +24,27 @@ def group_by_shared_marks(marks: DataFrame, member: str, mark: str) -> DataFrame
     # Tying each bearer of a mark to the smallest one takes one edge per row, not one per pair.
     stars = with_totals(pairs.dropna(), [mark], other=F.min("node"))
     members = pairs.select(F.col("node").alias(member), "node").distinct()
-    groups = _follow(members, _final_targets(stars.select("node", "other")), "node")
+    groups = _follow(members, component_labels(stars.select("node", "other")), "node")
     return with_totals(groups, ["node"], root=F.min(member), size=F.count("*")).drop("node")
 
 
-def _final_targets(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` that has an edge to a ``target`` that its whole component shares."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of the edges (``node``, ``other``) to one ``target`` node of its component."""
+    edges = materialize(edges.where("node <> other").distinct())
     passes = []
-    for seed in count():
-        edges = materialize(edges.where("node <> other").distinct())
-        targets = _choose_targets(edges, seed)
+    while not edges.isEmpty():
+        targets = materialize(_choose_targets(edges, seed=len(passes)))
         passes.append(targets)
-        if edges.isEmpty():
-            break
-        edges = _follow(_follow(edges, targets, "node"), targets, "other")
+        contracted = _follow(_follow(edges, targets, "node"), targets, "other")
+        superseded, edges = edges, materialize(contracted.where("node <> other").distinct())
+        release(superseded)
+    if not passes:
+        return edges.toDF("node", "target")
     # Composing from the last pass back joins each mapping only with a smaller one.
-    return reduce(lambda later, earlier: _follow(earlier, later, "target"), reversed(passes))
+    labels = reduce(lambda later, earlier: _follow(earlier, later, "target"), reversed(passes))
+    labels = materialize(labels)
+    release(edges, *passes)
+    return labels
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,10 +7,10 @@ order into ranges of similar size instead, whatever the sizes of the groups.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holderscope.operators.joins import lookup_by_date, totals
+from holderscope.operators.joins import lookup, lookup_by_date, totals
 from holderscope.sources.schemas import BIGINT, INT, schema_of
 from holderscope.sources.storage import checkpoint, literal_table
 
@@ -52,6 +52,28 @@ def place_in_group(
     return join(numbered, starts, group).select(*rows.columns, place.alias("place"), "group_size")
 
 
+def sum_before(
+    rows: DataFrame, group: Sequence[str], section: Column, order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add ``before``, the sum of an integer value over the earlier rows of the row's group.
+
+    ``section`` cuts a group into parts and must not fall as the order rises. No task gets more than
+    one part's rows or one group's part totals, so about the root of its size is the best number.
+    """
+    rows = rows.withColumns({"_section": section, "_value": value})
+    part = [*group, "_section"]
+
+    def earlier(keys: Sequence[str], by: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("_value").over(so_far) - F.col("_value")
+
+    sections = totals(rows, part, _value=F.sum("_value"))
+    starts = sections.select(*part, earlier(group, ["_section"]).alias("_start"))
+    placed = lookup(rows.withColumn("before", earlier(part, order)), starts, part, "inner")
+    before = F.col("_start") + F.col("before")
+    return placed.withColumn("before", before).drop("_section", "_value", "_start")
+
+
 def ceil_fraction(numerator: int, denominator: int) -> Column:
     """The place that a fraction of ``group_size`` reaches, in exact integer arithmetic."""
     return F.expr(f"(group_size * {numerator} + {denominator - 1}) div {denominator}")

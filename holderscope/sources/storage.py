@@ -1,14 +1,19 @@
 """Working space on the cluster's shared storage, and marker files."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Once a step's rows are saved, nothing reads its shuffle files again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -35,9 +40,38 @@ class Location:
         if not self._files.rename(self._path, self._hadoop_path(self._path.getParent(), name)):
             raise OSError(f"cannot rename {self._path.toString()} to {name}")
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for folders that it made."""
+
+class _WorkFolder(Location):
+    """A folder that this application names and fills itself, and that ends with it at the latest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = new_folder(spark, "rows")
+        super().__init__(spark, self.path)
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        saved = save_parquet(rows, self.path)
         self._files.deleteOnExit(self._path)
+        return saved
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+
+_work_folders: WeakKeyDictionary[DataFrame, _WorkFolder] = WeakKeyDictionary()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the actions that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,14 +105,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer real sizes. The
-    folder that is made here is removed again when the application ends.
+    folder that is made here is removed again by :func:`release`, or when the application ends.
     """
-    own_folder = new_folder(rows.sparkSession, "rows")
-    saved = save_parquet(rows, own_folder)
-    Location(rows.sparkSession, own_folder).remove_at_exit()
+    folder = _WorkFolder(rows.sparkSession)
+    with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+        saved = folder.fill(rows)
+    _work_folders[saved] = folder
     return saved
 
 
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _work_folders.pop(table, None):
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps the partitions and the order of rows within them."""
     shared_folder(rows.sparkSession)
