@@ -45,3 +45,40 @@ def small_batches(
     for batch in batches:
         for rows in portions(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[rows]
+
+
+def columns(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
+    """The named columns, which must have no nulls."""
+    return [rows[name].to_numpy() for name in names]
+
+
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int
+) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Recut a sorted partition between the groups of a column: rows, and whether they are whole.
+
+    The first and the last group may go on in another partition, and one of more than ``limit``
+    rows comes in several parts. Each such part is given on its own, and marked as not whole.
+    """
+    held, continues = [], True
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        keys = rows[column].to_numpy()
+        if last := np.searchsorted(keys, keys[-1]):
+            first = np.searchsorted(keys, keys[0], "right") if continues else 0
+            parts = (rows[:first], False), (rows[first:last], True)
+            yield from (part for part in parts if len(part[0]))
+            continues = False
+        held = [rows[last:]]
+        if len(held[0]) > limit:
+            yield held.pop(), False
+            continues = True
+    yield from ((rows, False) for rows in held)
+
+
+def merge_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of half-open spans as maximal spans, in order."""
+    start, end = np.sort(start), np.sort(end)
+    opens = np.ones(len(start), bool)
+    opens[1:] = start[1:] > end[:-1]
+    return start[opens], end[np.roll(opens, -1)]

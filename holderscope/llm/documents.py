@@ -17,6 +17,7 @@ from holderscope.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ("id", "variant")
 LAST_ID = 2**63 - 1
+INPUT = "input_"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -24,29 +25,36 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     return spark.read.parquet(table_path(folder, name))
 
 
-def wrap(docs: DataFrame) -> DataFrame:
-    """Each input row as the struct ``row``, beside the ``KEY`` that identifies and orders it."""
-    return docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.hash(F.col("doc_id").isNull(), text_of("text")).alias("variant"),
-    )
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Put ``input_`` before every column name, so that none can clash with a working column."""
+    return rows.toDF(*(INPUT + name for name in rows.columns))
 
 
-def unwrap(rows: DataFrame, /, **outputs: Column) -> DataFrame:
-    """The input columns of wrapped rows, with the outputs in their place or after them."""
-    columns = {
-        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
-    }
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with their columns set aside, and the ``KEY`` that identifies and orders them."""
+    doc_id = F.col("input_doc_id").cast("long")
+    key = F.coalesce(doc_id, F.lit(LAST_ID)), F.hash(doc_id.isNull(), text_of())
+    return set_aside(docs).withColumns(dict(zip(KEY, key)))
+
+
+def restore(rows: DataFrame, /, **outputs: Column) -> DataFrame:
+    """The columns that were set aside, with the outputs in their place or after them."""
+    inputs = [name.removeprefix(INPUT) for name in rows.columns if name.startswith(INPUT)]
+    columns = {name.lower(): rows[f"`{INPUT}{name.replace('`', '``')}`"].alias(name) for name in inputs}
     columns |= {name: value.alias(name) for name, value in outputs.items()}
     return rows.select(*columns.values())
 
 
-def text_of(column: str | Column = "row.text") -> Column:
-    """A text with null read as empty; by default that of a wrapped row."""
+def text_of(column: str | Column = "input_text") -> Column:
+    """A text with null read as empty; by default the one that was set aside."""
     return F.coalesce(column, F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, as the code in Python tasks expects them."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

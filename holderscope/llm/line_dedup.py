@@ -7,12 +7,12 @@ same places wherever it stands, and an inserted line disturbs only the chunks ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.llm.documents import KEY, indexes, let, text_of, unwrap, with_computed, wrap
+from holderscope.llm.documents import KEY, indexes, keyed, let, restore, text_of, with_computed
 from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.sources.storage import materialize, release
 
-# A line break that is not followed by a blank line, so blank lines stay with the line above them.
-LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
+# The next line that has a word, with the blank lines above it and any that end the text.
+LINE = r"\G(?:\A|\n)(\s*+\S[^\n]*+(?:\s*+\z)?)"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
@@ -24,7 +24,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     and one that loses all its chunks becomes empty. For ids, repeated rows and further columns, see
     :mod:`holderscope.llm.documents`.
     """
-    rows = wrap(docs)
+    rows = keyed(docs)
     chunks = line_chunks(text_of(), window)
     suspects = _with_shared_hashes(rows, chunks)
     # Only the chunks whose hash is shared are shuffled with their bytes.
@@ -39,8 +39,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         kept = F.array_except(indexes(F.size(cut)), "places")
         return F.concat_ws("\n", F.transform(kept, lambda at: cut[at]))
 
-    text = F.when(F.isnull("places"), F.col("row.text")).otherwise(let(chunks, remaining))
-    return unwrap(
+    text = F.when(F.isnull("places"), F.col("input_text")).otherwise(let(chunks, remaining))
+    return restore(
         with_computed(lookup(rows, removed, KEY), text=text),
         text=F.col("text"),
         n_chunks_removed=F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),
@@ -82,7 +82,7 @@ def line_chunks(text: Column, window: int = 2) -> Column:
         chunks = let(let(let(hashes, rolling), edges), between)
         return F.when(F.size(lines) > 1, chunks).otherwise(F.array())
 
-    return let(F.split(text, LINE_BREAK), cut)
+    return let(F.regexp_extract_all(text, F.lit(LINE), 1), cut)
 
 
 def chunk_hash(chunk: Column) -> Column:

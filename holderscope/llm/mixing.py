@@ -14,7 +14,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.llm.documents import KEY, text_of, unwrap, words_of, wrap
+from holderscope.llm.documents import KEY, keyed, restore, text_of, words_of
 from holderscope.operators.joins import lookup, totals
 from holderscope.operators.ranking import sum_before
 from holderscope.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
@@ -67,10 +67,10 @@ def mix_sources(
     rows and the seed alone. Only one row per source, as in ``weights``, reaches the driver.
     """
     # The prefix lets the null source be joined and sorted last.
-    label = F.coalesce(F.concat(F.lit(":"), F.col("row.source").cast("string")), F.lit("~"))
-    rows = wrap(docs).withColumn("label", label)
+    label = F.coalesce(F.concat(F.lit(":"), F.col("input_source").cast("string")), F.lit("~"))
+    rows = keyed(docs).withColumn("label", label)
     size = F.size(words_of(text_of())).cast("long")
-    sized = materialize(rows.select("row.doc_id", *DOCUMENT, size.alias("size")))
+    sized = materialize(rows.select(F.col("input_doc_id").alias("doc_id"), *DOCUMENT, size.alias("size")))
     sources = sorted(totals(sized, ["label"], size=F.sum("size"), n_rows=F.count("*")).collect())
     names = [None if source.label == "~" else source.label[1:] for source in sources]
     chosen = weights(names) if callable(weights) else weights
@@ -97,7 +97,7 @@ def mix_sources(
     return Mixture(
         scheduled.select("slot", "offset", "doc_id", "epoch", "start", "length"),
         usage.select("doc_id", "size", "source_size", "target", "taken"),
-        unwrap(lookup(rows, taken, DOCUMENT, "inner").select("row", passes)),
+        restore(lookup(rows, taken, DOCUMENT, "inner").withColumn("pass", passes)),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.llm.arrays import bounds_of, cut_bytes, flat_bytes, ranges, small_batches
-from holderscope.llm.documents import text_of, unwrap
+from holderscope.llm.documents import ids_and_texts, restore, set_aside
 from holderscope.llm.pretokens import BATCH_BYTES, PreTokenLookup, load_tokenizer
 from holderscope.operators.joins import lookup, totals
 from holderscope.operators.ranking import number_rows
@@ -56,8 +56,7 @@ def cut_into_windows(
                 }
             )
 
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of("text").alias("text"))
-    return texts.mapInArrow(cut, PIECE)
+    return ids_and_texts(docs).mapInArrow(cut, PIECE)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> DataFrame:
@@ -68,11 +67,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> Data
     shuffled for that. Pieces of equal length go in the order of the deal, which does not depend on
     the partitioning. Sequence ids have gaps between pools.
     """
-    rows = materialize(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece"))
-    )
-    lengths = rows.select("piece", "row.length", F.xxhash64("row.doc_id", "row.start").alias("lot"))
-    dealt = number_rows(lengths, ["lot", "length", "piece"], "place")
+    rows = materialize(set_aside(pieces).withColumn("piece", F.monotonically_increasing_id()))
+    lot = F.xxhash64("input_doc_id", "input_start")
+    lengths = rows.select(lot, "input_length", "piece").toDF("lot", "length", "piece")
+    dealt = number_rows(lengths, lengths.columns, "place")
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("place", "ascending")])
@@ -83,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> Data
     pools = dealt.withColumn("pool", F.expr(f"(place - 1) div {pool_size}")).groupBy("pool")
     places = pools.applyInArrow(pack, "piece long, sequence long, offset long")
     placed = lookup(rows, places, ["piece"], "inner")
-    return unwrap(placed, sequence_id=F.col("sequence"), offset=F.col("offset"))
+    return restore(placed, sequence_id=F.col("sequence"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

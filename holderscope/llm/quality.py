@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from holderscope.llm.documents import (
     WORD,
     indexes,
+    keyed,
     let,
+    restore,
     text_of,
-    unwrap,
     with_computed,
     words_of,
-    wrap,
 )
 
 SYMBOL = r"[#*$%&|<>]"
@@ -92,7 +92,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
         F.split(text, "\n"),
         lambda line: F.struct(line.alias("text"), _failed_rule(line, rules).alias("failed")),
     )
-    rows = with_computed(wrap(docs), words=words_of(text), lines=judged_lines)
+    rows = with_computed(keyed(docs), words=words_of(text), lines=judged_lines)
     filled_lines = F.filter("lines.text", lambda line: line.rlike(WORD))
     passed = F.filter("lines", lambda line: line["failed"].isNull())
     failed = F.filter("lines", lambda line: line["failed"].isNotNull())
@@ -110,7 +110,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
         100 * rows.n_repeat_words > rules.max_repeated_share * rows.n_words
     )
     lost_too_much = 100 * rows.lost_chars > rules.max_lost_share * F.length(text).cast("long")
-    return unwrap(
+    return restore(
         rows,
         n_words=rows.n_words,
         word_chars=F.length(F.concat_ws("", "words")).cast("long"),

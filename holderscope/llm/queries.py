@@ -14,11 +14,39 @@ from holderscope.llm.mixing import Weights, mix_sources
 from holderscope.llm.packing import cut_into_windows, pack_pieces
 from holderscope.llm.quality import clean_documents
 from holderscope.llm.simhash import near_duplicate_groups
+from holderscope.llm.suffix_dedup import remove_repeated_passages
 from holderscope.llm.token_counts import count_tokens
+from holderscope.llm.top_k import exact_top_k, quantize
+from holderscope.llm.toxicity import fit_toxicity, score_toxicity
+from holderscope.sources.storage import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 1024
 TOKEN_LIMIT = 512
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+FOLDS = 5
+
+# What :func:`nearest_embeddings` returns, in DuckDB's dialect, for the tests to compare with.
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH whole AS (
+    SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM whole q JOIN whole c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % {QUERY_EVERY} = 0
+)
+SELECT
+    query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= {NEIGHBOURS}
+"""
 
 
 def alternating_weights(sources: list[str | None]) -> Weights:
@@ -26,6 +54,17 @@ def alternating_weights(sources: list[str | None]) -> Weights:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes that occur earlier are removed."""
+    return remove_repeated_passages(_texts(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix that is as large as the corpus."""
     return mix_sources(read_corpus(spark, folder), alternating_weights).usage
@@ -54,6 +93,26 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the greatest integer inner product."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    rows = materialize(quantize(vectors, "vec_id", "embedding", VECTOR_SCALE))
+    queries = rows.where(F.col("id") % QUERY_EVERY == 0)
+    return exact_top_k(queries, rows, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen neither text nor label of one fold."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    docs, labels = _texts(spark, folder), read_corpus(spark, folder, "labels").where(~held_out)
+    # Of the documents that were found clean, only their number is used.
+    [(prior,)] = labels.select(F.avg((F.col("toxic") == 1).cast("int"))).collect()
+    model = fit_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior or 0.0)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is kept after cleaning, and the figures that decide it."""
     return clean_documents(_texts(spark, folder)).drop("text", "clean_text")

@@ -1,28 +1,22 @@
 """Near-duplicate documents: those whose SimHash fingerprints differ in only a few bits."""
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from holderscope.llm.documents import (
-    KEY,
-    indexes,
-    let,
-    text_of,
-    unwrap,
-    with_computed,
-    words_of,
-    wrap,
-)
+from holderscope.llm.documents import KEY, keyed, restore, text_of
 from holderscope.llm.pigeonring import hamming_links
 from holderscope.operators.components import component_labels
 from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.operators.selection import first_per_key
 from holderscope.sources.storage import materialize, release
 
+HASH_SEED = 42
 VOTES_AT_ONCE = 2**15
 
 
@@ -47,45 +41,45 @@ def drop_near_duplicates(
     """Exactly one whole row of each group: that with the smallest id, once even if it is repeated."""
     members = _members(docs, shingle_words, max_distance)
     first = materialize(totals(members, ["group"], key=F.min(F.struct(*KEY))).select("key.*"))
-    kept = lookup(wrap(docs), first, KEY, "semi")
-    return unwrap(first_per_key(kept, KEY, [F.to_json(F.col("row").dropFields("text"))]))
+    kept = lookup(keyed(docs), first, KEY, "semi")
+    others = F.to_json(F.struct("*").dropFields("input_text"))
+    return restore(first_per_key(kept.withColumn("others", others), KEY, ["others"]))
 
 
-def shingle_hashes(text: Column, shingle_words: int) -> Column:
-    """The XXH64 hash of each of a text's word shingles, repeats included.
+def from_shingles(text: Column, shingle_words: int, summary: Callable[[np.ndarray], int]) -> Column:
+    """A 64-bit summary of the XXH64 hashes of a text's word shingles, repeats included.
 
-    Only A to Z are lower-cased. A text with fewer words than a shingle is one shingle.
+    Only A to Z are lower-cased. A text with fewer words than a shingle is one shingle, and one
+    without any word gives zero.
     """
 
-    def hashes(words: Column) -> Column:
-        count = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(
-            indexes(count),
-            lambda at: F.xxhash64(
-                F.concat_ws(" ", *(F.get(words, at + step) for step in range(shingle_words)))
-            ),
-        )
+    def summarize(content: bytes) -> int:
+        if not (words := content.lower().split()):
+            return 0
+        shingles = zip(*(words[at:] for at in range(min(shingle_words, len(words)))))
+        hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+        return summary(np.fromiter(hashes, np.uint64).view(np.int64))
 
-    return let(words_of(F.translate(text, ascii_uppercase, ascii_lowercase)), hashes)
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([summarize(content.as_py()) for content in texts], pa.int64())
 
+    return F.arrow_udf(of_batch, "long")(text.cast("binary"))
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """Per list of hashes, the bits that are set in over half of them."""
-    values = hashes.values.to_numpy().view(np.uint8).reshape(-1, 8)
-    bounds = hashes.offsets.to_numpy()
-    votes = np.zeros((len(hashes), 64), np.int64)
-    for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        for at in range(start, end, VOTES_AT_ONCE):
-            bits = np.unpackbits(values[at : min(at + VOTES_AT_ONCE, end)])
-            votes[row] += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * votes > np.diff(bounds)[:, None]).view(np.int64))
+
+def _majority_bits(hashes: np.ndarray) -> int:
+    """The bits that are set in over half of the hashes."""
+    votes = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[at : at + VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64)[0]
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``group``. Equal fingerprints enter the search once, however many share them."""
-    hashed = with_computed(wrap(docs), hashes=shingle_hashes(text_of(), shingle_words))
-    fingerprint = F.arrow_udf(_majority_bits, "long")("hashes").alias("fingerprint")
-    prints = materialize(hashed.select("row.doc_id", *KEY, fingerprint))
+    fingerprint = from_shingles(text_of(), shingle_words, _majority_bits).alias("fingerprint")
+    doc_id = F.col("input_doc_id").alias("doc_id")
+    prints = materialize(keyed(docs).select(doc_id, *KEY, fingerprint))
     distinct = materialize(prints.select("fingerprint").distinct())
     labels = component_labels(hamming_links(distinct, max_distance))
     release(distinct)

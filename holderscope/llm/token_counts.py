@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holderscope.llm.arrays import bounds_of, flat_bytes, small_batches
-from holderscope.llm.documents import text_of
+from holderscope.llm.documents import ids_and_texts
 from holderscope.llm.pretokens import (
     BATCH_BYTES,
     CACHE_ENTRIES,
@@ -39,5 +39,4 @@ def count_tokens(
             size = np.diff(flat_bytes(batch["text"])[1])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": size, "n_tokens": tokens})
 
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of("text").alias("text"))
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return ids_and_texts(docs).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
