@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.llm.documents import KEY, keyed, restore, text_of, words_of
-from holderscope.operators.joins import lookup, totals
+from holderscope.operators.joins import lookup, shuffle_join, totals
 from holderscope.operators.ranking import sum_before
 from holderscope.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from holderscope.sources.storage import literal_table, materialize
@@ -97,7 +97,7 @@ def mix_sources(
     return Mixture(
         scheduled.select("slot", "offset", "doc_id", "epoch", "start", "length"),
         usage.select("doc_id", "size", "source_size", "target", "taken"),
-        restore(lookup(rows, taken, DOCUMENT, "inner").withColumn("pass", passes)),
+        restore(shuffle_join(rows, taken, DOCUMENT).withColumn("pass", passes)),
     )
 
 

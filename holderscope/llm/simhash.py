@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from holderscope.llm.documents import KEY, keyed, restore, text_of
 from holderscope.llm.pigeonring import hamming_links
 from holderscope.operators.components import component_labels
-from holderscope.operators.joins import lookup, totals, with_totals
+from holderscope.operators.joins import lookup, shuffle_join, totals, with_totals
 from holderscope.operators.selection import first_per_key
 from holderscope.sources.storage import materialize, release
 
@@ -41,7 +41,7 @@ def drop_near_duplicates(
     """Exactly one whole row of each group: that with the smallest id, once even if it is repeated."""
     members = _members(docs, shingle_words, max_distance)
     first = materialize(totals(members, ["group"], key=F.min(F.struct(*KEY))).select("key.*"))
-    kept = lookup(keyed(docs), first, KEY, "semi")
+    kept = shuffle_join(keyed(docs), first, KEY, "semi")
     others = F.to_json(F.struct("*").dropFields("input_text"))
     return restore(first_per_key(kept.withColumn("others", others), KEY, ["others"]))
 
