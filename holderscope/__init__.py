@@ -4,7 +4,14 @@ Turns managers' quarterly holdings filings, monthly market data and a manager cl
 a security-by-quarter ownership panel, and runs audits, studies and models on top of it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 
 __all__ = ["DEFAULT_PERIOD", "Build", "Period"]
+
+# Code that runs in Python tasks travels with its job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

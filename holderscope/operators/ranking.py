@@ -60,6 +60,7 @@ def sum_before(
     ``section`` cuts a group into parts and must not fall as the order rises. No task gets more than
     one part's rows or one group's part totals, so about the root of its size is the best number.
     """
+    given = rows.columns
     rows = rows.withColumns({"_section": section, "_value": value})
     part = [*group, "_section"]
 
@@ -70,8 +71,7 @@ def sum_before(
     sections = totals(rows, part, _value=F.sum("_value"))
     starts = sections.select(*part, earlier(group, ["_section"]).alias("_start"))
     placed = lookup(rows.withColumn("before", earlier(part, order)), starts, part, "inner")
-    before = F.col("_start") + F.col("before")
-    return placed.withColumn("before", before).drop("_section", "_value", "_start")
+    return placed.select(*given, (F.col("_start") + F.col("before")).alias("before"))
 
 
 def ceil_fraction(numerator: int, denominator: int) -> Column:
@@ -101,14 +101,40 @@ def middle_rank(bins: int) -> Column:
 
 
 def quantile_bins(
-    rows: DataFrame, member: str, value: str, bins: int, rule: Callable[[int], Column]
+    rows: DataFrame,
+    member: str,
+    value: str,
+    bins: int,
+    rule: Callable[[int], Column],
+    group: Sequence[str] = ("rdate",),
 ) -> DataFrame:
-    """Add ``bin``, from 1 for a report date's smallest values to ``bins``. Ties share a bin."""
-    placed = place_in_group(rows, ["rdate"], [value, member])
+    """Add ``bin``, from 1 for a group's smallest values to ``bins``. Ties share a bin.
+
+    A report date must have only a fixed number of groups.
+    """
+    placed = place_in_group(rows, group, [value, member])
     ties = totals(
-        placed, ["rdate", "group_size", value], smaller=F.min("place") - 1, equal=F.count("*")
+        placed, [*group, "group_size", value], smaller=F.min("place") - 1, equal=F.count("*")
     )
     binned = ties.withColumn("bin", (rule(bins) + 1).cast("int"))
-    ranges = totals(binned, ["rdate", "bin"], _low=F.min(value), _high=F.max(value))
+    ranges = totals(binned, [*group, "bin"], _low=F.min(value), _high=F.max(value))
     in_range = F.col(value).between(F.col("_low"), F.col("_high"))
-    return lookup_by_date(placed, ranges).where(in_range).select(*rows.columns, "bin")
+    return lookup_by_date(placed, ranges, group).where(in_range).select(*rows.columns, "bin")
+
+
+def nearest_by_value(rows: DataFrame, pool: DataFrame, member: str, value: str) -> DataFrame:
+    """For each member and report date, the ``nearest`` in value of that date's pool, if it has any.
+
+    Ties go to the smallest member. Both sides are sorted together, and a row is compared only with
+    the pool's next value below and above it.
+    """
+    offers = totals(pool, ["rdate", value], **{member: F.min(member)}, offered=F.lit(1))
+    both = offers.union(rows.select("rdate", value, member, F.lit(0)))
+    line = number_rows(both, both.columns, "place")
+    counted = sum_before(line, ["rdate"], F.shiftright("place", 16), ["place"], F.col("offered"))
+    below_and_above = F.explode(F.array(F.col("before") - 1, "before"))
+    asking = counted.where("offered = 0").withColumn("before", below_and_above)
+    offering = counted.where("offered = 1").select("rdate", "before", member, value)
+    compared = lookup(asking, offering.toDF("rdate", "before", "other", "its"), ["rdate", "before"], "inner")
+    closest = F.min(F.struct(F.abs(F.col("its") - F.col(value)), "other"))
+    return totals(compared, [member, "rdate"], nearest=closest["other"])
