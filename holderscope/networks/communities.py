@@ -6,6 +6,8 @@ networks". Modularity discounts the links that chance would give, so a security
 holds pulls nobody together.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +16,39 @@ from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.filings import REPORT
 from holderscope.plans.holdings import HOLDING, SECURITY_DATE
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import materialize, release
 
 COMMUNITY = ("rdate", "community")
 
-# Modularity never falls in a sweep, and most of its gain comes in the first two.
-SWEEPS = 3
-
 
-def detect_communities(holdings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+def detect_communities(holdings: DataFrame) -> DataFrame:
     """Each manager's ``community`` per quarter, named by its smallest member, and its size.
 
-    The result depends only on the holdings, not on their order or partitioning.
+    A quarter is swept until no manager moves. That must happen, because every move raises the
+    modularity or, in a tie, the label. The result depends only on the holdings, not on their order
+    or partitioning.
     """
     links = holdings.select(*HOLDING)
     # A min-hash of the portfolio: two managers start together as often as their securities agree.
     start = F.min(F.xxhash64("permno"))
     managers = materialize(totals(links, REPORT, degree=F.count("*"), community=start))
-    securities = totals(links, SECURITY_DATE, degree=F.count("*"))
-    for _ in range(sweeps):
-        securities = _move(links, securities, "permno", managers, "mgrno")
-        managers = _move(links, managers, "mgrno", securities, "permno")
-    named = with_totals(managers, COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
+    securities = totals(links, SECURITY_DATE, degree=F.count("*"), community=start)
+    settled, goes_on = [], F.lit(True)
+    while True:
+        active, superseded = links.where(goes_on), (securities, managers)
+        securities = _move(active, securities, "permno", managers, "mgrno")
+        managers = _move(active, managers, "mgrno", securities, "permno")
+        release(*superseded)
+        verdicts = totals(managers, ["rdate"], moved=F.max("moved")).collect()
+        dates = [row.rdate for row in verdicts if row.moved]
+        goes_on = F.col("rdate").isin(dates)
+        if not dates:
+            break
+        if len(dates) < len(verdicts):
+            settled.append(materialize(managers.where(~goes_on)))
+    release(securities)
+    members = reduce(DataFrame.union, settled, managers)
+    named = with_totals(members, COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
     return named.select("rdate", "mgrno", F.col("name").alias("community"), "community_size")
 
 
@@ -45,12 +58,16 @@ def _move(
     """Put each node of one side where it has the most links beyond those expected by chance."""
     labelled = lookup(links, anchors, ["rdate", anchor])
     votes = totals(labelled, [*COMMUNITY, mover], votes=F.count("*"))
-    options = lookup(votes, movers.drop("community"), ["rdate", mover])
+    options = lookup(votes, movers.withColumnRenamed("community", "present"), ["rdate", mover])
     options = lookup(options, totals(anchors, COMMUNITY, reach=F.sum("degree")), COMMUNITY)
     options = lookup_by_date(options, totals(anchors, ["rdate"], link_count=F.sum("degree")))
-    gain = F.expr("votes - degree * (reach / link_count)")
+    # Whole numbers, so that a tie is always seen as one.
+    gain = F.expr("votes::DECIMAL(18) * link_count - degree::DECIMAL(18) * reach")
     best = F.max(F.struct(gain, "community"))["community"]
-    return materialize(totals(options, ["rdate", mover], degree=F.max("degree"), community=best))
+    moved = best != F.max("present")
+    return materialize(
+        totals(options, ["rdate", mover], degree=F.max("degree"), community=best, moved=moved)
+    )
 
 
 def ownership_by_community(valued: DataFrame, members: DataFrame) -> DataFrame:

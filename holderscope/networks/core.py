@@ -7,7 +7,7 @@ from holderscope.networks.graph import DIRECTIONS, NODE, HoldingGraph, weighted_
 from holderscope.operators.joins import lookup, totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import materialize, release
 
 CORE_DEGREE = 5
 
@@ -26,9 +26,9 @@ def dense_core(graph: HoldingGraph, min_degree: int = CORE_DEGREE) -> DataFrame:
         cut = lookup(neighbours, nodes.where(weak), ["node"], "semi")
         lost = totals(cut, [F.col("neighbour").alias("node")], lost=F.count("*"))
         remaining = lookup(nodes.where(~weak), lost, ["node"]).fillna(0, "lost")
-        nodes = materialize(
-            remaining.withColumn("core_degree", F.col("core_degree") - F.col("lost")).drop("lost")
-        )
+        remaining = remaining.withColumn("core_degree", F.col("core_degree") - F.col("lost"))
+        superseded, nodes = nodes, materialize(remaining.drop("lost"))
+        release(superseded)
     return nodes.drop("node")
 
 

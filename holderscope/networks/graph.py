@@ -39,7 +39,7 @@ class HoldingGraph:
 
     ``nodes`` has ``rdate``, ``node_type``, ``node_id``, ``degree``, ``strength`` (its summed
     weights) and the number ``node``, which spares iterative jobs from joining on three columns.
-    ``links`` has ``weight`` and the numbers of its ``manager`` and its ``security``.
+    ``links`` has ``rdate``, ``weight`` and the numbers of its ``manager`` and its ``security``.
     """
 
     nodes: DataFrame
@@ -53,4 +53,4 @@ class HoldingGraph:
         nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()))
         for side, column in SIDES.items():
             links = lookup(links, one_side(nodes, side, "node", "rdate"), ["rdate", column])
-        return cls(nodes, materialize(links.select(*SIDES, "weight")))
+        return cls(nodes, materialize(links.select("rdate", *SIDES, "weight")))

@@ -2,8 +2,8 @@
 
 Managers and securities are updated in turn, and each update is over-relaxed. On a two-sided graph
 the best relaxation factor is known (Young, 1954), and at the usual damping it needs about a third
-of the passes of plain iteration. Sweeps go on until one moves no score by more than the relative
-tolerance.
+of the passes of plain iteration. A quarter is swept until a sweep moves none of its securities'
+scores by more than the relative tolerance.
 
 The unknowns are levels: a node's score, scaled to average one, per unit of its strength. That is
 what a node sends along each dollar of a link, so one weight serves both directions.
@@ -11,35 +11,27 @@ what a node sends along each dollar of a link, so one weight serves both directi
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holderscope.functions.numbers import all_present
-from holderscope.networks.graph import DIRECTIONS, NODE, SIDES, HoldingGraph, weighted_links
-from holderscope.operators.joins import shuffle_join, totals, with_date_totals
+from holderscope.networks.graph import DIRECTIONS, NODE, HoldingGraph, weighted_links
+from holderscope.operators.joins import lookup, totals, with_date_totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import materialize, release
 
-SCORES = schema_of(rdate=DATE, node_type=STRING, node_id=BIGINT, score=DOUBLE)
 SWEEPS_PER_CHECK = 4
 
 
 @dataclass(frozen=True)
 class PageRank:
-    """The solver's settings.
-
-    Quarters are counted first. One with more than ``task_links`` links is spread over the cluster,
-    at two joins per sweep. A smaller one, of at most some 30 MB, is swept within a task.
-    """
+    """The solver's settings."""
 
     damping: float = 0.85
-    tolerance: float = 1e-10
-    task_links: int = 1_000_000
+    tolerance: float = 1e-9
 
     def __post_init__(self) -> None:
         if not 0 <= self.damping < 1:
@@ -52,33 +44,38 @@ class PageRank:
 
     def scores(self, valued: DataFrame) -> DataFrame:
         """The ``score`` of every manager and security; a quarter's scores sum to one."""
-        links = weighted_links(valued)
-        oversized = links.groupBy("rdate").count().where(F.col("count") > self.task_links)
-        large_dates = [row.rdate for row in oversized.collect()]
-        is_large = F.col("rdate").isin(large_dates)
-        scores = self._sweep_in_tasks(links.where(~is_large))
-        if large_dates:
-            scores = scores.union(self._sweep_by_joins(HoldingGraph.of(links.where(is_large))))
-        return scores
-
-    def _sweep_by_joins(self, graph: HoldingGraph) -> DataFrame:
-        steps = [self._update_terms(graph, *direction) for direction in DIRECTIONS]
+        graph = moving = HoldingGraph.of(weighted_links(valued))
+        levels = graph.nodes.select("node", (1 / F.col("strength")).alias("level"))
         unsettled = F.abs(F.col("level") - F.col("previous")) > self.tolerance * F.col("level")
-        state = graph.nodes.select("node", (1 / F.col("strength")).alias("level"))
+        settled, saved = [], []
         while True:
-            for terms in steps * SWEEPS_PER_CHECK:
-                state = totals(
-                    shuffle_join(terms, state.select("node", "level"), ["node"]),
-                    [F.col("target").alias("node")],
-                    level=F.expr("(sum(factor * level) + max(base)) / max(strength)"),
-                    previous=F.expr("max(level) FILTER (WHERE strength IS NOT NULL)"),
-                )
-            state = materialize(state)
-            if state.where(unsettled).isEmpty():
+            superseded, saved = saved, [materialize(self._sweep(moving, levels))]
+            release(*superseded)
+            nodes = moving.nodes.join(saved[0], "node")
+            verdicts = totals(nodes, ["rdate"], unsettled=F.max(unsettled)).collect()
+            dates = [row.rdate for row in verdicts if row.unsettled]
+            goes_on = F.col("rdate").isin(dates)
+            if not dates:
                 break
-        sized = with_date_totals(graph.nodes, node_count=F.count("*"))
+            if len(dates) < len(verdicts):
+                settled.append(materialize(nodes.where(~goes_on)))
+                moving = HoldingGraph(graph.nodes.where(goes_on), graph.links.where(goes_on))
+            levels = saved[0]
+        sized = with_date_totals(reduce(DataFrame.union, settled, nodes), node_count=F.count("*"))
         score = F.col("level") * F.col("strength") / F.col("node_count")
-        return sized.join(state, "node").select(*NODE, score.alias("score"))
+        return sized.select(*NODE, score.alias("score"))
+
+    def _sweep(self, graph: HoldingGraph, levels: DataFrame) -> DataFrame:
+        """The graph's levels a few sweeps on, with those before the last update as ``previous``."""
+        steps = [self._update_terms(graph, *direction) for direction in DIRECTIONS]
+        for terms in steps * SWEEPS_PER_CHECK:
+            levels = totals(
+                lookup(terms, levels.select("node", "level"), ["node"], "inner"),
+                [F.col("target").alias("node")],
+                level=F.expr("(sum(factor * level) + max(base)) / max(strength)"),
+                previous=F.expr("max(level) FILTER (WHERE strength IS NOT NULL)"),
+            )
+        return levels
 
     def _update_terms(self, graph: HoldingGraph, sender: str, receiver: str) -> DataFrame:
         """One side's update, as rows that add ``factor * level + base`` of a node to a target.
@@ -103,33 +100,6 @@ class PageRank:
         # Spark infers this filter for some uses only, and reuses a shuffle only if all are alike.
         return terms.where(all_present("node", "target"))
 
-    def _sweep_in_tasks(self, links: DataFrame) -> DataFrame:
-        damping, relaxation, tolerance = self.damping, self.relaxation, self.tolerance
-
-        def solve(quarter: pa.Table) -> pa.Table:
-            weight = quarter["weight"].to_numpy()
-            ids, ends = zip(*(np.unique(quarter[c], return_inverse=True) for c in SIDES.values()))
-            strength = [np.bincount(end, weight) for end in ends]
-            level = [1 / total for total in strength]
-            unsettled = True
-            while unsettled:
-                for side, other in ((0, 1), (1, 0)):
-                    inflow = np.bincount(ends[side], weight * level[other][ends[other]])
-                    change = (1 - damping + damping * inflow) / strength[side] - level[side]
-                    level[side] += relaxation * change
-                unsettled = np.any(np.abs(change) > tolerance * level[1])
-            scaled = np.concatenate(level) * np.concatenate(strength)
-            return pa.table(
-                {
-                    "rdate": pa.repeat(quarter["rdate"][0], len(scaled)),
-                    "node_type": np.repeat(list(SIDES), [len(side) for side in ids]),
-                    "node_id": np.concatenate(ids),
-                    "score": scaled / len(scaled),
-                }
-            )
-
-        return links.groupBy("rdate").applyInArrow(solve, SCORES)
-
 
 def holding_network_rank(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD

@@ -6,13 +6,15 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from holderscope.networks import graph
+from holderscope import Build, Period
+from holderscope.networks import communities, graph, peers
 from holderscope.networks.communities import detect_communities, manager_communities
 from holderscope.networks.core import dense_core, holding_network_core
 from holderscope.networks.peers import approx_portfolio_neighbours, find_peers
 from holderscope.networks.rank import PageRank, holding_network_rank
-from tests.compare import defined
+from tests.compare import defined, physical_plan
 from tests.sample_data import frame, quarter
 
 VALUED = "rdate date, mgrno bigint, permno bigint, value_usd double"
@@ -55,8 +57,8 @@ def assert_is_core(core, links: list[tuple], min_degree: int) -> None:
     assert sorted(core.collect()) == sorted((*node, inside[node], full[node]) for node in inside)
 
 
-def assert_good_peers(peers, valued: pd.DataFrame) -> None:
-    found = peers.toPandas().sort_values("neighbour_rank")
+def assert_good_peers(result, valued: pd.DataFrame) -> None:
+    found = result.toPandas().sort_values("neighbour_rank")
     assert not found.duplicated(["rdate", "mgrno", "neighbour_mgrno"]).any()
     for rdate, values in matrices(valued):
         unit = values.div(np.linalg.norm(values, axis=1), axis=0)
@@ -72,15 +74,17 @@ def assert_good_peers(peers, valued: pd.DataFrame) -> None:
 
 
 def test_page_rank(spark, messy, valued):
-    assert_solves_page_rank(holding_network_rank(spark, messy), valued)
+    scores = holding_network_rank(spark, messy)
+    assert_solves_page_rank(scores, valued)
+    assert "Arrow" not in physical_plan(scores)
 
 
 @pytest.mark.parametrize("damping", [0.85, 0.2])
-def test_page_rank_of_a_quarter_too_large_for_a_task(spark, damping):
+def test_page_rank_of_quarters_that_settle_at_different_times(spark, damping):
     steep_path = [(Q1, n // 2, (n + 1) // 2, 10.0**n) for n in range(12)]
     star = [(Q1, 50, 50 + n, 1.0 + n) for n in range(9)]
     links = frame(spark, VALUED, [*steep_path, *star, (Q2, 1, 1, 5.0)])
-    scores = PageRank(damping, task_links=5).scores(links)
+    scores = PageRank(damping).scores(links)
     assert_solves_page_rank(scores, links.toPandas(), damping)
 
 
@@ -109,6 +113,51 @@ def test_the_peer_search_widens_when_equal_weights_give_it_no_lead(spark):
     assert_good_peers(find_peers(holdings), holdings.toPandas())
 
 
+def test_a_few_hard_managers_are_not_lost_among_many_easy_ones(spark, monkeypatch):
+    rng, searchers, search = random.Random(3), [], peers._search
+    hard = [
+        (quarter(q), m, s, 1.0) for q in range(6) for m in range(300) for s in rng.sample(range(120), 30)
+    ]
+    twins = [(m, s, value) for m in range(1000, 9000) for s, value in ((-m, 4.0), (m // 2, 1.0))]
+    holdings = frame(spark, VALUED, hard + [(quarter(q), *row) for q in range(6) for row in twins])
+
+    def recorded_search(searching, *rest):
+        searchers.append(searching.select("mgrno").distinct().count())
+        return search(searching, *rest)
+
+    monkeypatch.setattr(peers, "_search", recorded_search)
+    found = find_peers(holdings)
+    assert searchers[0] == 8300 and set(searchers[1:]) == {300}
+    assert found.where("mgrno >= 1000").count() == 6 * 8000
+    assert_good_peers(found.where("mgrno < 300"), pd.DataFrame(hard, columns=holdings.columns))
+
+
+def test_communities_are_swept_until_one_more_sweep_moves_nobody(spark, medium, monkeypatch):
+    move, moves = communities._move, []
+    monkeypatch.setattr(communities, "_move", lambda *args: moves.append(args) or move(*args))
+    period = Period(quarter(9), quarter(10))
+    members = communities.manager_community_members(spark, medium, period).toPandas()
+    links = Build.from_folder(spark, medium, period).valued.toPandas()
+    assert len(moves) > 2 * 3
+    assert len(members) == links.groupby(["rdate", "mgrno"]).ngroups
+
+    def best_labels(held: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        options = np.unique(labels)[::-1]
+        votes = held @ (labels[:, None] == options)
+        gain = votes * held.sum() - np.outer(held.sum(axis=1), votes.sum(axis=0))
+        return options[np.where(votes > 0, gain, -np.inf).argmax(axis=1)]
+
+    hashed = frame(spark, "permno bigint", zip(links.permno.unique().tolist()))
+    first_labels = dict(hashed.select("permno", F.xxhash64("permno")).collect())
+    for rdate, values in matrices(links):
+        held = (values > 0).to_numpy(int)
+        labels = np.array([min(map(first_labels.get, values.columns[row > 0])) for row in held])
+        for _ in range(len(moves)):
+            labels = best_labels(held, best_labels(held.T, labels))
+        expected = values.index.to_series().groupby(labels).transform("min")
+        assert members[members.rdate == rdate].set_index("mgrno").community.to_dict() == dict(expected)
+
+
 def test_planted_communities_are_found_despite_hubs_and_noise(spark):
     rng = random.Random(4)
     favourite = {manager: manager // 30 for manager in range(120)}
