@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from holderscope.analytics.cross_section import CLIPPED_MEASURES, winsorize
 from holderscope.analytics.portfolios import forward_returns
-from holderscope.functions.numbers import clip, logit, square
-from holderscope.operators.joins import lookup_by_date
+from holderscope.functions.numbers import clip, logit, or_zero
+from holderscope.operators.joins import lookup_by_date, with_date_totals
 from holderscope.operators.regression import fit_by_date, two_way_fixed_effects
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
@@ -34,8 +34,11 @@ def remove_size_effect(panel: DataFrame) -> DataFrame:
     """
     logit_ior = logit(clip(F.col("ior"), *RATIO_RANGE)).alias("logit_ior")
     sized = materialize(_with_size(panel).select(*SECURITY_DATE, logit_ior, "log_me"))
-    rows = sized.withColumn("squared", square("log_me"))
-    fits = fit_by_date(rows, "logit_ior", ["log_me", "squared"])
+    # Mapped onto 0 to 1, sizes give the same curve, but close ones no longer look collinear.
+    ranged = with_date_totals(sized, low=F.min("log_me"), high=F.max("log_me"))
+    rows = ranged.withColumn("size", or_zero(F.expr("try_divide(log_me - low, high - low)")))
+    rows = rows.withColumn("arch", F.col("size") * (1 - F.col("size")))
+    fits = fit_by_date(rows, "logit_ior", ["size", "arch"])
     curves = literal_table(
         panel.sparkSession,
         [(fit.rdate, *fit.coefficients) for fit in fits],
@@ -43,7 +46,7 @@ def remove_size_effect(panel: DataFrame) -> DataFrame:
     )
     return (
         lookup_by_date(rows, curves)
-        .withColumn("fitted", F.expr("level + slope * log_me + bend * squared"))
+        .withColumn("fitted", F.expr("level + slope * size + bend * arch"))
         .selectExpr(*SECURITY_DATE, "logit_ior", "fitted", "logit_ior - fitted AS residual")
     )
 

@@ -1,56 +1,105 @@
-"""Approximate nearest neighbours of short dense vectors, at a cost linear in their number.
+"""Nearest neighbours of short dense vectors, with a stated expected recall at any size.
 
-Vectors are sorted by the sides of random hyperplanes on which they lie, and each is compared with
-those next to it, as in Charikar (2002), "Similarity estimation techniques from rounding
-algorithms". Unlike hash buckets, a sorted order has no crowded cells.
+Vectors are sorted by the sides of random hyperplanes on which they lie (Charikar, 2002), and each
+order is cut into leaves of equal size, so no cell is crowded. A neighbour is sure to be in a
+vector's leaf if they agree on enough of the first hyperplanes, and their angle gives the chance of
+that. Orders are added until the chance of a miss is small enough, as in Aumüller et al. (2019),
+"PUFFINN: parameterless and universally fast finding of nearest neighbors".
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.functions.numbers import dot
 from holderscope.operators.joins import totals
 from holderscope.operators.ranking import number_rows
-from holderscope.operators.selection import top_per_key
+from holderscope.sources.storage import materialize, release
 
-HYPERPLANES = 24
+HYPERPLANES = 48
+ORDERS_PER_PASS = 8
+# Similarities are compared at this many decimals, so that rounding noise settles no tie.
+DECIMALS = 9
+LEAF_RESULT = "id long, best array<struct<distance: double, neighbour: long>>, sure_after int"
 
 
 def nearest_vectors(
-    vectors: DataFrame,
-    dimensions: int,
-    count: int,
-    orders: int = 12,
-    window: int = 8,
-    seed: int = 0,
+    vectors: DataFrame, count: int, recall: float = 0.95, leaf_size: int = 1024, seed: int = 0
 ) -> DataFrame:
-    """For each ``id`` and ``vector``, about the ``count`` others of greatest cosine.
+    """For each ``id`` and nonzero ``vector``, the ``count`` others of greatest cosine.
 
-    Returns ``id``, ``neighbour``, the pair's true ``similarity`` and ``rank``. More sort ``orders``
-    and a wider ``window`` find more of the true neighbours.
+    Returns ``id``, ``neighbour``, the pair's true ``similarity`` and ``rank``. On average over the
+    random orders, at least the share ``recall`` of the true neighbours is found.
     """
-    planes = np.random.default_rng(seed).normal(size=(orders, HYPERPLANES, dimensions))
-    length = F.sqrt(dot("vector", "vector"))
-    coded = vectors.withColumn("length", length).where(F.col("length") > 0).select(
-        "id", "vector", "length", F.posexplode(_codes(planes)).alias("order", "code")
+    if not (0 < recall < 1 and leaf_size > 2 * count):
+        raise ValueError("recall must lie between 0 and 1, and a leaf must hold twice the count")
+    vectors = materialize(vectors.where(dot("vector", "vector") > 0).select("id", "vector"))
+    size = vectors.count()
+    leaves = -(-size // leaf_size)
+    found, missed, passes = [], 1.0, 0
+    while missed > 1 - recall:
+        line = _sorted_orders(vectors, (seed, passes))
+        leaf = F.expr(f"(place - 1 - order * {size}L) * {leaves}L div {max(size, 1)}L")
+        searched = line.withColumn("leaf", leaf).groupBy("order", "leaf")
+        results = searched.applyInArrow(lambda rows: _search_leaf(rows, count, leaves), LEAF_RESULT)
+        superseded, found = found, [materialize(_merge(results, found, count))]
+        release(*superseded)
+        missed, passes = found[0].agg(F.avg("missed")).first()[0] or 0.0, passes + 1
+    release(vectors)
+    return found[0].select("id", F.posexplode("best")).selectExpr(
+        "id", "col.neighbour", "1 - col.distance AS similarity", "pos + 1 AS rank"
     )
-    line = number_rows(coded, ["order", "code", "id"], "place")
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + window))
-    pairs = line.withColumn("place", ahead).alias("a").join(line.alias("b"), ["order", "place"])
-    similarity = dot("a.vector", "b.vector") / (F.col("a.length") * F.col("b.length"))
-    scored = pairs.select(F.array("a.id", "b.id").alias("pair"), similarity.alias("similarity"))
-    both_ways = scored.withColumn("pair", F.explode(F.array("pair", F.reverse("pair"))))
-    ends = [F.col("pair")[0].alias("id"), F.col("pair")[1].alias("neighbour")]
-    distinct = totals(both_ways, ends, similarity=F.max("similarity"))
-    return top_per_key(distinct, ["id"], [F.desc("similarity"), "neighbour"], count)
 
 
-def _codes(planes: np.ndarray) -> Column:
-    """Per sort order, the vector's side of each hyperplane as one bit of a number."""
-    orders = F.from_json(F.lit(str(planes.tolist())), "array<array<array<double>>>")
+def _sorted_orders(vectors: DataFrame, seed: tuple[int, int]) -> DataFrame:
+    """Every vector once per ``order``, with its sides of that order's hyperplanes as ``code``."""
+
+    def codes(column: pa.Array) -> pa.Array:
+        matrix = _matrix(column)
+        shape = (ORDERS_PER_PASS, matrix.shape[1], HYPERPLANES)
+        sides = matrix @ np.random.default_rng(seed).normal(size=shape) > 0
+        return pa.array(list((sides @ 2 ** np.arange(HYPERPLANES)).T), pa.list_(pa.int64()))
+
+    coded = F.posexplode(F.arrow_udf(codes, "array<long>")("vector")).alias("order", "code")
+    return number_rows(vectors.select("*", coded), ["order", "code", "id"], "place")
+
+
+def _search_leaf(rows: pa.Table, count: int, leaves: int) -> pa.Table:
+    """Each row's ``best`` in its leaf, which has all that share its first ``sure_after`` sides."""
+    rows = rows.sort_by("id")
+    ids, codes, leaf = rows["id"].to_numpy(), rows["code"].to_numpy(), rows["leaf"][0].as_py()
+    unit = _matrix(rows["vector"])
+    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+    distance = (1 - unit @ unit.T).round(DECIMALS)
+    np.fill_diagonal(distance, np.inf)
+    nearest = np.argsort(distance, axis=1, kind="stable")[:, : min(count, len(ids) - 1)]
+    best = [list(zip(distance[row, near], ids[near])) for row, near in enumerate(nearest)]
+    sure_after = np.zeros(len(ids), np.int32)
+    for edge, is_cut in ((codes.min(), leaf > 0), (codes.max(), leaf < leaves - 1)):
+        if is_cut:
+            sure_after = np.maximum(sure_after, HYPERPLANES + 1 - np.frexp(codes ^ edge)[1])
+    pair = pa.struct({"distance": pa.float64(), "neighbour": pa.int64()})
+    return pa.table({"id": ids, "best": pa.array(best, pa.list_(pair)), "sure_after": sure_after})
+
+
+def _merge(results: DataFrame, earlier: list[DataFrame], count: int) -> DataFrame:
+    """Each vector's best so far, and the chance that one as near as the last has been ``missed``."""
+    results = results.withColumn("missed", F.lit(1.0))
+    for rows in earlier:
+        results = results.unionByName(rows, allowMissingColumns=True)
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("best")))), 1, count)
+    merged = totals(
+        results, ["id"], best=best, missed=F.min("missed"), tries=F.collect_list("sure_after")
+    )
+    cosine = F.greatest(1 - F.array_max("best.distance"), F.lit(-1.0))
+    same_side = 1 - F.acos(cosine) / math.pi
+    missed = F.aggregate("tries", "missed", lambda chance, sides: chance * (1 - same_side**sides))
+    return merged.select("id", "best", missed.alias("missed"))
 
-    def add_side(code: Column, plane: Column) -> Column:
-        return 2 * code + (dot("vector", plane) > 0).cast("int")
 
-    return F.transform(orders, lambda order: F.aggregate(order, F.lit(0), add_side))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

@@ -11,7 +11,7 @@ from holderscope.models import embeddings, exits, manager_styles, regressions
 from holderscope.operators.regression import fit_by_date, two_way_fixed_effects
 from holderscope.sources.storage import materialize
 from holderscope.sources.tables import read_table
-from tests.compare import defined
+from tests.compare import assert_same_rows, defined
 from tests.sample_data import frame, quarter
 
 TRAIT_COLUMNS = "mgrno bigint, year int, " + ", ".join(f"{name} double" for name in TRAITS)
@@ -68,6 +68,13 @@ class TestRegressions:
         group_means = found.groupby(["rdate", "me"]).logit_ior.transform("mean")
         np.testing.assert_allclose(found.fitted, group_means, atol=1e-9)
 
+    def test_three_close_sizes_are_fitted_exactly(self, spark):
+        sizes = {1: [1000, 1000.1, 1000.25], 2: [1000, 1000.01, 1000.025]}
+        ratios = (0.05, 0.9, 0.2)
+        rows = [(n, quarter(q), me, ratios[n]) for q in sizes for n, me in enumerate(sizes[q])]
+        panel = frame(spark, "permno bigint, rdate date, me double, ior double", rows)
+        assert regressions.remove_size_effect(panel).toPandas().residual.abs().max() < 1e-6
+
     def test_return_regression(self, spark, messy, panel):
         terms = ["intercept", *regressions.RETURN_PREDICTORS]
         quarters = panel.dropna(subset=["dbreadth", "next_return"]).groupby("rdate")
@@ -204,7 +211,7 @@ def sectors(spark):
     rows = [(m, s, 3) for m, s in SAME_SECTOR if (m + s) % 5]
     pairs = frame(spark, "mgrno bigint, permno bigint, dates_held bigint", rows)
     vectors = materialize(embeddings.learn_embeddings(pairs, dimensions=3))
-    return pairs, vectors, materialize(embeddings.find_substitutes(vectors, dimensions=3))
+    return pairs, vectors, materialize(embeddings.find_substitutes(vectors))
 
 
 class TestEmbeddings:
@@ -229,3 +236,22 @@ class TestEmbeddings:
         unseen = scores.drop(pd.MultiIndex.from_frame(early[["mgrno", "permno"]]).unique())
         bought = unseen.index.isin(pd.MultiIndex.from_frame(held[["mgrno", "permno"]]))
         assert area_under_curve(unseen.to_numpy(), bought) > 0.65
+
+    def test_substitutes_do_not_depend_on_the_partitioning(self, spark, small, configure):
+        first = embeddings.substitute_securities(spark, small).toArrow()
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        configure({**unmerged, "spark.sql.shuffle.partitions": "3"})
+        second = embeddings.substitute_securities(spark, small)
+        assert_same_rows(second.drop("similarity"), first.drop("similarity"))
+        assert len(first) == 5 * len(defined("held", small)["permno"].unique())
+
+    def test_future_holders_are_new_and_ranked_by_the_vectors(self, spark, messy):
+        held = defined("held", messy).to_pandas()
+        vectors = {row[:2]: row.embedding for row in embeddings.security_embeddings(spark, messy).collect()}
+        assert len(vectors) == held.mgrno.nunique() + held.permno.nunique()
+        found = embeddings.likely_future_holders(spark, messy).toPandas().sort_values("holder_rank")
+        assert len(found) > 0 and found.merge(held).empty
+        pairs = zip(found.mgrno, found.permno)
+        products = [np.dot(vectors["manager", m], vectors["security", s]) for m, s in pairs]
+        np.testing.assert_allclose(found.affinity, products, atol=1e-9)
+        assert found.groupby("permno").affinity.is_monotonic_decreasing.all()

@@ -169,9 +169,35 @@ def test_nearest_vectors_come_close_to_an_exhaustive_search(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 8))
     with_a_zero = [*vectors.tolist(), [0.0] * 8]
     rows = frame(spark, "id bigint, vector array<double>", enumerate(with_a_zero))
-    found = nearest_vectors(rows, dimensions=8, count=5).collect()
+    found = nearest_vectors(rows, count=5, leaf_size=64).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
     assert len({(row.id, row.neighbour) for row in found}) == len(found) == 5 * len(vectors)
     assert [row.similarity for row in found] == pytest.approx([cosines[row[:2]] for row in found])
     assert sum(row.similarity for row in found) > 0.97 * np.sort(cosines)[:, -5:].sum()
+
+
+@pytest.mark.parametrize("size", [1500, 15_000])
+def test_nearest_vectors_keep_their_recall_at_any_size(spark, size):
+    unit = np.random.default_rng(size).normal(size=(size, 12))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = frame(spark, "id bigint, vector array<double>", enumerate(unit.tolist()))
+    found = {row[:2] for row in nearest_vectors(rows, count=5).where("id < 1000").collect()}
+    nearest = np.argsort(-unit[:1000] @ unit.T)[:, 1:6]
+    assert np.mean([(row, other) in found for (row, _), other in np.ndenumerate(nearest)]) >= 0.95
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_sums_before_each_row_run_across_sections(spark):
+    rows = spark.range(200).withColumn("group", F.col("id") % 3)
+    summed = ranking.sum_before(rows, ["group"], F.shiftright("id", 4), ["id"], F.col("id"))
+    assert sorted(summed.collect()) == [(n, n % 3, sum(range(n % 3, n, 3))) for n in range(200)]
+
+
+def test_the_nearest_value_is_of_the_same_date_and_ties_go_to_the_smallest_member(spark):
+    days = [date(2020, 1, day) for day in (1, 2, 3)]
+    columns = "rdate date, permno bigint, me double"
+    pool = [(days[0], 9, 1.0), (days[0], 8, 3.0), (days[0], 7, 3.0), (days[2], 6, 2.0)]
+    rows = [*((days[0], -n, me) for n, me in enumerate([0.0, 1.0, 2.0, 50.0])), (days[1], 1, 2.0)]
+    found = ranking.nearest_by_value(frame(spark, columns, rows), frame(spark, columns, pool), "permno", "me")
+    assert {row.permno: row.nearest for row in found.collect()} == {0: 9, -1: 9, -2: 7, -3: 7}
