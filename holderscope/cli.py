@@ -6,7 +6,12 @@ from datetime import date
 from itertools import groupby
 
 from holderscope import catalog
-from holderscope.jobs.extract import EXTRACT_COLUMNS, extract_sources, reconciliation_counts
+from holderscope.jobs.extract import (
+    DatabaseSources,
+    TableNames,
+    extract_sources,
+    reconciliation_counts,
+)
 from holderscope.jobs.run import PARQUET_SOURCES, SourcePaths, run_build
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
@@ -49,26 +54,28 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--end", type=date.fromisoformat, default=DEFAULT_PERIOD.end)
     sources = argparse.ArgumentParser(add_help=False)
     sources.add_argument("--sources", required=True, help="folder with a <name>.parquet per source")
-
-    build = command("build", _build, sources, output, period)
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="JDBC URL, without credentials")
+    database.add_argument("--connections", type=int, default=8)
+    for source in PARQUET_SOURCES:
+        option = "--" + source.replace("_", "-")
+        database.add_argument(option, required=True, type=_table_name, metavar="SCHEMA.TABLE")
+    build = argparse.ArgumentParser(add_help=False, parents=[output, period])
     build.add_argument("--class-file", required=True, help="the classification as published")
     build.add_argument("--resume", action="store_true", help="keep outputs that are complete")
 
+    command("build", _build, sources, build)
+    command("build-from-database", _build_from_database, database, build)
+    command("extract", _extract, database, output)
     command("list", _list)
 
     run = command("run", _run, sources, output, period)
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="see the list command")
 
-    extract = command("extract", _extract, output)
-    extract.add_argument("--url", required=True, help="JDBC URL, without credentials")
-    extract.add_argument("--connections", type=int, default=8)
-    for source in EXTRACT_COLUMNS:
-        option = "--" + source.replace("_", "-")
-        extract.add_argument(option, required=True, type=_table_name, metavar="SCHEMA.TABLE")
-
     stream = command("stream", _stream, sources, output, period)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '10 minutes'")
+    stream.add_argument("--buckets", type=int, help="parts of a new stream's state, per quarter")
     return parser
 
 
@@ -82,7 +89,20 @@ def _table_name(text: str) -> tuple[str, str]:
 def _build(args: argparse.Namespace) -> None:
     """Save the market table, the holdings and the panel."""
     paths = {name: table_path(args.sources, name) for name in PARQUET_SOURCES}
-    sources = SourcePaths(**paths, class_file=args.class_file)
+    _save_outputs(SourcePaths(**paths, class_file=args.class_file), args)
+
+
+def _build_from_database(args: argparse.Namespace) -> None:
+    """Save the same three outputs straight from the tables of a database."""
+    _save_outputs(DatabaseSources(*_database(args), args.class_file), args)
+
+
+def _database(args: argparse.Namespace) -> tuple[Database, TableNames]:
+    names = {source: getattr(args, source) for source in PARQUET_SOURCES}
+    return Database.from_environment(args.url, connections=args.connections), names
+
+
+def _save_outputs(sources: SourcePaths | DatabaseSources, args: argparse.Namespace) -> None:
     period = Period(args.start, args.end)
     panel = run_build(create_session(), sources, args.output, period, args.resume)
     print(f"Saved a panel of {panel.count()} rows for {period} in {args.output}")
@@ -108,17 +128,16 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _extract(args: argparse.Namespace) -> None:
-    """Copy filings, positions and identifiers from a database into a source folder."""
-    database = Database.from_environment(args.url, connections=args.connections)
-    names = {source: getattr(args, source) for source in EXTRACT_COLUMNS}
-    reconciliation_counts(extract_sources(create_session(), database, names, args.output)).show()
+    """Copy the four tables of a database into a source folder."""
+    reconciliation_counts(extract_sources(create_session(), *_database(args), args.output)).show(50)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the files that are added to a source folder's tables."""
     spark = create_session()
     period = Period(args.start, args.end)
-    offered = {"period": period, "static": Build.from_folder(spark, args.sources, period)}
+    static = Build.from_folder(spark, args.sources, period)
+    offered = {"period": period, "static": static, "buckets": args.buckets}
     kind = STREAMS[args.job]
     options = {name: value for name, value in offered.items() if catalog.takes(kind, name)}
     kind(spark, args.output, **options).follow(args.sources, args.every).awaitTermination()

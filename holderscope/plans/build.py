@@ -12,11 +12,12 @@ from holderscope.plans.classes import with_class_counts
 from holderscope.plans.filings import filing_calendar, reports
 from holderscope.plans.holdings import (
     SECURITY_DATE,
-    adjust_for_splits,
+    adjusted_lines,
     assign_to_reports,
     counted,
     largest_lines,
     map_to_securities,
+    quote_codes,
     usable_positions,
     value_holdings,
     weigh_holdings,
@@ -72,7 +73,7 @@ class Build:
     @cached_property
     def vintage_holdings(self) -> DataFrame:
         """Split-adjusted shares per manager, vintage and security."""
-        return adjust_for_splits(self.lines, self.market)
+        return adjusted_lines(self.positions, quote_codes(self.codes, self.market))
 
     @cached_property
     def holdings(self) -> DataFrame:

@@ -47,6 +47,26 @@ def adjust_for_splits(lines: DataFrame, market: DataFrame) -> DataFrame:
     return matched.withColumn("shares_adj", adjusted_shares())
 
 
+def quote_codes(codes: DataFrame, market: DataFrame) -> DataFrame:
+    """For each filed code and vintage, the market row of every security that the code maps to."""
+    return lookup(by_vintage(market), codes, ["permno"], "inner")
+
+
+def adjusted_lines(positions: DataFrame, quoted_codes: DataFrame) -> DataFrame:
+    """The largest line per manager, vintage and security, adjusted for splits, in a single join.
+
+    Joining on the vintage as well as the code saves a shuffle of the positions, spreads a widely
+    held code over its quarters, and drops all but common stock before lines are compared.
+    """
+    quotes = [name for name in quoted_codes.columns if name not in ("cusip", "fdate", "permno")]
+    lines = totals(
+        lookup(positions, quoted_codes, ["cusip", "fdate"], "inner"),
+        ["permno", "fdate", "mgrno"],
+        **{name: F.max(name) for name in ("shares", *quotes)},
+    )
+    return lines.withColumn("shares_adj", adjusted_shares())
+
+
 def assign_to_reports(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     """List each position under every report that its vintage serves, with the report's columns."""
     return lookup(positions, calendar, VINTAGE, "inner")

@@ -3,39 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from holderscope.sources.schemas import BIGINT
 from holderscope.sources.storage import read_if_saved, save_parquet
 
 
 @dataclass(frozen=True, eq=False)
 class BatchLog:
-    """A replayed batch replaces its own folder, so its rows are never saved twice.
-
-    Files are sorted by the ``day`` column, which lets a read of a few dates skip most of them.
-    """
+    """A replayed batch replaces its own folder, so its rows are never saved twice."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    day: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Save the rows of one batch, and return them as read back."""
-        ordered = rows.to(self.schema).sortWithinPartitions(self.day)
-        return save_parquet(ordered, f"{self.path}/batch={batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        with_batch = StructType([*self.schema, StructField("batch", BIGINT)])
-        rows = read_if_saved(self.spark, self.path, with_batch)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-    def read_dates(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the dates that occur in the given rows."""
-        # Day numbers, because a mistyped year can lie outside the dates that Python passes on.
-        days = rows.select(F.unix_date(self.day)).dropna().distinct().collect()
-        wanted = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
-        return self.read(before).where(F.col(self.day).isin(wanted))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Save the rows of one batch, if it has any."""
+        if not rows.isEmpty():
+            save_parquet(rows.to(self.schema).hint("rebalance"), f"{self.path}/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return read_if_saved(self.spark, self.path, self.schema).drop("batch")

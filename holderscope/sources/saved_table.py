@@ -9,28 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from holderscope.operators.joins import lookup
+from holderscope.sources.completion import withdraw_completion
 from holderscope.sources.schemas import STRING
 from holderscope.sources.storage import Location, literal_table, read_if_saved, save_parquet
 
 PART = "part"
 
 
+def quarter_label(day: str) -> Column:
+    """The calendar quarter of a date column, such as ``2024Q3``."""
+    return F.concat(F.year(day), F.lit("Q"), F.quarter(day))
+
+
 @dataclass(frozen=True, eq=False)
 class SavedTable:
     """A Parquet folder with one subfolder per value of the ``partition`` expression.
 
-    A table has one writer at a time. Any Parquet reader can read it.
+    The rows of each file are sorted by ``order``, which lets a read of a few keys skip most row
+    groups. A table has one writer at a time. Any Parquet reader can read it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: Column
+    order: Sequence[str] = ()
 
     @classmethod
-    def by_quarter(cls, spark: SparkSession, path: str, schema: StructType, day: str) -> Self:
-        """A table with a partition per calendar quarter of a date column, such as ``2024Q3``."""
-        return cls(spark, path, schema, F.concat(F.year(day), F.lit("Q"), F.quarter(day)))
+    def by_quarter(
+        cls, spark: SparkSession, path: str, schema: StructType, day: str, order: Sequence[str] = ()
+    ) -> Self:
+        """A table with a partition per calendar quarter of a date column."""
+        return cls(spark, path, schema, quarter_label(day), order)
 
     def read(self) -> DataFrame:
         """All saved rows; none if the table has not been written yet."""
@@ -44,13 +54,13 @@ class SavedTable:
         """Save the rows in place of everything that was there."""
         self._write(rows, "static")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
-        """Save the rows in place of all saved rows with the same key.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Save the rows in place of the partitions that they fall in. After a stop, call it again."""
+        self._write(rows, "dynamic")
 
-        The key must determine the partition. A caller who has the rows' distinct ``keys`` at hand
-        passes them, and the rows are then computed only once.
-        """
-        keys = rows.select(*key).distinct() if keys is None else keys
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Save the rows in place of all saved rows with the same key, which fixes the partition."""
+        keys = rows.select(*key).distinct()
         self.revise(keys, lambda saved: lookup(saved, keys, key, "anti").unionByName(rows))
 
     def revise(
@@ -90,7 +100,7 @@ class SavedTable:
 
     def _publish_staged(self) -> None:
         for name in self._marker("_READY-*").matches():
-            self._write(self.spark.read.schema(self.schema).parquet(self._staging), "dynamic")
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
             for emptied in self._marker("_EMPTY-*").matches():
                 no_rows = literal_table(self.spark, [], self.schema)
                 save_parquet(no_rows, self._folder(emptied.removeprefix("_EMPTY-")))
@@ -108,7 +118,9 @@ class SavedTable:
         return rows.withColumn(PART, self.partition.cast("string"))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        withdraw_completion(self.spark, self.path)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         sized = self._with_part(rows.to(self.schema)).hint("rebalance", PART)
-        writer = sized.write.option("partitionOverwriteMode", overwrite_mode)
+        ordered = sized.sortWithinPartitions(PART, *self.order)
+        writer = ordered.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=PART)

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -35,6 +35,16 @@ class Location:
         """Create an empty file, along with its folders."""
         self._files.create(self._path, True).close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Save a small file in place of any earlier one."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def rename(self, name: str) -> None:
         """Give the file a new name within its folder."""
         if not self._files.rename(self._path, self._hadoop_path(self._path.getParent(), name)):

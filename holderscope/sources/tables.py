@@ -1,6 +1,7 @@
 """The raw tables of a source folder, which holds each as ``<name>.parquet``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the declared column types of the named source."""
-    return spark.read.schema(SOURCES[name]).parquet(path)
+    """Read Parquet files with the declared column types of the named source.
+
+    A column that the files lack is left out, so a job that needs it fails instead of reading nulls.
+    """
+    present = {column.lower() for column in spark.read.parquet(path).columns}
+    declared = StructType([field for field in SOURCES[name] if field.name in present])
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +44,13 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
     return typed.withColumns({column: nan_to_null(column) for column in doubles})
 
 
+def require_columns(name: str, rows: DataFrame, needed: Iterable[str]) -> None:
+    """Raise :class:`SchemaError` unless the rows of the named source have all needed columns."""
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in needed if column not in present]:
+        raise SchemaError(f"{name} lacks {', '.join(missing)}")
+
+
 def require_schema(name: str, actual: StructType) -> None:
     """Raise :class:`SchemaError` unless every declared column is there with its declared type."""
     found = {field.name.lower(): field.dataType.simpleString() for field in actual}
@@ -54,11 +67,10 @@ class SourceFolder(Mapping[str, DataFrame]):
     """The raw tables by name. Each is opened when asked for, so a job needs only its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._open = cache(partial(read_table, spark, folder))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._folder, name)
+        return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCES)

@@ -9,6 +9,7 @@ from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.filings import dated_filings, filing_calendar, reports
 from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import BIGINT, CALENDAR, DATE, INT, REPORTS, schema_of
+from holderscope.sources.stream_state import StreamState
 from holderscope.streaming.job import StreamJob
 
 RUNS = schema_of(
@@ -69,21 +70,25 @@ def merge_runs(pieces: DataFrame) -> DataFrame:
 class FilingRuns(StreamJob):
     """Each manager's unbroken runs of reporting quarters; a filing in a gap joins two runs.
 
-    The table is split into ``buckets`` by manager, a number that must stay fixed for its lifetime.
+    A batch reads only the buckets of the managers that it names, and merges only their runs.
     """
 
     sources = ("filings",)
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
         super().__init__(spark, output)
-        self.table = SavedTable(spark, f"{output}/runs", RUNS, F.pmod(F.xxhash64("mgrno"), buckets))
+        self.state = StreamState(spark, f"{output}/runs", RUNS, "mgrno", buckets=buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         single_day = [F.col("rdate").alias(end) for end in ("start_rdate", "end_rdate")]
         rows = totals(dated_filings(batch), ["mgrno", *single_day], filing_count=F.count("*"))
-        self.table.revise(
-            rows, lambda saved: merge_runs(saved.drop("quarter_count").unionByName(rows)), batch_id
-        )
+        managers = rows.select("mgrno").distinct()
+
+        def merged(saved: DataFrame) -> DataFrame:
+            touched, others = (lookup(saved, managers, ["mgrno"], how) for how in ("semi", "anti"))
+            return others.unionByName(merge_runs(touched.drop("quarter_count").unionByName(rows)))
+
+        self.state.merge(managers, merged, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.state.read()

@@ -8,18 +8,17 @@ from pyspark.sql.types import ArrayType, StructType
 
 from holderscope.functions.measures import concentration
 from holderscope.functions.numbers import square
-from holderscope.operators.joins import forget_partitioning, lookup, totals
+from holderscope.operators.joins import lookup, totals
 from holderscope.plans.build import Build
 from holderscope.plans.filings import VINTAGE, dated_filings
 from holderscope.plans.holdings import (
     HOLDING,
     SECURITY_DATE,
-    adjust_for_splits,
+    adjusted_lines,
     assign_to_reports,
     counted,
     is_valid_position,
-    largest_lines,
-    map_to_securities,
+    quote_codes,
     usable_positions,
 )
 from holderscope.sources.batch_log import BatchLog
@@ -34,7 +33,8 @@ from holderscope.sources.schemas import (
     STRING,
     schema_of,
 )
-from holderscope.sources.storage import save_parquet
+from holderscope.sources.storage import materialize, release, save_parquet
+from holderscope.sources.stream_state import StreamState
 from holderscope.streaming.job import StreamJob
 
 MATCHES = schema_of(
@@ -54,28 +54,31 @@ MEASURES = StructType(
 class PositionIntake(StreamJob):
     """Saves each distinct valid position once, however late it is redelivered.
 
-    Invalid rows go to a quarantine. Redeliveries are recognised in the saved table itself, because
-    streaming state would have to hold every position for ever.
+    Invalid rows go to a quarantine. Redeliveries are recognised in the saved positions themselves:
+    a batch reads the buckets of its managers and quarters, and compares only with its own vintages.
     """
 
     sources = ("positions",)
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None) -> None:
         super().__init__(spark, output)
-        self.positions = BatchLog(spark, f"{output}/positions", POSITIONS, "fdate")
-        self.quarantine = BatchLog(spark, f"{output}/quarantine", POSITIONS, "fdate")
+        self.state = StreamState(spark, f"{output}/positions", POSITIONS, "mgrno", "fdate", buckets)
+        self.quarantine = BatchLog(spark, f"{output}/quarantine", POSITIONS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.where(~is_valid_position()), batch_id)
-        arrived = batch.where(is_valid_position()).withColumn("saved", F.lit(False))
-        saved = self.positions.read_dates(batch, before=batch_id).withColumn("saved", F.lit(True))
-        lines = totals(arrived.unionByName(saved), POSITIONS.names, saved=F.max("saved"))
-        self.positions.append(lines.where("NOT saved"), batch_id)
+        arrived = batch.where(is_valid_position())
+
+        def merged(saved: DataFrame) -> DataFrame:
+            comparable = lookup(saved, arrived.select(*VINTAGE).distinct(), VINTAGE, "semi")
+            return saved.unionByName(arrived.distinct().join(comparable, POSITIONS.names, "anti"))
+
+        self.state.merge(arrived, merged, batch_id)
 
     def read(self) -> DataFrame:
         """The lines, distinct codes and shares saved per manager and vintage."""
         return totals(
-            self.positions.read(),
+            self.state.read(),
             VINTAGE,
             line_count=F.count("*"),
             cusip_count=F.count_distinct("cusip"),
@@ -130,47 +133,52 @@ class VintageMatcher(StreamJob):
 class LiveOwnership(StreamJob):
     """Owner count, shares held and concentration per security and report date.
 
-    ``static`` supplies the filings, identifiers and market data, which are prepared once. Each
-    batch's holdings are appended to a log, from which the securities that they touch are measured
+    ``static`` supplies the filings, identifiers and market data, which are prepared once. Holdings
+    are kept in buckets by quarter and security, and the buckets that a batch touches are measured
     anew. A manager's larger position thus replaces its smaller one without any error building up.
     """
 
     sources = ("positions",)
 
-    def __init__(self, spark: SparkSession, output: str, static: Build) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, static: Build, buckets: int | None = None
+    ) -> None:
         super().__init__(spark, output)
         self.static = static
-        self.holdings = BatchLog(spark, f"{output}/holdings", HELD_SHARES, "rdate")
-        self.measures = SavedTable.by_quarter(spark, f"{output}/measures", MEASURES, "rdate")
+        self.state = StreamState(spark, f"{output}/holdings", HELD_SHARES, "permno", "rdate", buckets)
 
     @cached_property
     def _lookups(self) -> list[DataFrame]:
-        """The code map, split factors and calendar, saved on the first batch after each start."""
+        """The codes' split factors and the calendar, saved on the first batch after each start."""
+        factors = self.static.market.select("permno", "qdate", "cfacshr")
         tables = {
-            "codes": self.static.codes,
-            "factors": self.static.market.select("permno", "qdate", "cfacshr"),
+            "factors": quote_codes(self.static.codes, factors),
             "calendar": self.static.calendar.select(REPORTS.names),
         }
         return [save_parquet(rows, f"{self.output}/static/{name}") for name, rows in tables.items()]
 
+    @property
+    def measures(self) -> SavedTable:
+        """The saved result, partitioned like the holdings."""
+        return SavedTable(self.spark, f"{self.output}/measures", MEASURES, self.state.bucket())
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        codes, factors, calendar = self._lookups
-        lines = largest_lines(map_to_securities(usable_positions(batch, self.static.period), codes))
-        holdings = assign_to_reports(adjust_for_splits(lines, factors), calendar)
-        self._measure(self.holdings.append(counted(holdings), batch_id))
-
-    def _measure(self, arrived: DataFrame) -> None:
-        touched = arrived.select(*SECURITY_DATE).distinct()
-        logged = lookup(self.holdings.read_dates(arrived), touched, SECURITY_DATE, "semi")
+        factors, calendar = self._lookups
+        lines = adjusted_lines(usable_positions(batch, self.static.period), factors)
+        arrived = materialize(counted(assign_to_reports(lines, calendar)).select(HELD_SHARES.names))
+
+        def merged(saved: DataFrame) -> DataFrame:
+            return totals(saved.unionByName(arrived), HOLDING, shares_adj=F.max("shares_adj"))
+
         sums = totals(
-            totals(forget_partitioning(logged), HOLDING, shares_adj=F.max("shares_adj")),
+            self.state.merge(arrived, merged, batch_id),
             SECURITY_DATE,
             numowners=F.count("*"),
             io_total=F.sum("shares_adj"),
             io_ss=F.sum(square("shares_adj")),
         )
-        changed = sums.withColumn("ioc_hhi", concentration()).select(MEASURES.names)
-        self.measures.upsert(changed, SECURITY_DATE, keys=touched)
+        self.measures.replace_partitions(sums.withColumn("ioc_hhi", concentration()))
+        release(arrived)
 
     def read(self) -> DataFrame:
         return self.measures.read()

@@ -10,17 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holderscope.definitions import sql_definition
-from holderscope.sources.schemas import SOURCES
-from holderscope.sources.tables import table_path
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the raw tables of a source folder."""
     with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
-        for name in SOURCES:
-            path = table_path(folder, name)
-            if Path(path).exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

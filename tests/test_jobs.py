@@ -7,18 +7,21 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from holderscope import DEFAULT_PERIOD, Build, Period
+from holderscope.jobs import export
 from holderscope.jobs.export import holdings_sorted_export
-from holderscope.jobs.outputs import OutputFolder
+from holderscope.jobs.outputs import OutputFolder, ownership_panel
 from holderscope.jobs.run import BuildRun, ownership_full_run
 from holderscope.jobs.updates import ClassTable, HoldingsLedger, extend_panel, vintages_between
 from holderscope.jobs.validation import source_validation, validate
+from holderscope.plans.holdings import HOLDING, SECURITY_DATE
 from holderscope.sources.class_file import class_file_load
-from holderscope.sources.tables import SchemaError, read_table
+from holderscope.sources.tables import SchemaError, read_table, table_path
 from tests.compare import assert_same_rows, defined
-from tests.sample_data import quarter, write_sources
+from tests.sample_data import messy_tables, quarter, write_sources
 
 FIRST_HALF_2020 = Period(date(2020, 1, 1), quarter(2))
 
@@ -37,6 +40,14 @@ def test_a_shorter_rerun_leaves_nothing_of_the_longer_one(spark, messy, tmp_path
         assert table.read().agg(F.max(day)).first()[0] == quarter(2)
 
 
+def test_saved_files_are_sorted_by_security(spark, small, tmp_path):
+    ownership_full_run(spark, small, FIRST_HALF_2020, str(tmp_path))
+    for name, key in {"adjusted_holdings": HOLDING, "ownership_panel": SECURITY_DATE}.items():
+        tables = [pq.read_table(file, columns=list(key)) for file in data_files(tmp_path / name)]
+        assert len(tables) == 2
+        assert all(rows == rows.sort_by([(column, "ascending") for column in key]) for rows in tables)
+
+
 class TestResume:
     def test_redoes_the_output_that_a_failure_cut_off(self, spark, messy, tmp_path):
         output = OutputFolder(spark, str(tmp_path))
@@ -63,6 +74,30 @@ class TestResume:
         assert shorter.run(resume=True) == []
         assert not longer.is_complete(longer.stages[0])
 
+    def test_redoes_outputs_that_were_revised_since(self, spark, messy, tmp_path):
+        output, longer = OutputFolder(spark, str(tmp_path)), Build.from_folder(spark, messy)
+        run = BuildRun(Build(longer.tables, FIRST_HALF_2020), output)
+        run.run()
+        panel = output.panel.read().toArrow()
+        extend_panel(output.panel, longer)
+        assert run.run(resume=True) == ["market_quarterly", "adjusted_holdings"]
+        assert_same_rows(output.panel.read(), panel)
+        HoldingsLedger(output).merge(vintages_between(longer, quarter(2), quarter(3)))
+        assert not run.is_complete(run.stages[1])
+
+
+@pytest.mark.parametrize("source, column", [("market_monthly", "usincflg"), ("positions", "shares")])
+def test_a_source_without_a_needed_column_leaves_the_outputs_alone(spark, tmp_path, source, column):
+    folder, output = write_sources(tmp_path / "in", **messy_tables()), tmp_path / "out"
+    ownership_full_run(spark, folder, FIRST_HALF_2020, str(output))
+    before, path = set(output.rglob("*")), table_path(folder, source)
+    pq.write_table(pq.read_table(path).drop(column), path)
+    with pytest.raises(SchemaError, match=f"{source} lacks {column}"):
+        ownership_full_run(spark, folder, FIRST_HALF_2020, str(output))
+    with pytest.raises(AnalysisException, match=column):
+        ownership_panel(spark, folder, FIRST_HALF_2020, str(output))
+    assert set(output.rglob("*")) == before
+
 
 def test_deliveries_may_repeat_and_come_out_of_order(spark, messy, tmp_path):
     build = Build.from_folder(spark, messy)
@@ -122,12 +157,15 @@ class TestValidation:
         assert not (tmp_path / "quarantine").exists()
 
 
-def test_exported_files_are_in_order_by_name(spark, messy, tmp_path, many_partitions):
+@pytest.mark.parametrize("max_files", [export.MAX_FILES, 3])
+@pytest.mark.usefixtures("many_partitions")
+def test_exported_files_are_in_order_by_name(spark, messy, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(export, "MAX_FILES", max_files)
     holdings_sorted_export(spark, messy, DEFAULT_PERIOD, str(tmp_path))
     holdings_sorted_export(spark, messy, FIRST_HALF_2020, str(tmp_path))
     files = sorted(data_files(str(tmp_path)))
     rows = pa.concat_tables(map(pq.read_table, files)).to_pylist()
     keys = [(row["permno"], row["rdate"], row["mgrno"]) for row in rows]
-    assert len(files) > 1
+    assert 1 < len(files) <= max_files
     assert keys == sorted(keys)
     assert [row["row_no"] for row in rows] == list(range(1, len(rows) + 1))

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from holderscope import Build
 from holderscope.catalog import jobs
 from holderscope.operators.joins import forget_partitioning, totals, with_totals
+from holderscope.plans.market import COMMON_STOCK, QUOTE_COLUMNS
+from holderscope.sources.storage import materialize
 from tests.compare import assert_same_rows, defined, physical_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_SMALL_PARTITIONS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 # Jobs that are one lazy plan from the raw tables to the result.
 LAZY_JOBS = [
@@ -68,15 +77,7 @@ def test_top_holders_are_cut_before_the_shuffle(spark, small):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, many_partitions):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SPLIT_SMALL_PARTITIONS)
     one_key_in_three = F.expr("if(id % 3 = 0, 0, id)")
     rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", one_key_in_three)
     sized = with_totals(rows, ["key"], size=F.count("*"))
@@ -88,3 +89,28 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
 def test_the_panel_is_the_same_when_every_join_shuffles(spark, messy, configure, many_partitions):
     configure(NO_BROADCASTS)
     assert_same_rows(Build.from_folder(spark, messy).panel, defined("ownership_panel", messy))
+
+
+def test_positions_are_shuffled_three_times_before_the_last_aggregate(spark, small, configure):
+    configure(NO_BROADCASTS)
+    plan = physical_plan(Build.from_folder(spark, small).panel)
+    exchanges = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", block)]
+    assert sum(bool(re.search(r"shares(_adj)?#|permno#\w+, fdate#\w+, mgrno#", e)) for e in exchanges) == 3
+
+
+def test_the_panel_splits_a_hot_manager_and_a_hot_code(spark, configure, many_partitions):
+    configure(SPLIT_SMALL_PARTITIONS)
+    day, ids = "DATE '2020-03-31'", spark.range(0, 60_000, numPartitions=8)
+    kinds = [f"'{codes[0]}' AS {name}" for name, codes in COMMON_STOCK.items()]
+    numbers = [f"1D AS {name}" for name in QUOTE_COLUMNS[2:]]
+    lines = ["if(id % 3 = 1, 0, id) AS mgrno", "string(if(id % 3 = 2, 0, id)) AS cusip"]
+    tables = {
+        "positions": ids.selectExpr(*lines, f"{day} AS fdate", "id + 1D AS shares"),
+        "filings": ids.selectExpr("id AS mgrno", f"{day} AS rdate", f"{day} AS fdate"),
+        "id_history": ids.selectExpr("id AS permno", "string(id) AS ncusip"),
+        "market_monthly": ids.selectExpr("id AS permno", f"{day} AS mthcaldt", *numbers, *kinds),
+    }
+    panel = Build({name: materialize(rows) for name, rows in tables.items()}).base_panel
+    assert max(row.numowners or 0 for row in panel.collect()) == 20_001
+    split = re.findall(r"SortMergeJoin\(skew=true\).*\nLeft keys \[2\]: \[(\w+)#", physical_plan(panel))
+    assert sorted(split) == ["cusip", "mgrno"]

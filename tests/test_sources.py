@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from holderscope.sources.class_file import class_file_load, read_class_file
 from holderscope.sources.csv_files import CsvTable
 from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import BIGINT, DATE, MARKET_QUARTERLY, schema_of
-from holderscope.sources.storage import literal_table, materialize, shared_folder
+from holderscope.sources.storage import (
+    literal_table,
+    materialize,
+    release,
+    save_parquet,
+    shared_folder,
+)
 from tests.sample_data import quarter, write_sources
 
 COUNTS = schema_of(id=BIGINT, rdate=DATE, n=BIGINT)
@@ -50,6 +57,12 @@ def test_class_file_integers_are_strict(spark, tmp_path):
     assert {row.type: (row.mgrno, row.mgrver) for row in rows} == parsed
 
 
+def test_a_class_line_parses_alike_wherever_it_is_staged(spark, tmp_path):
+    # A made-up line that starts with a byte-order mark.
+    folder = write_sources(tmp_path, class_file_lines=[(n, "\ufeff7 1") for n in range(2)])
+    assert class_file_load(spark, folder).select("mgrno", "mgrver").collect() == [(None, 1)] * 2
+
+
 def test_csv_keeps_every_digit_and_tells_null_from_zero(spark, tmp_path):
     rows = [(2**40, Q1, 0.0, None, 1 / 3, 1.2345678901234567e22)]
     table = CsvTable(spark, str(tmp_path / "market"), MARKET_QUARTERLY)
@@ -120,6 +133,13 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_tables_are_released(spark, tmp_path):
+    tables = materialize(spark.range(3)), save_parquet(spark.range(3), str(tmp_path / "output"))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holderscope import Build
+from holderscope.sources.storage import Location
+from holderscope.sources.stream_state import StreamState
 from holderscope.sources.tables import table_path
 from holderscope.streaming.filings import FilingRuns, LiveCalendar
 from holderscope.streaming.market import LiveMarket
 from holderscope.streaming.positions import LiveOwnership, PositionIntake, VintageMatcher
 from tests.compare import assert_same_rows, defined
-from tests.sample_data import COMMON, messy_tables, month_end, quarter, write_rows
+from tests.sample_data import COMMON, messy_tables, month_end, quarter, write_rows, write_sources
 
 DEFINITIONS = {
     LiveMarket: "market_quarterly",
@@ -133,3 +135,46 @@ def test_intake_takes_a_vintage_with_a_mistyped_year(spark, landing, output):
     job, line = PositionIntake(spark, output), (1, date(20, 3, 31), "A", 5.0)
     for _ in range(2):
         assert result_after(job, landing, positions=[line]) == [(*line[:2], 1, 1, 5)]
+
+
+@pytest.mark.parametrize("kind", [FilingRuns, PositionIntake, LiveOwnership])
+def test_one_row_costs_one_bucket_and_files_do_not_pile_up(spark, tmp_path, monkeypatch, kind):
+    sources = write_sources(
+        tmp_path / "sources",
+        market_monthly=[(n, Q1, 5, 2, 1, 1, *COMMON) for n in range(20)],
+        id_history=[(n, str(n)) for n in range(20)],
+        filings=[(n, Q1, Q1) for n in range(20)],
+        positions=[(n, Q1, str(n), 5) for n in range(20)],
+    )
+    build, output = Build.from_folder(spark, sources), tmp_path / "output"
+    static = [build] if kind is LiveOwnership else []
+    rows = build.tables[kind.sources[0]]
+    kind(spark, str(output), *static, buckets=4).apply(rows, 0)
+    job, scan, read = kind(spark, str(output), *static), StreamState._scan, set()
+
+    def files() -> set[Path]:
+        return {file for file in output.rglob("*.parquet") if "static" not in file.parts}
+
+    first = files()
+    monkeypatch.setattr(StreamState, "_scan", lambda state, sides: read.update(sides) or scan(state, sides))
+    for batch_id in (1, 2, 3):
+        job.apply(rows.where("mgrno = 7"), batch_id)
+    [bucket] = read
+    assert all(file.parent.name.startswith(f"part={bucket}") for file in files() ^ first)
+    assert len(files()) == len(first) + 1 > 4
+    assert job.read().count() == 20
+
+
+def test_a_stop_while_a_batch_is_recorded_leaves_the_earlier_state(spark, landing, output, monkeypatch):
+    job, write = FilingRuns(spark, output), Location.write_text
+    before = result_after(job, landing, filings=[(1, Q1, Q1)])
+
+    def cut_short(file, text):
+        write(file, text[:9])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "write_text", cut_short)
+        result_after(job, landing, filings=[(1, Q2, Q2)])
+    assert job.read().collect() == before
+    assert result_after(job, landing) == [(1, Q1, Q2, 2, 2)]
