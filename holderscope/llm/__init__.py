@@ -2,10 +2,3 @@
 
 The rest of the library does not depend on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

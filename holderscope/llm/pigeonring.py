@@ -40,12 +40,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
         raise ValueError(f"max_distance must be from 0 to {GREATEST_DISTANCE}")
     segments = 2 * max_distance + 1
     crowded = (F.col("size") > bucket_limit) & (F.bit_count("free") > segments)
-    pending = fingerprints.select("fingerprint", F.lit(ALL_BITS).cast("long").alias("ring"))
+    whole_ring = F.lit(ALL_BITS).cast("long").alias("ring")
+    pending = materialize(fingerprints.select("fingerprint", whole_ring).distinct())
     rings, links = [ALL_BITS], []
     while rings:
         rows = [(ring, *chain) for ring in rings for chain in _chains(ring, segments)]
         chains = literal_table(fingerprints.sparkSession, rows, CHAINS)
         members = _shared_buckets(pending, chains)
+        release(pending)
         links.append(_close_pairs(members.where(~crowded), chains, max_distance))
         pending = members.where(crowded).select("fingerprint", F.col("free").alias("ring"))
         pending = pending.distinct()

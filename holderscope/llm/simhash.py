@@ -14,7 +14,7 @@ from holderscope.llm.pigeonring import hamming_links
 from holderscope.operators.components import component_labels
 from holderscope.operators.joins import lookup, shuffle_join, totals, with_totals
 from holderscope.operators.selection import first_per_key
-from holderscope.sources.storage import materialize, release
+from holderscope.sources.storage import materialize
 
 HASH_SEED = 42
 VOTES_AT_ONCE = 2**15
@@ -80,8 +80,6 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     fingerprint = from_shingles(text_of(), shingle_words, _majority_bits).alias("fingerprint")
     doc_id = F.col("input_doc_id").alias("doc_id")
     prints = materialize(keyed(docs).select(doc_id, *KEY, fingerprint))
-    distinct = materialize(prints.select("fingerprint").distinct())
-    labels = component_labels(hamming_links(distinct, max_distance))
-    release(distinct)
+    labels = component_labels(hamming_links(prints, max_distance))
     labelled = lookup(prints, labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     return labelled.withColumn("group", F.coalesce("target", "fingerprint"))
