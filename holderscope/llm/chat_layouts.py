@@ -80,7 +80,7 @@ SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
 def exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
-    """The layout of a single request and reply. Fields of the request after the first are optional."""
+    """The layout of one request and its reply. The request's further fields are optional."""
     parts = (SYSTEM, Fields("user", asked), Fields("assistant", (answered,)))
     return Layout(name, parts, ("system", *asked[1:]))
 
@@ -136,7 +136,7 @@ def field_paths(value: Column, depth: int, prefix: Column | None = None) -> Colu
         return F.array(prefix)
     in_fields = F.transform(
         F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")),
-        lambda entry: field_paths(entry["value"], depth - 1, F.concat_ws(".", prefix, entry["key"])),
+        lambda entry: field_paths(entry.value, depth - 1, F.concat_ws(".", prefix, entry.key)),
     )
     in_items = F.transform(
         F.try_variant_get(value, "$", "array<variant>"),
@@ -165,7 +165,7 @@ def _turn(role: Column, text: Column) -> Column:
 
 
 def _text_at(value: Column, path: str) -> Column:
-    """The text at a path. Where the path runs through a list, its elements' texts on one line each."""
+    """The text at a path. If the path runs through a list, that of each element is a line."""
     items, through_list, rest = path.partition(f"{EACH}.")
     if not through_list:
         return F.try_variant_get(value, f"$.{path}", "string")

@@ -62,10 +62,11 @@ class ChatTemplate:
     def parse(self, formatted: Column) -> Column:
         """The turns that a formatted text was made from."""
         pattern = "(?s)" + "(.*?)".join(map(_quoted, (self.opening, self.separator, self.closing)))
-        return F.zip_with(
-            *(F.regexp_extract_all(formatted, F.lit(pattern), group) for group in (1, 2)),
-            lambda role, text: F.struct(_unescape(role).alias("role"), _unescape(text).alias("text")),
+        roles, texts = (
+            F.transform(F.regexp_extract_all(formatted, F.lit(pattern), group), _unescape)
+            for group in (1, 2)
         )
+        return F.arrays_zip(roles, texts).cast("array<struct<role: string, text: string>>")
 
     @property
     def _markers(self) -> tuple[str, str]:

@@ -3,7 +3,7 @@
 - A null text is an empty one.
 - Every input row has its own output row, unless the operator's purpose is to drop or repeat rows.
 - Where documents are compared, rows with the same id and text are one document and get the same
-  result. Different texts under one id are different documents, and a null id comes after all others.
+  result. Different texts under one id are different documents, and a null id comes last.
 - Other columns are carried along, whatever their names. An output replaces a column of its name.
 """
 
@@ -40,7 +40,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def restore(rows: DataFrame, /, **outputs: Column) -> DataFrame:
     """The columns that were set aside, with the outputs in their place or after them."""
     inputs = [name.removeprefix(INPUT) for name in rows.columns if name.startswith(INPUT)]
-    columns = {name.lower(): rows[f"`{INPUT}{name.replace('`', '``')}`"].alias(name) for name in inputs}
+    quoted = {name: f"`{INPUT}{name.replace('`', '``')}`" for name in inputs}
+    columns = {name.lower(): F.col(quoted[name]).alias(name) for name in inputs}
     columns |= {name: value.alias(name) for name, value in outputs.items()}
     return rows.select(*columns.values())
 

@@ -21,6 +21,9 @@ from holderscope.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from holderscope.sources.storage import literal_table, materialize
 
 Weights = Mapping[str | None, float]
+Weighing = Callable[[list[str | None]], Weights]
+# Other sources are labelled by a colon and their name, so the null source joins and sorts last.
+NULL_LABEL = "~"
 DOCUMENT = (*KEY, "label")
 POINTS_PER_CELL = 4096
 PLAN = schema_of(
@@ -49,7 +52,7 @@ class Mixture:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[list[str | None]], Weights],
+    weights: Weights | Weighing,
     share: float = 1.0,
     max_epochs: int = 3,
     block_size: int = 2048,
@@ -63,37 +66,21 @@ def mix_sources(
 
     The null source is a source like any other, and one without a weight gives nothing. Null and
     empty texts have size zero and are never taken. A long text spans several blocks. Repeated rows
-    lie side by side and share evenly, rounded down, what is taken of them. The result depends on the
-    rows and the seed alone. Only one row per source, as in ``weights``, reaches the driver.
+    lie side by side and share evenly, rounded down, what is taken of them. The result depends on
+    the rows and the seed alone. Only one row per source, as in ``weights``, reaches the driver.
     """
-    # The prefix lets the null source be joined and sorted last.
-    label = F.coalesce(F.concat(F.lit(":"), F.col("input_source").cast("string")), F.lit("~"))
-    rows = keyed(docs).withColumn("label", label)
-    size = F.size(words_of(text_of())).cast("long")
-    sized = materialize(rows.select(F.col("input_doc_id").alias("doc_id"), *DOCUMENT, size.alias("size")))
-    sources = sorted(totals(sized, ["label"], size=F.sum("size"), n_rows=F.count("*")).collect())
-    names = [None if source.label == "~" else source.label[1:] for source in sources]
-    chosen = weights(names) if callable(weights) else weights
-    sizes = [source.size for source in sources]
-    targets = capped_targets(
-        [chosen.get(name, 0) for name in names],
-        [max_epochs * size for size in sizes],
-        Fraction(share) * sum(sizes),
-    )
-    plan_rows, points = [], 0
-    for source, target in zip(sources, targets):
-        quota, sections = round(target), isqrt(source.n_rows)
-        blocks = -(-quota // block_size)
-        plan_rows.append((source.label, source.size, float(target), quota, sections, points, blocks))
-        points += blocks
-    plan = literal_table(docs.sparkSession, plan_rows, PLAN)
-
+    label = F.concat(F.lit(":"), F.col("input_source").cast("string"))
+    rows = keyed(docs).withColumn("label", F.coalesce(label, F.lit(NULL_LABEL)))
+    words = F.size(words_of(text_of())).cast("long").alias("size")
+    sized = materialize(rows.select(F.col("input_doc_id").alias("doc_id"), *DOCUMENT, words))
+    plan, points = _plan(sized, weights, share, max_epochs, block_size)
     units = totals(sized, ["doc_id", *DOCUMENT, "size"], copies=F.count("*"))
     pieces = materialize(_block_pieces(units, plan, block_size, seed))
     scheduled = lookup(pieces, _ranked_slots(plan, points), ["label", "block"], "inner")
-    taken = totals(scheduled, DOCUMENT, taken=F.expr("sum(length) div max(copies)"), of=F.max("size"))
+    per_row = F.expr("sum(length) div max(copies)")
+    taken = totals(scheduled, DOCUMENT, taken=per_row, passes=F.round(per_row / F.max("size")))
     usage = lookup(lookup(sized, taken, DOCUMENT).fillna(0, "taken"), plan, ["label"])
-    passes = F.explode(F.array_repeat(F.lit(0), F.expr("int((2 * taken + of) div (2 * of))")))
+    passes = F.explode(F.array_repeat(F.lit(0), F.col("passes").cast("int")))
     return Mixture(
         scheduled.select("slot", "offset", "doc_id", "epoch", "start", "length"),
         usage.select("doc_id", "size", "source_size", "target", "taken"),
@@ -101,7 +88,9 @@ def mix_sources(
     )
 
 
-def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fraction) -> list[Fraction]:
+def capped_targets(
+    weights: Sequence[float], caps: Sequence[int], total: Fraction
+) -> list[Fraction]:
     """Share a total by weight; what would exceed a cap is shared again among the others."""
     if min(weights, default=0) < 0:
         raise ValueError("weights must not be negative")
@@ -114,6 +103,26 @@ def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fractio
     return targets
 
 
+def _plan(
+    sized: DataFrame, weights: Weights | Weighing, share: float, max_epochs: int, block_size: int
+) -> tuple[DataFrame, int]:
+    """Each source's target and its span of the cumulative weights, in blocks; and their total."""
+    sources = sorted(totals(sized, ["label"], size=F.sum("size"), n_rows=F.count("*")).collect())
+    names = [None if source.label == NULL_LABEL else source.label[1:] for source in sources]
+    chosen = weights(names) if callable(weights) else weights
+    targets = capped_targets(
+        [chosen.get(name, 0) for name in names],
+        [max_epochs * source.size for source in sources],
+        Fraction(share) * sum(source.size for source in sources),
+    )
+    rows, points = [], 0
+    for (label, size, n_rows), target in zip(sources, targets):
+        blocks = -(-round(target) // block_size)
+        rows.append((label, size, float(target), round(target), isqrt(n_rows), points, blocks))
+        points += blocks
+    return literal_table(sized.sparkSession, rows, PLAN), points
+
+
 def _ranked_slots(plan: DataFrame, points: int) -> DataFrame:
     """Each ``slot`` with its source and its rank there, which is the ``block`` that fills it.
 

@@ -170,4 +170,5 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     size = F.lit(width)
     starts = indexes(F.size(words) - width + 1)
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, size))), count)
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, size)))
+    return let(windows, count)

@@ -38,7 +38,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one whole row of each group: that with the smallest id, once even if it is repeated."""
+    """One whole row of each group: that with the smallest id, once even if it is repeated."""
     members = _members(docs, shingle_words, max_distance)
     first = materialize(totals(members, ["group"], key=F.min(F.struct(*KEY))).select("key.*"))
     kept = shuffle_join(keyed(docs), first, KEY, "semi")

@@ -44,9 +44,7 @@ def quantize(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame
     )
 
 
-def exact_top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 8192
-) -> DataFrame:
+def exact_top_k(queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 8192) -> DataFrame:
     """Each query's ``k`` best rows under another id: ``query_id``, ``rank``, ``id`` and ``score``.
 
     Every row is scored, with zero if it shares no term, and ties go to the smaller id. A query has
@@ -110,7 +108,7 @@ def _invert(rows: pa.Table, kind: type) -> Postings:
 
 
 def _accumulate(scores: np.ndarray, postings: Postings, asked: Postings) -> None:
-    """Term by term, scatter its postings, weighted for each query, into the queries' score columns."""
+    """Scatter each term's postings, weighted for each query, into that query's scores."""
     for term in asked.keys() & postings.keys():
         (rows, weights), (queries, factors) = postings[term], asked[term]
         if 8 * len(queries) < scores.shape[1]:

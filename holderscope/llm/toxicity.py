@@ -50,7 +50,7 @@ def fit_toxicity(
     max_examples: int = 10_000,
     max_terms: int = 1024,
 ) -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` is confirmed toxic, and from all as unlabelled text.
+    """Learn from the documents whose id is confirmed toxic, and from all as unlabelled text.
 
     ``prior`` is the share of toxic documents. The fit takes at most ``max_examples`` whole texts of
     each kind, chosen by a hash of their id, and the driver gets at most ``max_terms`` counts of
@@ -74,9 +74,8 @@ def fit_toxicity(
             lists = [pa.ListArray.from_arrays(bounds, values) for values in (feature, value)]
             yield pa.record_batch([batch["toxic"], *lists], ["toxic", "features", "values"])
 
-    ordered = examples.orderBy("toxic", "doc_id")
-    described = ordered.mapInArrow(describe, "toxic boolean, features array<int>, values array<float>")
-    table = described.toArrow()
+    schema = "toxic boolean, features array<int>, values array<float>"
+    table = examples.orderBy("toxic", "doc_id").mapInArrow(describe, schema).toArrow()
     release(examples)
     toxic = table["toxic"].to_numpy()
     if not (toxic.any() and 0 < prior < 1):
@@ -151,12 +150,13 @@ def _telling_terms(examples: DataFrame, count: int) -> list[str]:
                 term, in_toxic = pairs % 2**32, toxic[pairs >> 32]
                 size = len(coded.dictionary)
                 counts = [np.bincount(term[side], minlength=size) for side in (in_toxic, ~in_toxic)]
-                yield pa.record_batch([coded.dictionary, *counts], ["term", "toxic", "any"]).drop_null()
+                tallied = pa.record_batch([coded.dictionary, *counts], ["term", "toxic", "any"])
+                yield tallied.drop_null()
 
     family = from_shingles(F.col("text"), FAMILY_SHINGLE_WORDS, np.min)
     distinct = first_per_key(examples.withColumn("family", family), ["toxic", "family"], ["doc_id"])
     distinct = materialize(distinct)
-    [(ratio,)] = distinct.select(F.expr("try_divide(count_if(toxic), count_if(NOT toxic))")).collect()
+    [(ratio,)] = distinct.selectExpr("try_divide(count_if(toxic), count_if(NOT toxic))").collect()
     tallies = distinct.mapInArrow(tally, "term string, toxic long, any long")
     counted = totals(tallies, ["term"], seen=F.sum("toxic"), expected=F.sum("any") * F.lit(ratio))
     seen, expected = F.col("seen"), F.col("expected")

@@ -19,8 +19,8 @@ CLASHING = ("id", "variant", "input_text", "words", "places", "spans", "size", "
 
 def prose(seed: int, words: int) -> str:
     """One sentence of random words, which shares no passage with that of another seed."""
-    draw = random.Random(seed)
-    made = ("".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8))) for _ in range(words))
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstué"
+    made = ("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words))
     return " ".join(made).capitalize() + "."
 
 

@@ -16,9 +16,10 @@ RECORDS = schema_of(id=BIGINT, record=STRING)
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 BRIEFED = [("system", "Be brief"), *EXCHANGE]
 PARTS = [{"type": "text", "text": "One"}, {"type": "text", "text": "Two"}]
+MESSAGES = [{"role": role, "content": text} for role, text in BRIEFED]
 CASES = [
-    ({"messages": [{"role": r, "content": t} for r, t in BRIEFED]}, "messages", BRIEFED),
-    ({"meta": {"a": [1]}, "messages": [{"content": t, "role": r} for r, t in EXCHANGE]}, "messages", EXCHANGE),
+    ({"messages": MESSAGES}, "messages", BRIEFED),
+    ({"meta": {"a": [1]}, "messages": MESSAGES[1:]}, "messages", EXCHANGE),
     ({"messages": [{"role": None, "content": None}]}, "messages", [("", "")]),
     ({"messages": [{"role": "user", "content": PARTS}]}, "message_parts", [("user", "One\nTwo")]),
     (
@@ -31,8 +32,16 @@ CASES = [
         "speakers",
         EXCHANGE,
     ),
-    ({"system": "Be brief", "instruction": "Hi", "input": "", "output": "Hello"}, "instruction", BRIEFED),
-    ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "3")]),
+    (
+        {"system": "Be brief", "instruction": "Hi", "input": "", "output": "Hello"},
+        "instruction",
+        BRIEFED,
+    ),
+    (
+        {"instruction": "Add", "input": "1 2", "output": 3},
+        "instruction",
+        [("user", "Add\n\n1 2"), ("assistant", "3")],
+    ),
     ({"prompt": "Hi", "completion": "Hello", "system": None}, "completion", EXCHANGE),
     ({"prompt": "Hi", "response": "Hello"}, "response", EXCHANGE),
     ({"question": "Hi", "answer": ""}, "question", [("user", "Hi"), ("assistant", "")]),

@@ -39,7 +39,8 @@ def by_brute_force(spark, texts):
     for doc_id, text in in_order(texts):
         kept = [chunk for chunk in dict.fromkeys(chunks[doc_id]) if chunk not in seen]
         seen.update(kept)
-        results[doc_id] = "\n".join(kept) if chunks[doc_id] else text, len(chunks[doc_id]) - len(kept)
+        removed = len(chunks[doc_id]) - len(kept)
+        results[doc_id] = "\n".join(kept) if removed else text, removed
     return results
 
 

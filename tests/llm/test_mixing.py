@@ -7,7 +7,14 @@ import pytest
 
 from holderscope.llm.mixing import capped_targets, mix_sources
 from holderscope.llm.queries import alternating_weights, source_mix
-from tests.llm.samples import ODD_TEXTS, assert_carried, documents, prose, split_words, supplied_texts
+from tests.llm.samples import (
+    ODD_TEXTS,
+    assert_carried,
+    documents,
+    prose,
+    split_words,
+    supplied_texts,
+)
 
 SOURCES = ("web", "web", "web", "web", "web", "Zines", "web", "books", None, "web")
 TEXTS = [(i, prose(i, 5 + i % 37)) for i in range(300)]
@@ -26,8 +33,8 @@ def test_targets_caps_and_odd_rows(spark):
     rows = mixture.usage.collect()
     assert Counter(row[:2] for row in rows) == Counter((i, len(split_words(t))) for i, t in texts)
     assert all(0 <= row.taken <= 3 * row.size for row in rows)
-    by_source = {name: [r for r in rows if SOURCES[(r.doc_id or 0) % 10] == name] for name in SOURCES}
-    for name, own in by_source.items():
+    for name in set(SOURCES):
+        own = [row for row in rows if SOURCES[(row.doc_id or 0) % 10] == name]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
         assert sum(row.taken for row in own) == round(own[0].target)
         assert (own[0].target == 3 * own[0].source_size) == (name != "web")
@@ -70,7 +77,8 @@ def test_no_words_at_all(spark, texts):
 
 def test_on_supplied_documents(spark, small):
     rows = source_mix(spark, small).collect()
-    assert sorted(row[:2] for row in rows) == [(i, len(split_words(t))) for i, t in supplied_texts(small)]
+    sizes = [(doc_id, len(split_words(text))) for doc_id, text in supplied_texts(small)]
+    assert sorted(row[:2] for row in rows) == sizes
     taken = Counter()
     for row in rows:
         taken[row.source_size, row.target] += row.taken

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         return Counter(row[0] for row in rows)
 
     for rows in (cleaned, cut, distinct, mixed):
-        assert all(list(row.asDict()) == DOCUMENTS.names and row.n_chars == len(row.text) for row in rows)
+        assert all(list(row.asDict()) == DOCUMENTS.names for row in rows)
+        assert all(row.n_chars == len(row.text) for row in rows)
     assert set(ids(texts) - ids(cleaned)) == {20, 900, 901, 902, 903}
     assert [row.text for row in cleaned if row.doc_id == 21] == [paragraphs(21, 6)]
     assert set(ids(cleaned) - ids(cut)) == {22}

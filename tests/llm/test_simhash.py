@@ -48,7 +48,8 @@ def by_brute_force(texts):
     for start in prints:
         reached = [] if start in first else [start]
         for doc_id in reached:
-            near = [i for i in prints if i not in first and (prints[i] ^ prints[doc_id]).bit_count() < 3]
+            unseen = prints.keys() - first.keys()
+            near = [i for i in unseen if (prints[i] ^ prints[doc_id]).bit_count() <= 2]
             first |= dict.fromkeys(near, start)
             reached += near
     return [(doc_id, prints[doc_id], first[doc_id]) for doc_id, _ in texts]
@@ -61,7 +62,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, distance, bucket_limit):
     flips = [draw.sample(range(64) if i % 2 else range(50, 64), i % 5) for i in range(900)]
     prints = sorted({(draw.choice(centres) ^ sum(1 << b for b in bits)) - 2**63 for bits in flips})
     table = literal_table(spark, zip(prints), schema_of(fingerprint=BIGINT))
-    expected = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    pairs = combinations(prints, 2)
+    expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     assert set(hamming_links(table, distance, bucket_limit).collect()) == expected
 
 
@@ -82,5 +84,6 @@ def test_no_documents(spark):
 
 
 def test_on_supplied_documents(spark, small):
-    expected = [(i, f"{bits:016x}", first) for i, bits, first in by_brute_force(supplied_texts(small))]
+    groups = by_brute_force(supplied_texts(small))
+    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in groups]
     assert sorted(simhash_groups(spark, small).collect()) == expected

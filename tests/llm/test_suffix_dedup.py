@@ -4,7 +4,6 @@ import random
 import re
 from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -93,18 +92,19 @@ def test_every_window_is_in_one_run_and_equal_windows_share_a_minimizer(texts, w
         assert len(windows) == count
         assert all(labels.setdefault(window, minimizer) == minimizer for window in windows)
         places += [(row, at - bounds[row]) for at in range(start, start + count)]
-    assert places == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert places == [(i, at) for i, t in enumerate(texts) for at in range(len(t) - width + 1)]
 
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 8), min_size=1).map(sorted), st.integers(1, 5), st.integers(1, 5))
 def test_only_whole_inner_groups_are_marked_whole(keys, batch_rows, limit):
-    batches = pa.table({"key": keys}).to_batches(batch_rows)
-    parts = [(rows["key"].to_pylist(), whole) for rows, whole in sorted_groups(batches, "key", limit)]
+    groups = sorted_groups(pa.table({"key": keys}).to_batches(batch_rows), "key", limit)
+    parts = [(rows["key"].to_pylist(), whole) for rows, whole in groups]
     assert [key for part, _ in parts for key in part] == keys
     for part, whole in parts:
         assert len(part) <= limit + batch_rows
         if whole:
-            assert all(part.count(key) == keys.count(key) and keys[0] < key < keys[-1] for key in part)
+            assert all(part.count(key) == keys.count(key) for key in part)
+            assert keys[0] < part[0] and part[-1] < keys[-1]
         else:
             assert len(set(part)) == 1

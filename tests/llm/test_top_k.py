@@ -54,7 +54,8 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_an_empty_side(spark):
     one, none = (literal_table(spark, rows, SPARSE) for rows in ([(1, [0], [1])], []))
-    assert [exact_top_k(*sides, 3).count() for sides in ((one, none), (none, one), (one, one))] == [0] * 3
+    for queries, corpus in ((one, none), (none, one), (one, one)):
+        assert exact_top_k(queries, corpus, 3).collect() == []
 
 
 def test_on_supplied_embeddings(spark, small):

@@ -20,10 +20,14 @@ def insulted(seed):
 
 def test_learns_from_a_few_confirmed_examples(spark):
     toxic = {i for i in range(800) if i % 7 == 0}
-    docs = documents(spark, [*ODD_TEXTS, *((i, insulted(i) if i in toxic else prose(i, 32)) for i in range(800))])
+    texts = [(i, insulted(i) if i in toxic else prose(i, 32)) for i in range(800)]
+    docs = documents(spark, [*ODD_TEXTS, *texts])
     confirmed = docs.where("doc_id % 14 = 0 AND doc_id BETWEEN 0 AND 799 OR doc_id IS NULL")
     model = fit_toxicity(docs, confirmed.union(confirmed), prior=1 / 7, max_examples=700)
-    unseen = [(2000, f"{prose(1, 30)} quvvishly Quvvlings"), (2001, prose(2, 300) + " zwyx jxzat" * 5)]
+    unseen = [
+        (2000, f"{prose(1, 30)} quvvishly Quvvlings"),
+        (2001, prose(2, 300) + " zwyx jxzat" * 5),
+    ]
     scores = score_toxicity(docs.union(documents(spark, unseen)), model).collect()
     assert len(scores) == 800 + len(ODD_TEXTS) + 2
     assert all(0 <= score <= 1 for _, score in scores)
