@@ -108,7 +108,7 @@ def _sample_variance(values: Column, count: Column) -> Column:
 def demand_persistence(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """How buying carries over between quarters, through managers' own trades and through others'."""
+    """How buying carries over between quarters, as managers repeat themselves or follow others."""
     return decompose_persistence(position_changes(spark, folder, period))
 
 

@@ -29,7 +29,7 @@ def group_by_shared_marks(marks: DataFrame, member: str, mark: str) -> DataFrame
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges (``node``, ``other``) to one ``target`` node of its component."""
+    """Map each ``node`` of the edges (``node``, ``other``) to its component's ``target`` node."""
     edges = materialize(edges.where("node <> other").distinct())
     passes = []
     while not edges.isEmpty():

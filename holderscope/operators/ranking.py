@@ -135,6 +135,7 @@ def nearest_by_value(rows: DataFrame, pool: DataFrame, member: str, value: str)
     below_and_above = F.explode(F.array(F.col("before") - 1, "before"))
     asking = counted.where("offered = 0").withColumn("before", below_and_above)
     offering = counted.where("offered = 1").select("rdate", "before", member, value)
-    compared = lookup(asking, offering.toDF("rdate", "before", "other", "its"), ["rdate", "before"], "inner")
+    offering = offering.toDF("rdate", "before", "other", "its")
+    compared = lookup(asking, offering, ["rdate", "before"], "inner")
     closest = F.min(F.struct(F.abs(F.col("its") - F.col(value)), "other"))
     return totals(compared, [member, "rdate"], nearest=closest["other"])

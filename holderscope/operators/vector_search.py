@@ -87,7 +87,7 @@ def _search_leaf(rows: pa.Table, count: int, leaves: int) -> pa.Table:
 
 
 def _merge(results: DataFrame, earlier: list[DataFrame], count: int) -> DataFrame:
-    """Each vector's best so far, and the chance that one as near as the last has been ``missed``."""
+    """Each vector's best so far, and the chance that one as near as the last was ``missed``."""
     results = results.withColumn("missed", F.lit(1.0))
     for rows in earlier:
         results = results.unionByName(rows, allowMissingColumns=True)

@@ -55,7 +55,7 @@ class SavedTable:
         self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Save the rows in place of the partitions that they fall in. After a stop, call it again."""
+        """Save the rows in place of the partitions that they fall in. If cut off, repeat it."""
         self._write(rows, "dynamic")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

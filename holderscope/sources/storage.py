@@ -52,7 +52,7 @@ class Location:
 
 
 class _WorkFolder(Location):
-    """A folder that this application names and fills itself, and that ends with it at the latest."""
+    """A folder that this application names and fills itself, and that does not outlast it."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.path = new_folder(spark, "rows")

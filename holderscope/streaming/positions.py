@@ -145,7 +145,8 @@ class LiveOwnership(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.static = static
-        self.state = StreamState(spark, f"{output}/holdings", HELD_SHARES, "permno", "rdate", buckets)
+        path = f"{output}/holdings"
+        self.state = StreamState(spark, path, HELD_SHARES, "permno", "rdate", buckets)
 
     @cached_property
     def _lookups(self) -> list[DataFrame]:

@@ -45,7 +45,8 @@ def test_saved_files_are_sorted_by_security(spark, small, tmp_path):
     for name, key in {"adjusted_holdings": HOLDING, "ownership_panel": SECURITY_DATE}.items():
         tables = [pq.read_table(file, columns=list(key)) for file in data_files(tmp_path / name)]
         assert len(tables) == 2
-        assert all(rows == rows.sort_by([(column, "ascending") for column in key]) for rows in tables)
+        for rows in tables:
+            assert rows == rows.sort_by([(column, "ascending") for column in key])
 
 
 class TestResume:
@@ -86,7 +87,9 @@ class TestResume:
         assert not run.is_complete(run.stages[1])
 
 
-@pytest.mark.parametrize("source, column", [("market_monthly", "usincflg"), ("positions", "shares")])
+@pytest.mark.parametrize(
+    "source, column", [("market_monthly", "usincflg"), ("positions", "shares")]
+)
 def test_a_source_without_a_needed_column_leaves_the_outputs_alone(spark, tmp_path, source, column):
     folder, output = write_sources(tmp_path / "in", **messy_tables()), tmp_path / "out"
     ownership_full_run(spark, folder, FIRST_HALF_2020, str(output))

@@ -247,7 +247,8 @@ class TestEmbeddings:
 
     def test_future_holders_are_new_and_ranked_by_the_vectors(self, spark, messy):
         held = defined("held", messy).to_pandas()
-        vectors = {row[:2]: row.embedding for row in embeddings.security_embeddings(spark, messy).collect()}
+        rows = embeddings.security_embeddings(spark, messy).collect()
+        vectors = {row[:2]: row.embedding for row in rows}
         assert len(vectors) == held.mgrno.nunique() + held.permno.nunique()
         found = embeddings.likely_future_holders(spark, messy).toPandas().sort_values("holder_rank")
         assert len(found) > 0 and found.merge(held).empty

@@ -116,7 +116,10 @@ def test_the_peer_search_widens_when_equal_weights_give_it_no_lead(spark):
 def test_a_few_hard_managers_are_not_lost_among_many_easy_ones(spark, monkeypatch):
     rng, searchers, search = random.Random(3), [], peers._search
     hard = [
-        (quarter(q), m, s, 1.0) for q in range(6) for m in range(300) for s in rng.sample(range(120), 30)
+        (quarter(q), m, s, 1.0)
+        for q in range(6)
+        for m in range(300)
+        for s in rng.sample(range(120), 30)
     ]
     twins = [(m, s, value) for m in range(1000, 9000) for s, value in ((-m, 4.0), (m // 2, 1.0))]
     holdings = frame(spark, VALUED, hard + [(quarter(q), *row) for q in range(6) for row in twins])
@@ -155,7 +158,8 @@ def test_communities_are_swept_until_one_more_sweep_moves_nobody(spark, medium,
         for _ in range(len(moves)):
             labels = best_labels(held, best_labels(held.T, labels))
         expected = values.index.to_series().groupby(labels).transform("min")
-        assert members[members.rdate == rdate].set_index("mgrno").community.to_dict() == dict(expected)
+        found = members[members.rdate == rdate].set_index("mgrno").community
+        assert dict(found) == dict(expected)
 
 
 def test_planted_communities_are_found_despite_hubs_and_noise(spark):

@@ -199,5 +199,6 @@ def test_the_nearest_value_is_of_the_same_date_and_ties_go_to_the_smallest_membe
     columns = "rdate date, permno bigint, me double"
     pool = [(days[0], 9, 1.0), (days[0], 8, 3.0), (days[0], 7, 3.0), (days[2], 6, 2.0)]
     rows = [*((days[0], -n, me) for n, me in enumerate([0.0, 1.0, 2.0, 50.0])), (days[1], 1, 2.0)]
-    found = ranking.nearest_by_value(frame(spark, columns, rows), frame(spark, columns, pool), "permno", "me")
+    sides = frame(spark, columns, rows), frame(spark, columns, pool)
+    found = ranking.nearest_by_value(*sides, "permno", "me")
     assert {row.permno: row.nearest for row in found.collect()} == {0: 9, -1: 9, -2: 7, -3: 7}

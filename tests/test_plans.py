@@ -95,7 +95,8 @@ def test_positions_are_shuffled_three_times_before_the_last_aggregate(spark, sma
     configure(NO_BROADCASTS)
     plan = physical_plan(Build.from_folder(spark, small).panel)
     exchanges = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", block)]
-    assert sum(bool(re.search(r"shares(_adj)?#|permno#\w+, fdate#\w+, mgrno#", e)) for e in exchanges) == 3
+    position_columns = r"shares(_adj)?#|permno#\w+, fdate#\w+, mgrno#"
+    assert sum(bool(re.search(position_columns, exchange)) for exchange in exchanges) == 3
 
 
 def test_the_panel_splits_a_hot_manager_and_a_hot_code(spark, configure, many_partitions):
@@ -112,5 +113,5 @@ def test_the_panel_splits_a_hot_manager_and_a_hot_code(spark, configure, many_pa
     }
     panel = Build({name: materialize(rows) for name, rows in tables.items()}).base_panel
     assert max(row.numowners or 0 for row in panel.collect()) == 20_001
-    split = re.findall(r"SortMergeJoin\(skew=true\).*\nLeft keys \[2\]: \[(\w+)#", physical_plan(panel))
-    assert sorted(split) == ["cusip", "mgrno"]
+    split_on = r"SortMergeJoin\(skew=true\).*\nLeft keys \[2\]: \[(\w+)#"
+    assert sorted(re.findall(split_on, physical_plan(panel))) == ["cusip", "mgrno"]

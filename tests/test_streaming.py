@@ -155,8 +155,12 @@ def test_one_row_costs_one_bucket_and_files_do_not_pile_up(spark, tmp_path, monk
     def files() -> set[Path]:
         return {file for file in output.rglob("*.parquet") if "static" not in file.parts}
 
+    def recorded_scan(state, buckets):
+        read.update(buckets)
+        return scan(state, buckets)
+
     first = files()
-    monkeypatch.setattr(StreamState, "_scan", lambda state, sides: read.update(sides) or scan(state, sides))
+    monkeypatch.setattr(StreamState, "_scan", recorded_scan)
     for batch_id in (1, 2, 3):
         job.apply(rows.where("mgrno = 7"), batch_id)
     [bucket] = read
@@ -165,7 +169,7 @@ def test_one_row_costs_one_bucket_and_files_do_not_pile_up(spark, tmp_path, monk
     assert job.read().count() == 20
 
 
-def test_a_stop_while_a_batch_is_recorded_leaves_the_earlier_state(spark, landing, output, monkeypatch):
+def test_a_stop_while_recording_a_batch_leaves_the_old_state(spark, landing, output, monkeypatch):
     job, write = FilingRuns(spark, output), Location.write_text
     before = result_after(job, landing, filings=[(1, Q1, Q1)])
 
