@@ -9,11 +9,12 @@ miss reaches the tokenizer. No pre-token is ever shuffled, and neither tier affe
 import json
 import os
 from collections.abc import Callable
-from itertools import batched
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,14 +22,21 @@ from tokenizers import Tokenizer
 from holderscope.llm.arrays import cut_bytes, flat_bytes, small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Both tiers hold only short pieces, so their numbers of entries bound their sizes.
-MAX_PIECE_BYTES = 48
-TABLE_ENTRIES = 2**17
-CACHE_ENTRIES = 2**19
-# The texts from which the broadcast table is chosen: at most 32 MB.
+TABLE_SLOTS = 2**18
+CACHE_SLOTS = 2**20
+# A key is a piece's bytes and its length. Longer pieces are encoded whenever they occur.
+KEY_BYTES = 24
+KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# The texts from which the broadcast table is filled: at most 32 MB.
 PILOT_TEXTS = 4096
 PILOT_TEXT_BYTES = 8192
-BATCH_BYTES = 2**21
+BATCH_BYTES = 2**20
+
+# Byte-level vocabularies spell a byte that is not printable as the next character from U+0100 on.
+UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_SPELLING = [256 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b for b in range(256)]
+# Below this character, all current versions of Unicode agree on what is a letter.
+SETTLED_LETTERS = "\u0800"
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -40,6 +48,21 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+def is_plain_byte_level(config: dict) -> bool:
+    """Whether a tokenizer splits by the standard byte-level pattern and nothing changes words."""
+
+    def is_wordlike(text: str) -> bool:
+        return all(character.isalpha() or character == " " for character in text)
+
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    intrusive = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or is_wordlike(token["content"])
+        for token in config["added_tokens"]
+    )
+    splitter = config["pre_tokenizer"] or {}
+    return plain.items() <= splitter.items() and not config["normalizer"] and not any(intrusive)
+
+
 def cut_table(tokenizer: Tokenizer) -> np.ndarray:
     """For each pair of bytes, whether a pre-token always ends between them.
 
@@ -49,15 +72,12 @@ def cut_table(tokenizer: Tokenizer) -> np.ndarray:
     """
     cuts = np.zeros((256, 256), bool)
     config = json.loads(tokenizer.to_str())
-    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    greedy = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if config["normalizer"] or greedy or not plain.items() <= splitter.items():
+    if not is_plain_byte_level(config):
         return cuts
     alphanumeric = [code for code in range(128) if chr(code).isalnum()]
     cuts[np.ix_(range(0x21, 256), list(b" \t\n\r"))] = True
     cuts[np.ix_(alphanumeric, list(b'!"#$%&()*+,-./:;<=>?@[]_{|}'))] = True
-    for token in added:
+    for token in config["added_tokens"]:
         content = list(token["content"].encode())
         cuts[content[:-1], content[1:]] = False
     return cuts
@@ -76,6 +96,48 @@ def split_texts(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray
     return cut_bytes(data, edges), np.searchsorted(edges, bounds)
 
 
+def encode_piece(tokenizer: Tokenizer, piece: bytes, byte_level: bool) -> list[int]:
+    """A piece's ids. A plain word is one pre-token, so it can go straight to the merges."""
+    text = piece.decode()
+    if byte_level and text.removeprefix(" ").isalpha() and max(text) < SETTLED_LETTERS:
+        spelled = piece.decode("latin-1").translate(BYTE_SPELLING)
+        return [token.id for token in tokenizer.model.tokenize(spelled)]
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+class PieceTable(NamedTuple):
+    """A hash table in two flat arrays, with whole keys. A piece displaces the one in its slot."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def empty(cls, slots: int, kind: type) -> Self:
+        """A table for values of a NumPy type."""
+        return cls(np.zeros((slots, KEY_BYTES // 8), np.uint64), np.zeros(slots, kind))
+
+    def put(self, pieces: pa.Array, values: np.ndarray) -> None:
+        """Store the pieces that fit a key. Of several for one slot, the first gets it."""
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() < KEY_BYTES)
+        keys, slots = self._locate(pieces.take(short))
+        slots, first = np.unique(slots, return_index=True)
+        self.keys[slots], self.values[slots] = keys[first], values[short[first]]
+
+    def get(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A value for each piece, and the indexes of the missing pieces, whose value is void."""
+        keys, slots = self._locate(pieces)
+        return self.values[slots], np.flatnonzero((self.keys.take(slots, 0) != keys).any(axis=1))
+
+    def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(pieces)
+        length = np.minimum(np.diff(bounds), KEY_BYTES)
+        keys = sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[bounds[:-1]]
+        keys *= np.tri(KEY_BYTES + 1, KEY_BYTES, -1, np.uint8).take(length, 0)
+        keys[:, -1] = length
+        keys = keys.view(np.uint64)
+        return keys, (keys @ KEY_MULTIPLIERS >> 32) * len(self.values) >> 32
+
+
 class PreTokenLookup:
     """Maps pre-tokens to ``summarize`` of their token ids. Made on the driver, used in tasks."""
 
@@ -84,47 +146,42 @@ class PreTokenLookup:
         docs: DataFrame,
         tokenizer: Tokenizer,
         summarize: Callable[[list[int]], object],
-        table_entries: int = TABLE_ENTRIES,
-        cache_entries: int = CACHE_ENTRIES,
+        kind: type,
+        table_slots: int = TABLE_SLOTS,
+        cache_slots: int = CACHE_SLOTS,
     ) -> None:
         self._cuts = cut_table(tokenizer)
-        self._summarize = summarize
-        self._cache_entries = cache_entries
-        frequent = self._frequent_pieces(docs, table_entries)
-        table = dict(zip(frequent, self._encode(tokenizer, frequent)))
-        # A worker unpacks a broadcast once and keeps it, so the empty dict becomes its own cache.
-        self._shared = docs.sparkSession.sparkContext.broadcast((tokenizer, table, {}))
-
-    def resolve(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
-        """The value of each distinct piece, every piece's index among them, and the texts' bounds."""
-        tokenizer, table, cache = self._shared.value
+        self._summarize, self._kind, self._cache_slots = summarize, kind, cache_slots
+        table = PieceTable.empty(table_slots, kind)
+        frequent = self._by_frequency(docs)[: table_slots // 2]
+        table.put(frequent, self._encode(tokenizer, frequent))
+        # A worker unpacks a broadcast once and keeps it, so the empty list will hold its own cache.
+        self._shared = docs.sparkSession.sparkContext.broadcast((tokenizer, tuple(table), []))
+
+    def resolve(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct piece's value, every piece's index among them, and the texts' bounds."""
+        tokenizer, table, own = self._shared.value
+        if not own:
+            own.append(PieceTable.empty(self._cache_slots, self._kind))
+        [cache] = own
         pieces, bounds = split_texts(texts, self._cuts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = [table.get(piece) or cache.get(piece) for piece in distinct]
-        missed = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missed, self._encode(tokenizer, [distinct[i] for i in missed])):
-            values[index] = value
-            if len(distinct[index]) <= MAX_PIECE_BYTES:
-                cache[distinct[index]] = value
-        if len(cache) > self._cache_entries:
-            cache.clear()
+        values, rare = PieceTable(*table).get(coded.dictionary)
+        values[rare], uncached = cache.get(coded.dictionary.take(rare))
+        new = rare[uncached]
+        values[new] = self._encode(tokenizer, coded.dictionary.take(new))
+        cache.put(coded.dictionary.take(new), values[new])
         return values, coded.indices.to_numpy(), bounds
 
-    def _encode(self, tokenizer: Tokenizer, pieces: list[bytes]) -> list:
-        return [
-            self._summarize(encoding.ids)
-            for group in batched(map(bytes.decode, pieces), 1024)
-            for encoding in tokenizer.encode_batch_fast(group, add_special_tokens=False)
-        ]
+    def _encode(self, tokenizer: Tokenizer, pieces: pa.Array) -> np.ndarray:
+        byte_level, texts = bool(self._cuts.any()), pieces.to_numpy(zero_copy_only=False)
+        encoded = (encode_piece(tokenizer, piece, byte_level) for piece in texts)
+        return np.fromiter(map(self._summarize, encoded), self._kind, len(pieces))
 
-    def _frequent_pieces(self, docs: DataFrame, entries: int) -> list[bytes]:
+    def _by_frequency(self, docs: DataFrame) -> pa.Array:
         pilot = docs.select("text").where(F.octet_length("text").between(1, PILOT_TEXT_BYTES))
-        texts = [text for (text,) in pilot.take(PILOT_TEXTS)]
-        if not texts:
-            return []
+        texts = pa.array((text for (text,) in pilot.take(PILOT_TEXTS)), pa.string())
         batches = small_batches([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
-        pieces = pa.chunked_array(split_texts(batch["text"], self._cuts)[0] for batch in batches)
-        counted = pc.value_counts(pieces).sort("descending", by="counts").field("values")
-        short = counted.filter(pc.less_equal(pc.binary_length(counted), MAX_PIECE_BYTES))
-        return short[:entries].to_pylist()
+        pieces = [split_texts(batch["text"], self._cuts)[0] for batch in batches]
+        counted = pc.value_counts(pa.chunked_array(pieces, pa.binary()))
+        return counted.sort("descending", by="counts").field("values")

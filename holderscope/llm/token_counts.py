@@ -10,8 +10,8 @@ from holderscope.llm.arrays import bounds_of, flat_bytes, small_batches
 from holderscope.llm.documents import ids_and_texts
 from holderscope.llm.pretokens import (
     BATCH_BYTES,
-    CACHE_ENTRIES,
-    TABLE_ENTRIES,
+    CACHE_SLOTS,
+    TABLE_SLOTS,
     PreTokenLookup,
     load_tokenizer,
 )
@@ -20,8 +20,8 @@ from holderscope.llm.pretokens import (
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str | None = None,
-    table_entries: int = TABLE_ENTRIES,
-    cache_entries: int = CACHE_ENTRIES,
+    table_slots: int = TABLE_SLOTS,
+    cache_slots: int = CACHE_SLOTS,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer gives them.
 
@@ -30,12 +30,13 @@ def count_tokens(
     affect speed. Null and empty texts count zero. Null ids and repeated rows are counted like any
     other row, and further columns are not read.
     """
-    lookup = PreTokenLookup(docs, load_tokenizer(tokenizer_path), len, table_entries, cache_entries)
+    tokenizer = load_tokenizer(tokenizer_path)
+    lookup = PreTokenLookup(docs, tokenizer, len, np.int32, table_slots, cache_slots)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             lengths, pieces, bounds = lookup.resolve(batch["text"])
-            tokens = np.diff(bounds_of(np.array(lengths, np.int64)[pieces])[bounds])
+            tokens = np.diff(bounds_of(lengths[pieces])[bounds])
             size = np.diff(flat_bytes(batch["text"])[1])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": size, "n_tokens": tokens})
 

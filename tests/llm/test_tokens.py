@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holderscope.llm.packing import assemble_sequences, best_fit, cut_into_windows, pack_pieces
-from holderscope.llm.pretokens import cut_table, load_tokenizer, split_texts
+from holderscope.llm.pretokens import cut_table, encode_piece, load_tokenizer, split_texts
 from holderscope.llm.queries import document_token_counts, packed_pieces
 from holderscope.llm.token_counts import count_tokens
 from tests.compare import physical_plan
@@ -40,18 +40,24 @@ def test_cuts_fall_only_between_pre_tokens(texts):
 
     pieces, bounds = split_texts(pa.array(texts, pa.string()), CUTS)
     for text, start, end in zip(texts, bounds, bounds[1:]):
-        own = [piece.decode() for piece in pieces[start:end].to_pylist()]
-        assert [part for piece in own for part in pre_tokens(piece)] == pre_tokens(text)
-        assert [token for piece in own for token in encode(piece)] == encode(text)
+        own = pieces[start:end].to_pylist()
+        assert [part for piece in own for part in pre_tokens(piece.decode())] == pre_tokens(text)
+        assert [i for piece in own for i in encode_piece(TOKENIZER, piece, True)] == encode(text)
+
+
+def test_every_letter_that_skips_the_splitter_is_encoded_alike():
+    for word in (f" a{chr(code)}e" for code in range(0x900)):
+        assert encode_piece(TOKENIZER, word.encode(), True) == encode(word)
 
 
 @pytest.mark.parametrize(
-    "name, entries", [("byte_bpe_50k.json", 10_000), ("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 9)]
+    "name, slots",
+    [("byte_bpe_50k.json", 10_000), ("byte_bpe_50k.json", 1), ("word_bpe_49k.json", 9)],
 )
-def test_counts_depend_on_neither_tier(spark, name, entries):
+def test_counts_depend_on_neither_tier(spark, name, slots):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = load_tokenizer(path)
-    counts = count_tokens(documents(spark, TEXTS), path, entries, entries)
+    counts = count_tokens(documents(spark, TEXTS), path, slots, slots)
     expected = [(i, len((t or "").encode()), len(encode(t, tokenizer))) for i, t in TEXTS]
     assert Counter(counts.collect()) == Counter(expected)
     assert "Exchange" not in physical_plan(counts)
@@ -59,7 +65,8 @@ def test_counts_depend_on_neither_tier(spark, name, entries):
 
 def test_counts_of_supplied_documents(spark, small):
     sizes = [(i, len(text.encode()), len(encode(text))) for i, text in supplied_texts(small)]
-    assert sorted(document_token_counts(spark, small).collect()) == [(*s, s[2] > 512) for s in sizes]
+    expected = [(*size, size[2] > 512) for size in sizes]
+    assert sorted(document_token_counts(spark, small).collect()) == expected
 
 
 @given(st.lists(st.integers(1, 20)).map(lambda lengths: sorted(lengths, reverse=True)))
@@ -79,7 +86,8 @@ def test_a_piece_must_fit_a_sequence():
 @pytest.mark.usefixtures("many_partitions")
 def test_sequences_hold_every_token_once(spark):
     texts = [*TEXTS, *((i, prose(i, 1 + i % 23)) for i in range(10, 400))]
-    pieces = cut_into_windows(documents(spark, texts), 48).selectExpr("*", "7 AS piece", "8 AS offset")
+    pieces = cut_into_windows(documents(spark, texts), 48)
+    pieces = pieces.selectExpr("*", "7 AS piece", "8 AS offset")
     placed = pack_pieces(pieces, 48, pool_size=700)
     found = Counter()
     for sequence in assemble_sequences(placed, 48, pad_id=9).collect():
