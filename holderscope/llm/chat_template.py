@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.llm.documents import restore, set_aside, text_of, with_computed
+from holderscope.llm.documents import let, restore, set_aside, text_of, with_computed
 
 ESCAPE = "\\"
 
@@ -30,7 +30,7 @@ class ChatTemplate:
     def render(self, chats: DataFrame) -> DataFrame:
         """Add the ``formatted`` text of the ``turns`` column, and its ``loss_spans``.
 
-        The spans give the ``start``, from 0, and ``length`` in characters of each text of the
+        The spans give the ``start``, from 0, and ``length`` in UTF-8 bytes of each text of the
         trained role. Null roles and texts are empty, no turns give an empty text, and null turns
         give null. Other columns are carried along unless an output has their name.
         """
@@ -44,10 +44,10 @@ class ChatTemplate:
             )
 
         def advance(so_far: Column, turn: Column) -> Column:
-            start, length = so_far["end"] + F.length(turn["head"]), F.length(turn["body"])
+            start, length = so_far["end"] + F.octet_length(turn.head), F.octet_length(turn.body)
             span = F.struct(start.alias("start"), length.alias("length"))
             spans = F.when(turn["trained"], F.array_append(so_far["spans"], span))
-            end = start + length + len(self.closing)
+            end = start + length + len(self.closing.encode())
             return F.struct(end.alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
 
         rows = with_computed(set_aside(chats), turns=F.transform("input_turns", written))
@@ -75,9 +75,11 @@ class ChatTemplate:
 
 def masked_texts(formatted: Column, spans: Column) -> Column:
     """The texts under a loss mask, unescaped."""
-    return F.transform(
-        spans, lambda span: _unescape(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
+
+    def cut(data: Column, span: Column) -> Column:
+        return _unescape(F.substring(data, span["start"] + 1, span["length"]).cast("string"))
+
+    return let(formatted.cast("binary"), lambda data: F.transform(spans, lambda s: cut(data, s)))
 
 
 def _escape(text: Column, *markers: str) -> Column:
