@@ -18,7 +18,7 @@ from holderscope.llm.quality import clean_documents
 from holderscope.llm.queries import SEQUENCE_TOKENS, alternating_weights, with_checksums
 from holderscope.llm.simhash import drop_near_duplicates
 from holderscope.session import create_session
-from holderscope.sources.storage import materialize
+from holderscope.sources.storage import materialize, release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,7 +63,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each reads the Parquet that the last one wrote."""
     docs = read_corpus(spark, folder)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+        superseded, docs = docs, materialize(stage(spark, docs, folder))
+        release(superseded)
     return docs
 
 
