@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holderscope.llm.documents import KEY, indexes, keyed, let, restore, text_of, with_computed
-from holderscope.operators.joins import lookup, totals, with_totals
+from holderscope.operators.joins import lookup, shuffle_join, totals, with_totals
 from holderscope.sources.storage import materialize, release
 
 # The next line that has a word, with the blank lines above it and any that end the text.
@@ -29,7 +29,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     suspects = _with_shared_hashes(rows, chunks)
     # Only the chunks whose hash is shared are shuffled with their bytes.
     texts = let(chunks, lambda cut: F.transform("places", lambda at: _placed(at, cut[at])))
-    nominated = materialize(lookup(rows, suspects, KEY, "inner").select(*KEY, F.inline(texts)))
+    nominated = materialize(shuffle_join(rows, suspects, KEY).select(*KEY, F.inline(texts)))
     place = F.struct(*KEY, "place")
     later = with_totals(nominated, ["chunk"], first=F.min(place)).where(place != F.col("first"))
     removed = materialize(totals(later, KEY, places=F.collect_set("place")))
@@ -41,7 +41,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
     text = F.when(F.isnull("places"), F.col("input_text")).otherwise(let(chunks, remaining))
     return restore(
-        with_computed(lookup(rows, removed, KEY), text=text),
+        with_computed(shuffle_join(rows, removed, KEY, "left"), text=text),
         text=F.col("text"),
         n_chunks_removed=F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),
         n_chars_removed=(F.length(text_of()) - F.length(text_of("text"))).cast("long"),
