@@ -16,6 +16,7 @@ from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.filings import REPORT
 from holderscope.plans.holdings import SECURITY_DATE
+from holderscope.sources.storage import materialize
 
 QUINTILES = 5
 MOMENTUM_QUARTERS = 4
@@ -36,9 +37,9 @@ def style_benchmarks(market: DataFrame) -> DataFrame:
         .select(*SECURITY_DATE, "me", "momentum")
     )
     sized = quantile_bins(sortable, "permno", "me", QUINTILES, lowest_rank)
-    sized = sized.withColumnRenamed("bin", "size_bin")
+    sized = materialize(sized.withColumnRenamed("bin", "size_bin"))
     cells = quantile_bins(sized, "permno", "momentum", QUINTILES, lowest_rank, CELL[:2])
-    earning = lookup(cells, forward_returns(market).dropna(), SECURITY_DATE, "inner")
+    earning = materialize(lookup(cells, forward_returns(market).dropna(), SECURITY_DATE, "inner"))
     benchmarks = totals(earning, CELL, benchmark=weighted_mean(F.col("next_return"), F.col("me")))
     compared = lookup_by_date(earning, benchmarks, CELL)
     return compared.select(*SECURITY_DATE, "next_return", "benchmark")
