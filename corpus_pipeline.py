@@ -1,16 +1,17 @@
 """From raw documents to packed training sequences: clean, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents`` and drop any others. An empty table stays
-empty through all of them. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+All but the last return the columns that they were given, with ``n_chars`` kept up to date. An empty
+table stays empty. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.llm.documents import read_corpus
+from holderscope.llm.documents import read_corpus, restore, set_aside
 from holderscope.llm.line_dedup import remove_repeated_chunks
 from holderscope.llm.mixing import mix_sources
 from holderscope.llm.packing import assemble_sequences, cut_into_windows, pack_pieces
@@ -20,29 +21,27 @@ from holderscope.llm.simhash import drop_near_duplicates
 from holderscope.session import create_session
 from holderscope.sources.storage import materialize, release
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass, without their failed lines. Null and empty texts go."""
-    cleaned = clean_documents(docs.select(*COLUMNS))
+    cleaned = clean_documents(_working_copy(docs))
     return _with_text(cleaned.where("kept"), F.col("clean_text"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without chunks of lines seen earlier. One that loses all its text goes."""
-    cut = remove_repeated_chunks(docs.select(*COLUMNS))
+    cut = remove_repeated_chunks(_working_copy(docs))
     return _with_text(cut.where("n_chunks_removed = 0 OR text <> ''"), F.col("text"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest id."""
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, from never to three times, under its own id."""
-    return mix_sources(docs.select(*COLUMNS), alternating_weights).documents
+    return mix_sources(docs, alternating_weights).documents
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,16 +67,21 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    return docs.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*COLUMNS)
+def _working_copy(docs: DataFrame) -> DataFrame:
+    """The id and text, beside the given columns under names that no output can replace."""
+    return set_aside(docs).selectExpr("*", "input_doc_id AS doc_id", "input_text AS text")
+
+
+def _with_text(rows: DataFrame, text: Column) -> DataFrame:
+    return restore(rows, text=text, n_chars=F.length(text).cast("long"))
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and save its padded sequences."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     pieces = run(create_session(), args.corpus)
     assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(args.output)
 
