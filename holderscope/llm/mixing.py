@@ -25,6 +25,7 @@ Weighing = Callable[[list[str | None]], Weights]
 # Other sources are labelled by a colon and their name, so the null source joins and sorts last.
 NULL_LABEL = "~"
 DOCUMENT = (*KEY, "label")
+MAX_SOURCES = 1_000_000
 POINTS_PER_CELL = 4096
 PLAN = schema_of(
     label=STRING,
@@ -67,7 +68,7 @@ def mix_sources(
     The null source is a source like any other, and one without a weight gives nothing. Null and
     empty texts have size zero and are never taken. A long text spans several blocks. Repeated rows
     lie side by side and share evenly, rounded down, what is taken of them. The result depends on
-    the rows and the seed alone. Only one row per source, as in ``weights``, reaches the driver.
+    the rows and the seed alone. One row per source is collected, and over a million are refused.
     """
     label = F.concat(F.lit(":"), F.col("input_source").cast("string"))
     rows = keyed(docs).withColumn("label", F.coalesce(label, F.lit(NULL_LABEL)))
@@ -107,7 +108,10 @@ def _plan(
     sized: DataFrame, weights: Weights | Weighing, share: float, max_epochs: int, block_size: int
 ) -> tuple[DataFrame, int]:
     """Each source's target and its span of the cumulative weights, in blocks; and their total."""
-    sources = sorted(totals(sized, ["label"], size=F.sum("size"), n_rows=F.count("*")).collect())
+    by_source = totals(sized, ["label"], size=F.sum("size"), n_rows=F.count("*"))
+    sources = by_source.orderBy("label").take(MAX_SOURCES + 1)
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"cannot weigh over {MAX_SOURCES} sources; group them first")
     names = [None if source.label == NULL_LABEL else source.label[1:] for source in sources]
     chosen = weights(names) if callable(weights) else weights
     targets = capped_targets(

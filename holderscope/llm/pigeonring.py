@@ -20,10 +20,10 @@ from pyspark.sql.types import ArrayType
 
 from holderscope.operators.joins import lookup, totals
 from holderscope.sources.schemas import BIGINT, schema_of
-from holderscope.sources.storage import literal_table, materialize
+from holderscope.sources.storage import literal_table, materialize, release
 
 ALL_BITS = -1
-# Keeps the table of chains, which is broadcast, below 100,000 rows at every depth.
+# Keeps the table of chains, which is broadcast, below a million rows at every depth.
 GREATEST_DISTANCE = 3
 CHAINS = schema_of(ring=BIGINT, free=BIGINT, prefixes=ArrayType(BIGINT))
 BUCKET = ["ring", "free", "key"]

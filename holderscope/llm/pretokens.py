@@ -139,7 +139,7 @@ class PieceTable(NamedTuple):
 
 
 class PreTokenLookup:
-    """Maps pre-tokens to ``summarize`` of their token ids. Made on the driver, used in tasks."""
+    """Maps pre-tokens to ``summarize`` of their token ids. Made once, then used in tasks."""
 
     def __init__(
         self,

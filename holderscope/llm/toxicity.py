@@ -53,9 +53,9 @@ def fit_toxicity(
     """Learn from the documents whose id is confirmed toxic, and from all as unlabelled text.
 
     ``prior`` is the share of toxic documents. The fit takes at most ``max_examples`` whole texts of
-    each kind, chosen by a hash of their id, and the driver gets at most ``max_terms`` counts of
-    each. A repeated id counts once and a null id not at all. Without any toxic example, or with a
-    prior of 0 or 1, every text scores the prior.
+    each kind, chosen by a hash of their id, and collects at most ``max_terms`` counts of each. A
+    repeated id counts once and a null id not at all. Without any toxic example, or with a prior of
+    0 or 1, every text scores the prior.
     """
 
     def sample(rows: DataFrame, toxic: bool) -> DataFrame:
@@ -78,7 +78,7 @@ def fit_toxicity(
     table = examples.orderBy("toxic", "doc_id").mapInArrow(describe, schema).toArrow()
     release(examples)
     toxic = table["toxic"].to_numpy()
-    if not (toxic.any() and 0 < prior < 1):
+    if not (0 < toxic.sum() < len(toxic) and 0 < prior < 1):
         return ToxicityModel([], np.zeros(1), _logit(np.clip(prior, 1e-9, 1 - 1e-9)))
     row = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]))
     feature, value = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))

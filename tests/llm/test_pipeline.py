@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from holderscope.llm.pretokens import load_tokenizer
 from holderscope.sources.storage import materialize
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, paragraphs, prose
+from tests.llm.samples import ODD_TEXTS, documents, paragraphs, prose
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -18,7 +18,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         (23, prose(23, 900)),
         (24, prose(23, 900).replace(" ", "  ", 1)),
     ]
-    docs, results = documents(spark, texts), []
+    docs = documents(spark, texts).selectExpr("*", "'own' AS kept", "'own' AS n_chunks_removed")
+    columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, "unused"))
         results.append(docs.collect())
@@ -28,7 +29,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         return Counter(row[0] for row in rows)
 
     for rows in (cleaned, cut, distinct, mixed):
-        assert all(list(row.asDict()) == DOCUMENTS.names for row in rows)
+        assert all(list(row.asDict()) == columns for row in rows)
+        assert all(row.kept == row.n_chunks_removed == "own" for row in rows)
         assert all(row.n_chars == len(row.text) for row in rows)
     assert set(ids(texts) - ids(cleaned)) == {20, 900, 901, 902, 903}
     assert [row.text for row in cleaned if row.doc_id == 21] == [paragraphs(21, 6)]
@@ -46,6 +48,15 @@ def test_later_stages_accept_what_the_first_would_reject(spark):
     assert kept == [0, 3, 1, 0, 3]
 
 
+def test_the_command_saves_every_token_of_a_clean_corpus(spark, tmp_path):
+    texts = [(i, paragraphs(i, 6)) for i in range(12)]
+    documents(spark, texts, ["web"]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    encoded = load_tokenizer().encode_batch([text for _, text in texts])
+    assert sum(row.n_tokens for row in sequences) == sum(len(ids) + 1 for ids in encoded)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
