@@ -40,7 +40,7 @@ def minimizer_runs(
 
 def _slice_runs(data: np.ndarray, at: int, window: int) -> tuple[np.ndarray, ...]:
     """Where in one slice the minimizer changes, and the place and hash of each new one."""
-    width = max(window // 3, 1)
+    width = max(3 * window // 8, 1)
     hashes = data[at : at + SLICE_WINDOWS + window - 1].astype(np.uint64)
     for step in doubling_steps(1, width):
         hashes = hashes[:-step] * np.uint64(pow(MULTIPLIER, step, 2**64)) + hashes[step:]

@@ -1,14 +1,15 @@
 """Ranking the suffixes of a corpus by their first bytes, through distributed prefix doubling.
 
 If all suffixes are ranked by their first h bytes, the pair of ranks at p and p + h ranks them by
-their first 2h (Manber and Myers, 1993). Each round has Spark sort those pairs and rerank, and
+their first 2h (Manber and Myers, 1993). Each pass has Spark sort those pairs and rerank, and
 discards the suffixes that have become unique (Dementiev et al., 2008).
 
-Two choices keep this far below one row per byte and round:
+Three choices keep this far below one row per byte and pass:
 
 - A group of equal prefixes takes its smallest position as its rank, which is also what
   deduplication asks of it. Along a repeated passage, position and rank then rise together.
 - A row is therefore a run: ``length`` suffixes from ``position`` on, with ranks from ``rank`` on.
+- Equal runs of one batch are sorted as one row, which lists the distances to its ``copies``.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import or_zero
 from holderscope.llm.arrays import (
     bounds_of,
     columns,
@@ -35,9 +37,11 @@ from holderscope.sources.storage import materialize, release
 
 # A position is a block's number followed by this many bits of offset.
 OFFSET_BITS = 16
+MAX_COPIES = 64
+BATCH_BYTES = 2**22
 RUN = ("position", "length", "rank")
-RUNS = "position long, length long, rank long"
-BATCH_BYTES = 2**20
+RUNS = "position long, length long, rank long, copies array<long>"
+PAIRS = "position long, length long, rank long, next_rank long, copies array<long>"
 
 # The lengths of some runs, and per suffix a row of bytes that is equal where ranks must be equal.
 SortKeys = tuple[np.ndarray, np.ndarray]
@@ -47,7 +51,7 @@ SortKeys = tuple[np.ndarray, np.ndarray]
 class PrefixDoubling:
     """The sort's settings, none of which changes its result."""
 
-    # The first round compares this many bytes directly.
+    # The first pass compares this many bytes directly.
     seed_bytes: int = 32
     # A task ranks about this many runs of one bucket at a time.
     part_runs: int = 2**14
@@ -62,23 +66,24 @@ class PrefixDoubling:
         width = min(self.seed_bytes, depth)
         runs, saved = self._rerank(_seed_runs(blocks, width), lambda rows: _seed_keys(rows, width))
         for offset in doubling_steps(width, depth):
-            pairs = materialize(_rank_pairs(runs, offset))
+            pairs = materialize(_rank_pairs(_with_each_copy(runs), offset))
             release(*saved)
             # If both halves first occur side by side, so does the whole, and the rank stands.
-            settled = F.col("next_rank") == F.col("rank") + offset
-            runs, saved = pairs.where(settled).select(*RUN), [pairs]
-            if not pairs.where(~settled).isEmpty():
-                bucket = F.xxhash64(F.shiftright("rank", OFFSET_BITS), F.expr("next_rank - rank"))
-                moved, more = self._rerank(pairs.where(~settled).withColumn("bucket", bucket), _pair_keys)
-                runs, saved = runs.union(moved), saved + more
-        runs = materialize(runs)
+            gap = F.col("next_rank") - F.col("rank")
+            runs, saved = pairs.where(gap == offset).select(*RUN, "copies"), [pairs]
+            bucket = F.xxhash64(F.shiftright("rank", OFFSET_BITS), gap)
+            unsettled = pairs.where(gap != offset).withColumn("bucket", bucket)
+            if not unsettled.isEmpty():
+                reranked, more = self._rerank(unsettled, _pair_keys)
+                runs, saved = runs.union(reranked), saved + more
+        runs = materialize(_with_each_copy(runs))
         release(*saved)
         return runs
 
     def _rerank(
         self, runs: DataFrame, keys_of: Callable[[pa.RecordBatch], SortKeys]
     ) -> tuple[DataFrame, list[DataFrame]]:
-        """Sort runs whose equal keys share a ``bucket``: the new ranks, and the tables they read."""
+        """Sort runs whose equal keys share a ``bucket``: new ranks, and the tables they read."""
         part_runs = self.part_runs
 
         def rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,25 +91,35 @@ class PrefixDoubling:
                 yield from _rank_sorted(rows, keys_of(rows), whole)
 
         stretch = F.shiftright("position", OFFSET_BITS + self.spread_bits)
-        ordered = runs.repartitionByRange("bucket", stretch).sortWithinPartitions("bucket", "position")
-        schema = f"{RUNS}, bucket long, part long, key binary"
-        ranked = materialize(ordered.mapInArrow(rank_partition, schema))
+        ranked = materialize(
+            runs.repartitionByRange("bucket", stretch)
+            .sortWithinPartitions("bucket", "position")
+            .mapInArrow(rank_partition, f"{RUNS}, bucket long, part long, key binary")
+        )
         new_runs, heads = ranked.where("key IS NULL"), ranked.where("key IS NOT NULL")
-        spread = totals(heads, ["bucket"], spread=F.min("part") < F.max("part")).where("spread")
-        spread = materialize(spread)
-        if spread.isEmpty():
-            return new_runs.select(*RUN), [ranked, spread]
-        # Each part of a spread bucket has ranked on its own. They agree through their distinct keys.
-        firsts = with_totals(lookup(heads, spread, ["bucket"], "semi"), ["key"], first=F.min("rank"))
-        corrections = firsts.where("first < rank").selectExpr("part AS part", "rank AS old", "first")
-        parts = lookup(new_runs, spread, ["bucket"], "semi").select("part", *RUN)
-        agreed = parts.groupBy("part").cogroup(corrections.groupBy("part")).applyInArrow(_correct, RUNS)
-        whole = lookup(new_runs, spread, ["bucket"], "anti").select(*RUN)
-        return whole.union(agreed), [ranked, spread]
+        several_parts = F.min("part") < F.max("part")
+        spread = materialize(totals(heads, ["bucket"], spread=several_parts).where("spread"))
+        if not spread.isEmpty():
+            new_runs = _reconcile(new_runs, heads, spread)
+        return new_runs.select(*RUN, "copies"), [ranked, spread]
+
+
+def _reconcile(runs: DataFrame, heads: DataFrame, spread: DataFrame) -> DataFrame:
+    """The parts of a spread bucket have ranked apart, and agree through their distinct keys."""
+    firsts = with_totals(lookup(heads, spread, ["bucket"], "semi"), ["key"], first=F.min("rank"))
+    corrections = firsts.where("first < rank").selectExpr("part AS part", "rank AS old", "first")
+    parts = lookup(runs, spread, ["bucket"], "semi").select("part", *RUN, "copies").groupBy("part")
+    agreed = parts.cogroup(corrections.groupBy("part")).applyInArrow(_correct, RUNS)
+    return lookup(runs, spread, ["bucket"], "anti").select(agreed.columns).union(agreed)
+
+
+def _with_each_copy(runs: DataFrame) -> DataFrame:
+    copies = runs.select(*RUN, F.explode_outer("copies").alias("distance"))
+    return copies.withColumn("position", F.col("position") + or_zero("distance")).select(*RUN)
 
 
 def _seed_runs(blocks: DataFrame, width: int) -> DataFrame:
-    """Runs of suffixes with the ``bytes`` that hold their first ``width``, bucketed by minimizer."""
+    """Runs of suffixes with the ``bytes`` that hold their first ``width``, by minimizer."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes", BATCH_BYTES):
@@ -114,9 +129,10 @@ def _seed_runs(blocks: DataFrame, width: int) -> DataFrame:
             sizes = count + width - 1
             padded = sliding_window_view(np.pad(data, (0, 2 * width)), 2 * width)[start]
             pieces = cut_bytes(padded[np.arange(2 * width) < sizes[:, None]], bounds_of(sizes))
-            yield pa.record_batch({"bucket": bucket, "position": position, "bytes": pieces})
+            runs = pa.record_batch({"bucket": bucket, "position": position, "bytes": pieces})
+            yield _gather_copies(runs, pieces)
 
-    return blocks.mapInArrow(cut, "bucket long, position long, bytes binary")
+    return blocks.mapInArrow(cut, "bucket long, position long, bytes binary, copies array<long>")
 
 
 def _seed_keys(rows: pa.RecordBatch, width: int) -> SortKeys:
@@ -127,63 +143,96 @@ def _seed_keys(rows: pa.RecordBatch, width: int) -> SortKeys:
 
 def _pair_keys(rows: pa.RecordBatch) -> SortKeys:
     length, *ranks = columns(rows, "length", "rank", "next_rank")
-    return length, np.stack([ranges(rank, length) for rank in ranks], axis=1).view(np.uint8)
+    return length, np.stack([ranges(rank, length) for rank in ranks], axis=1)
 
 
 def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
-    """Runs along which both a suffix's ``rank`` and the ``next_rank``, ``offset`` further on, rise."""
+    """Runs along which a suffix's ``rank`` and the ``next_rank``, ``offset`` further on, rise."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in sorted_groups(batches, "block", 2**OFFSET_BITS):
-            position, length, rank = _join_runs(*columns(rows, *RUN))
+            position, length, rank, _ = _join_runs(*columns(rows, *RUN, "block"))
             end, shift = position + length, rank - position
             cuts = np.sort(np.concatenate([position, end, position - offset, end - offset]))
-            start, size = cuts[:-1], np.diff(cuts)
-            own, ahead = (np.searchsorted(position, at, "right") - 1 for at in (start, start + offset))
-            both_ranked = (size > 0) & (own >= 0) & (start < end[own]) & (start + offset < end[ahead])
-            paired = [start, size, start + shift[own], start + offset + shift[ahead]]
-            yield pa.record_batch(paired, [*RUN, "next_rank"]).filter(both_ranked)
-
-    in_blocks = runs.withColumn("block", F.shiftright("position", OFFSET_BITS)).repartition("block")
-    return in_blocks.sortWithinPartitions("position").mapInArrow(pair, f"{RUNS}, next_rank long")
-
-
-def _rank_sorted(rows: pa.RecordBatch, sort_keys: SortKeys, whole: bool) -> Iterator[pa.RecordBatch]:
+            start, further, size = cuts[:-1], cuts[:-1] + offset, np.diff(cuts)
+            own, ahead = (np.searchsorted(position, at, "right") - 1 for at in (start, further))
+            both_ranked = (size > 0) & (own >= 0) & (start < end[own]) & (further < end[ahead])
+            paired = [start, size, start + shift[own], further + shift[ahead]]
+            paired = [values[both_ranked] for values in paired]
+            content = _row_bytes(np.stack(paired[1:], axis=1))
+            yield _gather_copies(pa.record_batch(paired, [*RUN, "next_rank"]), content)
+
+    return (
+        runs.withColumn("block", F.shiftright("position", OFFSET_BITS))
+        .repartition("block")
+        .sortWithinPartitions("position")
+        .mapInArrow(pair, PAIRS)
+    )
+
+
+def _gather_copies(runs: pa.RecordBatch, content: pa.Array) -> pa.RecordBatch:
+    """Let the first of several runs of equal content stand for them; a lone run has null copies."""
+    codes, position = content.dictionary_encode().indices.to_numpy(), runs["position"].to_numpy()
+    order = np.lexsort((position, codes))
+    codes, position = codes[order], position[order]
+    place = np.arange(len(codes)) - np.searchsorted(codes, codes)
+    first = np.flatnonzero(place % MAX_COPIES == 0)
+    count = np.diff(first, append=len(codes))
+    distances = (position - np.repeat(position[first], count))[np.repeat(count > 1, count)]
+    bounds = bounds_of(np.where(count > 1, count, 0))
+    copies = pa.ListArray.from_arrays(bounds, distances, mask=pa.array(count == 1))
+    return runs.take(order[first]).append_column("copies", copies)
+
+
+def _rank_sorted(
+    rows: pa.RecordBatch, sort_keys: SortKeys, whole: bool
+) -> Iterator[pa.RecordBatch]:
     """Rank whole buckets; or one part of a bucket, whose distinct keys are then given as well."""
     length, keys = sort_keys
+    row = np.repeat(np.arange(len(rows)), length)
     position = ranges(rows["position"].to_numpy(), length)
-    coded = cut_bytes(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).dictionary_encode()
+    coded = _row_bytes(keys).dictionary_encode()
     codes = coded.indices.to_numpy()
     # Codes are given in the order of first appearance, and positions rise within a bucket.
     first = position[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0]
-    kept = np.bincount(codes)[codes] > (1 if whole else 0)
-
-    def labelled(runs: tuple[np.ndarray, ...], key: pa.Array | None = None) -> pa.RecordBatch:
-        count, nothing = len(runs[0]), pa.scalar(None, pa.int64())
-        part = [nothing] * 2 if whole else [rows["bucket"][0], rows["position"][0]]
-        labels = [*(pa.repeat(value, count) for value in part), key or pa.nulls(count, pa.binary())]
-        return pa.record_batch([*runs, *labels], [*RUN, "bucket", "part", "key"])
-
-    yield labelled(_join_runs(position[kept], 1, first[codes[kept]]))
+    alone = (np.bincount(codes)[codes] == 1) & np.asarray(rows["copies"].is_null())[row]
+    kept = ~(alone & whole)
+    nothing = pa.scalar(None, pa.int64())
+    part = [nothing, nothing] if whole else [rows["bucket"][0], rows["position"][0]]
+
+    def labelled(runs: list[np.ndarray], copies: pa.Array, key: pa.Array) -> pa.RecordBatch:
+        labels = (pa.repeat(value, len(key)) for value in part)
+        names = [*RUN, "copies", "bucket", "part", "key"]
+        return pa.record_batch([*runs, copies, *labels, key], names)
+
+    *runs, source = _join_runs(position[kept], 1, first[codes[kept]], row[kept])
+    yield labelled(runs, rows["copies"].take(source), pa.nulls(len(source), pa.binary()))
     if not whole:
-        yield labelled((first, np.ones_like(first), first), coded.dictionary)
+        no_copies = pa.nulls(len(first), rows["copies"].type)
+        yield labelled([first, np.ones_like(first), first], no_copies, coded.dictionary)
 
 
 def _correct(runs: pa.Table, corrections: pa.Table) -> pa.Table:
     """Replace the ranks that one part of a bucket gave by those that hold for all parts."""
-    start, length, own_rank = columns(runs.sort_by("position"), *RUN)
+    start, length, own_rank = columns(runs, *RUN)
     old, new = columns(corrections.sort_by("old"), "old", "first")
-    rank = ranges(own_rank, length)
+    row, rank = np.repeat(np.arange(len(runs)), length), ranges(own_rank, length)
     changed = np.isin(rank, old)
     rank[changed] = new[np.searchsorted(old, rank[changed])]
-    return pa.table(list(_join_runs(ranges(start, length), 1, rank)), names=RUN)
+    *corrected, source = _join_runs(ranges(start, length), 1, rank, row)
+    return pa.table([*corrected, runs["copies"].take(source)], names=[*RUN, "copies"])
 
 
 def _join_runs(
-    position: np.ndarray, length: np.ndarray | int, rank: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join each run to the one before it, where both its positions and its ranks continue that."""
+    position: np.ndarray, length: np.ndarray | int, rank: np.ndarray, source: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Join each run to the one before it, if it has that source and continues it in both ways."""
     end, shift = position + length, rank - position
     opens = np.ones(len(position), bool)
-    opens[1:] = (position[1:] != end[:-1]) | (shift[1:] != shift[:-1])
-    return position[opens], end[np.roll(opens, -1)] - position[opens], rank[opens]
+    opens[1:] = (position[1:] != end[:-1]) | (np.diff(shift) != 0) | (np.diff(source) != 0)
+    return position[opens], end[np.roll(opens, -1)] - position[opens], rank[opens], source[opens]
+
+
+def _row_bytes(matrix: np.ndarray) -> pa.Array:
+    width = matrix.shape[1] * matrix.itemsize
+    return cut_bytes(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * width)

@@ -17,7 +17,7 @@ from holderscope.llm.arrays import flat_bytes, merge_spans, ranges, small_batche
 from holderscope.llm.documents import KEY, keyed, restore, text_of
 from holderscope.llm.minimizers import MAX_WINDOW, minimizer_runs
 from holderscope.llm.prefix_doubling import OFFSET_BITS, PrefixDoubling
-from holderscope.operators.joins import lookup, totals
+from holderscope.operators.joins import lookup, shuffle_join, totals
 from holderscope.operators.ranking import number_rows
 from holderscope.sources.storage import materialize, release
 
@@ -49,7 +49,8 @@ def remove_repeated_passages(
     blocks = materialize(_block_bytes(texts, places))
     ranks = sort.rank(blocks, min_bytes)
 
-    repeats = ranks.where("rank < position").withColumn("block", F.shiftright("position", OFFSET_BITS))
+    block = F.shiftright("position", OFFSET_BITS)
+    repeats = ranks.where("rank < position").withColumn("block", block)
     start = F.col("start") + F.col("position") % 2**OFFSET_BITS
     span = F.struct(start.alias("start"), (start + F.col("length") + min_bytes - 1).alias("end"))
     covered = totals(lookup(repeats, places, ["block"], "inner"), KEY, spans=F.collect_list(span))
@@ -59,7 +60,7 @@ def remove_repeated_passages(
     cut = F.arrow_udf(_cut_out, CUT_TEXT)(F.when(F.isnotnull("spans"), content), "spans")
     kept = F.coalesce("cut.kept", content)
     return restore(
-        lookup(rows, covered, KEY).withColumn("cut", cut),
+        shuffle_join(rows, covered, KEY, "left").withColumn("cut", cut),
         text=F.make_valid_utf8(kept.cast("string")),
         n_bytes=F.length(content).cast("long"),
         n_removed=(F.length(content) - F.length(kept)).cast("long"),
@@ -120,8 +121,8 @@ def _block_bytes(texts: DataFrame, places: DataFrame) -> DataFrame:
             yield pa.record_batch({"block": block, "bytes": pieces})
 
     wanted = totals(places, KEY, places=F.collect_list(F.struct("block", "start", "end")))
-    found = texts.dropDuplicates(list(KEY)).join(wanted, list(KEY)).select("bytes", "places")
-    return found.mapInArrow(cut, "block long, bytes binary")
+    found = texts.dropDuplicates(list(KEY)).join(wanted.hint("merge"), list(KEY))
+    return found.select("bytes", "places").mapInArrow(cut, "block long, bytes binary")
 
 
 def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.Array:
