@@ -33,7 +33,9 @@ def cut_into_windows(
     and its ``ids`` as little-endian 32-bit numbers. A null or empty text is the end id alone. Every
     row is a document of its own, even with a null or repeated id. Further columns are not read.
     """
-    encoder = PreTokenLookup(docs, load_tokenizer(tokenizer_path), _as_bytes, object)
+    tokenizer = load_tokenizer(tokenizer_path)
+    # The workers' caches alone serve here, so the texts are read only once.
+    encoder = PreTokenLookup(docs.sparkSession, tokenizer, _as_bytes, object, table_slots=1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):

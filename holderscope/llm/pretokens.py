@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from holderscope.llm.arrays import cut_bytes, flat_bytes, small_batches
+from holderscope.llm.arrays import cut_bytes, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TABLE_SLOTS = 2**18
@@ -27,10 +26,8 @@ CACHE_SLOTS = 2**20
 # A key is a piece's bytes and its length. Longer pieces are encoded whenever they occur.
 KEY_BYTES = 24
 KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-# The texts from which the broadcast table is filled: at most 32 MB.
-PILOT_TEXTS = 4096
-PILOT_TEXT_BYTES = 8192
 BATCH_BYTES = 2**20
+NO_PIECES = pa.array([], pa.binary())
 
 # Byte-level vocabularies spell a byte that is not printable as the next character from U+0100 on.
 UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -139,24 +136,28 @@ class PieceTable(NamedTuple):
 
 
 class PreTokenLookup:
-    """Maps pre-tokens to ``summarize`` of their token ids. Made once, then used in tasks."""
+    """Maps pre-tokens to ``summarize`` of their token ids. Made once, then used in tasks.
+
+    The broadcast table has ``table_slots`` slots, and is filled from the start of ``frequent``.
+    """
 
     def __init__(
         self,
-        docs: DataFrame,
+        spark: SparkSession,
         tokenizer: Tokenizer,
         summarize: Callable[[list[int]], object],
         kind: type,
+        frequent: pa.Array = NO_PIECES,
         table_slots: int = TABLE_SLOTS,
         cache_slots: int = CACHE_SLOTS,
     ) -> None:
         self._cuts = cut_table(tokenizer)
         self._summarize, self._kind, self._cache_slots = summarize, kind, cache_slots
         table = PieceTable.empty(table_slots, kind)
-        frequent = self._by_frequency(docs)[: table_slots // 2]
+        frequent = frequent[: table_slots // 2]
         table.put(frequent, self._encode(tokenizer, frequent))
         # A worker unpacks a broadcast once and keeps it, so the empty list will hold its own cache.
-        self._shared = docs.sparkSession.sparkContext.broadcast((tokenizer, tuple(table), []))
+        self._shared = spark.sparkContext.broadcast((tokenizer, tuple(table), []))
 
     def resolve(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct piece's value, every piece's index among them, and the texts' bounds."""
@@ -177,11 +178,3 @@ class PreTokenLookup:
         byte_level, texts = bool(self._cuts.any()), pieces.to_numpy(zero_copy_only=False)
         encoded = (encode_piece(tokenizer, piece, byte_level) for piece in texts)
         return np.fromiter(map(self._summarize, encoded), self._kind, len(pieces))
-
-    def _by_frequency(self, docs: DataFrame) -> pa.Array:
-        pilot = docs.select("text").where(F.octet_length("text").between(1, PILOT_TEXT_BYTES))
-        texts = pa.array((text for (text,) in pilot.take(PILOT_TEXTS)), pa.string())
-        batches = small_batches([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
-        pieces = [split_texts(batch["text"], self._cuts)[0] for batch in batches]
-        counted = pc.value_counts(pa.chunked_array(pieces, pa.binary()))
-        return counted.sort("descending", by="counts").field("values")

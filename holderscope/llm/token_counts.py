@@ -1,4 +1,4 @@
-"""Exact token counts in one map-side pass, by adding up the lengths of pre-tokens."""
+"""Exact token counts on the map side, by adding up the lengths of pre-tokens."""
 
 from collections.abc import Iterator
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from holderscope.llm.arrays import bounds_of, flat_bytes, small_batches
 from holderscope.llm.documents import ids_and_texts
+from holderscope.llm.frequent_pretokens import frequent_pretokens
 from holderscope.llm.pretokens import (
     BATCH_BYTES,
     CACHE_SLOTS,
@@ -22,6 +23,7 @@ def count_tokens(
     tokenizer_path: str | None = None,
     table_slots: int = TABLE_SLOTS,
     cache_slots: int = CACHE_SLOTS,
+    frequent: pa.Array | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer gives them.
 
@@ -29,9 +31,16 @@ def count_tokens(
     counts as that token. The two sizes bound the broadcast table and each worker's cache, and only
     affect speed. Null and empty texts count zero. Null ids and repeated rows are counted like any
     other row, and further columns are not read.
+
+    The table holds the ``frequent`` pre-tokens, which a first pass over all texts finds. Give the
+    result of :func:`frequent_pretokens` for a similar corpus to save that pass.
     """
     tokenizer = load_tokenizer(tokenizer_path)
-    lookup = PreTokenLookup(docs, tokenizer, len, np.int32, table_slots, cache_slots)
+    if frequent is None:
+        frequent = frequent_pretokens(docs, tokenizer)
+    lookup = PreTokenLookup(
+        docs.sparkSession, tokenizer, len, np.int32, frequent, table_slots, cache_slots
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holderscope.llm.frequent_pretokens import FAN_IN, frequent_pretokens
 from holderscope.llm.packing import assemble_sequences, best_fit, cut_into_windows, pack_pieces
 from holderscope.llm.pretokens import cut_table, encode_piece, load_tokenizer, split_texts
 from holderscope.llm.queries import document_token_counts, packed_pieces
@@ -63,6 +64,26 @@ def test_counts_depend_on_neither_tier(spark, name, slots):
     assert "Exchange" not in physical_plan(counts)
 
 
+@pytest.mark.parametrize("tasks", [1, 2 * FAN_IN + 1])
+def test_frequent_pre_tokens_are_found_at_the_end_of_the_last_text(spark, tasks):
+    last = prose(99, 3000) + " often" * 2000 + " also" * 500
+    texts = [*((i, prose(i, 50)) for i in range(60)), (60, None), (61, ""), (99, last)]
+    found = frequent_pretokens(documents(spark, texts).repartition(tasks), TOKENIZER, 20)
+    assert found[:2].to_pylist() == [b" often", b" also"]
+    assert len(found) <= 20
+
+
+@pytest.mark.parametrize("texts", [[], [(1, None), (2, "")]])
+def test_no_texts_have_no_frequent_pre_tokens(spark, texts):
+    assert frequent_pretokens(documents(spark, texts), TOKENIZER).to_pylist() == []
+
+
+def test_the_frequent_pre_tokens_of_another_corpus_can_be_used(spark):
+    counts = count_tokens(documents(spark, TEXTS), frequent=pa.array([b" done", b",", b" unseen"]))
+    found = Counter((row.doc_id, row.n_tokens) for row in counts.collect())
+    assert found == Counter((doc_id, len(encode(text))) for doc_id, text in TEXTS)
+
+
 def test_counts_of_supplied_documents(spark, small):
     sizes = [(i, len(text.encode()), len(encode(text))) for i, text in supplied_texts(small)]
     expected = [(*size, size[2] > 512) for size in sizes]
