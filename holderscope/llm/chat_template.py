@@ -5,7 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holderscope.llm.documents import let, restore, set_aside, text_of, with_computed
+from holderscope.llm.documents import (
+    let,
+    restore,
+    running_totals,
+    set_aside,
+    text_of,
+    with_computed,
+)
 
 ESCAPE = "\\"
 
@@ -43,19 +50,15 @@ class ChatTemplate:
                 (turn["role"] == self.trained_role).alias("trained"),
             )
 
-        def advance(so_far: Column, turn: Column) -> Column:
-            start, length = so_far["end"] + F.octet_length(turn.head), F.octet_length(turn.body)
-            span = F.struct(start.alias("start"), length.alias("length"))
-            spans = F.when(turn["trained"], F.array_append(so_far["spans"], span))
-            end = start + length + len(self.closing.encode())
-            return F.struct(end.alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
+        def span(turn: Column, end: Column) -> Column:
+            length = F.octet_length(turn["body"])
+            start = end - len(self.closing.encode()) - length
+            return F.when(turn["trained"], F.struct(start.alias("start"), length.alias("length")))
 
         rows = with_computed(set_aside(chats), turns=F.transform("input_turns", written))
         texts = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(self.closing)))
-        nothing = F.struct(F.lit(0), F.array()).cast(
-            "struct<end: int, spans: array<struct<start: int, length: int>>>"
-        )
-        spans = F.aggregate("turns", nothing, advance)["spans"]
+        ends = running_totals(F.transform(texts, lambda text: F.octet_length(text)))
+        spans = F.filter(F.zip_with("turns", ends, span), lambda found: found.isNotNull())
         rows = with_computed(rows, formatted=F.array_join(texts, ""), loss_spans=spans)
         return restore(rows, formatted=rows.formatted, loss_spans=rows.loss_spans)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holderscope.functions.numbers import or_zero
 from holderscope.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,6 +72,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_totals(values: Column) -> Column:
+    """Each integer of an array plus all before it. Every pass doubles the reach of the sums."""
+
+    def widen(sums: Column, passes: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), passes)
+        return F.transform(sums, lambda total, at: total + or_zero(F.get(sums, at - reach)))
+
+    def summed(given: Column) -> Column:
+        return F.aggregate(indexes(F.length(F.bin(F.array_size(given)))), given, widen)
+
+    return let(values, summed)
+
+
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns such that Catalyst cannot copy them into later filters and lambdas."""
     fields = [value.alias(name) for name, value in columns.items()]

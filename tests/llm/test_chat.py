@@ -101,6 +101,17 @@ def test_hostile_texts_come_back_unchanged(spark, template):
         assert formatted.count(template.opening) == formatted.count(template.closing) == len(chat)
 
 
+def test_loss_spans_of_a_conversation_with_very_many_turns(spark):
+    def turn(at):
+        role = F.when(at % 2 == 0, "user").otherwise("assistant")
+        return F.struct(role.alias("role"), F.concat(F.lit("é"), at).alias("text"))
+
+    turns = F.transform(F.sequence("id", F.lit(2**17 + 1)), turn)
+    rendered = ChatTemplate().render(spark.range(1).select(turns.alias("turns")))
+    [(masked,)] = rendered.select(masked_texts(rendered.formatted, rendered.loss_spans)).collect()
+    assert masked == [f"é{at}" for at in range(1, 2**17 + 2, 2)]
+
+
 def test_rows_are_grouped_in_a_defined_order(spark):
     rows = [
         (1, None, "user", "last"),
