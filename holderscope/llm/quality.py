@@ -151,7 +151,11 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a repeated window. Sorting keeps a long text at n log n."""
+    """How many words lie in a repeated window. Sorting keeps a long text at n log n.
+
+    Windows that differ in the hash of every second word are different. That settles most texts,
+    and only the others have their windows spelled out and compared.
+    """
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -163,12 +167,14 @@ def _repeated_words(words: Column, width: int) -> Column:
         own = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, size))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        starts = let(F.sort_array(placed), starts_of_repeats)
-        return F.when(_repeats(windows) == 0, 0).otherwise(let(starts, covered))
+    def sketch(at: Column) -> Column:
+        return F.xxhash64(*(words[at + step] for step in range(0, width, 2)))
+
+    def spelled(at: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, at + 1, size))
+        return F.struct(window.alias("words"), at.alias("start"))
 
     size = F.lit(width)
     starts = indexes(F.size(words) - width + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, size)))
-    return let(windows, count)
+    repeated = let(F.sort_array(F.transform(starts, spelled)), starts_of_repeats)
+    return F.when(_repeats(F.transform(starts, sketch)) == 0, 0).otherwise(let(repeated, covered))

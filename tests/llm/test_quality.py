@@ -95,3 +95,9 @@ def test_on_supplied_documents(spark, medium):
     outcomes = Counter((good, row.kept) for row, good in judged if not row.base_failed)
     assert outcomes[1, False] <= 0.005 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
+
+
+def test_windows_that_agree_only_in_every_second_word_are_no_repeats(spark):
+    texts = [(1, " ".join(f"and w{at}" for at in range(40))), (2, "and w " * 40)]
+    rows = clean_documents(documents(spark, texts)).select("doc_id", "n_repeat_words").collect()
+    assert sorted(rows) == [(1, 0), (2, 80)]
