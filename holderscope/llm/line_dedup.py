@@ -1,7 +1,7 @@
-"""Removing runs of lines that the corpus repeats, found by content-defined chunking.
+"""Removing runs of lines that the corpus repeats, found by a window that slides over the lines.
 
-Chunk boundaries depend only on the lines around them. A repeated passage is therefore cut in the
-same places wherever it stands, and an inserted line disturbs only the chunks next to it.
+A chunk starts at every line, so chunks overlap and depend on nothing but their own lines. A
+repeated passage is therefore found from its first line to its last, whatever stands around it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ LINE = r"\G(?:\A|\n)(\s*+\S[^\n]*+(?:\s*+\z)?)"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Remove from ``text`` each chunk of two or more lines that also occurs earlier in the corpus.
+    """Remove from ``text`` each run of ``window`` or more lines that also occurs earlier.
 
-    Earlier means under a smaller ``doc_id`` or further up in the same text, so exactly one copy of
-    each chunk stays. Hashes only nominate chunks; their bytes decide. Adds ``n_chunks_removed`` and
-    ``n_chars_removed``. A text that is null, empty or a single line of any length is left as it is,
-    and one that loses all its chunks becomes empty. For ids, repeated rows and further columns, see
+    Earlier means under a smaller ``doc_id`` or further up in the same text, so the first copy of a
+    line always stays. Hashes only nominate chunks; their bytes decide. Blank lines are not
+    compared, and go with the line below them, or with the last line if they end the text.
+
+    Adds ``n_chunks_removed``, which counts overlapping chunks each, and ``n_chars_removed``. A text
+    that is null, empty or a single line of any length is left as it is, and one that loses all its
+    lines becomes empty. For ids, repeated rows and further columns, see
     :mod:`holderscope.llm.documents`.
     """
     rows = keyed(docs)
@@ -35,11 +38,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     removed = materialize(totals(later, KEY, places=F.collect_set("place")))
     release(suspects, nominated)
 
-    def remaining(cut: Column) -> Column:
-        kept = F.array_except(indexes(F.size(cut)), "places")
-        return F.concat_ws("\n", F.transform(kept, lambda at: cut[at]))
+    def remaining(lines: Column) -> Column:
+        covered = F.flatten(F.transform("places", lambda at: F.sequence(at, at + window - 1)))
+        kept = F.array_except(indexes(F.size(lines)), covered)
+        return F.concat_ws("\n", F.transform(kept, lambda at: lines[at]))
 
-    text = F.when(F.isnull("places"), F.col("input_text")).otherwise(let(chunks, remaining))
+    shortened = let(spaced_lines(text_of()), remaining)
+    text = F.when(F.isnull("places"), F.col("input_text")).otherwise(shortened)
     return restore(
         with_computed(shuffle_join(rows, removed, KEY, "left"), text=text),
         text=F.col("text"),
@@ -49,40 +54,18 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
-    """The text's chunks, which give it back when joined by line breaks; none for a single line.
-
-    A chunk ends where the rolling hash of the last ``window`` line hashes has a local minimum. Two
-    minima are never adjacent, so a chunk has at least two lines, and three on average.
-    """
-
-    def rolling(hashes: Column) -> Column:
-        def at_line(value: Column, at: Column) -> Column:
-            for back in range(1, window):
-                earlier = F.coalesce(F.get(hashes, at - back), F.lit(0))
-                value = value.bitwiseXOR(_rotate(earlier, back))
-            return value
+    """Every ``window`` consecutive lines of the text, in order and without its blank lines."""
 
-        return F.transform(hashes, at_line)
+    def slide(lines: Column) -> Column:
+        starts = indexes(F.size(lines) - window + 1)
+        return F.transform(starts, lambda at: F.concat_ws("\n", F.slice(lines, at + 1, window)))
 
-    def edges(rolled: Column) -> Column:
-        def follows_minimum(at: Column) -> Column:
-            return F.get(rolled, at - 1) < F.least(F.get(rolled, at - 2), F.get(rolled, at))
+    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), slide)
 
-        inner = F.filter(indexes(F.size(rolled) - 1), lambda at: (at > 1) & follows_minimum(at))
-        return F.concat(F.array(F.lit(0)), inner, F.array(F.size(rolled)))
 
-    def cut(lines: Column) -> Column:
-        def between(edge: Column) -> Column:
-            return F.transform(
-                indexes(F.size(edge) - 1),
-                lambda at: F.concat_ws("\n", F.slice(lines, edge[at] + 1, edge[at + 1] - edge[at])),
-            )
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        chunks = let(let(let(hashes, rolling), edges), between)
-        return F.when(F.size(lines) > 1, chunks).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(LINE), 1), cut)
+def spaced_lines(text: Column) -> Column:
+    """The lines that have a word, with their blank lines. Line breaks join them into the text."""
+    return F.regexp_extract_all(text, F.lit(LINE), 1)
 
 
 def chunk_hash(chunk: Column) -> Column:
@@ -103,7 +86,3 @@ def _with_shared_hashes(rows: DataFrame, chunks: Column) -> DataFrame:
 
 def _placed(place: Column, chunk: Column) -> Column:
     return F.struct(place.alias("place"), chunk.alias("chunk"))
-
-
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holderscope.llm import line_dedup
 from holderscope.llm.documents import text_of
-from holderscope.llm.line_dedup import line_chunks, remove_repeated_chunks
+from holderscope.llm.line_dedup import line_chunks, remove_repeated_chunks, spaced_lines
 from holderscope.llm.queries import deduplicated_lines
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -14,6 +14,7 @@ from tests.llm.samples import (
     in_order,
     paragraphs,
     prose,
+    split_words,
     supplied_texts,
 )
 
@@ -34,20 +35,34 @@ def chunks_of(spark, texts):
     return dict(documents(spark, texts).select("doc_id", line_chunks(text_of("text"))).collect())
 
 
-def by_brute_force(spark, texts):
-    chunks, seen, results = chunks_of(spark, texts), set(), {}
+def texts_left(spark, texts):
+    return dict(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text").collect())
+
+
+def by_brute_force(texts, window=2):
+    first, results = {}, {}
     for doc_id, text in in_order(texts):
-        kept = [chunk for chunk in dict.fromkeys(chunks[doc_id]) if chunk not in seen]
-        seen.update(kept)
-        removed = len(chunks[doc_id]) - len(kept)
+        lines = (text or "").split("\n")
+        worded = [at for at, line in enumerate(lines) if split_words(line)]
+        edges = [0, *(at + 1 for at in worded[:-1]), len(lines)]
+        gone, removed = set(), 0
+        for start in range(len(worded) - window + 1):
+            chunk = tuple(lines[at] for at in worded[start : start + window])
+            owner, place = first.setdefault(chunk, (doc_id, start))
+            if owner != doc_id or place < start:
+                gone.update(range(edges[start], edges[start + window]))
+                removed += 1
+        kept = [line for at, line in enumerate(lines) if at not in gone]
         results[doc_id] = "\n".join(kept) if removed else text, removed
     return results
 
 
 def test_chunks_have_several_lines_and_survive_a_shift(spark):
     chunks = chunks_of(spark, TEXTS)
+    lines = dict(documents(spark, TEXTS).select("doc_id", spaced_lines(text_of("text"))).collect())
     for doc_id, text in TEXTS:
-        assert "\n".join(chunks[doc_id]) in (text, "")
+        assert "\n".join(lines[doc_id]) == (text if split_words(text) else "")
+        assert len(chunks[doc_id]) == len(lines[doc_id][1:])
         assert all(sum(bool(line.strip()) for line in c.split("\n")) > 1 for c in chunks[doc_id])
     assert len(chunks[1]) > 8
     assert all(set(chunks[1][2:-1]) <= set(chunks[shifted]) for shifted in range(2, 7))
@@ -58,16 +73,36 @@ def test_only_the_first_copy_of_a_chunk_stays(spark, monkeypatch, hashes_collide
     if hashes_collide:
         monkeypatch.setattr(line_dedup, "chunk_hash", lambda chunk: F.length(chunk) % 2)
     rows = remove_repeated_chunks(documents(spark, TEXTS)).collect()
-    expected = by_brute_force(spark, TEXTS)
+    expected = by_brute_force(TEXTS)
     assert len(rows) == len(TEXTS)
     assert all((row.text, row.n_chunks_removed) == expected[row.doc_id] for row in rows)
     assert_carried(rows)
     lost = {row.doc_id: row.n_chars_removed for row in rows if row.n_chars_removed}
     assert set(lost) == {2, 3, 4, 5, 6, 11, 14}
-    assert lost[2] > 0.7 * len(PASSAGE)
+    assert lost[2] == len(PASSAGE) + 1
     assert expected[11][0] == ""
 
 
+@pytest.mark.parametrize("length", range(2, 7))
+def test_a_short_passage_goes_whole_wherever_it_stands(spark, length):
+    passage = paragraphs(1, length)
+    around = {i: (paragraphs(i, i % 5), paragraphs(50 + i, i % 4)) for i in range(2, 22)}
+    texts = [(i, "\n".join(filter(None, (a, passage, b)))) for i, (a, b) in around.items()]
+    expected = {i: "\n".join(filter(None, parts)) for i, parts in around.items()}
+    assert texts_left(spark, [(1, passage), *texts]) == {1: passage, **expected}
+
+
+def test_blank_lines_do_not_hide_a_passage(spark):
+    texts = [(1, "a\nb"), (2, "c\n\n \na\nb\n\nd"), (3, "\na\n\t\nb\n\n"), (4, "e\n\na\n\nf\n")]
+    assert texts_left(spark, texts) == {**dict(texts), 2: "c\n\nd", 3: ""}
+
+
+def test_a_wider_window_spares_shorter_passages(spark):
+    texts = [(1, "a\nb\nc"), (2, "d\na\nb\ne"), (3, "f\na\nb\nc\ng")]
+    rows = remove_repeated_chunks(documents(spark, texts), 3).select("doc_id", "text").collect()
+    assert dict(rows) == {**dict(texts), 3: "f\ng"}
+
+
 def test_different_texts_under_one_id_are_different_documents(spark):
     texts = [(1, PASSAGE), (2, PASSAGE), (2, paragraphs(2, 40)), (None, PASSAGE)]
     rows = remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text").collect()
@@ -80,4 +115,4 @@ def test_no_documents(spark):
 
 def test_on_supplied_documents(spark, small):
     found = {row.doc_id: row[1:3] for row in deduplicated_lines(spark, small).collect()}
-    assert found == by_brute_force(spark, supplied_texts(small))
+    assert found == by_brute_force(supplied_texts(small))
