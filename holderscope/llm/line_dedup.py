@@ -18,9 +18,10 @@ LINE = r"\G(?:\A|\n)(\s*+\S[^\n]*+(?:\s*+\z)?)"
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Remove from ``text`` each run of ``window`` or more lines that also occurs earlier.
 
-    Earlier means under a smaller ``doc_id`` or further up in the same text, so the first copy of a
-    line always stays. Hashes only nominate chunks; their bytes decide. Blank lines are not
-    compared, and go with the line below them, or with the last line if they end the text.
+    Earlier means under a smaller ``doc_id`` or wholly further up in the same text, so the first
+    copy of a line always stays, and a long run of one line shrinks to ``window`` lines. Hashes only
+    nominate chunks; their bytes decide. Blank lines are not compared, and go with the line below
+    them, or with the last line if they end the text.
 
     Adds ``n_chunks_removed``, which counts overlapping chunks each, and ``n_chars_removed``. A text
     that is null, empty or a single line of any length is left as it is, and one that loses all its
@@ -33,8 +34,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     # Only the chunks whose hash is shared are shuffled with their bytes.
     texts = let(chunks, lambda cut: F.transform("places", lambda at: _placed(at, cut[at])))
     nominated = materialize(shuffle_join(rows, suspects, KEY).select(*KEY, F.inline(texts)))
-    place = F.struct(*KEY, "place")
-    later = with_totals(nominated, ["chunk"], first=F.min(place)).where(place != F.col("first"))
+    copies = with_totals(nominated, ["chunk"], first=F.min(F.struct(*KEY, "place")))
+    # In a run of one line, a copy can overlap the first, and removing it would cut into that one.
+    later = copies.where(F.struct(*KEY, (F.col("place") - window).alias("place")) >= F.col("first"))
     removed = materialize(totals(later, KEY, places=F.collect_set("place")))
     release(suspects, nominated)
 

@@ -49,7 +49,7 @@ def by_brute_force(texts, window=2):
         for start in range(len(worded) - window + 1):
             chunk = tuple(lines[at] for at in worded[start : start + window])
             owner, place = first.setdefault(chunk, (doc_id, start))
-            if owner != doc_id or place < start:
+            if owner != doc_id or place + window <= start:
                 gone.update(range(edges[start], edges[start + window]))
                 removed += 1
         kept = [line for at, line in enumerate(lines) if at not in gone]
@@ -97,6 +97,14 @@ def test_blank_lines_do_not_hide_a_passage(spark):
     assert texts_left(spark, texts) == {**dict(texts), 2: "c\n\nd", 3: ""}
 
 
+def test_a_run_of_one_line_keeps_exactly_its_first_chunk(spark):
+    def run(copies):
+        return "\n".join([prose(1, 12)] * copies)
+
+    texts = [(1, run(100)), (2, f"a\n{run(101)}\nb"), (3, "c\nd\n" * 50 + "e"), (4, "f\nf\nf")]
+    assert texts_left(spark, texts) == {1: run(2), 2: "a\nb", 3: "c\nd\ne", 4: "f\nf\nf"}
+
+
 def test_a_wider_window_spares_shorter_passages(spark):
     texts = [(1, "a\nb\nc"), (2, "d\na\nb\ne"), (3, "f\na\nb\nc\ng")]
     rows = remove_repeated_chunks(documents(spark, texts), 3).select("doc_id", "text").collect()
