@@ -1,13 +1,15 @@
 """The dense part of each quarter's network of holdings."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.networks.graph import DIRECTIONS, NODE, HoldingGraph, weighted_links
-from holderscope.operators.joins import lookup, totals
+from holderscope.networks.graph import NODE, Block, HoldingGraph, weighted_links
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.sources.storage import materialize, release
+from holderscope.sources.schemas import BIGINT
 
 CORE_DEGREE = 5
 
@@ -15,21 +17,18 @@ CORE_DEGREE = 5
 def dense_core(graph: HoldingGraph, min_degree: int = CORE_DEGREE) -> DataFrame:
     """The largest set of nodes in which each has at least ``min_degree`` links to the others.
 
-    Nodes with too few links are peeled off until none is left. A pass follows only the links of
-    the nodes just removed, and the links themselves are never rewritten.
+    Nodes with too few links are peeled off until none is left: each side in turn counts its links
+    to nodes that still have enough.
     """
-    nodes = graph.nodes.selectExpr("node", *NODE, "degree AS core_degree", "degree AS full_degree")
-    weak = F.col("core_degree") < min_degree
-    outward, inward = (graph.links.select(*direction) for direction in DIRECTIONS)
-    neighbours = outward.union(inward).toDF("node", "neighbour")
-    while not nodes.where(weak).isEmpty():
-        cut = lookup(neighbours, nodes.where(weak), ["node"], "semi")
-        lost = totals(cut, [F.col("neighbour").alias("node")], lost=F.count("*"))
-        remaining = lookup(nodes.where(~weak), lost, ["node"]).fillna(0, "lost")
-        remaining = remaining.withColumn("core_degree", F.col("core_degree") - F.col("lost"))
-        superseded, nodes = nodes, materialize(remaining.drop("lost"))
-        release(superseded)
-    return nodes.drop("node")
+
+    def recount(block: Block, previous: np.ndarray, neighbours: np.ndarray, _: list) -> tuple:
+        degrees = block.sums(neighbours >= min_degree)
+        return degrees, degrees != previous
+
+    start = graph.start(lambda block: block.degrees)
+    nodes = graph.settle(start, partial(HoldingGraph.update, respond=recount), BIGINT)
+    core = nodes.where(F.col("value") >= min_degree)
+    return core.selectExpr(*NODE, "value AS core_degree", "degree AS full_degree")
 
 
 def holding_network_core(

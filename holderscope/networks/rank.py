@@ -2,7 +2,7 @@
 
 Managers and securities are updated in turn, and each update is over-relaxed. On a two-sided graph
 the best relaxation factor is known (Young, 1954), and at the usual damping it needs about a third
-of the passes of plain iteration. A quarter is swept until a sweep moves none of its securities'
+of the passes of plain iteration. A quarter is swept until a sweep moves none of its managers'
 scores by more than the relative tolerance.
 
 The unknowns are levels: a node's score, scaled to average one, per unit of its strength. That is
@@ -11,19 +11,18 @@ what a node sends along each dollar of a link, so one weight serves both directi
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.functions.numbers import all_present
-from holderscope.networks.graph import DIRECTIONS, NODE, HoldingGraph, weighted_links
-from holderscope.operators.joins import lookup, totals, with_date_totals
+from holderscope.networks.graph import NODE, Block, HoldingGraph, Response, weighted_links
+from holderscope.operators.joins import with_date_totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.sources.storage import materialize, release
-
-SWEEPS_PER_CHECK = 4
+from holderscope.sources.schemas import DOUBLE
+from holderscope.sources.storage import release
 
 
 @dataclass(frozen=True)
@@ -44,61 +43,26 @@ class PageRank:
 
     def scores(self, valued: DataFrame) -> DataFrame:
         """The ``score`` of every manager and security; a quarter's scores sum to one."""
-        graph = moving = HoldingGraph.of(weighted_links(valued))
-        levels = graph.nodes.select("node", (1 / F.col("strength")).alias("level"))
-        unsettled = F.abs(F.col("level") - F.col("previous")) > self.tolerance * F.col("level")
-        settled, saved = [], []
-        while True:
-            superseded, saved = saved, [materialize(self._sweep(moving, levels))]
-            release(*superseded)
-            nodes = moving.nodes.join(saved[0], "node")
-            verdicts = totals(nodes, ["rdate"], unsettled=F.max(unsettled)).collect()
-            dates = [row.rdate for row in verdicts if row.unsettled]
-            goes_on = F.col("rdate").isin(dates)
-            if not dates:
-                break
-            if len(dates) < len(verdicts):
-                settled.append(materialize(nodes.where(~goes_on)))
-                moving = HoldingGraph(graph.nodes.where(goes_on), graph.links.where(goes_on))
-            levels = saved[0]
-        sized = with_date_totals(reduce(DataFrame.union, settled, nodes), node_count=F.count("*"))
-        score = F.col("level") * F.col("strength") / F.col("node_count")
+        links = weighted_links(valued)
+        graph = HoldingGraph.of(links)
+        release(links)
+        relax = _over_relaxed(self.damping, self.relaxation, self.tolerance)
+        start = graph.start(lambda block: 1 / block.strengths)
+        levels = graph.settle(start, partial(HoldingGraph.update, respond=relax), DOUBLE)
+        sized = with_date_totals(levels, node_count=F.count("*"))
+        score = F.col("value") * F.col("strength") / F.col("node_count")
         return sized.select(*NODE, score.alias("score"))
 
-    def _sweep(self, graph: HoldingGraph, levels: DataFrame) -> DataFrame:
-        """The graph's levels a few sweeps on, with those before the last update as ``previous``."""
-        steps = [self._update_terms(graph, *direction) for direction in DIRECTIONS]
-        for terms in steps * SWEEPS_PER_CHECK:
-            levels = totals(
-                lookup(terms, levels.select("node", "level"), ["node"], "inner"),
-                [F.col("target").alias("node")],
-                level=F.expr("(sum(factor * level) + max(base)) / max(strength)"),
-                previous=F.expr("max(level) FILTER (WHERE strength IS NOT NULL)"),
-            )
-        return levels
-
-    def _update_terms(self, graph: HoldingGraph, sender: str, receiver: str) -> DataFrame:
-        """One side's update, as rows that add ``factor * level + base`` of a node to a target.
-
-        Every node also has a term for itself, so an update reads the levels only once and
-        several updates chain into one plan, in which the links are shuffled only once.
-        """
-        step = F.when(F.col("node_type") == receiver, self.relaxation).otherwise(0)
-        along_links = graph.links.select(
-            F.col(sender).alias("node"),
-            F.col(receiver).alias("target"),
-            (self.relaxation * self.damping * F.col("weight")).alias("factor"),
-        )
-        own = graph.nodes.select(
-            "node",
-            F.col("node").alias("target"),
-            ((1 - step) * F.col("strength")).alias("factor"),
-            (step * (1 - self.damping)).alias("base"),
-            "strength",
-        )
-        terms = along_links.unionByName(own, allowMissingColumns=True)
-        # Spark infers this filter for some uses only, and reuses a shuffle only if all are alike.
-        return terms.where(all_present("node", "target"))
+
+def _over_relaxed(damping: float, relaxation: float, tolerance: float) -> Response:
+    """The update of a block's levels, in which only a change beyond the tolerance is a move."""
+
+    def respond(block: Block, previous: np.ndarray, neighbours: np.ndarray, _: list) -> tuple:
+        scores = 1 - damping + damping * block.sums(block.weights * neighbours)
+        levels = previous + relaxation * (scores / block.strengths - previous)
+        return levels, np.abs(levels - previous) > tolerance * levels
+
+    return respond
 
 
 def holding_network_rank(
