@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from holderscope.networks import graph
+from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
 from tests.sample_data import frame, quarter
-from tests.test_networks import VALUED, assert_solves_page_rank
+from tests.test_networks import VALUED, assert_good_peers, assert_solves_page_rank
 from tests.test_plans import NO_BROADCASTS
 
 
@@ -57,3 +58,10 @@ def test_rank_sweeps_shuffle_only_the_values_of_nodes(network, writes, five_bloc
     _, *sweeps, _ = writes.values()
     assert len(sweeps[-1]) == 2 * graph.SWEEPS_PER_CHECK
     assert all(carrying(shuffles, "sender") == shuffles for shuffles in sweeps)
+
+
+def test_the_peer_search_shuffles_no_row_per_pair(network, writes):
+    found = find_peers(network, block_rows=60)
+    assert_good_peers(found, network.toPandas())
+    assert_same_rows(found, find_peers(network))
+    assert not any(carrying(shuffles, "neighbour_mgrno") for shuffles in writes.values())
