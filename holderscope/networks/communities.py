@@ -6,17 +6,19 @@ networks". Modularity discounts the links that chance would give, so a security
 holds pulls nobody together.
 """
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.operators.joins import lookup, lookup_by_date, totals, with_totals
+from holderscope.networks.graph import Block, HoldingGraph, one_side
+from holderscope.operators.blocks import Arrays, runs
+from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.filings import REPORT
 from holderscope.plans.holdings import HOLDING, SECURITY_DATE
-from holderscope.sources.storage import materialize, release
+from holderscope.sources.schemas import BIGINT
+from holderscope.sources.storage import materialize
 
 COMMUNITY = ("rdate", "community")
 
@@ -28,46 +30,53 @@ def detect_communities(holdings: DataFrame) -> DataFrame:
     modularity or, in a tie, the label. The result depends only on the holdings, not on their order
     or partitioning.
     """
-    links = holdings.select(*HOLDING)
-    # A min-hash of the portfolio: two managers start together as often as their securities agree.
-    start = F.min(F.xxhash64("permno"))
-    managers = materialize(totals(links, REPORT, degree=F.count("*"), community=start))
-    securities = totals(links, SECURITY_DATE, degree=F.count("*"), community=start)
-    settled, goes_on = [], F.lit(True)
-    while True:
-        active, superseded = links.where(goes_on), (securities, managers)
-        securities = _move(active, securities, "permno", managers, "mgrno")
-        managers = _move(active, managers, "mgrno", securities, "permno")
-        release(*superseded)
-        verdicts = totals(managers, ["rdate"], moved=F.max("moved")).collect()
-        dates = [row.rdate for row in verdicts if row.moved]
-        goes_on = F.col("rdate").isin(dates)
-        if not dates:
-            break
-        if len(dates) < len(verdicts):
-            settled.append(materialize(managers.where(~goes_on)))
-    release(securities)
-    members = reduce(DataFrame.union, settled, managers)
+    # Securities go by their hashes here, which differ for any two 64-bit numbers.
+    graph = HoldingGraph.of(holdings.select(*REPORT, F.xxhash64("permno").alias("permno")))
+    hashes = graph.start(lambda block: block.ids, sender="security")
+    nodes = graph.settle(graph.update(hashes, "manager", _min_hash, _reach), _move, BIGINT)
+    members = one_side(nodes, "manager", "value", "rdate").withColumnRenamed("manager", "community")
     named = with_totals(members, COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
     return named.select("rdate", "mgrno", F.col("name").alias("community"), "community_size")
 
 
-def _move(
-    links: DataFrame, movers: DataFrame, mover: str, anchors: DataFrame, anchor: str
-) -> DataFrame:
+def _move(graph: HoldingGraph, state: DataFrame, side: str) -> DataFrame:
     """Put each node of one side where it has the most links beyond those expected by chance."""
-    labelled = lookup(links, anchors, ["rdate", anchor])
-    votes = totals(labelled, [*COMMUNITY, mover], votes=F.count("*"))
-    options = lookup(votes, movers.withColumnRenamed("community", "present"), ["rdate", mover])
-    options = lookup(options, totals(anchors, COMMUNITY, reach=F.sum("degree")), COMMUNITY)
-    options = lookup_by_date(options, totals(anchors, ["rdate"], link_count=F.sum("degree")))
+    return graph.update(state, side, _best_communities, _reach)
+
+
+def _min_hash(block: Block, previous: np.ndarray, hashes: np.ndarray, _: list) -> tuple:
+    """A min-hash of the portfolio: two managers start together as often as their holdings agree."""
+    labels = np.minimum.reduceat(hashes, np.cumsum(block.degrees) - block.degrees)
+    return labels, labels != previous
+
+
+def _reach(block: Block, labels: np.ndarray) -> Arrays:
+    """The number of links that end in each community, as far as one block knows."""
+    return _sum_by_label(labels, block.degrees)
+
+
+def _sum_by_label(labels: np.ndarray, links: np.ndarray) -> Arrays:
+    distinct, places = np.unique(labels, return_inverse=True)
+    return {"labels": distinct, "links": np.bincount(places, links).astype(np.int64)}
+
+
+def _best_communities(
+    block: Block, previous: np.ndarray, neighbours: np.ndarray, reaches: list[Arrays]
+) -> tuple[np.ndarray, np.ndarray]:
+    parts = {name: np.concatenate([part[name] for part in reaches]) for name in reaches[0]}
+    labels, reach = _sum_by_label(**parts).values()
+    voters = np.repeat(np.arange(len(block.ids)), block.degrees)
+    ballots = np.sort(voters * len(labels) + np.searchsorted(labels, neighbours))
+    distinct, votes = runs(ballots)
+    node, option = np.divmod(ballots[distinct], len(labels))
     # Whole numbers, so that a tie is always seen as one.
-    gain = F.expr("votes::DECIMAL(18) * link_count - degree::DECIMAL(18) * reach")
-    best = F.max(F.struct(gain, "community"))["community"]
-    moved = best != F.max("present")
-    return materialize(
-        totals(options, ["rdate", mover], degree=F.max("degree"), community=best, moved=moved)
-    )
+    link_count = int(reach.sum())
+    exact = np.int64 if int(block.degrees.max()) * link_count < 2**63 else object
+    gain = votes.astype(exact) * link_count - block.degrees.astype(exact)[node] * reach[option]
+    starts = runs(node)[0]
+    is_best = gain == np.maximum.reduceat(gain, starts)[node]
+    best = labels[np.maximum.reduceat(np.where(is_best, option, 0), starts)]
+    return best, best != previous
 
 
 def ownership_by_community(valued: DataFrame, members: DataFrame) -> DataFrame:

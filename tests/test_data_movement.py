@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from holderscope.networks import graph
+from holderscope.networks.communities import detect_communities
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
 from tests.compare import assert_same_rows, physical_plan
@@ -65,3 +66,10 @@ def test_the_peer_search_shuffles_no_row_per_pair(network, writes):
     assert_good_peers(found, network.toPandas())
     assert_same_rows(found, find_peers(network))
     assert not any(carrying(shuffles, "neighbour_mgrno") for shuffles in writes.values())
+
+
+def test_communities_shuffle_no_links_and_ignore_the_number_of_blocks(network, writes, request):
+    members = detect_communities(network).toArrow()
+    assert not any(carrying(shuffles, "mgrno", "permno") for shuffles in writes.values())
+    request.getfixturevalue("five_blocks")
+    assert_same_rows(detect_communities(network), members)
