@@ -6,11 +6,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from holderscope import Build
+from holderscope.catalog import jobs
 from holderscope.networks import graph
 from holderscope.networks.communities import detect_communities
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, defined, physical_plan
 from tests.sample_data import frame, quarter
 from tests.test_networks import VALUED, assert_good_peers, assert_solves_page_rank
 from tests.test_plans import NO_BROADCASTS
@@ -73,3 +75,17 @@ def test_communities_shuffle_no_links_and_ignore_the_number_of_blocks(network, w
     assert not any(carrying(shuffles, "mgrno", "permno") for shuffles in writes.values())
     request.getfixturevalue("five_blocks")
     assert_same_rows(detect_communities(network), members)
+
+
+def test_saving_holdings_shuffles_their_market_values_once(spark, messy, writes):
+    saved = jobs()["adjusted_holdings"](spark, messy)
+    [shuffles] = writes.values()
+    assert len(carrying(shuffles, "shares")) == 3
+    assert len(carrying(shuffles, "shares", "me")) == 1
+    assert_same_rows(saved, defined("adjusted_holdings", messy))
+
+
+def test_valuing_holdings_takes_no_shuffle_of_its_own(spark, messy, configure):
+    configure(NO_BROADCASTS)
+    valued = Build.from_folder(spark, messy).valued.drop("weight")
+    assert len(carrying(exchanges(valued), "shares(_adj)?")) == 3
