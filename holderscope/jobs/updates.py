@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from holderscope.functions.numbers import all_present
 from holderscope.jobs.outputs import OutputFolder
 from holderscope.operators.changes import changed_rows, label_changes
-from holderscope.operators.joins import lookup, mark_matches
+from holderscope.operators.joins import lookup, lookup_by_date, mark_matches, totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.classes import MANAGER_YEAR
 from holderscope.plans.filings import REPORT, filing_calendar, reports
-from holderscope.plans.holdings import SECURITY_DATE, assign_to_reports
+from holderscope.plans.holdings import SECURITY_DATE, holdings_in_buckets
 from holderscope.sources.class_file import class_file_load
 from holderscope.sources.saved_table import SavedTable
-from holderscope.sources.schemas import CALENDAR, MANAGER_CLASSES, REPORTS
+from holderscope.sources.schemas import MANAGER_CLASSES, REPORTS
 from holderscope.sources.storage import materialize, new_folder
 from holderscope.sources.tables import SourceFolder, read_table
 
-CALENDAR_FACTS = ("first_report", "last_report", "num_inst")
+FLAGS = ("first_report", "last_report")
+CALENDAR_FACTS = (*FLAGS, "num_inst")
 LAST_PUBLISHED = date(2024, 12, 31)
 DELIVERY_CUTOFFS = (LAST_PUBLISHED, date(2025, 6, 30))
 
@@ -41,7 +42,7 @@ class HoldingsLedger:
 
     def start(self, build: Build) -> None:
         """Begin anew from a full build."""
-        self.holdings.replace(build.holdings)
+        self.holdings.replace(build.holdings_to_save, gathered=True)
         self.reports.replace(reports(build.tables["filings"]))
 
     def merge(self, delivery: Build) -> None:
@@ -53,21 +54,34 @@ class HoldingsLedger:
         delivered = reports(delivery.tables["filings"])
         known = self.reports.read()
         current = filing_calendar(reports(known.unionByName(delivered)), delivery.period)
-        calendar = mark_matches(current, known, REPORTS.names, "vintage_known")
         previous = filing_calendar(known, delivery.period)
-        calendar = materialize(mark_matches(calendar, previous, CALENDAR.names, "unchanged"))
+        changed = lookup(current, previous, [*REPORTS.names, *FLAGS], "anti")
+        changed = materialize(mark_matches(changed, known, REPORTS.names, "vintage_known"))
+        # A date's number of filers changes only along with one of its reports.
+        filers = totals(changed, ["rdate"], filers=F.max("num_inst"))
 
         def merged(saved: DataFrame) -> DataFrame:
-            # Joining on the vintage too drops the rows of a report whose earlier vintage came late.
-            kept = calendar.where("vintage_known")
-            restated = lookup(saved.drop(*CALENDAR_FACTS), kept, REPORTS.names, "inner")
-            new_reports = calendar.where("NOT vintage_known")
-            return restated.unionByName(assign_to_reports(delivery.vintage_holdings, new_reports))
+            new_reports = changed.where("NOT vintage_known").drop("vintage_known")
+            added = holdings_in_buckets(delivery.positions, new_reports, delivery.quoted_codes)
+            return _restate(saved, changed, filers).unionByName(added)
 
-        self.holdings.revise(calendar.where("NOT unchanged"), merged)
+        self.holdings.revise(changed, merged)
         self.reports.revise(delivered, lambda saved: reports(saved.unionByName(delivered)))
 
 
+def _restate(saved: DataFrame, changed: DataFrame, filers: DataFrame) -> DataFrame:
+    """Saved holdings with their reports' new flags and filer counts.
+
+    Only the changed reports are joined, so a small delivery does not shuffle a large table. The
+    rows of a report whose vintage is new, because an earlier one came late, are dropped.
+    """
+    news = changed.select(*REPORT, F.struct("vintage_known", *FLAGS).alias("news"))
+    joined = lookup_by_date(lookup(saved, news, REPORT), filers)
+    facts = {name: F.coalesce(f"news.{name}", name) for name in FLAGS}
+    restated = joined.withColumns({**facts, "num_inst": F.coalesce("filers", "num_inst")})
+    return restated.where("news IS NULL OR news.vintage_known").select(saved.columns)
+
+
 def extend_panel(table: SavedTable, build: Build) -> None:
     """Bring a saved panel up to the build's longer period, saving only new and revised rows.
 
@@ -136,7 +150,17 @@ def holdings_vintage_upsert(
     before = materialize(ledger.holdings.read().select(*REPORT, *CALENDAR_FACTS).distinct())
     for delivery in later:
         ledger.merge(delivery)
-    return label_changes(before, ledger.holdings.read(), REPORT, CALENDAR_FACTS)
+    saved = ledger.holdings.read()
+    labels = label_changes(before, saved.select(before.columns).distinct(), REPORT, CALENDAR_FACTS)
+    return _with_report_labels(saved, materialize(labels.select(*REPORT, "change_type")))
+
+
+def _with_report_labels(holdings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each report's ``change_type``: its date's usual one, unless it is an exception."""
+    usual = totals(labels, ["rdate"], usual=F.mode("change_type", deterministic=True))
+    exceptions = lookup_by_date(labels, usual).where("change_type <> usual").drop("usual")
+    labelled = lookup(lookup_by_date(holdings, usual), materialize(exceptions), REPORT)
+    return labelled.selectExpr(*holdings.columns, "coalesce(change_type, usual) AS change_type")
 
 
 def panel_period_extension(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrameWriter
 
 from holderscope import Build
 from holderscope.catalog import jobs
+from holderscope.jobs import updates
+from holderscope.jobs.outputs import OutputFolder
 from holderscope.networks import graph
 from holderscope.networks.communities import detect_communities
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
 from tests.compare import assert_same_rows, defined, physical_plan
-from tests.sample_data import frame, quarter
+from tests.sample_data import COMMON, frame, quarter, write_sources
 from tests.test_networks import VALUED, assert_good_peers, assert_solves_page_rank
 from tests.test_plans import NO_BROADCASTS
 
@@ -89,3 +91,27 @@ def test_valuing_holdings_takes_no_shuffle_of_its_own(spark, messy, configure):
     configure(NO_BROADCASTS)
     valued = Build.from_folder(spark, messy).valued.drop("weight")
     assert len(carrying(exchanges(valued), "shares(_adj)?")) == 3
+
+
+def test_a_late_report_joins_only_changed_reports_to_the_holdings(spark, tmp_path, monkeypatch):
+    q1, q2, q3 = map(quarter, (1, 2, 3))
+    filings = [(n, day, day) for n in range(20) for day in (q1, q2)] + [(77, q2, q2), (77, q1, q3)]
+    sources = write_sources(
+        tmp_path / "sources",
+        market_monthly=[(1, day, 5, 2, 1, 1, *COMMON) for day in (q1, q2, q3)],
+        id_history=[(1, "A")],
+        filings=filings,
+        positions=[(mgrno, fdate, "A", 5) for mgrno, _, fdate in filings],
+    )
+    build = Build.from_folder(spark, sources)
+    ledger = updates.HoldingsLedger(OutputFolder(spark, str(tmp_path / "output")))
+    ledger.start(updates.vintages_between(build, None, q2))
+    sizes, save = [], updates.materialize
+    monkeypatch.setattr(updates, "materialize", lambda new: sizes.append(new.count()) or save(new))
+    delivery = updates.vintages_between(build, q2, None)
+    with monkeypatch.context() as cut_off:
+        cut_off.setitem(vars(ledger.reports), "revise", lambda *_: None)
+        ledger.merge(delivery)
+    ledger.merge(delivery)
+    assert sizes == [2, 2]
+    assert_same_rows(ledger.holdings.read(), defined("adjusted_holdings", sources))
