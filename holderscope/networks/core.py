@@ -36,4 +36,4 @@ def holding_network_core(
 ) -> DataFrame:
     """Each quarter's managers with five or more securities that have five or more such holders."""
     links = weighted_links(Build.from_folder(spark, folder, period).valued)
-    return dense_core(HoldingGraph.of(links))
+    return dense_core(HoldingGraph.of(links.drop("weight")))

@@ -12,11 +12,12 @@ from holderscope.jobs import updates
 from holderscope.jobs.outputs import OutputFolder
 from holderscope.networks import graph
 from holderscope.networks.communities import detect_communities
+from holderscope.networks.core import dense_core
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
 from tests.compare import assert_same_rows, defined, physical_plan
 from tests.sample_data import COMMON, frame, quarter, write_sources
-from tests.test_networks import VALUED, assert_good_peers, assert_solves_page_rank
+from tests.test_networks import VALUED, assert_good_peers, assert_is_core, assert_solves_page_rank
 from tests.test_plans import NO_BROADCASTS
 
 
@@ -115,3 +116,9 @@ def test_a_late_report_joins_only_changed_reports_to_the_holdings(spark, tmp_pat
     ledger.merge(delivery)
     assert sizes == [2, 2]
     assert_same_rows(ledger.holdings.read(), defined("adjusted_holdings", sources))
+
+
+def test_peeling_shuffles_only_the_values_of_nodes(network, writes, five_blocks):
+    links = network.drop("value_usd")
+    assert_is_core(dense_core(graph.HoldingGraph.of(links), 3), links.collect(), 3)
+    assert all(carrying(shuffles, "sender") == shuffles for shuffles in writes.values())
