@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holderscope.functions.measures import ownership_ratio
 from holderscope.functions.numbers import sum_if
 from holderscope.operators.joins import lookup, totals
+from holderscope.operators.ranking import number_rows
 from holderscope.operators.selection import first_per_key
 from holderscope.operators.timeseries import as_of_join
 from holderscope.period import DEFAULT_PERIOD, Period
@@ -18,32 +19,46 @@ from holderscope.plans.classes import (
     class_column,
     classified,
 )
-from holderscope.plans.holdings import HOLDING, SECURITY_DATE
+from holderscope.plans.holdings import SECURITY_DATE
 from holderscope.plans.market import outstanding
 from holderscope.plans.panel import on_market_spine
 from holderscope.sources.schemas import MANAGER_TRAITS, REPORTS
+from holderscope.sources.storage import materialize
 from holderscope.sources.tables import read_table
 
 # The subtotals of the value report, in the order of their grouping ids, and what each splits by.
 BREAKDOWNS = {"type_tqi": ("type", "tqi"), "type": ("type",), "tqi": ("tqi",), "total": ()}
 
 
-def split_by_trait(held: DataFrame, market: DataFrame, classes: DataFrame) -> DataFrame:
+def split_by_trait(build: Build) -> DataFrame:
     """Owners and ownership ratio for every code of each of the nine manager traits.
 
-    As in the panel, a manager listed twice adds its shares twice; it is still one owner.
+    As in the panel, a manager listed twice adds its shares twice; it is still one owner. A holding
+    carries its manager's codes as a list of numbers, and becomes a row per code only after the
+    last shuffle.
     """
-    codes = classes.unpivot(MANAGER_YEAR, MANAGER_TRAITS, "trait", "trait_code").dropna()
-    listings = totals(codes, codes.columns, listings=F.count("*"))
+    trait = ["trait", "trait_code"]
+    codes = build.tables["manager_classes"].unpivot(MANAGER_YEAR, MANAGER_TRAITS, *trait).dropna()
+    names = materialize(number_rows(codes.select(trait).distinct(), trait, "number"))
+    listings = totals(lookup(codes, names, trait), [*MANAGER_YEAR, "number"], times=F.count("*"))
+    listed = F.sort_array(F.collect_list(F.struct("number", "times")))
+    profiles = totals(listings, MANAGER_YEAR, listed=listed).select(
+        *MANAGER_YEAR,
+        F.col("listed.number").cast("array<int>").alias("numbers"),
+        F.when(F.array_max("listed.times") > 1, F.col("listed.times")).alias("repeats"),
+    )
+    held = build.held_under(by_report_year(build.calendar, profiles, "inner"))
+    sized = lookup(held.drop("tso"), outstanding(build.market), SECURITY_DATE, "inner")
     by_code = totals(
-        by_report_year(held.select(*HOLDING, "shares_adj"), listings, "inner"),
-        [*SECURITY_DATE, "trait", "trait_code"],
+        sized.select("*", F.posexplode("numbers").alias("place", "number")),
+        [*SECURITY_DATE, "number"],
         owner_count=F.count("*"),
-        shares=F.sum(F.col("shares_adj") * F.col("listings")),
+        shares=F.sum(F.col("shares_adj") * F.coalesce(F.get("repeats", "place"), F.lit(1))),
+        tso=F.max("tso"),
     )
-    sized = lookup(by_code, outstanding(market), SECURITY_DATE, "inner")
     io_ratio = ownership_ratio("shares").alias("io_ratio")
-    return sized.select(*SECURITY_DATE, "trait", "trait_code", "owner_count", io_ratio)
+    named = lookup(by_code, names, ["number"])
+    return named.select(*SECURITY_DATE, *trait, "owner_count", io_ratio)
 
 
 def carry_classes_forward(calendar: DataFrame, classes: DataFrame) -> DataFrame:
@@ -112,8 +127,7 @@ def ownership_by_manager_trait(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Ownership by institution type, trading class, investment style and tax sensitivity."""
-    build = Build.from_folder(spark, folder, period)
-    return split_by_trait(build.held, build.market, build.tables["manager_classes"])
+    return split_by_trait(Build.from_folder(spark, folder, period))
 
 
 def class_ratios_carried_forward(

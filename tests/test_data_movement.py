@@ -122,3 +122,8 @@ def test_peeling_shuffles_only_the_values_of_nodes(network, writes, five_blocks)
     links = network.drop("value_usd")
     assert_is_core(dense_core(graph.HoldingGraph.of(links), 3), links.collect(), 3)
     assert all(carrying(shuffles, "sender") == shuffles for shuffles in writes.values())
+
+
+def test_holdings_are_not_shuffled_once_per_trait(spark, messy):
+    shuffles = exchanges(jobs()["ownership_by_manager_trait"](spark, messy))
+    assert not carrying(shuffles, "permno", "(trait_code|number)")
