@@ -2,6 +2,7 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,6 +16,7 @@ from holderscope.networks.communities import detect_communities
 from holderscope.networks.core import dense_core
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
+from holderscope.operators import set_similarity
 from tests.compare import assert_same_rows, defined, physical_plan
 from tests.sample_data import COMMON, frame, quarter, write_sources
 from tests.test_networks import VALUED, assert_good_peers, assert_is_core, assert_solves_page_rank
@@ -127,3 +129,11 @@ def test_peeling_shuffles_only_the_values_of_nodes(network, writes, five_blocks)
 def test_holdings_are_not_shuffled_once_per_trait(spark, messy):
     shuffles = exchanges(jobs()["ownership_by_manager_trait"](spark, messy))
     assert not carrying(shuffles, "permno", "(trait_code|number)")
+
+
+def test_sets_that_are_too_small_to_match_are_dropped_first(spark, writes):
+    rows = [(quarter(1), owner, x) for owner in range(30) for x in range(3 if owner < 2 else 2)]
+    members = frame(spark, "rdate date, id bigint, item bigint", rows)
+    found = set_similarity.similar_sets(members, "id", "item", Fraction(1, 8), 3)
+    assert found.collect() == [(quarter(1), 0, 1, 3, 3, 1.0)]
+    assert max(spark.read.parquet(path).count() for path in writes) == 6
