@@ -1,5 +1,7 @@
 """Trades inferred from consecutive holdings, and what they say about managers and securities."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ MIN_TRADERS = 5
 CHURN_QUARTERS = 4
 
 
-def _paired_shares(held: DataFrame) -> DataFrame:
+def _paired_shares(held: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """``shares_before`` and ``shares_now`` of whatever is held at either end of a quarter."""
     shares = at_quarter_ends(held).withColumnRenamed("shares_adj", "shares")
-    paired = pair_with_previous_quarter(shares, ["mgrno", "permno"], "shares")
+    paired = pair_with_previous_quarter(shares, ["mgrno", "permno"], "shares", together)
     return paired.fillna(0, ["shares_before", "shares_now"])
 
 
@@ -60,7 +62,7 @@ def measure_turnover(held: DataFrame, market: DataFrame) -> DataFrame:
     )
     before, now, price = F.col("shares_before"), F.col("shares_now"), F.col("price")
     sums = totals(
-        lookup(_paired_shares(held), prices, SECURITY_DATE),
+        lookup(_paired_shares(held, SECURITY_DATE), prices, SECURITY_DATE),
         REPORT,
         bought_usd=sum_if(now > before, price * (now - before)),
         sold_usd=sum_if(now < before, price * (before - now)),
@@ -160,7 +162,7 @@ def position_changes(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Every manager's quarterly trades, inferred from its split-adjusted holdings."""
-    return infer_trades(Build.from_folder(spark, folder, period).held)
+    return infer_trades(Build.from_folder(spark, folder, period).held_by_position)
 
 
 def manager_turnover(
@@ -202,4 +204,4 @@ def investor_horizon(
 
 def holding_spells(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The holding periods of every manager in every security."""
-    return find_spells(Build.from_folder(spark, folder, period).held)
+    return find_spells(Build.from_folder(spark, folder, period).held_by_position)

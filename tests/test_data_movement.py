@@ -137,3 +137,10 @@ def test_sets_that_are_too_small_to_match_are_dropped_first(spark, writes):
     found = set_similarity.similar_sets(members, "id", "item", Fraction(1, 8), 3)
     assert found.collect() == [(quarter(1), 0, 1, 3, 3, 1.0)]
     assert max(spark.read.parquet(path).count() for path in writes) == 6
+
+
+def test_turnover_pairs_and_prices_positions_in_one_shuffle(spark, messy, configure):
+    configure(NO_BROADCASTS)
+    turnover = jobs()["manager_turnover"](spark, messy)
+    assert len(carrying(exchanges(turnover), "mgrno", "permno")) == 3
+    assert_same_rows(turnover, defined("manager_turnover", messy))
