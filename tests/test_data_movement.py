@@ -144,3 +144,8 @@ def test_turnover_pairs_and_prices_positions_in_one_shuffle(spark, messy, config
     turnover = jobs()["manager_turnover"](spark, messy)
     assert len(carrying(exchanges(turnover), "mgrno", "permno")) == 3
     assert_same_rows(turnover, defined("manager_turnover", messy))
+
+
+def test_a_whole_run_shuffles_the_holdings_market_values_once(spark, messy, tmp_path, writes):
+    jobs()["ownership_full_run"](spark, messy, output=str(tmp_path))
+    assert len(carrying(writes[f"{tmp_path}/adjusted_holdings"], "shares", "me")) == 1
