@@ -126,4 +126,4 @@ def dropped_position_shares(
 
 def position_spikes(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Holdings that leap for one quarter: the likely unit errors behind ratios above one."""
-    return find_spikes(Build.from_folder(spark, folder, period).held)
+    return find_spikes(Build.from_folder(spark, folder, period).held_by_position)

@@ -92,4 +92,4 @@ def position_exit_prediction(
 ) -> DataFrame:
     """The chance that each recent holding is closed by the next quarter, and whether it was."""
     build = Build.from_folder(spark, folder, period)
-    return predict_exits(exit_examples(build.held, build.market))
+    return predict_exits(exit_examples(build.held_by_position, build.market))

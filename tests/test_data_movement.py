@@ -149,3 +149,9 @@ def test_turnover_pairs_and_prices_positions_in_one_shuffle(spark, messy, config
 def test_a_whole_run_shuffles_the_holdings_market_values_once(spark, messy, tmp_path, writes):
     jobs()["ownership_full_run"](spark, messy, output=str(tmp_path))
     assert len(carrying(writes[f"{tmp_path}/adjusted_holdings"], "shares", "me")) == 1
+
+
+def test_exits_are_found_in_the_shuffle_that_compares_lines(spark, messy, writes):
+    jobs()["position_exit_prediction"](spark, messy)
+    histories, *_ = writes.values()
+    assert len(carrying(histories, "shares(_adj)?")) == 3
