@@ -14,7 +14,7 @@ from holderscope.operators.timeseries import previous_quarter, quarters_around
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
 from holderscope.plans.filings import REPORT
-from holderscope.plans.holdings import HOLDING, SECURITY_DATE
+from holderscope.plans.holdings import SECURITY_DATE
 from holderscope.sources.storage import materialize
 
 FLOW_QUARTERS = 8
@@ -117,6 +117,5 @@ def security_fragility(
 ) -> DataFrame:
     """How exposed each security is to forced trading, given its holders' money flows."""
     build = Build.from_folder(spark, folder, period)
-    valued = materialize(build.valued.select(*HOLDING, "value_usd", "stake"))
-    flows = implied_flows(valued, forward_returns(build.market))
-    return measure_fragility(valued, flows, period.start)
+    flows = implied_flows(build.valued, forward_returns(build.market))
+    return measure_fragility(build.valued, flows, period.start)

@@ -155,3 +155,9 @@ def test_exits_are_found_in_the_shuffle_that_compares_lines(spark, messy, writes
     jobs()["position_exit_prediction"](spark, messy)
     histories, *_ = writes.values()
     assert len(carrying(histories, "shares(_adj)?")) == 3
+
+
+def test_fragility_saves_no_copy_of_the_holdings(spark, messy, writes):
+    name = "security_fragility"
+    assert_same_rows(jobs()[name](spark, messy), defined(name, messy))
+    assert not writes
