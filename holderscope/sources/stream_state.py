@@ -1,7 +1,7 @@
 """What a stream remembers, as Parquet in buckets, so that a batch costs what it touches."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holderscope.sources.saved_table import PART, SavedTable, quarter_label
+from holderscope.operators.joins import totals
+from holderscope.sources.saved_table import PART, SavedTable, buckets_per_quarter, quarter_label
 from holderscope.sources.storage import Location, literal_table
 
-# A session's shuffle partitions are sized for a whole table, of which a quarter is a small part.
-QUARTERS_PER_TABLE = 16
-
 
 @dataclass(frozen=True, eq=False)
 class StreamState:
@@ -37,8 +35,25 @@ class StreamState:
         """All rows as of the last batch."""
         return self._scan(self._last_record()["sides"])
 
+    def keep_greatest(self, arrived: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """A :meth:`merge` that leaves one row per key, with the greatest of each other column.
+
+        The shuffle that brings a key's rows together also gathers each bucket for saving.
+        """
+        greatest = {name: F.max(name) for name in self.schema.names if name not in keys}
+
+        def combine(saved: DataFrame) -> DataFrame:
+            rows = saved.unionByName(arrived).withColumn(PART, self.bucket()).repartition(PART)
+            return totals(rows, [PART, *keys], **greatest) if greatest else rows.distinct()
+
+        return self.merge(arrived, combine, batch_id, gathered=True)
+
     def merge(
-        self, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+        self,
+        arrived: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int,
+        gathered: bool = False,
     ) -> DataFrame:
         """Replace the buckets that rows have arrived for by ``combine`` of their saved rows.
 
@@ -53,7 +68,7 @@ class StreamState:
             sides |= {name: 1 - sides.get(name, 1) for name in touched}
             side = bucket.isin([name for name in touched if sides[name]]).cast("int")
             folders = SavedTable(self.spark, self.path, self.schema, F.concat_ws("-", bucket, side))
-            folders.replace_partitions(combine(saved))
+            folders.replace_partitions(combine(saved), gathered)
             record |= {"batch": batch_id, "file": 1 - record["file"]}
             self._record_file(record["file"]).write_text(json.dumps(record))
         return self._scan({name: sides[name] for name in touched})
@@ -65,7 +80,7 @@ class StreamState:
 
     def _last_record(self) -> dict:
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = self.buckets or -(-partitions // (QUARTERS_PER_TABLE if self.day else 1))
+        buckets = self.buckets or (buckets_per_quarter(self.spark) if self.day else partitions)
         records = [{"batch": -1, "file": 1, "buckets": buckets, "sides": {}}]
         for file in map(self._record_file, (0, 1)):
             # A record that a stop cut short does not count, and the other one is still there.

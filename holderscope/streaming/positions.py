@@ -14,11 +14,10 @@ from holderscope.plans.filings import VINTAGE, dated_filings
 from holderscope.plans.holdings import (
     HOLDING,
     SECURITY_DATE,
-    adjusted_lines,
-    assign_to_reports,
     counted,
     is_valid_position,
     quote_codes,
+    report_holdings,
     usable_positions,
 )
 from holderscope.sources.batch_log import BatchLog
@@ -165,14 +164,10 @@ class LiveOwnership(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         factors, calendar = self._lookups
-        lines = adjusted_lines(usable_positions(batch, self.static.period), factors)
-        arrived = materialize(counted(assign_to_reports(lines, calendar)).select(HELD_SHARES.names))
-
-        def merged(saved: DataFrame) -> DataFrame:
-            return totals(saved.unionByName(arrived), HOLDING, shares_adj=F.max("shares_adj"))
-
+        holdings = report_holdings(usable_positions(batch, self.static.period), calendar, factors)
+        arrived = materialize(counted(holdings).select(HELD_SHARES.names))
         sums = totals(
-            self.state.merge(arrived, merged, batch_id),
+            self.state.keep_greatest(arrived, HOLDING, batch_id),
             SECURITY_DATE,
             numowners=F.count("*"),
             io_total=F.sum("shares_adj"),

@@ -17,6 +17,7 @@ from holderscope.networks.core import dense_core
 from holderscope.networks.peers import find_peers
 from holderscope.networks.rank import PageRank
 from holderscope.operators import set_similarity
+from holderscope.streaming import positions as streams
 from tests.compare import assert_same_rows, defined, physical_plan
 from tests.sample_data import COMMON, frame, quarter, write_sources
 from tests.test_networks import VALUED, assert_good_peers, assert_is_core, assert_solves_page_rank
@@ -161,3 +162,10 @@ def test_fragility_saves_no_copy_of_the_holdings(spark, messy, writes):
     name = "security_fragility"
     assert_same_rows(jobs()[name](spark, messy), defined(name, messy))
     assert not writes
+
+
+def test_live_ownership_merges_and_saves_in_one_shuffle(spark, messy, tmp_path, writes):
+    build = Build.from_folder(spark, messy)
+    job = streams.LiveOwnership(spark, str(tmp_path), build)
+    job.apply(build.tables["positions"], 0)
+    assert len(writes[job.state.path]) == 1
