@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from holderscope.functions.measures import concentration
 from holderscope.functions.numbers import square
-from holderscope.operators.joins import lookup, totals
+from holderscope.operators.joins import totals
 from holderscope.plans.build import Build
 from holderscope.plans.filings import VINTAGE, dated_filings
 from holderscope.plans.holdings import (
@@ -54,7 +54,7 @@ class PositionIntake(StreamJob):
     """Saves each distinct valid position once, however late it is redelivered.
 
     Invalid rows go to a quarantine. Redeliveries are recognised in the saved positions themselves:
-    a batch reads the buckets of its managers and quarters, and compares only with its own vintages.
+    a batch reads only the buckets of its managers and quarters, and shuffles them once.
     """
 
     sources = ("positions",)
@@ -66,18 +66,12 @@ class PositionIntake(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.where(~is_valid_position()), batch_id)
-        arrived = batch.where(is_valid_position())
-
-        def merged(saved: DataFrame) -> DataFrame:
-            comparable = lookup(saved, arrived.select(*VINTAGE).distinct(), VINTAGE, "semi")
-            return saved.unionByName(arrived.distinct().join(comparable, POSITIONS.names, "anti"))
-
-        self.state.merge(arrived, merged, batch_id)
+        self.state.keep_greatest(batch.where(is_valid_position()), POSITIONS.names, batch_id)
 
     def read(self) -> DataFrame:
         """The lines, distinct codes and shares saved per manager and vintage."""
         return totals(
-            self.state.read(),
+            self.state.read().repartition(*VINTAGE),
             VINTAGE,
             line_count=F.count("*"),
             cusip_count=F.count_distinct("cusip"),

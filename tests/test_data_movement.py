@@ -169,3 +169,11 @@ def test_live_ownership_merges_and_saves_in_one_shuffle(spark, messy, tmp_path,
     job = streams.LiveOwnership(spark, str(tmp_path), build)
     job.apply(build.tables["positions"], 0)
     assert len(writes[job.state.path]) == 1
+
+
+def test_intake_drops_redeliveries_and_saves_in_one_shuffle(spark, messy, tmp_path, writes):
+    job = streams.PositionIntake(spark, str(tmp_path))
+    for batch_id in (0, 1):
+        job.apply(Build.from_folder(spark, messy).tables["positions"], batch_id)
+    assert len(writes[job.state.path]) == 1
+    assert_same_rows(job.read(), defined("intake_summary", messy))
