@@ -78,7 +78,7 @@ def profit_weights(valued: DataFrame) -> DataFrame:
 
 def top_holders(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The ten largest institutional holders of every security and report date."""
-    return rank_holders(Build.from_folder(spark, folder, period).held)
+    return rank_holders(Build.from_folder(spark, folder, period).held_by_position)
 
 
 def blockholder_summary(
