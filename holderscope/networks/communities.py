@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holderscope.networks.graph import Block, HoldingGraph, one_side
-from holderscope.operators.blocks import Arrays, runs
+from holderscope.networks.graph import Block, HoldingGraph, added, one_side
+from holderscope.operators.blocks import runs
 from holderscope.operators.joins import lookup, totals, with_totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
@@ -32,8 +32,8 @@ def detect_communities(holdings: DataFrame) -> DataFrame:
     """
     # Securities go by their hashes here, which differ for any two 64-bit numbers.
     graph = HoldingGraph.of(holdings.select(*REPORT, F.xxhash64("permno").alias("permno")))
-    hashes = graph.start(lambda block: block.ids, sender="security")
-    nodes = graph.settle(graph.update(hashes, "manager", _min_hash, _reach), _move, BIGINT)
+    hashes = graph.start(lambda block: block.ids, "security", lambda _, ids: ids)
+    nodes = graph.settle(graph.update(hashes, "manager", _min_hash, _reach), _move, BIGINT, _reach)
     members = one_side(nodes, "manager", "value", "rdate").withColumnRenamed("manager", "community")
     named = with_totals(members, COMMUNITY, name=F.min("mgrno"), community_size=F.count("*"))
     return named.select("rdate", "mgrno", F.col("name").alias("community"), "community_size")
@@ -44,38 +44,36 @@ def _move(graph: HoldingGraph, state: DataFrame, side: str) -> DataFrame:
     return graph.update(state, side, _best_communities, _reach)
 
 
-def _min_hash(block: Block, previous: np.ndarray, hashes: np.ndarray, _: list) -> tuple:
-    """A min-hash of the portfolio: two managers start together as often as their holdings agree."""
-    labels = np.minimum.reduceat(hashes, np.cumsum(block.degrees) - block.degrees)
+def _min_hash(block: Block, previous: np.ndarray, hashes: np.ndarray, all_hashes: list) -> tuple:
+    """A min-hash of the portfolio: two managers start together as often as their holdings agree.
+
+    A label is that hash's place among those of its quarter, which is shorter and sorts alike.
+    """
+    least = np.minimum.reduceat(hashes, np.cumsum(block.degrees) - block.degrees)
+    labels = sum(np.searchsorted(part, least) for part in all_hashes).astype(np.int32)
     return labels, labels != previous
 
 
-def _reach(block: Block, labels: np.ndarray) -> Arrays:
+def _reach(block: Block, labels: np.ndarray) -> np.ndarray:
     """The number of links that end in each community, as far as one block knows."""
-    return _sum_by_label(labels, block.degrees)
-
-
-def _sum_by_label(labels: np.ndarray, links: np.ndarray) -> Arrays:
-    distinct, places = np.unique(labels, return_inverse=True)
-    return {"labels": distinct, "links": np.bincount(places, links).astype(np.int64)}
+    return np.bincount(labels, block.degrees).astype(np.int64)
 
 
 def _best_communities(
-    block: Block, previous: np.ndarray, neighbours: np.ndarray, reaches: list[Arrays]
+    block: Block, previous: np.ndarray, neighbours: np.ndarray, reaches: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    parts = {name: np.concatenate([part[name] for part in reaches]) for name in reaches[0]}
-    labels, reach = _sum_by_label(**parts).values()
+    reach = added(reaches)
     voters = np.repeat(np.arange(len(block.ids)), block.degrees)
-    ballots = np.sort(voters * len(labels) + np.searchsorted(labels, neighbours))
+    ballots = np.sort(voters * len(reach) + neighbours)
     distinct, votes = runs(ballots)
-    node, option = np.divmod(ballots[distinct], len(labels))
+    node, option = np.divmod(ballots[distinct], len(reach))
     # Whole numbers, so that a tie is always seen as one.
     link_count = int(reach.sum())
     exact = np.int64 if int(block.degrees.max()) * link_count < 2**63 else object
     gain = votes.astype(exact) * link_count - block.degrees.astype(exact)[node] * reach[option]
     starts = runs(node)[0]
     is_best = gain == np.maximum.reduceat(gain, starts)[node]
-    best = labels[np.maximum.reduceat(np.where(is_best, option, 0), starts)]
+    best = np.maximum.reduceat(np.where(is_best, option, 0), starts).astype(np.int32)
     return best, best != previous
 
 
@@ -104,7 +102,8 @@ def manager_community_members(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The community to which each manager belongs in each quarter."""
-    return detect_communities(_stakes(spark, folder, period))
+    valued = Build.from_folder(spark, folder, period).valued
+    return detect_communities(materialize(valued.select(*HOLDING)))
 
 
 def manager_communities(
