@@ -18,8 +18,9 @@ from holderscope.plans.market import priced
 def describe_portfolios(valued: DataFrame) -> DataFrame:
     """Size, value, concentration and block holdings of each manager's portfolio per quarter."""
     value = F.sum("value_usd")
+    # A portfolio is spread thinly over many tasks, so its partial sums would outweigh its rows.
     whole = totals(
-        valued,
+        valued.repartition(*REPORT),
         REPORT,
         holding_count=F.count("*"),
         portfolio_value=value,

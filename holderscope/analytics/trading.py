@@ -22,10 +22,10 @@ MIN_TRADERS = 5
 CHURN_QUARTERS = 4
 
 
-def _paired_shares(held: DataFrame, together: Sequence[str] = ()) -> DataFrame:
-    """``shares_before`` and ``shares_now`` of whatever is held at either end of a quarter."""
-    shares = at_quarter_ends(held).withColumnRenamed("shares_adj", "shares")
-    paired = pair_with_previous_quarter(shares, ["mgrno", "permno"], "shares", together)
+def _paired_shares(held: DataFrame, *others: str, together: Sequence[str] = ()) -> DataFrame:
+    """``shares_before`` and ``shares_now`` of quarter-end holdings, and other columns likewise."""
+    shares, position = held.withColumnRenamed("shares_adj", "shares"), ["mgrno", "permno"]
+    paired = pair_with_previous_quarter(shares, position, *others, "shares", together=together)
     return paired.fillna(0, ["shares_before", "shares_now"])
 
 
@@ -45,25 +45,37 @@ def infer_trades(held: DataFrame) -> DataFrame:
         .when(now < before, "decreased")
         .otherwise("unchanged")
     )
-    return lookup(_paired_shares(held), comparable, REPORT, "inner").select(
+    return lookup(_paired_shares(at_quarter_ends(held)), comparable, REPORT, "inner").select(
         *REPORT, "permno", before, now, trade_type.alias("trade_type")
     )
 
 
+def _trading_prices(market: DataFrame) -> DataFrame:
+    """The ``price`` for the trades of each security and quarter, and that of the next quarter."""
+    served = F.posexplode(F.array(*(quarter_end("qdate", shift) for shift in (-1, 0, 1))))
+    quotes = market.where(F.col("p") > 0).repartition("permno")
+    later, now, before = (F.max(F.when(F.col("age") == age, F.col("p"))) for age in range(3))
+    return totals(
+        quotes.select("permno", served.alias("age", "rdate"), "p"),
+        SECURITY_DATE,
+        price=F.coalesce(now, before),
+        next_price=F.coalesce(later, now),
+    )
+
+
 def measure_turnover(held: DataFrame, market: DataFrame) -> DataFrame:
     """Dollars bought and sold, their ratio to the mean portfolio, and the share of holdings closed.
 
     Both ends of a quarter are valued at one price, the later if known, so that price moves alone
-    cause no turnover.
+    cause no turnover. Holdings are priced where they lie, then paired and summed in one shuffle by
+    manager and year.
     """
-    quotes = market.where(F.col("p") > 0).select("permno", F.col("qdate").alias("rdate"), "p")
-    prices = pair_with_previous_quarter(quotes, ["permno"], "p").select(
-        *SECURITY_DATE, F.coalesce("p_now", "p_before").alias("price")
-    )
-    before, now, price = F.col("shares_before"), F.col("shares_now"), F.col("price")
+    priced = lookup(at_quarter_ends(held), _trading_prices(market), SECURITY_DATE)
+    before, now = F.col("shares_before"), F.col("shares_now")
+    price = F.coalesce("price_now", "next_price_before")
     sums = totals(
-        lookup(_paired_shares(held, SECURITY_DATE), prices, SECURITY_DATE),
-        REPORT,
+        _paired_shares(priced, "price", "next_price", together=["mgrno"]),
+        [*REPORT, "year"],
         bought_usd=sum_if(now > before, price * (now - before)),
         sold_usd=sum_if(now < before, price * (before - now)),
         mean_value=F.sum(price * (before + now) / 2),
