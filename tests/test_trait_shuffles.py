@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from holderscope.catalog import jobs
+from holderscope.models import manager_styles
 from tests.compare import assert_same_rows, defined
 from tests.test_data_movement import carrying, exchanges
 from tests.test_plans import NO_BROADCASTS
@@ -18,3 +21,15 @@ def test_traits_shuffle_no_partial_sums_of_portfolios(spark, messy, configure):
     traits = jobs()["manager_year_traits"](spark, messy)
     assert not partial_sums_by_report(exchanges(traits))
     assert_same_rows(traits, defined("manager_year_traits", messy))
+
+
+@pytest.mark.parametrize(
+    "name, model",
+    [
+        ("manager_style_clusters", "cluster_styles"),
+    ],
+)
+def test_models_start_from_such_traits(spark, messy, configure, monkeypatch, name, model):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(manager_styles, model, lambda traits, *_: traits)
+    assert not partial_sums_by_report(exchanges(jobs()[name](spark, messy)))
