@@ -27,6 +27,7 @@ def test_traits_shuffle_no_partial_sums_of_portfolios(spark, messy, configure):
     "name, model",
     [
         ("manager_style_clusters", "cluster_styles"),
+        ("manager_class_prediction", "predict_classes"),
     ],
 )
 def test_models_start_from_such_traits(spark, messy, configure, monkeypatch, name, model):
