@@ -28,6 +28,7 @@ def test_traits_shuffle_no_partial_sums_of_portfolios(spark, messy, configure):
     [
         ("manager_style_clusters", "cluster_styles"),
         ("manager_class_prediction", "predict_classes"),
+        ("manager_trait_factors", "principal_components"),
     ],
 )
 def test_models_start_from_such_traits(spark, messy, configure, monkeypatch, name, model):
