@@ -1,7 +1,9 @@
 """Keeping saved tables current: new vintages, a longer period and new classification editions."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,10 @@ from holderscope.operators.changes import changed_rows, label_changes
 from holderscope.operators.joins import lookup, lookup_by_date, mark_matches, totals
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
-from holderscope.plans.classes import MANAGER_YEAR
+from holderscope.plans.classes import MANAGER_YEAR, class_shares
 from holderscope.plans.filings import REPORT, filing_calendar, reports
 from holderscope.plans.holdings import SECURITY_DATE, holdings_in_buckets
+from holderscope.plans.panel import panel_of_totals, security_totals
 from holderscope.sources.class_file import class_file_load
 from holderscope.sources.saved_table import SavedTable
 from holderscope.sources.schemas import MANAGER_CLASSES, REPORTS
@@ -82,6 +85,40 @@ def _restate(saved: DataFrame, changed: DataFrame, filers: DataFrame) -> DataFra
     return restated.where("news IS NULL OR news.vintage_known").select(saved.columns)
 
 
+@dataclass(frozen=True, eq=False)
+class ExtendedBuild(Build):
+    """A build that also gives the panel up to an earlier date, from one pass over the positions."""
+
+    published_end: date = LAST_PUBLISHED
+
+    @cached_property
+    def published(self) -> Period:
+        """The shorter period, which admits neither later reports nor later vintages."""
+        return Period(self.period.start, self.published_end)
+
+    @cached_property
+    def saved_totals(self) -> DataFrame:
+        """The security totals of the ``published`` and of the whole period, saved on first use."""
+        admitted = self.published.contains("rdate") & self.published.contains("fdate")
+        versions = F.explode(F.when(admitted, F.lit([True, False])).otherwise(F.lit([False])))
+        held = self.held_with_classes.withColumn("published", versions)
+        return materialize(security_totals(held, ["published"], **class_shares()))
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        """The panel of the whole period."""
+        return panel_of_totals(self.saved_totals.where("NOT published"), self.market)
+
+    @cached_property
+    def published_panel(self) -> DataFrame:
+        """The panel of the shorter period."""
+        shorter = Build(self.tables, self.published)
+        # A quarter that is cut short has other split factors, and so other holdings.
+        if self.published != self.published.to_quarter_end():
+            return shorter.panel
+        return panel_of_totals(self.saved_totals.where("published"), shorter.market)
+
+
 def extend_panel(table: SavedTable, build: Build) -> None:
     """Bring a saved panel up to the build's longer period, saving only new and revised rows.
 
@@ -173,12 +210,12 @@ def panel_period_extension(
     """Save the panel up to an earlier date, extend it, and label the published rows it revises."""
     if period.end < published_end:
         raise ValueError(f"{period} does not extend a panel that ends on {published_end}")
-    tables = SourceFolder(spark, folder)
+    build = ExtendedBuild(SourceFolder(spark, folder), period, published_end)
     table = OutputFolder(spark, output).panel
-    table.replace(Build(tables, Period(period.start, published_end)).panel)
+    table.replace(build.published_panel)
     compared = ("numowners", "dbreadth")
     before = materialize(table.read().select(*SECURITY_DATE, *compared))
-    extend_panel(table, Build(tables, period))
+    extend_panel(table, build)
     return label_changes(before, table.read(), SECURITY_DATE, compared)
 
 
