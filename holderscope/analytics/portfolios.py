@@ -1,5 +1,7 @@
 """Managers' portfolios: their size, concentration, distance from the market and return."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from holderscope.plans.holdings import SECURITY_DATE
 from holderscope.plans.market import priced
 
 
-def describe_portfolios(valued: DataFrame) -> DataFrame:
-    """Size, value, concentration and block holdings of each manager's portfolio per quarter."""
+def describe_portfolios(valued: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
+    """Size, value, concentration and block holdings of each manager's portfolio per quarter.
+
+    Holdings that are already ``gathered_by`` columns that their report decides are summed in place.
+    """
     value = F.sum("value_usd")
     # A portfolio is spread thinly over many tasks, so its partial sums would outweigh its rows.
     whole = totals(
-        valued.repartition(*REPORT),
-        REPORT,
+        valued if gathered_by else valued.repartition(*REPORT),
+        list(dict.fromkeys([*REPORT, *gathered_by])),
         holding_count=F.count("*"),
         portfolio_value=value,
         weight_hhi=F.sum(square("value_usd")) / square(value),

@@ -13,8 +13,9 @@ from holderscope.operators.joins import lookup, totals, with_date_totals
 from holderscope.operators.timeseries import pair_with_previous_quarter, run_label, starts_run
 from holderscope.period import DEFAULT_PERIOD, Period
 from holderscope.plans.build import Build
+from holderscope.plans.classes import MANAGER_YEAR
 from holderscope.plans.filings import REPORT
-from holderscope.plans.holdings import SECURITY_DATE, at_quarter_ends
+from holderscope.plans.holdings import HOLDING, SECURITY_DATE, at_quarter_ends, value_quoted
 from holderscope.sources.storage import materialize
 
 TRAITS = ("log_holdings", "log_stake", "weight_hhi", "block_weight", "turnover", "exit_rate")
@@ -22,10 +23,13 @@ MIN_TRADERS = 5
 CHURN_QUARTERS = 4
 
 
-def _paired_shares(held: DataFrame, *others: str, together: Sequence[str] = ()) -> DataFrame:
+def _paired_shares(
+    held: DataFrame, *others: str, together: Sequence[str] = (), size: int = 0
+) -> DataFrame:
     """``shares_before`` and ``shares_now`` of quarter-end holdings, and other columns likewise."""
     shares, position = held.withColumnRenamed("shares_adj", "shares"), ["mgrno", "permno"]
-    paired = pair_with_previous_quarter(shares, position, *others, "shares", together=together)
+    values = [*others, "shares"]
+    paired = pair_with_previous_quarter(shares, position, *values, together=together, size=size)
     return paired.fillna(0, ["shares_before", "shares_now"])
 
 
@@ -63,18 +67,48 @@ def _trading_prices(market: DataFrame) -> DataFrame:
     )
 
 
-def measure_turnover(held: DataFrame, market: DataFrame) -> DataFrame:
+def _price_lines(lines: DataFrame) -> DataFrame:
+    """Those prices from each line's own ``quotes``, and ``tso`` where the line can be valued."""
+    dates = (quarter_end("rdate", -1), F.col("rdate"), quarter_end("rdate", 1))
+    quotes = [F.col("quotes")[day] for day in dates]
+    before, now, later = (F.when(quote["p"] > 0, quote["p"]) for quote in quotes)
+    tso = quotes[1]["tso"]
+    return lines.select(
+        *HOLDING,
+        "shares_adj",
+        F.coalesce(now, before).alias("price"),
+        F.coalesce(later, now).alias("next_price"),
+        F.when(now.isNotNull() & (tso > 0), tso).alias("tso"),
+    )
+
+
+def _pair_by_manager(priced: DataFrame, size: int) -> DataFrame:
+    """Pair all values of priced holdings. A job's uses of the same holdings share the shuffle."""
+    quoted = priced.drop(*HOLDING, "shares_adj").columns
+    return _paired_shares(priced, *quoted, together=["mgrno"], size=size)
+
+
+def _value_by_manager(priced: DataFrame, size: int) -> DataFrame:
+    """The valued holdings of priced lines, gathered by manager and ``year``."""
+    now = {"shares_now": "shares_adj", "price_now": "p", "tso_now": "tso"}
+    held = _pair_by_manager(priced, size).withColumnsRenamed(now)
+    return value_quoted(held.where(F.isnotnull("tso")), "year")
+
+
+def measure_turnover(held: DataFrame, market: DataFrame | None = None, size: int = 0) -> DataFrame:
     """Dollars bought and sold, their ratio to the mean portfolio, and the share of holdings closed.
 
     Both ends of a quarter are valued at one price, the later if known, so that price moves alone
     cause no turnover. Holdings are priced where they lie, then paired and summed in one shuffle by
-    manager and year.
+    manager and year. Quarter-end holdings with a ``price`` and a ``next_price`` need no market.
+    ``size`` is the rough number of holdings, if known.
     """
-    priced = lookup(at_quarter_ends(held), _trading_prices(market), SECURITY_DATE)
+    if market is not None:
+        held = lookup(at_quarter_ends(held), _trading_prices(market), SECURITY_DATE)
     before, now = F.col("shares_before"), F.col("shares_now")
     price = F.coalesce("price_now", "next_price_before")
     sums = totals(
-        _paired_shares(priced, "price", "next_price", together=["mgrno"]),
+        _pair_by_manager(held, size),
         [*REPORT, "year"],
         bought_usd=sum_if(now > before, price * (now - before)),
         sold_usd=sum_if(now < before, price * (before - now)),
@@ -190,8 +224,10 @@ def manager_year_traits(
 ) -> DataFrame:
     """Each manager's yearly diversification and trading, on which trading classes rest."""
     build = Build.from_folder(spark, folder, period)
-    turnover = measure_turnover(build.held, build.market)
-    return yearly_traits(describe_portfolios(build.valued), turnover)
+    size = build.tables["positions"].count()
+    priced = _price_lines(build.lines_with_quotes(size))
+    portfolios = describe_portfolios(_value_by_manager(priced, size), gathered_by=MANAGER_YEAR)
+    return yearly_traits(portfolios, measure_turnover(priced, size=size))
 
 
 def security_flows(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

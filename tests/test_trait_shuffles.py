@@ -6,10 +6,17 @@ import pytest
 
 from holderscope.catalog import jobs
 from holderscope.models import manager_styles
-from tests.compare import assert_same_rows, defined
+from holderscope.operators import joins
+from holderscope.operators.timeseries import pair_with_previous_quarter
+from tests.compare import assert_same_rows, defined, physical_plan
+from tests.sample_data import COMMON, frame, quarter, write_sources
 from tests.test_data_movement import carrying, exchanges
 from tests.test_plans import NO_BROADCASTS
 
+# An adaptive plan shows which shuffles are shared only after it has run.
+FIXED_PLAN = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
+POSITION_VALUES = r"(shares\w*|value_usd)"
+
 
 def partial_sums_by_report(shuffles: list[str]) -> list[str]:
     by_report = r"hashpartitioning\(mgrno#\w+, rdate#"
@@ -35,3 +42,64 @@ def test_models_start_from_such_traits(spark, messy, configure, monkeypatch, nam
     configure(NO_BROADCASTS)
     monkeypatch.setattr(manager_styles, model, lambda traits, *_: traits)
     assert not partial_sums_by_report(exchanges(jobs()[name](spark, messy)))
+
+
+@pytest.fixture
+def traits_to_cluster(spark, messy, monkeypatch):
+    monkeypatch.setattr(manager_styles, "cluster_styles", lambda traits: traits)
+    return lambda: jobs()["manager_style_clusters"](spark, messy)
+
+
+def test_clustering_shuffles_the_positions_three_times(configure, traits_to_cluster):
+    configure(FIXED_PLAN)
+    assert len(carrying(exchanges(traits_to_cluster()), POSITION_VALUES)) == 3
+
+
+def test_more_positions_get_more_tasks(spark, messy, configure, monkeypatch, traits_to_cluster):
+    configure(FIXED_PLAN)
+    size = spark.read.parquet(f"{messy}/positions.parquet").count()
+    monkeypatch.setattr(joins, "TASK_ROWS", size // 11 + 1)
+    traits = traits_to_cluster()
+    by_manager = carrying(exchanges(traits), POSITION_VALUES, "year")
+    assert [re.search(r", (\d+)\), REPARTITION", text)[1] for text in by_manager] == ["11", "11"]
+    assert_same_rows(traits, defined("manager_year_traits", messy))
+
+
+def test_quote_histories_are_never_broadcast(traits_to_cluster):
+    with_quotes = carrying(physical_plan(traits_to_cluster()).split("\n\n"), "quotes")
+    assert with_quotes
+    assert not any("BroadcastExchange" in block for block in with_quotes)
+
+
+def test_late_reports_are_priced_on_their_own_dates(spark, tmp_path):
+    days = [quarter(n) for n in range(2, 11)]
+    prices = {1: [5, 6, None, 8, 9, 0, 3, 4, 5], 2: [2, None, None, 3, 4, 5, 6, 7, 8]}
+    market = [
+        (permno, day, n % 5, price, 1, 0 if n == 6 else 1 + n % 2, *COMMON)
+        for permno, history in prices.items()
+        for n, (day, price) in enumerate(zip(days, history, strict=True))
+    ]
+    vintages = {1: days, 2: [days[0], days[8], days[3], days[3], *days[4:]]}
+    sources = write_sources(
+        tmp_path,
+        market_monthly=market,
+        id_history=[(1, "OLD"), (1, "NEW"), (2, "NEW"), (2, "B")],
+        filings=[(m, *dates) for m in vintages for dates in zip(days, vintages[m], strict=True)],
+        positions=[
+            (mgrno, day, code, 40 * ((n * step + mgrno) % 4))
+            for mgrno in vintages
+            for n, day in enumerate(days)
+            for code, step in (("OLD", 1), ("OLD", 5), ("NEW", 2), ("B", 3))
+        ],
+    )
+    expected = defined("manager_year_traits", sources)
+    assert set(expected["mgrno"].to_pylist()) == set(vintages)
+    assert_same_rows(jobs()["manager_year_traits"](spark, sources), expected)
+
+
+def test_pairing_within_years_gives_the_same_pairs(spark):
+    values = [(1, 3, 1.0), (1, 4, 2.0), (1, 4, 7.0), (1, 5, None), (1, 8, 4.0), (2, 4, None)]
+    rows = frame(spark, "id int, rdate date, x double", [(i, quarter(n), x) for i, n, x in values])
+    yearly = pair_with_previous_quarter(rows, ["id"], "x", together=["id"])
+    assert all(row.year == row.rdate.year for row in yearly.collect())
+    assert_same_rows(yearly.drop("year"), pair_with_previous_quarter(rows, ["id"], "x"))
