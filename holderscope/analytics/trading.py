@@ -127,17 +127,24 @@ def measure_turnover(held: DataFrame, market: DataFrame | None = None, size: int
 
 
 def yearly_traits(portfolios: DataFrame, turnover: DataFrame) -> DataFrame:
-    """Yearly means of six traits of diversification and trading, over quarters that have both."""
+    """Yearly means of six traits of diversification and trading, over quarters that have both.
+
+    Each input has one row per report. One shuffle by manager and year matches and averages them,
+    and serves a later join on those keys as well.
+    """
+    logs = {"log_holdings": F.log("holding_count"), "log_stake": F.log("mean_stake")}
+    either = portfolios.withColumns(logs).unionByName(turnover, allowMissingColumns=True)
+    quarters = totals(
+        either.withColumn("year", F.year("rdate")).repartition(*MANAGER_YEAR),
+        [*MANAGER_YEAR, "rdate"],
+        sides=F.count("*"),
+        **{name: F.max(name) for name in TRAITS},
+    )
     return totals(
-        portfolios.join(turnover, list(REPORT)),
-        ["mgrno", F.year("rdate").alias("year")],
+        quarters.where(F.col("sides") == 2),
+        MANAGER_YEAR,
         quarter_count=F.count("*").cast("int"),
-        log_holdings=F.avg(F.log("holding_count")),
-        log_stake=F.avg(F.log("mean_stake")),
-        weight_hhi=F.avg("weight_hhi"),
-        block_weight=F.avg("block_weight"),
-        turnover=F.avg("turnover"),
-        exit_rate=F.avg("exit_rate"),
+        **{name: F.avg(name) for name in TRAITS},
     )
 
 

@@ -103,3 +103,17 @@ def test_pairing_within_years_gives_the_same_pairs(spark):
     yearly = pair_with_previous_quarter(rows, ["id"], "x", together=["id"])
     assert all(row.year == row.rdate.year for row in yearly.collect())
     assert_same_rows(yearly.drop("year"), pair_with_previous_quarter(rows, ["id"], "x"))
+
+
+def test_traits_are_matched_averaged_and_labelled_in_one_shuffle(
+    spark, messy, configure, monkeypatch
+):
+    configure(FIXED_PLAN)
+    shuffles, save = [], manager_styles.materialize
+    monkeypatch.setattr(
+        manager_styles, "materialize", lambda rows: shuffles.extend(exchanges(rows)) or save(rows)
+    )
+    predicted = jobs()["manager_class_prediction"](spark, messy)
+    assert len(carrying(shuffles, "(turnover|weight_hhi|sum)")) == 1
+    keys = ["mgrno", "year"]
+    assert_same_rows(predicted.select(keys), defined("manager_year_traits", messy).select(keys))
