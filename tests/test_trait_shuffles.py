@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from holderscope import Build
 from holderscope.catalog import jobs
 from holderscope.models import manager_styles
 from holderscope.operators import joins
 from holderscope.operators.timeseries import pair_with_previous_quarter
+from holderscope.plans.market import quote_histories
 from tests.compare import assert_same_rows, defined, physical_plan
 from tests.sample_data import COMMON, frame, quarter, write_sources
 from tests.test_data_movement import carrying, exchanges
@@ -117,3 +120,15 @@ def test_traits_are_matched_averaged_and_labelled_in_one_shuffle(
     assert len(carrying(shuffles, "(turnover|weight_hhi|sum)")) == 1
     keys = ["mgrno", "year"]
     assert_same_rows(predicted.select(keys), defined("manager_year_traits", messy).select(keys))
+
+
+def test_components_shuffle_quotes_plain_and_then_in_date_order(
+    spark, messy, configure, monkeypatch
+):
+    configure(FIXED_PLAN)
+    monkeypatch.setattr(manager_styles, "principal_components", lambda traits: traits)
+    shuffles = exchanges(jobs()["manager_trait_factors"](spark, messy))
+    assert carrying(shuffles, "permno", "quotes")
+    assert not carrying(shuffles, "permno", "buf")
+    histories = quote_histories(Build.from_folder(spark, messy).market)
+    assert all(days == sorted(days) for [days] in histories.select(F.map_keys("quotes")).collect())
